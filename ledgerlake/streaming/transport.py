@@ -1,0 +1,274 @@
+"""Move payment events: onto a topic, from a stream into the landing zone, and from table to table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerlake.functions.payloads import encode_event, with_decoded_event
+from ledgerlake.functions.times import parse_event_time
+from ledgerlake.runtime import run_together
+from ledgerlake.schemas import EVENTS, LONG, STREAM_RECORDS, TEXT, TIMESTAMP, columns
+from ledgerlake.sources.catalog import Catalog
+from ledgerlake.sources.inputs import MICRO_BATCH_BYTES
+from ledgerlake.sources.landing import LandingZone
+from ledgerlake.sources.loads import AppendTable
+from ledgerlake.streaming.job import StreamJob, once_per_event
+
+STREAM_RETENTION = "24 hours"
+
+_REJECTED = columns(sequence_number=LONG, shard_id=TEXT, arrival_ts=TIMESTAMP, payload=TEXT)
+_TALLIES = columns(shard_id=TEXT, records=LONG, landed=LONG, rejected=LONG, last_sequence_number=LONG)
+_PASSED = columns(EVENTS, sequence_number=LONG, arrival_ts=TIMESTAMP)
+
+
+class Publisher(StreamJob):
+    """Puts events on a replayable topic as JSON records keyed by customer. Keyless events are set aside.
+
+    The topic is a folder of records. Those of one micro-batch are put at the same instant, and share it as
+    their sequence number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, shards: int = 16):
+        super().__init__(spark, folder, every)
+        self.shards = shards
+
+    def start(self, source: DataFrame) -> list[StreamingQuery]:
+        has_key = F.isnotnull("customer_id") & (F.col("customer_id") != "")
+        records = source.where(has_key).select(
+            F.unix_micros(F.current_timestamp()).alias("sequence_number"),
+            F.concat(F.lit("shard-"), F.pmod(F.hash("customer_id"), F.lit(self.shards))).alias("shard_id"),
+            F.col("customer_id").alias("partition_key"),
+            F.current_timestamp().alias("arrival_ts"),
+            encode_event().alias("payload"),
+        )
+        return [self._append(records, "records"), self._append(source.where(~has_key), "set_aside")]
+
+    def read(self) -> DataFrame:
+        return self._appended("records", STREAM_RECORDS)
+
+    def set_aside(self) -> DataFrame:
+        return self._appended("set_aside", EVENTS)
+
+    def subscribe(self) -> DataFrame:
+        """The topic as a stream, from its oldest record."""
+        reader = self.spark.readStream.schema(STREAM_RECORDS).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return reader.parquet(f"{self.folder}/records")
+
+
+class _Lander:
+    """Appends one run's micro-batches to a landing zone. Only a run's first batch can be a replay."""
+
+    def __init__(self, zone: LandingZone):
+        self.zone = zone
+        self.is_first_batch = True
+
+    def land(self, events: DataFrame, folder_time: str) -> None:
+        self.zone.append(events, folder_time, may_be_landed=self.is_first_batch)
+        self.is_first_batch = False
+
+
+class DirectLanding(StreamJob):
+    """Lands each event once, with no topic in between.
+
+    Events go to the folder of ``run_time``, by default the time of their micro-batch. With ``by_event_time``,
+    as in a backfill, only those without a readable ``event_ts`` do.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zone: LandingZone,
+        every: str | None = None,
+        by_event_time: bool = False,
+        run_time: datetime | None = None,
+    ):
+        super().__init__(spark, folder, every)
+        self.zone = zone
+        self.by_event_time = by_event_time
+        self.run_time = run_time
+        self._tallies = AppendTable(spark, f"{folder}/receipts", columns(received=LONG, landed=LONG))
+
+    def start(self, source: DataFrame) -> list[StreamingQuery]:
+        now = F.lit(self.run_time) if self.run_time else F.current_timestamp()
+        folder_time = F.coalesce(parse_event_time(), now) if self.by_event_time else now
+        new_events, lander = once_per_event(source).withColumn("folder_time", folder_time), _Lander(self.zone)
+        # One empty row per event received, so that repeats are counted although they are dropped.
+        receipts = source.select(F.lit(True).alias("received"))
+
+        def store(batch: DataFrame, load: str) -> None:
+            tally = batch.agg(F.count("received").alias("received"), F.count("folder_time").alias("landed"))
+            run_together(
+                lambda: lander.land(batch.where(F.isnotnull("folder_time")), "folder_time"),
+                lambda: self._tallies.append(tally, load),
+            )
+
+        return [self._each_batch(new_events.unionByName(receipts, allowMissingColumns=True), "landing", store)]
+
+    def read(self) -> DataFrame:
+        return self.zone.read()
+
+    def counts(self) -> Row:
+        """How many events were ``received`` and how many ``landed``, over all runs."""
+        tallies = self._tallies.read()
+        return tallies.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns)).first()
+
+
+class _RecordJob(StreamJob):
+    """Decodes raw stream records, quarantines the bad ones and finds the first record of each new event.
+
+    Spark's stream de-duplication keeps an arbitrary record of those that share a micro-batch. So it is only
+    asked which ids are new, and the first record of each is then picked within the batch.
+    """
+
+    @property
+    def quarantine(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/quarantine", _REJECTED)
+
+    def _is_usable_id(self) -> Column:
+        return F.col("event_id") != ""
+
+    def _records_and_new_ids(self, source: DataFrame, retention: str | None = None) -> DataFrame:
+        """The decoded records, and one extra row marked ``is_new`` for each id that is not remembered."""
+        decoded = with_decoded_event(source).withColumn("event_id", F.when(self._is_usable_id(), F.col("event_id")))
+        ids = decoded.where(F.isnotnull("event_id")).select("event_id", "arrival_ts")
+        if retention:
+            new_ids = ids.withWatermark("arrival_ts", retention).dropDuplicatesWithinWatermark(["event_id"])
+        else:
+            new_ids = once_per_event(ids)
+        records = decoded.withColumn("payload", F.when(F.isnull("event_id"), F.col("payload"))).drop("partition_key")
+        return records.unionByName(new_ids.select("event_id", F.lit(True).alias("is_new")), allowMissingColumns=True)
+
+    @staticmethod
+    def _first_records(batch: DataFrame, order: Sequence[str]) -> DataFrame:
+        others = [name for name in batch.columns if name not in (*order, "event_id", "is_new", "payload")]
+        record = F.when(F.isnull("is_new"), F.struct(*order, *others))
+        return (
+            batch.where(F.isnotnull("event_id"))
+            .groupBy("event_id")
+            .agg(F.min(record).alias("first"), F.max("is_new").alias("is_new"))
+            .where("is_new")
+            .select("event_id", "first.*")
+        )
+
+
+class Drain(_RecordJob):
+    """Lands the first record of every event in the folder of its arrival hour.
+
+    Records must come in order of sequence number from one micro-batch to the next; within one, any order
+    will do. Ids are never forgotten, so a resend is dropped however late it comes. A record is bad unless
+    its payload is one JSON object with a text ``event_id``, which must not be empty unless ``allow_empty_id``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zone: LandingZone,
+        every: str | None = None,
+        allow_empty_id: bool = False,
+    ):
+        super().__init__(spark, folder, every)
+        self.zone = zone
+        self.allow_empty_id = allow_empty_id
+        self._tallies = AppendTable(spark, f"{folder}/tallies", _TALLIES)
+
+    def start(self, source: DataFrame) -> list[StreamingQuery]:
+        lander = _Lander(self.zone)
+
+        def store(batch: DataFrame, load: str) -> None:
+            firsts = self._first_records(batch, ["sequence_number"])
+            run_together(
+                lambda: lander.land(firsts, "arrival_ts"),
+                lambda: self.quarantine.append(batch.where(F.isnull("event_id")), load),
+                lambda: self._tallies.append(_tally(batch.where(F.isnull("is_new")), firsts), load),
+            )
+
+        return [self._each_batch(self._records_and_new_ids(source), "drain", store)]
+
+    def read(self) -> DataFrame:
+        return self.zone.read()
+
+    def landed_count(self) -> int:
+        """How many events were landed, over all runs."""
+        return self._tallies.read().agg(F.zeroifnull(F.sum("landed"))).first()[0]
+
+    def shard_report(self) -> DataFrame:
+        """What became of each shard's records, over all runs."""
+        totals = {name: F.sum(name) for name in ("records", "landed", "rejected")}
+        return (
+            self._tallies.read()
+            .groupBy("shard_id")
+            .agg(
+                totals["records"].alias("records"),
+                totals["landed"].alias("landed"),
+                (totals["records"] - totals["landed"] - totals["rejected"]).alias("duplicates"),
+                totals["rejected"].alias("rejected"),
+                F.max("last_sequence_number").alias("last_sequence_number"),
+            )
+        )
+
+    def _is_usable_id(self) -> Column:
+        return F.lit(True) if self.allow_empty_id else super()._is_usable_id()
+
+
+def _tally(records: DataFrame, landed: DataFrame) -> DataFrame:
+    outcomes = records.select("shard_id", "sequence_number", F.isnull("event_id").alias("is_bad")).unionByName(
+        landed.select("shard_id", F.lit(True).alias("has_landed")), allowMissingColumns=True
+    )
+    return outcomes.groupBy("shard_id").agg(
+        F.count("is_bad").alias("records"),
+        F.count("has_landed").alias("landed"),
+        F.count_if("is_bad").alias("rejected"),
+        F.max("sequence_number").alias("last_sequence_number"),
+    )
+
+
+class BoundedDeduplication(_RecordJob):
+    """Passes on the first record of every event, remembering ids only as long as resends are expected.
+
+    An id is kept for ``retention`` of arrival time after the watermark reaches it. The watermark trails the
+    newest arrival by the same span, which is how far one shard may lag behind the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, retention: str = STREAM_RETENTION):
+        super().__init__(spark, folder, every)
+        self.retention = retention
+        self._passed = AppendTable(spark, f"{folder}/passed", _PASSED)
+
+    def start(self, source: DataFrame) -> list[StreamingQuery]:
+        def store(batch: DataFrame, load: str) -> None:
+            # Spark runs a batch without records to drop expired ids.
+            if not batch.isEmpty():
+                run_together(
+                    lambda: self._passed.append(self._first_records(batch, ["arrival_ts", "sequence_number"]), load),
+                    lambda: self.quarantine.append(batch.where(F.isnull("event_id")), load),
+                )
+
+        return [self._each_batch(self._records_and_new_ids(source, self.retention), "passed", store)]
+
+    def read(self) -> DataFrame:
+        return self._passed.read()
+
+
+class TableCopy(StreamJob):
+    """Appends a stream to a managed table unchanged. A source table must only ever be appended to."""
+
+    def __init__(self, catalog: Catalog, target: str, folder: str, every: str | None = None):
+        super().__init__(catalog.spark, folder, every)
+        self.catalog = catalog
+        self.target = target
+
+    def start(self, source: DataFrame) -> list[StreamingQuery]:
+        writer = source.writeStream.format("parquet").queryName(f"copy_to_{self.catalog.database}_{self.target}")
+        return [self._launch(writer, self.target, table=self.catalog.full_name(self.target))]
+
+    def read(self) -> DataFrame:
+        # The stream adds files behind the back of the session's cached listing.
+        self.spark.catalog.refreshTable(self.catalog.full_name(self.target))
+        return self.catalog.table(self.target)
