@@ -15,12 +15,14 @@ from ledgerlake.operators.gold import DAILY_VOLUME
 from ledgerlake.operators.reports import kpis, saved_query
 from ledgerlake.plans import medallion, publishing
 from ledgerlake.runtime import from_records, run_together
-from ledgerlake.schemas import LONG, TEXT, columns
+from ledgerlake.schemas import LONG, PAYMENTS, TEXT, columns
 from ledgerlake.search.index import SearchIndex
+from ledgerlake.sources import files
 from ledgerlake.sources.catalog import Catalog
-from ledgerlake.sources.inputs import read_table
+from ledgerlake.sources.csv_drop import read_csv_drop
+from ledgerlake.sources.inputs import read_table, table_path
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.policies import as_documents
+from ledgerlake.sources.policies import as_documents, english_stop_words, read_policy_folder
 from ledgerlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,11 +49,29 @@ class BatchInputs:
     """The raw tables, by their bronze names."""
     policy_files: DataFrame
     stop_words: DataFrame
+    rejected_lines: DataFrame | None = None
+    """The lines of payment files that could not be read, if the payments came as files."""
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> BatchInputs:
-        policy_tables = (read_table(spark, data_dir, name) for name in ("policy_files", "stop_words"))
-        return cls(raw_tables(spark, data_dir), *policy_tables)
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, payment_files: str | None = None, policies: str | None = None
+    ) -> BatchInputs:
+        """The tables in ``data_dir``, with payments or policies taken from folders of files if those are given.
+
+        Without a ``stop_words`` table, Spark's English list is used.
+        """
+        drop = read_csv_drop(spark, payment_files, PAYMENTS) if payment_files else None
+        markdown = read_policy_folder(spark, policies) if policies else read_table(spark, data_dir, "policy_files")
+        has_stop_words = files.exists(spark, table_path(data_dir, "stop_words"))
+        return cls(
+            tables={
+                name: drop.rows if drop and name == "payments" else read_table(spark, data_dir, name)
+                for name in medallion.BRONZE_TABLES
+            },
+            policy_files=markdown,
+            stop_words=read_table(spark, data_dir, "stop_words") if has_stop_words else english_stop_words(spark),
+            rejected_lines=drop and drop.rejected,
+        )
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -110,6 +130,8 @@ def run_batch(
         return kpis(lake).first().asDict()
 
     def load_tables() -> dict:
+        if inputs.rejected_lines is not None:
+            lake.replace("quarantine", "payment_lines", inputs.rejected_lines)
         medallion.build_lake(lake, inputs.tables)
         return _merged(run_together(publish_and_query, load_warehouse, export_and_count, lambda: _check(lake)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import transfers
 from ledgerlake.sources.inputs import read_tables
 
-_TRANSFERS = """
+TRANSFERS = """
 transfers AS (
     SELECT DISTINCT transaction_id, t.account_id AS sender, a.account_id AS receiver, date, amount
     FROM bank_transactions t JOIN accounts a ON description = 'Transfer to ' || a.account_id
@@ -20,7 +20,7 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSFER_GROUPS_SQL = f"""
-WITH RECURSIVE {_TRANSFERS},
+WITH RECURSIVE {TRANSFERS},
 links AS (SELECT sender AS a, receiver AS b FROM transfers UNION SELECT receiver, sender FROM transfers),
 reach (account_id, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING a < min(b)
@@ -36,7 +36,7 @@ def transfer_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSFER_TRACE_SQL = f"""
-WITH RECURSIVE {_TRANSFERS},
+WITH RECURSIVE {TRANSFERS},
 trails (account_id, reached, direct) AS (
     SELECT receiver, date, true FROM transfers WHERE amount > 8000 AND date IS NOT NULL
     UNION

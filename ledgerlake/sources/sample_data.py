@@ -12,7 +12,8 @@ from ledgerlake.functions.draws import Draws
 from ledgerlake.functions.times import FIRST_STEP_START, SECOND
 from ledgerlake.operators.fraud import flag_events
 from ledgerlake.operators.sampling import PLANTED_CASES, inject_fraud
-from ledgerlake.schemas import EVENTS, PAYMENT_TYPES, PAYMENTS
+from ledgerlake.runtime import from_records
+from ledgerlake.schemas import EVENTS, PAYMENT_TYPES, PAYMENTS, POLICY_FILES
 
 # The shape of the sample data: shares of the payment types, (mu, sigma) of the log-normal amounts,
 # and the values that accounts and transactions cycle through.
@@ -25,10 +26,35 @@ DESCRIPTIONS = ("Payroll", "Groceries", "ATM", "Gas", "Rent", "Transfer")
 LAST_STEP = 399
 CUSTOMERS = 4000
 STATEMENT_DAYS = 60
+PAYMENT_ROWS, ACCOUNT_ROWS, EVENT_ROWS = 15_000, 25, 20
+
+SAMPLE_POLICIES = {
+    "alert_handling.md": "# Alert handling\n\nA payment is flagged as fraud when a large transfer or cash-out "
+    "leaves nothing in the account. Work the review queue from the top before the day ends.",
+    "screen_privacy.md": "# Screen privacy\n\nScreens show only the last four characters of an account number.",
+    "daily_figures.md": "# Daily figures\n\nThe morning summary quotes the headline counts of the gold layer.",
+}
+
+
+def sample_tables(spark: SparkSession, today: date, scale: int = 1) -> dict[str, DataFrame]:
+    """All that the batch job and the event job read, by table name."""
+    accounts = sample_accounts(spark, ACCOUNT_ROWS * scale)
+    policies = [{"file": file, "text": text} for file, text in SAMPLE_POLICIES.items()]
+    return {
+        "payments": sample_payments(spark, PAYMENT_ROWS * scale, customers=CUSTOMERS * scale),
+        "accounts": accounts,
+        "bank_transactions": sample_transactions(accounts, today),
+        "payment_events": sample_events(ticks(spark, EVENT_ROWS * scale), CUSTOMERS * scale),
+        "policy_files": from_records(spark, policies, POLICY_FILES),
+    }
 
 
 def sample_payments(
-    spark: SparkSession, rows: int = 15_000, frauds: int = PLANTED_CASES, customers: int = CUSTOMERS, seed: int = 42
+    spark: SparkSession,
+    rows: int = PAYMENT_ROWS,
+    frauds: int = PLANTED_CASES,
+    customers: int = CUSTOMERS,
+    seed: int = 42,
 ) -> DataFrame:
     """Random payments, of which ``frauds`` are labelled fraud."""
     draws = Draws(seed, ["id"])
@@ -46,7 +72,7 @@ def sample_payments(
     return inject_fraud(honest.withColumn("new_balance", left_over), frauds, seed).select(PAYMENTS.names)
 
 
-def sample_accounts(spark: SparkSession, rows: int = 25) -> DataFrame:
+def sample_accounts(spark: SparkSession, rows: int = ACCOUNT_ROWS) -> DataFrame:
     number = F.col("id")
     return spark.range(rows).select(
         F.format_string("acct-%03d", number).alias("account_id"),
