@@ -1,7 +1,7 @@
 """Logistic models of fraud.
 
 Features are taken on a coarse grid, so one pass over the lake reduces any number of payments to a bounded
-table of distinct feature rows with counts. The solver's many passes then run over that table alone.
+table of distinct feature rows with counts. The solver's passes then run over that table alone.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import is_above, with_finite_numbers
 from ledgerlake.functions.times import STEPS_PER_DAY, hour_of_step
+from ledgerlake.models.logistic import fit_logistic
 from ledgerlake.operators.fraud import ALERT_LIMIT, RISKY_TYPES, is_labelled, is_large_and_risky, rule_fires
-from ledgerlake.runtime import from_records, materialize, materialize_measured, store
+from ledgerlake.runtime import from_records, materialize_measured, store
 from ledgerlake.schemas import DOUBLE, LONG, PAYMENTS, TEXT, columns
 
 INTERCEPT = "intercept"
@@ -85,10 +84,7 @@ class FraudModel:
 
     @classmethod
     def fit(cls, payments: DataFrame, features: Features, penalty: float, tolerance: float = 1e-6) -> FraudModel:
-        """Minimise the mean log loss of the labelled payments plus ``penalty`` times the squared weights.
-
-        Features are not rescaled and the intercept is not penalised. Fails unless both labels occur.
-        """
+        """Fit to the labelled payments, with a ``penalty`` on the squared weights. Needs both labels to occur."""
         values = _values(features)
         labelled = with_finite_numbers(payments.where(is_labelled()))
         examples, (rows, frauds) = materialize_measured(
@@ -97,21 +93,14 @@ class FraudModel:
         )
         if not rows or frauds in (0, rows):
             raise OneLabelError(rows or 0, frauds or 0)
-        fitted: LogisticRegressionModel = LogisticRegression(
-            labelCol="is_fraud",
-            weightCol="count",
-            regParam=2 * penalty,
-            standardization=False,
-            tol=tolerance,
-            maxIter=500,
-        ).fit(examples.withColumn("features", array_to_vector(F.array(*values))))
-        return cls(features, {INTERCEPT: fitted.intercept, **dict(zip(values, fitted.coefficients.tolist()))}, rows)
+        weights = fit_logistic(examples, list(values), "is_fraud", "count", penalty, tolerance)
+        return cls(features, dict(zip([INTERCEPT, *values], weights)), rows)
 
     @classmethod
     def fit_or_base_rate(cls, payments: DataFrame, features: Features, penalty: float = 2e-5) -> FraudModel:
         """Like ``fit``, but with nothing to learn from, every score is the smoothed share of fraud."""
         try:
-            return cls.fit(payments, features, penalty, tolerance=1e-4)
+            return cls.fit(payments, features, penalty, tolerance=0.05)
         except OneLabelError as error:
             odds = (error.frauds + 0.5) / (error.rows - error.frauds + 0.5)
             return cls(features, {INTERCEPT: math.log(odds), **dict.fromkeys(features(), 0.0)}, error.rows)
@@ -147,7 +136,7 @@ class OneLabelError(ValueError):
 
 def explainable_model(payments: DataFrame, penalty: float = 0.0005) -> FraudModel:
     """A small model on exact amounts, fitted to full precision so that its weights can be quoted."""
-    return FraudModel.fit(payments.where(is_above("amount", 0)), explainable_features, penalty, tolerance=1e-13)
+    return FraudModel.fit(payments.where(is_above("amount", 0)), explainable_features, penalty)
 
 
 class Backtest(NamedTuple):

@@ -1,68 +1,120 @@
-"""Peer groups of customers, by k-means on how often, how much and in which ways they pay."""
+"""Peer groups of customers, by k-means on how often, how much and in which ways they pay.
+
+One k-means run can settle on a poor split, and many runs over all customers are costly. So the customers
+are first summed up as a few dozen small clusters, many starts are tried on those, and only the best start
+is refined over all customers.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerlake.operators.customers import customer_payments
-from ledgerlake.runtime import for_each, from_records, materialize_measured, run_together, store
+from ledgerlake.runtime import for_each, from_records, materialize_measured, store
 from ledgerlake.schemas import DOUBLE, TEXT, columns
 
 _SHARE_OF_TYPES = ("CASH_IN", "CASH_OUT", "TRANSFER")
 _SCALING = columns(feature=TEXT, mean=DOUBLE, deviation=DOUBLE)
-# A smaller spread than this is the rounding noise of a constant feature.
+_CENTRES = columns(segment=IntegerType(), centre=ArrayType(DOUBLE))
+# A smaller spread than this is the floating-point noise of a constant feature.
 _MIN_DEVIATION = 1e-12
+_SMALL_CLUSTERS_PER_SEGMENT = 16
+_STARTS = 100
+_MAX_ITERATIONS = 100
+_SETTLED_SHARE = 0.005
 
 
 def _features() -> dict[str, Column]:
-    shares = {
-        f"{name.lower()}_share": F.count_if(F.col("type") == name) / F.count("*") for name in _SHARE_OF_TYPES
-    }
+    shares = {f"{name.lower()}_share": F.count_if(F.col("type") == name) / F.count("*") for name in _SHARE_OF_TYPES}
     return {"log_count": F.ln(F.count("*")), "mean_log_amount": F.avg(F.ln("amount")), **shares}
 
 
-def segment_customers(payments: DataFrame, folder: str, k: int = 4, starts: int = 4, seed: int = 42) -> DataFrame:
-    """Each customer's ``segment`` and ``distance`` from its centre, in standard deviations.
+def segment_customers(payments: DataFrame, folder: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Each customer's ``segment``, and their ``distance`` from its mean in standard deviations.
 
-    k-means can settle on a poor split, so the best of several ``starts`` is kept. The features' ``scaling``
-    and the segments' ``centres`` are saved as tables in ``folder``.
+    The features' ``scaling`` and the segments' ``centres`` are saved as tables in ``folder``.
     """
-    features = _features()
+    spark, features = payments.sparkSession, _features()
     per_customer = (
         customer_payments(payments)
         .groupBy("customer_id")
         .agg(F.count("*").alias("txn_count"), *(value.alias(name) for name, value in features.items()))
     )
     moments = F.array(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features))
-    customers, (size, scaling) = materialize_measured(per_customer, F.struct(F.count("*"), moments))
-    scaling = [dict(zip(_SCALING.names, (name, *values))) for name, values in zip(features, scaling)]
+    customers, (size, moments) = materialize_measured(per_customer, F.struct(F.count("*"), moments))
+    scaling = [dict(zip(_SCALING.names, (name, *values))) for name, values in zip(features, moments)]
     points = customers.select("customer_id", "txn_count", F.array(*(_scaled(**row) for row in scaling)).alias("point"))
 
-    if size:
-        vectors = points.withColumn("features", array_to_vector("point"))
-        fits = for_each(lambda start: _fit(vectors, k, seed + start), range(starts))
-        assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
+    if size > 1:
+        centres, means = _refine(points, _best_start(points, k, seed))
     else:
-        assigned = points.withColumn("segment", F.lit(0))
+        centres = means = np.zeros((1, len(features)))
 
-    centre = F.array(*(F.avg(F.get("point", index)) for index in range(len(features))))
-    means = assigned.groupBy("segment").agg(F.count("*").alias("customers"), centre.alias("centre"))
-    centres, _ = run_together(
-        lambda: store(means, f"{folder}/centres"),
-        lambda: store(from_records(payments.sparkSession, scaling, _SCALING).coalesce(1), f"{folder}/scaling"),
-    )
-    distance = F.sqrt(sum((F.get("point", index) - F.get("centre", index)) ** 2 for index in range(len(features))))
-    return assigned.join(F.broadcast(centres), "segment").select(
-        "customer_id", "txn_count", "segment", distance.alias("distance")
-    )
+    saved = {
+        "scaling": from_records(spark, scaling, _SCALING),
+        "centres": from_records(spark, [dict(zip(_CENTRES.names, row)) for row in enumerate(means[:size])], _CENTRES),
+    }
+    for_each(lambda name: store(saved[name].coalesce(1), f"{folder}/{name}"), saved)
+    distance = F.sqrt(F.get(_squared_distances(means), "segment"))
+    return points.withColumn("segment", _nearest(centres)).withColumn("distance", distance).drop("point")
 
 
 def _scaled(feature: str, mean: float | None, deviation: float | None) -> Column:
     return (F.col(feature) - mean) / deviation if (deviation or 0) > _MIN_DEVIATION else F.lit(0.0)
 
 
-def _fit(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
-    return KMeans(k=k, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(vectors)
+def _squared_distances(centres: np.ndarray) -> Column:
+    sums = (" + ".join(f"pow(point[{i}] - {x!r}D, 2)" for i, x in enumerate(centre)) for centre in centres.tolist())
+    return F.array(*map(F.expr, sums))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _best_start(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """The centres of the best k-means split of the customers' small clusters."""
+    summary = KMeans(k=k * _SMALL_CLUSTERS_PER_SEGMENT, maxIter=2, seed=seed).fit(
+        points.select(array_to_vector("point").alias("features"))
+    )
+    means = np.array(summary.clusterCenters())
+    sizes = np.array(summary.summary.clusterSizes[: len(means)])
+    means, sizes, random = means[sizes > 0], sizes[sizes > 0], np.random.default_rng(seed)
+
+    def attempt() -> tuple[float, np.ndarray]:
+        centres, cost = random.permutation(means)[:k], np.inf
+        while True:
+            distances = ((means[:, None] - centres) ** 2).sum(axis=2)
+            if sizes @ distances.min(axis=1) >= cost:
+                return cost, centres
+            cost, nearest = sizes @ distances.min(axis=1), distances.argmin(axis=1)
+            centres = np.array([np.average(means, axis=0, weights=sizes * (nearest == i)) for i in set(nearest)])
+
+    return min((attempt() for _ in range(_STARTS)), key=lambda result: result[0])[1]
+
+
+def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iterations over all customers, until hardly any would still move.
+
+    Returns the centres that assign the segments, and the means of those segments.
+    """
+    earlier = None
+    for _ in range(_MAX_ITERATIONS):
+        moved = F.lit(True) if earlier is None else F.col("segment") != _nearest(earlier)
+        mean = F.array(*(F.avg(F.get("point", index)) for index in range(centres.shape[1])))
+        segments = sorted(
+            points.withColumn("segment", _nearest(centres))
+            .groupBy("segment")
+            .agg(F.count("*").alias("customers"), F.count_if(moved).alias("moved"), mean.alias("mean"))
+            .collect()
+        )
+        if sum(row.moved for row in segments) <= _SETTLED_SHARE * sum(row.customers for row in segments):
+            break
+        earlier, centres = centres[[row.segment for row in segments]], np.array([row.mean for row in segments])
+    return earlier, centres

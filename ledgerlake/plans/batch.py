@@ -107,8 +107,11 @@ def run_batch(
 
     def publish_and_query() -> dict:
         def query() -> int:
-            database = catalog or Catalog.scratch(lake.spark)
-            publishing.register_tables(database, publishing.published_lake(lake, publish_to))
+            copy, database = publishing.published_lake(lake, publish_to), catalog or Catalog.scratch(lake.spark)
+            # An external table without a folder would pass for an empty one.
+            if not files.exists(lake.spark, copy.location("gold", DAILY_VOLUME.name)):
+                raise FileNotFoundError("No gold volume has been published.")
+            publishing.register_tables(database, copy)
             return saved_query(database).count()
 
         published = _optional("publish", publish_to, "uploaded", lambda: publishing.publish(lake, publish_to).count())

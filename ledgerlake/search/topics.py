@@ -9,15 +9,18 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerlake.functions.text import terms
 from ledgerlake.runtime import from_records, materialize, shuffle_partitions
-from ledgerlake.schemas import TEXT, columns
+from ledgerlake.schemas import DOUBLE, TEXT, columns
 from ledgerlake.search.index import Corpus
 
 _TOPICS = columns(topic=IntegerType(), leading_terms=TEXT)
 _LEADING_TERMS = 8
+# A term in more than this share of the documents belongs to no topic in particular.
+_MAX_DOCUMENT_SHARE = 0.3
+_DOCUMENTS_PER_ITERATION = 1500
 
 
 @dataclass(frozen=True)
@@ -25,28 +28,52 @@ class TopicModel:
     topics: DataFrame
     """Each ``topic`` and its ``leading_terms``."""
     mixes: DataFrame
-    """``file``, ``topic`` and ``share``. A document's shares add up to 1; one without topic terms has no rows."""
+    """Each ``file`` and its ``topic_mix``: shares that add up to 1, or null if it has no topical terms."""
 
-    def document_topics(self, min_share: float = 0.05) -> DataFrame:
-        """The topics that make up a real part of each document, each with its leading terms."""
-        notable = self.mixes.where(F.col("share") >= min_share)
-        return notable.join(F.broadcast(self.topics), "topic").select("file", "topic", "share", "leading_terms")
+    def document_topics(self) -> DataFrame:
+        """For browsing: each document's main topic, with that topic's share and terms, and its whole mix."""
+        share = F.array_max("topic_mix")
+        main = (F.array_position("topic_mix", share) - 1).cast("int")
+        documents = self.mixes.withColumns({"topic": main, "share": share})
+        described = documents.join(F.broadcast(self.topics), "topic", "left")
+        return described.select("file", "topic", "share", "leading_terms", "topic_mix")
+
+    def coverage(self) -> DataFrame:
+        """For finding gaps: how many documents have each topic as their main one."""
+        counts = self.document_topics().groupBy("topic").count()
+        return self.topics.join(counts, "topic", "left").select(
+            "topic", "leading_terms", F.zeroifnull("count").alias("documents")
+        )
 
 
 def discover_topics(
-    corpus: Corpus, topics: int = 24, vocabulary_size: int = 10_000, iterations: int = 20, seed: int = 42
+    corpus: Corpus, topics: int = 24, vocabulary_size: int = 8192, iterations: int = 20, seed: int = 42
 ) -> TopicModel:
+    """Fit ``topics`` topics and give every document its mix of them.
+
+    The model is a matrix of topics by terms that every task needs, so it is built on the ``vocabulary_size``
+    most widespread terms that are neither in one document only nor in a large share of all.
+    """
     spark = corpus.documents.sparkSession
-    telling = F.col("df").between(2, corpus.size / 4)
-    ranked = corpus.vocabulary.where(telling).orderBy(F.desc("df"), "term").select("term")
-    vocabulary = [row.term for row in ranked.take(vocabulary_size)]
+    is_topical = F.col("df").between(2, max(2, _MAX_DOCUMENT_SHARE * corpus.size))
+    widespread_first = corpus.vocabulary.where(is_topical).orderBy(F.desc("df"), "term")
+    vocabulary = [row.term for row in widespread_first.take(vocabulary_size)]
+    if not vocabulary:
+        no_mixes = corpus.documents.select("file", F.lit(None).cast(ArrayType(DOUBLE)).alias("topic_mix"))
+        return TopicModel(from_records(spark, [], _TOPICS), no_mixes)
+
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    vectors = counter.transform(corpus.documents.withColumn("terms", terms("text"))).select("file", "features")
-    vectors = materialize(vectors.repartition(shuffle_partitions(spark), "file"))
-    model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=0.3, learningOffset=1.0).fit(vectors)
+    texts = corpus.documents.repartition(shuffle_partitions(spark), "file").withColumn("terms", terms("text"))
+    vectors = materialize(counter.transform(texts).select("file", "features").sortWithinPartitions("file"))
+    # Online fitting reads a share of the documents per iteration: together, at least the whole corpus once.
+    batch_share = min(1.0, max(1 / iterations, _DOCUMENTS_PER_ITERATION / corpus.size))
+    model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0).fit(vectors)
+
     described = [
         {"topic": row.topic, "leading_terms": ", ".join(vocabulary[index] for index in row.termIndices)}
         for row in model.describeTopics(_LEADING_TERMS).collect()
     ]
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    return TopicModel(from_records(spark, described, _TOPICS), model.transform(vectors).select("file", shares))
+    # Inference is the costly step, so it is stored and not repeated by each expression that uses the mix.
+    mixes = materialize(model.transform(vectors).select("file", vector_to_array("topicDistribution").alias("mix")))
+    topic_mix = F.when(F.array_max("mix") > 0, F.col("mix")).alias("topic_mix")
+    return TopicModel(from_records(spark, described, _TOPICS), mixes.select("file", topic_mix))

@@ -27,7 +27,7 @@ TEXTS = [None, "", " ", " padded ", 'say "hi", twice', "back\\slash\\", "two\nli
 ACCOUNT_IDS = ["a", "abcd", "ABCDE", "ü💳ü💳ü💳", "pool", *(f"acct-{number:02d}" for number in range(25))]
 BAD_TIMES = [None, "", "unknown", "2026-02-30T10:00:00Z", "2026-03-02T24:00:00Z", "2026-03-02T10:00:00", "2026-03-02"]
 BAD_TIMES += ["2026-03-02 10:00:00Z", "2026-03-02T10:00:00.1234567Z", "2026-03-02T10:00:00Z\n", "2026-03-02T10:00:60Z"]
-WORDS = ["fraud", "Fraud", "alert", "review", "member", "limit", "wire", "café", "café", "ВКЛАД", "a_b", "42"]
+WORDS = ["fraud", "Fraud", "alert", "review", "member", "limit", "wire", "café", "cafe\u0301", "ВКЛАД", "a_b", "42"]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -181,7 +181,7 @@ def _prose(random: Random, length: int) -> str:
 def _policy_files(random: Random) -> list[dict]:
     base = _prose(random, 60)
     texts = [_prose(random, random.randrange(1, 30)) for _ in range(20)]
-    texts += ["", "  \r\n　", "the and", "\t lone\rreturn  ", _prose(random, 400), "only_here"]
+    texts += ["", " \u00a0\r\n\u3000", "the and", "\t lone\rreturn \u2003", _prose(random, 400), "only_here"]
     texts += [base] * 5 + [base.upper(), base * 2] + [base + _prose(random, size) for size in (1, 3, 10, 30)]
     texts += [f"{base} {f'serial{number} ' * (1 + number % 2)}" for number in range(5)]
     files = [{"file": f"policy_{random.random():.4f} v.{number}.md", "text": text} for number, text in enumerate(texts)]

@@ -69,7 +69,7 @@ def test_event_times_are_read_strictly(spark, table, ansi):
 
 
 def test_terms_are_runs_of_letters_numbers_and_underscores(table):
-    text = "Don't re-use Café café a_b x 42 ВКЛАД 帳簿💳ok"
+    text = "Don't re-use Café cafe\u0301 a_b x 42 ВКЛАД 帳簿💳ok"
     expected = ["don", "re", "use", "café", "cafe", "a_b", "42", "вклад", "帳簿", "ok"]
     assert table(columns(text=TEXT), (text,)).select(terms("text")).first()[0] == expected
 

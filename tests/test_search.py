@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import pytest
@@ -107,10 +107,16 @@ def test_planted_topics_are_recovered(documents, stop_words):
     for topic, leading_terms in rows_of(model.topics.select("topic", "leading_terms")):
         (theme_of[topic],) = {term.split("_")[0] for term in leading_terms.split(", ")}
     assert sorted(theme_of.values()) == sorted(themes)
-    mixes = defaultdict(Counter)
-    for file, topic, share in rows_of(model.mixes):
-        mixes[file][theme_of[topic]] = share
+    mixes = {file: mix and Counter(dict(zip(map(theme_of.get, range(4)), mix))) for file, mix in rows_of(model.mixes)}
     mixed = mixes.pop("mixed.md")
     assert (mixed["card"], mixed["loan"]) == pytest.approx((2 / 3, 1 / 3), abs=0.1)
+    assert mixes.pop("empty.md") is None
     assert len(mixes) == 160 and all(mix[file.split()[0]] > 0.9 for file, mix in mixes.items())
     assert all(mix.total() == pytest.approx(1) for mix in mixes.values())
+    coverage = {theme_of[row.topic]: row.documents for row in model.coverage().collect()}
+    assert coverage == dict.fromkeys(themes, 40) | {"card": 41}
+
+
+def test_documents_that_share_no_terms_have_no_topics(documents, stop_words):
+    model = discover_topics(Corpus.scan(documents({"a.md": "one", "b.md": "two"}), stop_words))
+    assert_rows(model.document_topics(), [(file, None, None, None, None) for file in ("a.md", "b.md")])
