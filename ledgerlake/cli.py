@@ -22,6 +22,7 @@ from ledgerlake.runtime import build_session, for_each, from_records, store
 from ledgerlake.schemas import LONG, QUESTIONS, TEXT, columns
 from ledgerlake.search.index import SearchIndex
 from ledgerlake.search.ranking import MIN_QUESTION_LENGTH, answer_questions
+from ledgerlake.sources import files
 from ledgerlake.sources.catalog import DEFAULT_TIME_LIMIT_SECONDS, Catalog
 from ledgerlake.sources.inputs import stream_table, table_path
 from ledgerlake.sources.lake import Lake
@@ -56,7 +57,9 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _sample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write made-up input tables to a folder."""
+    """Write made-up input tables to a new folder."""
+    if files.names_in(spark, args.input):
+        raise ValueError(f"{args.input} is not empty.")
     tables = sample_tables(spark, datetime.now(UTC).date(), args.scale)
     sizes = for_each(lambda name: store(tables[name], table_path(args.input, name)).count(), tables)
     return from_records(spark, [{"table": n, "rows": s} for n, s in zip(tables, sizes)], columns(table=TEXT, rows=LONG))

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from ledgerlake.functions.money import finite
-from ledgerlake.schemas import EVENTS, LONG, columns
+from ledgerlake.schemas import EVENTS, LONG, TEXT, columns
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Variants keep each value's JSON type. A string field would silently accept numbers and objects.
-_ENVELOPE = ArrayType(columns(**dict.fromkeys(EVENTS.names, VariantType()), end_of_payload=LONG))
-_NUMBER_TYPES = r"\A(BIGINT|DECIMAL|DOUBLE)"
 
 
 def encode_event() -> Column:
@@ -21,24 +20,30 @@ def encode_event() -> Column:
     return F.to_json(event, {"ignoreNullFields": "false"})
 
 
-def with_decoded_event(records: DataFrame) -> DataFrame:
-    """Add the event columns, read from ``payload``.
+def with_decoded_event(records: DataFrame, fields: Sequence[str] = tuple(EVENTS.names)) -> DataFrame:
+    """Add the event columns, or those in ``fields``, read from ``payload``.
 
     Absent and wrongly typed fields are null. All are null unless the payload is exactly one JSON object.
     """
+    # Variants keep each value's JSON type. A string field would silently accept numbers and objects.
+    envelope = ArrayType(columns(**dict.fromkeys(fields, VariantType()), end_of_payload=LONG))
     # Spark stops reading after the first JSON value and ignores whatever follows. So the payload is
     # parsed inside a list that ends with its own hash, which is only reached if nothing else is there.
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":'), seal.cast("string"), F.lit("}]"))
     # The generator keeps the optimizer from repeating the parse in each later filter.
-    parsed = records.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, _ENVELOPE, _STRICT_JSON))))
+    parsed = records.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, envelope, _STRICT_JSON))))
     is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["end_of_payload"] == seal)
     parsed = parsed.withColumn("_parsed", F.when(is_whole, F.get("_parsed", 0)))
-    fields = {field.name: _typed(F.col("_parsed")[field.name], field) for field in EVENTS}
-    return parsed.withColumns(fields).withColumn("amount", finite("amount")).drop("_parsed")
+    readers = {name: _text if EVENTS[name].dataType == TEXT else _number for name in fields}
+    return parsed.withColumns({name: read(F.col("_parsed")[name]) for name, read in readers.items()}).drop("_parsed")
+
+
+def _text(value: Column) -> Column:
+    # Any JSON value can be cast to a string, but only a JSON string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
-def _typed(value: Column, field: StructField) -> Column:
-    json_type = F.schema_of_variant(value)
-    fits = json_type == "STRING" if isinstance(field.dataType, StringType) else json_type.rlike(_NUMBER_TYPES)
-    return F.when(fits, value.try_cast(field.dataType))
+def _number(value: Column) -> Column:
+    number = value.try_cast("double")
+    return F.when((F.abs(number) < float("inf")) & ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), number)

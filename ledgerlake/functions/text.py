@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every code point that counts as white space; the last one in Unicode is U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space, which ends at U+3000. Python also counts the separator controls U+001C to U+001F.
+WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 
 # Two or more letters, numbers or underscores of any script. Java's \w would stop at ASCII.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -22,6 +22,21 @@ def terms(name: str) -> Column:
     return F.regexp_extract_all(F.lower(name), F.lit(TERM_PATTERN), 0)
 
 
+def run_lengths(sorted_terms: str) -> Column:
+    """Each distinct ``term`` of a sorted list, with its ``term_count``."""
+    items, size = F.col(sorted_terms), F.size(sorted_terms)
+    edges = F.filter(F.sequence(F.lit(0), size), lambda i: ~F.get(items, i).eqNullSafe(F.get(items, i - 1)))
+
+    def runs(edges: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            return F.struct(F.get(items, end - 1).alias("term"), (end - F.get(edges, number)).alias("term_count"))
+
+        return F.transform(F.slice(edges, 2, size), run)
+
+    # Passing the edges through a one-element list computes them once, and not again for every run.
+    return F.get(F.transform(F.array(edges), runs), 0).cast("array<struct<term:string,term_count:bigint>>")
+
+
 def masked(name: str, visible: int = 4) -> Column:
     """Stars for all but the last ``visible`` characters; only stars if that would show everything."""
     length = F.length(name)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import is_above, with_finite_numbers
 from ledgerlake.functions.times import STEPS_PER_DAY, hour_of_step
-from ledgerlake.models.logistic import fit_logistic
+from ledgerlake.models.logistic import LogisticProblem
 from ledgerlake.operators.fraud import ALERT_LIMIT, RISKY_TYPES, is_labelled, is_large_and_risky, rule_fires
 from ledgerlake.runtime import from_records, materialize_measured, store
 from ledgerlake.schemas import DOUBLE, LONG, PAYMENTS, TEXT, columns
@@ -83,7 +83,7 @@ class FraudModel:
     training_rows: int
 
     @classmethod
-    def fit(cls, payments: DataFrame, features: Features, penalty: float, tolerance: float = 1e-6) -> FraudModel:
+    def fit(cls, payments: DataFrame, features: Features, penalty: float, exact: bool = False) -> FraudModel:
         """Fit to the labelled payments, with a ``penalty`` on the squared weights. Needs both labels to occur."""
         values = _values(features)
         labelled = with_finite_numbers(payments.where(is_labelled()))
@@ -93,14 +93,15 @@ class FraudModel:
         )
         if not rows or frauds in (0, rows):
             raise OneLabelError(rows or 0, frauds or 0)
-        weights = fit_logistic(examples, list(values), "is_fraud", "count", penalty, tolerance)
+        problem = LogisticProblem(examples.withColumnRenamed("is_fraud", "label"), list(values), penalty)
+        weights = problem.solve_exactly() if exact else problem.solve()
         return cls(features, dict(zip([INTERCEPT, *values], weights)), rows)
 
     @classmethod
     def fit_or_base_rate(cls, payments: DataFrame, features: Features, penalty: float = 2e-5) -> FraudModel:
         """Like ``fit``, but with nothing to learn from, every score is the smoothed share of fraud."""
         try:
-            return cls.fit(payments, features, penalty, tolerance=0.05)
+            return cls.fit(payments, features, penalty)
         except OneLabelError as error:
             odds = (error.frauds + 0.5) / (error.rows - error.frauds + 0.5)
             return cls(features, {INTERCEPT: math.log(odds), **dict.fromkeys(features(), 0.0)}, error.rows)
@@ -136,7 +137,7 @@ class OneLabelError(ValueError):
 
 def explainable_model(payments: DataFrame, penalty: float = 0.0005) -> FraudModel:
     """A small model on exact amounts, fitted to full precision so that its weights can be quoted."""
-    return FraudModel.fit(payments.where(is_above("amount", 0)), explainable_features, penalty)
+    return FraudModel.fit(payments.where(is_above("amount", 0)), explainable_features, penalty, exact=True)
 
 
 class Backtest(NamedTuple):

@@ -1,63 +1,60 @@
-"""Logistic regression on a few features, by Newton's method.
-
-Each step is one aggregate over the examples, and about ten reach the optimum to the last digit. MLlib's
-quasi-Newton solver suits wide models, but on narrow ones it takes several times as many passes and stops
-around the sixth decimal.
-"""
+"""Logistic regression on a table of distinct examples with counts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_PASSES = 100
-
+_MAX_NEWTON_STEPS = 20
+# A Newton step of this length leaves an error of about its square.
+_LAST_NEWTON_STEP = 1e-5
 
-class _Point(NamedTuple):
-    weights: np.ndarray
-    loss: float
-    newton_step: np.ndarray
 
+@dataclass(frozen=True)
+class LogisticProblem:
+    """Minimise the mean log loss plus ``penalty`` times the squared weights, the intercept aside.
 
-def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, count: str, penalty: float, tolerance: float = 1e-6
-) -> list[float]:
-    """The intercept and weights that minimise the mean log loss plus ``penalty`` times the squared weights.
-
-    Each example stands for ``count`` rows. Features are not rescaled and the intercept is not penalised.
-    The last step taken is shorter than ``tolerance``, which leaves an error of about its square.
+    Each example has a ``label`` and stands for ``count`` rows. Features are not rescaled.
     """
-    size = len(features) + 1
-    ridge = np.diag([0.0] + [2 * penalty] * len(features))
-    rows = examples.select(F.array(F.lit(1.0), *features).alias("x"), F.col(label).alias("y"), F.col(count).alias("n"))
-    margin = " + ".join(f"x[{index}] * w[{index}]" for index in range(size))
-    sums = [
-        "sum(n * (greatest(z, 0) + log1p(exp(-abs(z))) - y * z)) / sum(n)",
-        "sum(n * (p - y) * own) / sum(n)",
-        *(f"sum(n * p * (1 - p) * own * x[{index}]) / sum(n)" for index in range(size)),
-    ]
-
-    def visit(weights: np.ndarray) -> _Point:
+
+    examples: DataFrame
+    features: Sequence[str]
+    penalty: float
+
+    def solve(self, tolerance: float = 1e-4) -> list[float]:
+        """The intercept and weights, close enough to the optimum to score with."""
+        solver = LogisticRegression(weightCol="count", regParam=2 * self.penalty, standardization=False, tol=tolerance)
+        model = solver.fit(self.examples.withColumn("features", array_to_vector(F.array(*self.features))))
+        return [model.intercept, *model.coefficients.toArray().tolist()]
+
+    def solve_exactly(self) -> list[float]:
+        """The optimum to about ten decimals. MLlib's solver stalls near the sixth, so Newton's method finishes."""
+        weights = np.array(self.solve(tolerance=1e-9))
+        for _ in range(_MAX_NEWTON_STEPS):
+            step = self._newton_step(weights)
+            weights -= step
+            if np.abs(step).max() < _LAST_NEWTON_STEP:
+                return weights.tolist()
+        raise RuntimeError("The logistic regression did not converge.")
+
+    def _newton_step(self, weights: np.ndarray) -> np.ndarray:
+        """One aggregate gives, per feature, its entry of the gradient and its row of the Hessian."""
+        values = [F.lit(1.0), *map(F.col, self.features)]
+        log_odds = sum(value * weight for value, weight in zip(values, weights.tolist()))
+        own, predicted = F.col("own"), F.col("predicted")
+        terms = [own * (predicted - F.col("label")), *(own * value * predicted * (1 - predicted) for value in values)]
         per_feature = (
-            rows.withColumn("w", F.lit(weights))
-            .selectExpr("*", f"{margin} AS z")
-            .selectExpr("*", "1 / (1 + exp(-z)) AS p", "posexplode(x) AS (feature, own)")
-            .groupBy("feature")
-            .agg(*map(F.expr, sums))
+            self.examples.withColumn("predicted", 1 / (1 + F.exp(-log_odds)))
+            .select("*", F.posexplode(F.array(*values)).alias("position", "own"))
+            .groupBy("position")
+            .agg(*(F.sum(F.col("count") * term) / F.sum("count") for term in terms))
         )
-        totals = np.array(sorted(per_feature.collect()))
-        slope, curvature = totals[:, 2] + ridge @ weights, totals[:, 3:] + ridge
-        return _Point(weights, totals[0, 1] + weights @ ridge @ weights / 2, np.linalg.solve(curvature, slope))
-
-    best, stride = visit(np.zeros(size)), 1.0
-    for _ in range(_MAX_PASSES):
-        if np.abs(best.newton_step).max() < tolerance:
-            return (best.weights - best.newton_step).tolist()
-        trial = visit(best.weights - stride * best.newton_step)
-        # Far from the optimum a full step can overshoot. Next to it, the losses differ only by noise.
-        best, stride = (trial, 1.0) if trial.loss <= best.loss * (1 + 1e-9) else (best, stride / 2)
-    raise RuntimeError(f"The logistic regression did not converge in {_MAX_PASSES} passes.")
+        means = np.array(sorted(per_feature.collect()))
+        ridge = np.diag([0.0] + [2 * self.penalty] * len(self.features))
+        return np.linalg.solve(means[:, 2:] + ridge, means[:, 1] + ridge @ weights)

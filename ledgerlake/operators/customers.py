@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import is_above, money_sum
 from ledgerlake.functions.times import STEPS_PER_DAY, day_of_step
 from ledgerlake.operators.fraud import is_alert
-from ledgerlake.operators.medians import exact_medians, large_group_medians, split_by_group_size
+from ledgerlake.operators.medians import count_values, exact_medians, large_group_medians, split_by_group_size
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize
 
@@ -98,22 +96,29 @@ def amount_outliers(
     hot = HotKeys.find(payments, "customer_id")
     busy, ordinary = split_by_group_size(payments, hot)
 
-    def by_window(rows: DataFrame, value: str, name: str) -> DataFrame:
-        customer = Window.partitionBy("customer_id")
-        return rows.withColumns({name: F.percentile(value, 0.5).over(customer), "size": F.count("*").over(customer)})
-
-    def by_lookup(rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = materialize(large_group_medians(rows, "customer_id", value))
-        return hot.lookup(rows.drop("size"), medians.withColumnRenamed("median", name))
-
-    def measure(rows: DataFrame, with_median: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
-        centred = with_median(rows, "amount", "median_amount").where(F.col("size") >= min_payments)
-        distance = F.abs(F.col("amount") - F.col("median_amount"))
-        return with_median(centred.withColumn("distance", distance), "distance", "spread")
-
-    measured = measure(ordinary, by_window)
+    customer = Window.partitionBy("customer_id")
+    measured = ordinary.withColumns(
+        {"median_amount": F.percentile("amount", 0.5).over(customer), "size": F.count("*").over(customer)}
+    ).where(F.col("size") >= min_payments)
+    measured = measured.withColumn("spread", F.percentile(_distance(), 0.5).over(customer))
     if hot:
-        measured = measured.unionByName(measure(busy, by_lookup))
-    score = F.when(F.col("spread") >= min_spread, (F.col("amount") - F.col("median_amount")) / F.col("spread"))
+        measured = measured.unionByName(hot.lookup(busy, _medians_and_spreads(busy, hot)))
+
+    is_judged = (F.col("size") >= min_payments) & (F.col("spread") >= min_spread)
+    score = F.when(is_judged, (F.col("amount") - F.col("median_amount")) / F.col("spread"))
     scored = measured.select(*payments.columns, "median_amount", score.alias("score"))
     return scored.where(F.round("score", 6) > min_score)
+
+
+def _distance() -> Column:
+    return F.abs(F.col("amount") - F.col("median_amount"))
+
+
+def _medians_and_spreads(payments: DataFrame, hot: HotKeys) -> DataFrame:
+    """``median_amount``, ``size`` and ``spread`` of customers who have too many payments for a window."""
+    amounts = count_values(payments, "customer_id", "amount")
+    medians = large_group_medians(amounts, "customer_id", "amount").withColumnRenamed("median", "median_amount")
+    medians = materialize(medians)
+    distances = hot.lookup(amounts, medians).withColumn("distance", _distance())
+    spreads = large_group_medians(distances, "customer_id", "distance").selectExpr("customer_id", "median AS spread")
+    return materialize(medians.join(spreads, "customer_id"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.draws import Draws
 from ledgerlake.functions.money import is_above, money_sum, with_finite_numbers
 from ledgerlake.functions.times import day_of_step
+from ledgerlake.runtime import from_records
 from ledgerlake.schemas import PAYMENTS
 
 # The fraud policy: the types that move money out, the amount above which they are suspect, and the
@@ -74,29 +75,29 @@ def rule_scorecard(payments: DataFrame, limits: Sequence[int] = SCORECARD_LIMITS
         .groupBy((F.col("is_fraud") == 1).alias("fraud"), limits_passed.alias("limits_passed"))
         .agg(F.count("*").alias("payments"), money_sum("amount").alias("amount"))
     )
+    # An empty cell keeps every limit on the card, even without payments.
+    no_payments = from_records(payments.sparkSession, [{"payments": 0}], cells.schema)
+    index_and_limit = F.posexplode(F.lit(limits).cast("array<bigint>")).alias("index", "threshold")
+    fired, fraud = F.col("limits_passed") > F.col("index"), F.col("fraud")
 
-    def total(name: str, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
-
-    def card(index: int, limit: int) -> Column:
-        fired, fraud = F.col("limits_passed") > index, F.col("fraud")
-        return F.struct(
-            F.lit(limit).cast("long").alias("threshold"),
-            total("payments", fired & fraud).alias("true_positives"),
-            total("payments", fired & ~fraud).alias("false_positives"),
-            total("payments", ~fired & fraud).alias("false_negatives"),
-            total("payments", ~fired & ~fraud).alias("true_negatives"),
-            F.try_divide(total("payments", fired & fraud), total("payments", fired)).alias("precision"),
-            F.try_divide(total("payments", fired & fraud), total("payments", fraud)).alias("recall"),
-            F.coalesce(money_sum(f"missed_{index}"), F.lit(0.0)).alias("missed_amount"),
-        )
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("payments")).otherwise(0))
 
-    missed = {
-        f"missed_{index}": F.when(F.col("fraud") & (F.col("limits_passed") <= index), F.col("amount"))
-        for index in range(len(limits))
-    }
-    cards = F.array(*(card(index, limit) for index, limit in enumerate(limits)))
-    return cells.withColumns(missed).agg(cards.alias("cards")).select(F.inline("cards"))
+    return (
+        cells.unionByName(no_payments)
+        .select("*", index_and_limit)
+        .withColumn("missed", F.when(~fired & fraud, F.col("amount")))
+        .groupBy("threshold")
+        .agg(
+            count(fired & fraud).alias("true_positives"),
+            count(fired & ~fraud).alias("false_positives"),
+            count(~fired & fraud).alias("false_negatives"),
+            count(~fired & ~fraud).alias("true_negatives"),
+            F.try_divide(count(fired & fraud), count(fired)).alias("precision"),
+            F.try_divide(count(fired & fraud), count(fraud)).alias("recall"),
+            F.zeroifnull(money_sum("missed")).alias("missed_amount"),
+        )
+    )
 
 
 def review_queue(alerts: DataFrame, per_day: int = 20) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.skew import HotKeys
+from ledgerlake.runtime import materialize
 
 # Bands are about 3% wide. All finite doubles together fill fewer than 50,000 of them.
 _BANDS_PER_LOG_UNIT = 32
@@ -18,7 +19,7 @@ def exact_medians(rows: DataFrame, key: str, value: str, hot: HotKeys) -> DataFr
     ordered = small.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("values"))
     lower, upper = (F.element_at("values", rank.cast("int")) for rank in _middle_ranks(F.size("values")))
     medians = ordered.select(key, (lower / 2 + upper / 2).alias("median"), F.size("values").alias("size"))
-    return medians.unionByName(large_group_medians(large, key, value)) if hot else medians
+    return medians.unionByName(large_group_medians(count_values(large, key, value), key, value)) if hot else medians
 
 
 def split_by_group_size(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
@@ -26,14 +27,19 @@ def split_by_group_size(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataF
     return hot.split(rows) if hot.lists_all else (rows, rows.limit(0))
 
 
-def large_group_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """``key``, ``median`` and ``size`` for groups of finite values, however large.
+def count_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The stored number of ``copies`` of each ``key`` and ``value``."""
+    return materialize(rows.groupBy(key, value).agg(F.count("*").alias("copies")))
+
+
+def large_group_medians(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """``key``, ``median`` and ``size`` for groups of any size, from finite values with their ``copies``.
 
     Counting values per narrow band shows which bands hold the middle ranks. Only the distinct values of
     those one or two bands are then put in order.
     """
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    values = rows.groupBy(key, value).agg(F.count("*").alias("copies")).withColumn("band", band)
+    values = counts.select(key, value, "copies", band.alias("band"))
 
     bands = values.groupBy(key, "band").agg(F.sum("copies").alias("in_band"))
     group = Window.partitionBy(key)

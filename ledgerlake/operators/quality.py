@@ -1,17 +1,16 @@
-"""Data quality of payments: table checks, row rules, column profiles, drift and reconciliation."""
+"""Data quality of payments: table checks, row rules, column profiles and drift."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
-from ledgerlake.functions.money import finite, money_sum, with_finite_numbers
-from ledgerlake.functions.times import FIRST_STEP_START, day_of_step, parse_event_time, step_of_time
+from ledgerlake.functions.money import finite, with_finite_numbers
+from ledgerlake.functions.times import day_of_step
+from ledgerlake.operators.fraud import is_flagged
 from ledgerlake.runtime import from_records
 from ledgerlake.schemas import LONG, PAYMENT_TYPES, TEXT, columns
 
@@ -19,27 +18,33 @@ BALANCE_TOLERANCE = 0.005
 DRIFT_CUTS = (50, 100, 250, 500, 1000, 2500, 8000)
 
 
-def quality_report(payments: DataFrame, alerts: DataFrame, volume: DataFrame, min_alerts: int = 0) -> DataFrame:
-    """The four checks of a load, from one pass over each table. A failed check is only reported."""
+def quality_report(silver: DataFrame, volume: DataFrame | None = None, min_alerts: int = 0) -> DataFrame:
+    """The four checks of a load, from one pass over silver payments. A failed check is only reported.
+
+    The last check is on the stored gold ``volume``, or else on the one that these payments would give.
+    """
+    per_type = silver.groupBy("type").agg(
+        F.count("*").alias("payments"),
+        F.count_if(finite("amount") <= 0).alias("not_positive"),
+        F.count_if(is_flagged()).alias("alerts"),
+    )
+    if volume is None:
+        counts = per_type.withColumn("volume_rows", F.lit(1))
+    else:
+        counts = per_type.unionByName(volume.select(F.lit(1).alias("volume_rows")), allowMissingColumns=True)
+    payments, not_positive, alerts, volume_rows = (F.zeroifnull(F.sum(name)) for name in counts.columns[1:])
 
     def check(name: str, table: str, passed: Column, value: Column) -> Column:
         labels = F.lit(name).alias("check_name"), F.lit(table).alias("table_name")
         return F.struct(*labels, passed.alias("passed"), value.alias("value"))
 
-    def run(table: DataFrame, *checks: Column) -> DataFrame:
-        return table.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
-
-    rows, not_positive = F.count("*"), F.count_if(finite("amount") <= 0)
-    results = [
-        run(
-            payments,
-            check("row_count", "payments", rows > 0, rows),
-            check("amount_positive", "payments", not_positive == 0, not_positive),
-        ),
-        run(alerts, check("fraud_alerts_present", "fraud_alerts", rows >= min_alerts, rows)),
-        run(volume, check("gold_daily_volume", "gold_daily_volume", rows > 0, rows)),
-    ]
-    return reduce(DataFrame.unionByName, results)
+    checks = F.array(
+        check("row_count", "payments", payments > 0, payments),
+        check("amount_positive", "payments", not_positive == 0, not_positive),
+        check("fraud_alerts_present", "fraud_alerts", alerts >= min_alerts, alerts),
+        check("gold_daily_volume", "gold_daily_volume", volume_rows > 0, volume_rows),
+    )
+    return counts.agg(checks.alias("checks")).select(F.inline("checks"))
 
 
 def balance_is_off() -> Column:
@@ -129,39 +134,3 @@ def amount_drift(payments: DataFrame, baseline_days: int = 7, cuts: Sequence[flo
 
     psi = sum(shift(f"band_{i}") for i in bands)
     return daily.select("day", "type", "txn_count", psi.alias("psi")).where(F.col("day") > baseline_days)
-
-
-def reconcile(payments: DataFrame, events: DataFrame, origin: datetime = FIRST_STEP_START) -> DataFrame:
-    """Per day and type, how many payments and events match one to one, and how many are left over.
-
-    Equal rows are interchangeable, so the number of matches is the smaller of the two sides' counts, and
-    no pairs are ever formed.
-    """
-    match_key = ["step", "customer_id", "type", "amount"]
-    streamed = events.select("event_id", "event_ts", *match_key[1:]).distinct()
-    streamed = streamed.withColumn("time", parse_event_time()).withColumn("step", step_of_time("time", origin))
-    both = payments.select(*match_key, F.lit(True).alias("in_batch")).unionByName(
-        streamed.select(*match_key, F.lit(False).alias("in_batch"))
-    )
-    alike = (
-        with_finite_numbers(both)
-        .groupBy(match_key)
-        .agg(F.count_if("in_batch").alias("batch"), F.count_if(~F.col("in_batch")).alias("stream"))
-    )
-    can_match = reduce(Column.__and__, map(F.isnotnull, match_key))
-    alike = alike.withColumns(
-        {
-            "matched": F.when(can_match, F.least("batch", "stream")).otherwise(0),
-            "batch_amount": F.col("amount") * F.nullifzero("batch"),
-            "stream_amount": F.col("amount") * F.nullifzero("stream"),
-        }
-    )
-    return alike.groupBy(day_of_step().alias("day"), "type").agg(
-        F.sum("batch").alias("batch_count"),
-        F.sum("stream").alias("stream_count"),
-        F.sum("matched").alias("matched"),
-        (F.sum("batch") - F.sum("matched")).alias("batch_only"),
-        (F.sum("stream") - F.sum("matched")).alias("stream_only"),
-        money_sum("batch_amount").alias("batch_amount"),
-        money_sum("stream_amount").alias("stream_amount"),
-    )

@@ -1,6 +1,6 @@
 """The graph of transfers between accounts: rings, trails of money and collection accounts.
 
-These jobs iterate. Every step is stored in the shared scratch space, so that plans stay short and a
+Jobs that iterate store every step in the shared scratch space, so that plans stay short and a
 lost executor costs at most one step. Hub accounts are expected, and are joined as hot keys.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import is_above, money_sum
 from ledgerlake.operators.accounts import once_each
+from ledgerlake.operators.components import connected_groups
 from ledgerlake.operators.fraud import ALERT_LIMIT
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import from_records, materialize, materialize_measured
@@ -20,6 +21,7 @@ from ledgerlake.schemas import DOUBLE, TEXT, columns
 
 TRANSFER_PREFIX = "Transfer to "
 
+_ENDS = ("sender", "receiver")
 _STEPS_BEFORE_SHORTCUTS = 8
 _RANK_ITERATIONS_PER_STEP = 5
 # The node that holds the score which all accounts have in common. Other nodes are a colon and an id.
@@ -40,52 +42,29 @@ def find_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def transfer_groups(transfers: DataFrame) -> DataFrame:
-    """The connected groups of accounts, each named after its lowest account id.
+    """The groups of accounts that any chain of transfers links, each named after its lowest account id."""
+    return connected_groups(transfers, "sender", "receiver").withColumnRenamed("node", "account_id")
 
-    The graph is contracted step by step: every node joins the neighbour with the lowest hash, and links
-    inside a merged node vanish. A fresh hash per step removes a constant share of the nodes whatever the
-    graph's shape, so even a long chain takes a logarithmic number of steps, each smaller than the last
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+def pass_through_accounts(
+    transfers: DataFrame, within_days: int = 2, min_received: float = 1000, min_share: float = 0.9
+) -> DataFrame:
+    """Days on which an account received a sizeable sum and sent most of it on at once, as a money mule does.
+
+    ``sent`` covers that day and the ``within_days`` after it.
     """
-    links, remaining = _undirected(transfers, "sender", "receiver")
-    merges: list[tuple[DataFrame, HotKeys]] = []
-    while remaining or not merges:
-        leaders, hubs = _choose_leaders(links, seed=len(merges))
-        merges.append((leaders, hubs))
-        for end in ("a", "b"):
-            links = hubs.named(end).lookup(links, leaders.toDF(end, f"leader_of_{end}"))
-        links, remaining = _undirected(links, "leader_of_a", "leader_of_b")
-
-    # A group is known by the step in which it became one node, and by that node.
-    labels = None
-    for step, (leaders, hubs) in reversed(list(enumerate(merges))):
-        label = F.struct(F.lit(step).alias("step"), "leader")
-        if labels is not None:
-            later = (materialize(labels) if hubs else labels).toDF("leader", "label")
-            leaders, label = hubs.named("leader").lookup(leaders, later, "left"), F.coalesce("label", label)
-        labels = leaders.select("node", label.alias("label"))
-
-    members, member_count = materialize_measured(labels.select("node", "label.*"), F.count("*"))
-    groups = members.groupBy("step", "leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    large = HotKeys.from_counts(groups, "group_size", "step", "leader", at_most=member_count)
-    return large.lookup(members, groups).select(F.col("node").alias("account_id"), "group_id", "group_size")
-
-
-def _undirected(pairs: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
-    """The distinct links ``a``, ``b`` between different nodes, and their number."""
-    links = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize_measured(links.where("a != b").distinct(), F.count("*"))
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
-    """For each ``node`` the ``leader`` that it joins, and the nodes that have very many links."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    leaders, max_degree = materialize_measured(
-        offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"), F.count("*").alias("degree")),
-        F.max("degree"),
-    )
-    return leaders.drop("degree"), HotKeys.from_counts(leaders, "degree", "node", at_most=max_degree or 0)
+    dated = transfers.where(F.isnotnull("date"))
+    sides = F.array(*(F.struct(F.col(end).alias("account_id"), F.lit(end).alias("side")) for end in _ENDS))
+    moves = dated.select("date", "amount", F.inline(sides)).withColumns(
+        {name: F.when(F.col("side") == end, F.col("amount")) for name, end in zip(("sent", "received"), _ENDS)}
+    )
+    daily = moves.groupBy("account_id", "date").agg(*(money_sum(name).alias(name) for name in ("received", "sent")))
+    days_ahead = Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(0, within_days)
+    return (
+        daily.withColumn("sent", money_sum("sent", over=days_ahead))
+        .withColumn("share", F.try_divide("sent", "received"))
+        .where((F.col("received") >= min_received) & (F.col("share") >= min_share))
+    )
 
 
 def trace_money(transfers: DataFrame, limit: float = ALERT_LIMIT) -> DataFrame:
@@ -164,7 +143,7 @@ def transfer_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0
     The base is held by one extra node, the pool. An iteration is then one join and one sum, with no
     separate pass to share out the score of accounts that send nothing.
     """
-    ends = [F.concat(F.lit(":"), end).alias(end) for end in ("sender", "receiver")]
+    ends = [F.concat(F.lit(":"), end).alias(end) for end in _ENDS]
     flows = materialize(transfers.groupBy(*ends).agg(money_sum("amount").alias("amount")))
     nodes, size = materialize_measured(_flow_totals(flows), F.count("*"))
     hubs = HotKeys.from_counts(nodes, "receivers", "node", at_most=size).named("sender")

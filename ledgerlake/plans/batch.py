@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerlake.operators.gold import DAILY_VOLUME
-from ledgerlake.operators.reports import kpis, saved_query
+from ledgerlake.operators.reports import DEFAULT_QUERY, SAVED_QUERIES, kpis, saved_query
 from ledgerlake.plans import medallion, publishing
 from ledgerlake.runtime import from_records, run_together
 from ledgerlake.schemas import LONG, PAYMENTS, TEXT, columns
@@ -100,58 +100,56 @@ def run_batch(
     ``skipped`` if it isn't set up, and if it ``failed`` that is logged and the run goes on. The published
     tables are registered in ``catalog``, or else in a scratch database.
     """
+    documents = as_documents(inputs.policy_files)
+    _, index = run_together(
+        lambda: _load(inputs, lake), lambda: SearchIndex.build(documents, inputs.stop_words, search_index_path(lake))
+    )
+    silver, gold = lake.read("silver", "payments"), medallion.stored_gold(lake)
+    published, loaded, _, checks, counts, indexed = run_together(
+        lambda: _optional("publish", publish_to, "uploaded", lambda: publishing.publish(lake, publish_to).count()),
+        lambda: _optional("warehouse", warehouse, "loaded", lambda: len(publishing.load_warehouse(warehouse, gold))),
+        lambda: publishing.export_payment_changes(silver, change_feed_path(lake), run_time),
+        lambda: _check(lake),
+        kpis(lake).first,
+        index.documents.count,
+    )
+    queried = _optional("query", publish_to, "ok", lambda: _query_published(lake, publish_to, catalog))
+    summary = counts.asDict() | {
+        "policy_docs": indexed,
+        "publish_status": published.status,
+        "published_outputs": published.size,
+        "query_status": queried.status,
+        "query_rows": queried.size,
+        "warehouse_status": loaded.status,
+        "quality_passed": sum(check.passed for check in checks),
+        "quality_total": len(checks),
+    }
+    return from_records(lake.spark, [summary], _SUMMARY)
+
+
+def _load(inputs: BatchInputs, lake: Lake) -> None:
+    if inputs.rejected_lines is not None:
+        lake.replace("quarantine", "payment_lines", inputs.rejected_lines)
+    medallion.build_lake(lake, inputs.tables)
+
 
-    def index_policies() -> dict:
-        index = SearchIndex.build(as_documents(inputs.policy_files), inputs.stop_words, search_index_path(lake))
-        return {"policy_docs": index.documents.count()}
-
-    def publish_and_query() -> dict:
-        def query() -> int:
-            copy, database = publishing.published_lake(lake, publish_to), catalog or Catalog.scratch(lake.spark)
-            # An external table without a folder would pass for an empty one.
-            if not files.exists(lake.spark, copy.location("gold", DAILY_VOLUME.name)):
-                raise FileNotFoundError("No gold volume has been published.")
-            publishing.register_tables(database, copy)
-            return saved_query(database).count()
-
-        published = _optional("publish", publish_to, "uploaded", lambda: publishing.publish(lake, publish_to).count())
-        queried = _optional("query", publish_to, "ok", query)
-        return {
-            "publish_status": published.status,
-            "published_outputs": published.size,
-            "query_status": queried.status,
-            "query_rows": queried.size,
-        }
-
-    def load_warehouse() -> dict:
-        gold = medallion.stored_gold(lake)
-        loaded = _optional("warehouse", warehouse, "loaded", lambda: len(publishing.load_warehouse(warehouse, gold)))
-        return {"warehouse_status": loaded.status}
-
-    def export_and_count() -> dict:
-        publishing.export_payment_changes(lake.read("silver", "payments"), change_feed_path(lake), run_time)
-        return kpis(lake).first().asDict()
-
-    def load_tables() -> dict:
-        if inputs.rejected_lines is not None:
-            lake.replace("quarantine", "payment_lines", inputs.rejected_lines)
-        medallion.build_lake(lake, inputs.tables)
-        return _merged(run_together(publish_and_query, load_warehouse, export_and_count, lambda: _check(lake)))
-
-    return from_records(lake.spark, [_merged(run_together(load_tables, index_policies))], _SUMMARY)
-
-
-def _check(lake: Lake) -> dict:
+def _query_published(lake: Lake, target: str, catalog: Catalog | None) -> int:
+    """Register the published tables, run the default query on them and count its rows."""
+    copy, catalog = publishing.published_lake(lake, target), catalog or Catalog.scratch(lake.spark)
+    # An external table without a folder would pass for an empty one.
+    if not files.exists(lake.spark, copy.location("gold", DAILY_VOLUME.name)):
+        raise FileNotFoundError("No gold volume has been published.")
+    publishing.register_tables(catalog, copy)
+    return catalog.run(SAVED_QUERIES[DEFAULT_QUERY]).rows_or_raise().count()
+
+
+def _check(lake: Lake) -> list[Row]:
     """Run the quality checks, store their report and log those that fail."""
     checks = lake.replace("gold", "quality_report", medallion.check_quality(lake)).collect()
     for check in checks:
         if not check.passed:
             log.warning("Quality check %s failed on %s, with %d.", check.check_name, check.table_name, check.value)
-    return {"quality_passed": sum(check.passed for check in checks), "quality_total": len(checks)}
-
-
-def _merged(parts: list[dict]) -> dict:
-    return {name: value for part in parts for name, value in part.items()}
+    return checks
 
 
 class _Outcome(NamedTuple):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import utc_date
@@ -18,11 +18,18 @@ SILVER_EVENTS = columns(EVENTS, landing_hour=TEXT, event_time=TIMESTAMP, event_d
 _SUMMARY = columns(events=LONG, stream_puts=LONG, landed_from_stream=LONG, landed_direct=LONG)
 
 
-def run_events(source: DataFrame, folder: str, topic: str | None = None, landing: str | None = None) -> DataFrame:
+def run_events(
+    source: DataFrame,
+    folder: str,
+    topic: str | None = None,
+    landing: str | None = None,
+    folder_time: Column | None = None,
+) -> DataFrame:
     """Land each event of a stream once: through the ``topic`` folder if one is set, otherwise directly.
 
     Works off what is available, keeping its progress in ``folder``, and returns one row of counts over all
-    runs so far. Without a ``landing`` folder nothing is done and every count is 0.
+    runs so far. Without a ``landing`` folder nothing is done and every count is 0. Events land under
+    the hour of their arrival; on the direct route, ``folder_time`` can give another.
     """
     spark = source.sparkSession
     counts = dict.fromkeys(_SUMMARY.names, 0)
@@ -33,7 +40,7 @@ def run_events(source: DataFrame, folder: str, topic: str | None = None, landing
         put, keyless, landed = run_together(publisher.read().count, publisher.set_aside().count, drain.landed_count)
         counts |= {"events": put + keyless, "stream_puts": put, "landed_from_stream": landed}
     elif landing:
-        direct = DirectLanding(spark, folder, LandingZone(spark, landing)).run(source)
+        direct = DirectLanding(spark, folder, LandingZone(spark, landing), folder_time=folder_time).run(source)
         counts["events"], counts["landed_direct"] = direct.counts()
     return from_records(spark, [counts], _SUMMARY)
 

@@ -1,23 +1,21 @@
-"""Check and profile the payments."""
+"""Check and profile the payments, and reconcile them with the event stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import quality
-from ledgerlake.operators.fraud import find_alerts, flag_payments
-from ledgerlake.operators.gold import DAILY_VOLUME
+from ledgerlake.operators import quality, reconciliation
+from ledgerlake.operators.fraud import flag_payments
 from ledgerlake.plans.medallion import validate_payments
-from ledgerlake.queries.sql_parts import DAY, DISTINCT_EVENTS, GOLD, SILVER, total
+from ledgerlake.queries.sql_parts import DAY, DISTINCT_EVENTS, GOLD, LANDED, SILVER, total
 from ledgerlake.schemas import PAYMENTS, TEXT
-from ledgerlake.sources.inputs import read_table
+from ledgerlake.sources.inputs import read_table, read_tables
 from ledgerlake.sources.lake import Lake
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks on payments, alerts and gold volume."""
-    payments = read_table(spark, data_dir, "payments")
-    return quality.quality_report(payments, find_alerts(payments), DAILY_VOLUME.build(flag_payments(payments)))
+    return quality.quality_report(flag_payments(read_table(spark, data_dir, "payments")))
 
 
 QUALITY_REPORT_SQL = f"""
@@ -88,11 +86,10 @@ WHERE later.period > 7 GROUP BY later.period, later.type"""
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and type, how the streamed events match the batch payments."""
-    return quality.reconcile(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_events"))
+    return reconciliation.reconcile(*read_tables(spark, data_dir, "payments", "payment_events"))
 
 
-BATCH_STREAM_RECONCILIATION_SQL = f"""
-WITH {SILVER}, {DISTINCT_EVENTS},
+_PAIRED = f"""{SILVER}, {DISTINCT_EVENTS},
 sides AS (
     SELECT *, row_number() OVER (PARTITION BY in_batch, step, customer_id, type, amount) AS nth FROM (
         SELECT true AS in_batch, step, customer_id, type, amount FROM silver
@@ -103,7 +100,10 @@ sides AS (
 paired AS (
     SELECT own.*, other.nth IS NOT NULL AS has_match FROM sides own LEFT JOIN sides other
       ON own.in_batch = (NOT other.in_batch) AND own.step = other.step AND own.customer_id = other.customer_id
-     AND own.type = other.type AND own.amount = other.amount AND own.nth = other.nth)
+     AND own.type = other.type AND own.amount = other.amount AND own.nth = other.nth)"""
+
+BATCH_STREAM_RECONCILIATION_SQL = f"""
+WITH {_PAIRED}
 SELECT {DAY} AS day, type,
        count(*) FILTER (in_batch) AS batch_count, count(*) FILTER (NOT in_batch) AS stream_count,
        count(*) FILTER (in_batch AND has_match) AS matched,
@@ -112,3 +112,29 @@ SELECT {DAY} AS day, type,
        {total("amount", "FILTER (in_batch)")} AS batch_amount,
        {total("amount", "FILTER (NOT in_batch)")} AS stream_amount
 FROM paired GROUP BY day, type"""
+
+
+def settlement_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that were settled at another amount than their event announced."""
+    return reconciliation.settlement_differences(*read_tables(spark, data_dir, "payments", "payment_events"))
+
+
+SETTLEMENT_DIFFERENCES_SQL = f"""
+WITH {_PAIRED}
+SELECT step, customer_id, type, max(amount) FILTER (NOT in_batch) AS announced_amount,
+       max(amount) FILTER (in_batch) AS settled_amount, round(settled_amount - announced_amount, 2) AS difference
+FROM paired WHERE NOT has_match AND COLUMNS(['step', 'customer_id', 'type', 'amount']) IS NOT NULL
+GROUP BY step, customer_id, type HAVING count(*) FILTER (in_batch) = 1 AND count(*) = 2"""
+
+
+def stream_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose resends differ from the record that was landed."""
+    return reconciliation.resend_conflicts(read_table(spark, data_dir, "stream_records"))
+
+
+STREAM_RESEND_CONFLICTS_SQL = f"""
+WITH {LANDED}
+SELECT event_id, count(*) AS records, count(DISTINCT (event_ts, type, amount, customer_id, fraud_flag)) AS versions,
+       min(sequence_number) AS landed_sequence_number, first(amount ORDER BY sequence_number) AS landed_amount,
+       last(amount ORDER BY sequence_number) AS latest_amount
+FROM decoded WHERE event_id IS NOT NULL GROUP BY event_id HAVING versions > 1"""

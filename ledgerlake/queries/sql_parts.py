@@ -95,7 +95,7 @@ WEIGHTS = r"""
 markdown AS (
     SELECT file, replace(left(file, -3), '_', ' ') AS title,
            regexp_replace(regexp_replace(text, '\r\n?', chr(10), 'g'),
-                          '^[\p{Z}\t-\r\x1c-\x1f\x85]+|[\p{Z}\t-\r\x1c-\x1f\x85]+$', '', 'g') AS text
+                          '^[\p{Z}\t-\r\x85]+|[\p{Z}\t-\r\x85]+$', '', 'g') AS text
     FROM policy_files WHERE ends_with(file, '.md')),
 term_counts AS (
     SELECT file, term, count(*) AS term_count

@@ -13,12 +13,12 @@ from ledgerlake.queries.sql_parts import CURRENT_ACCOUNTS, DISTINCT_EVENTS, EVEN
 from ledgerlake.runtime import workspace
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.inputs import read_table, stream_table
-from ledgerlake.sources.landing import LandingZone
+from ledgerlake.sources.landing import LandingZone, backfill_time
 from ledgerlake.streaming.alerts import AlertEnrichment, FraudScoring, TransferCashOuts, VelocityAlerts
 from ledgerlake.streaming.balances import AccountBalances
 from ledgerlake.streaming.monitors import CustomerTotals, HeavyCustomers, HourlyVolume, LatenessReport
 from ledgerlake.streaming.sessions import CustomerSessions
-from ledgerlake.streaming.transport import BoundedDeduplication, DirectLanding, Drain, Publisher
+from ledgerlake.streaming.transport import BoundedDeduplication, Drain, Publisher
 
 _EVENT_TOTALS = f"""count(*) AS event_count, {total("amount")} AS event_amount,
        count(*) FILTER (fraud_flag = 'Yes') AS flagged_count"""
@@ -39,14 +39,13 @@ FROM payment_events"""
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records: each event that has a customer, as JSON under that key."""
     records = Publisher(spark, workspace(spark, "topic")).run(_events(spark, data_dir)).read()
-    return with_decoded_event(records).select("partition_key", "event_id", "payload")
+    return with_decoded_event(records, ["event_id"]).select("partition_key", "event_id", "payload")
 
 
 def stream_direct_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contents of each hour folder, after a backfill that lands events by their own time."""
-    zone = LandingZone.scratch(spark)
-    job = DirectLanding(spark, workspace(spark, "direct"), zone, by_event_time=True, run_time=RUN_TIME)
-    job.run(_events(spark, data_dir))
+    """The contents of each hour folder, after a backfill without a topic that lands events by their own time."""
+    zone, folder = LandingZone.scratch(spark), workspace(spark, "events")
+    run_events(_events(spark, data_dir), folder, landing=zone.path, folder_time=backfill_time(RUN_TIME))
     return zone.folder_totals()
 
 

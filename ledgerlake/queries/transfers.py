@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import transfers
+from ledgerlake.queries.sql_parts import total
 from ledgerlake.sources.inputs import read_tables
 
 TRANSFERS = """
@@ -49,5 +50,18 @@ def transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.transfer_rank(_transfers(spark, data_dir))
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account received at least 1000 and sent 90% of that on within two days."""
+    return transfers.pass_through_accounts(_transfers(spark, data_dir))
+
+
+PASS_THROUGH_ACCOUNTS_SQL = f"""
+WITH {TRANSFERS},
+inflows AS (SELECT receiver AS account_id, date, {total("amount")} AS received FROM transfers GROUP BY receiver, date)
+SELECT account_id, inflows.date, received, {total("amount")} AS sent, sent / received AS share
+FROM inflows JOIN transfers ON sender = account_id AND transfers.date BETWEEN inflows.date AND inflows.date + 2
+GROUP BY account_id, inflows.date, received HAVING received >= 1000 AND share >= 0.9"""
+
+
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.find_transfers(*read_tables(spark, data_dir, "bank_transactions", "accounts"))

@@ -83,8 +83,15 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["measure"]
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that would leave most cores idle, before costly per-row work. A large scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A table of in-memory records. Fields that a record lacks are null."""
+    schema = schema.toNullable()
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import terms
+from ledgerlake.functions.text import run_lengths, terms
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import for_each, materialize, run_together
+from ledgerlake.runtime import for_each, materialize, on_all_cores, run_together
 from ledgerlake.schemas import DOUBLE, LONG, STOP_WORDS, TEXT, columns
 from ledgerlake.sources import files
 
@@ -23,11 +23,17 @@ _TABLES = {
 _COMPLETE = "_COMPLETE"
 
 
+def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return rows.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti").select(rows.columns)
+
+
 def count_terms(texts: DataFrame, key: str, text: str, stop_words: DataFrame) -> DataFrame:
-    """``key``, ``term`` and ``term_count`` for every term of every text, stop words aside."""
-    words = texts.select(key, F.explode(terms(text)).alias("term"))
-    kept = words.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
-    return kept.groupBy(key, "term").agg(F.count("*").alias("term_count"))
+    """``key``, ``term`` and ``term_count`` for every term of every text, stop words aside.
+
+    Terms are sorted and counted within their row, which needs no shuffle.
+    """
+    in_order = texts.select(key, F.sort_array(terms(text)).alias("terms"))
+    return without_stop_words(in_order.select(key, F.inline(run_lengths("terms"))), stop_words)
 
 
 def with_idf(frequencies: DataFrame, document_count: int) -> DataFrame:
@@ -61,7 +67,7 @@ class Corpus:
     def scan(cls, documents: DataFrame, stop_words: DataFrame) -> Corpus:
         """Split every text once. Everything else works from the stored counts."""
         counts, size = run_together(
-            lambda: materialize(count_terms(documents, "file", "text", stop_words)), documents.count
+            lambda: materialize(count_terms(on_all_cores(documents), "file", "text", stop_words)), documents.count
         )
         return cls(documents, size, counts, materialize(build_vocabulary(counts, size)), stop_words)
 

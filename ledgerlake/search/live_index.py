@@ -6,24 +6,24 @@ stored: each document's term counts and each term's document frequency. Weights
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType
 
+from ledgerlake.functions.text import run_lengths, terms
 from ledgerlake.schemas import LONG, TEXT, columns
-from ledgerlake.search.index import DOCUMENTS, Corpus, count_terms, with_idf
+from ledgerlake.search.index import DOCUMENTS, Corpus, with_idf, without_stop_words
 from ledgerlake.sources.loads import DELETED, KeyedTable, Load
 
+_TERM_COUNTS = ArrayType(columns(term=TEXT, term_count=LONG))
 # ``replaced_terms`` are those of the edition that an entry replaced.
-_ENTRIES = columns(DOCUMENTS, term_counts=MapType(TEXT, LONG), replaced_terms=ArrayType(TEXT))
+_ENTRIES = columns(DOCUMENTS, term_counts=_TERM_COUNTS, replaced_terms=ArrayType(TEXT))
 
 
 class LiveIndex:
-    """The stop list must be the same for all deliveries."""
+    """Stop words are stored like other terms and left out on reading, so the stop list can change too."""
 
-    def __init__(self, path: str, stop_words: DataFrame):
-        spark = stop_words.sparkSession
-        self.stop_words = stop_words
+    def __init__(self, spark: SparkSession, path: str):
         self._entries = KeyedTable(spark, f"{path}/documents", _ENTRIES, ["file"])
         self._frequencies = KeyedTable(spark, f"{path}/frequencies", columns(term=TEXT, df=LONG), ["term"])
 
@@ -32,28 +32,25 @@ class LiveIndex:
 
         A delivery whose name is known is skipped, and one that was stopped halfway is completed.
         """
-        counts = (
-            count_terms(documents, "file", "text", self.stop_words)
-            .groupBy("file")
-            .agg(F.map_from_entries(F.collect_list(F.struct("term", "term_count"))).alias("term_counts"))
-        )
+        counted = documents.withColumn("terms", F.sort_array(terms("text")))
+        counted = counted.withColumn("term_counts", run_lengths("terms")).drop("terms")
         replaced = self._entries.read(lambda stored: stored.join(documents.select("file"), "file", "left_semi"))
-        replaced = replaced.select("file", F.map_keys("term_counts").alias("replaced_terms"))
-        self._entries.upsert(documents.join(counts, "file", "left").join(replaced, "file", "left"), delivery)
+        replaced = replaced.select("file", F.col("term_counts.term").alias("replaced_terms"))
+        self._entries.upsert(counted.join(replaced, "file", "left"), delivery)
         for load in self._frequencies.lacks(self._entries.loads()):
             self._count_in(load)
 
-    def corpus(self) -> Corpus:
+    def corpus(self, stop_words: DataFrame) -> Corpus:
         """The current state, equal to a scan of the latest edition of every document."""
         entries = self._entries.read()
         size = entries.count()
-        counts = entries.select("file", F.explode("term_counts").alias("term", "term_count"))
-        vocabulary = with_idf(self._frequencies.read(), size)
-        return Corpus(entries.select(DOCUMENTS.names), size, counts, vocabulary, self.stop_words)
+        counts = without_stop_words(entries.select("file", F.inline("term_counts")), stop_words)
+        vocabulary = with_idf(without_stop_words(self._frequencies.read(), stop_words), size)
+        return Corpus(entries.select(DOCUMENTS.names), size, counts, vocabulary, stop_words)
 
     def _count_in(self, load: Load) -> None:
         entries = self._entries.read_load(load)
-        gained = entries.select(F.explode(F.map_keys("term_counts")).alias("term"), F.lit(1).alias("df"))
+        gained = entries.select(F.explode("term_counts.term").alias("term"), F.lit(1).alias("df"))
         lost = entries.select(F.explode("replaced_terms").alias("term"), F.lit(-1).alias("df"))
         changes = gained.unionByName(lost).groupBy("term").agg(F.sum("df").alias("df")).where("df != 0")
         before = self._frequencies.read(lambda stored: stored.join(changes, "term", "left_semi"))

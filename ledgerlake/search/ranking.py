@@ -87,7 +87,9 @@ def top_documents(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HIT
     )
     fillers = F.explode(F.lit([row.file for row in last_names]).cast("array<string>"))
     zeros = questions.select("question_id", fillers.alias("file"), F.lit(0.0).alias("score"))
-    return _hits(_summed(_products(asked.meet(index.postings)).unionByName(zeros)), k)
+    matching = _hits(_summed(_products(asked.meet(index.postings))), k).drop("rank")
+    # Only 2k rows per question are left, so the last two steps can share one shuffle.
+    return _hits(_summed(matching.unionByName(zeros).repartition("question_id")), k)
 
 
 def answer_questions(

@@ -4,8 +4,9 @@ Three filters keep the work down, and none can lose a result:
 
 1. Documents that agree on every term found in more than one document form a *family*, which is compared
    once. So copies, even copies with a serial number each, never form pairs.
-2. Two families are only paired through their rarest terms. If the rarest term that they share comes late in
-   both, too little weight is left to reach the threshold (Anastasiu and Karypis, "L2AP", 2014).
+2. Families meet only through their rarer terms, up to where too little weight is left in the commoner ones to
+   come near the threshold. A pair is scored in full only if those rarer terms make up the difference
+   (after Anastasiu and Karypis, "L2AP", 2014).
 3. Inside that join, bitmaps of their terms dismiss pairs in which either lacks too much of the other.
 """
 
@@ -21,9 +22,12 @@ from ledgerlake.runtime import materialize, materialize_measured
 from ledgerlake.search.index import Corpus
 from ledgerlake.search.ranking import DEFAULT_HITS, RANK_DECIMALS, RANK_STEP, best_first
 
-_BITMAP_WORDS = range(8)
+# The part of the threshold that a pair has to reach on its rarer terms. More lengthens the join; less
+# leaves more pairs to be scored in full.
+_RARE_SHARE = 0.06
+_BITMAP_WORDS = range(4)
 _WORD_BITS = 64
-# A comparison inside the join costs about this much less than shuffling a row.
+# A comparison inside the join costs about this many times less than shuffling a row.
 _COMPARISONS_PER_ROW = 20
 
 
@@ -32,14 +36,15 @@ def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_H
     if not RANK_STEP < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     members = materialize(_members(corpus, threshold))
+    # One more than k is kept throughout, since a document will find itself among its family's closest.
     families = materialize(_families(members, k + 1))
-    pairs = _similar_families(families, threshold - RANK_STEP, corpus.size)
+    neighbours = materialize(_neighbours(families, threshold - RANK_STEP, corpus.size))
 
-    # Members of equal length score alike, so they share a shortlist. It has room for the member itself.
+    # Members of equal length score alike, so they share one shortlist.
     alike = ["family", "length"]
-    hot = HotKeys.find(members, "family", at_most=corpus.size)
     offers = (
-        hot.salted_join(members.select(alike).distinct(), pairs, spread_by="length")
+        HotKeys.find(members, "family", at_most=corpus.size)
+        .salted_join(members.select(alike).distinct(), neighbours, spread_by="length")
         .select(*alike, "dot", F.inline("contenders").alias("related_length", "related_file"))
         .withColumn("score", F.least(F.col("dot") / (F.col("length") * F.col("related_length")), F.lit(1.0)))
         .where(F.round("score", RANK_DECIMALS) >= threshold)
@@ -69,74 +74,84 @@ def _members(corpus: Corpus, threshold: float) -> DataFrame:
         .where(F.size("shared") > 0)
     )
     own_idf_squared = (math.log((1 + corpus.size) / 2) + 1) ** 2
-    squared = F.aggregate("shared.raw", own_idf_squared * F.col("own_mass"), lambda total, x: total + x * x)
+    squared = own_idf_squared * F.col("own_mass") + _sum_of_squares(F.col("shared.raw"))
     # Within a family the shorter document is the closer one. In very long documents one more term of their
     # own may vanish in the rounding of scores, so those only share a family if they are equally long.
     is_very_long = F.col("squared") > own_idf_squared * threshold / (10 * RANK_STEP)
-    likeness = F.struct("shared", F.when(is_very_long, F.col("own_mass")))
+    likeness = F.struct("shared.term", "shared.raw", F.when(is_very_long, F.col("own_mass")))
     return documents.withColumn("squared", squared).select(
         "file", F.sha2(F.to_json(likeness), 256).alias("family"), F.sqrt("squared").alias("length"), "shared"
     )
 
 
 def _families(members: DataFrame, contenders: int) -> DataFrame:
-    """Per family: its ``shared`` weights, and the few members that can be anyone's closest."""
+    """Per family: a short ``id``, its ``shared`` weights, and the few members that can be anyone's closest."""
     closest_first = Window.partitionBy("family").orderBy("length", F.desc("file"))
-    best = members.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= contenders)
-    return best.groupBy("family").agg(
-        F.first("shared").alias("shared"),
-        F.min("length").alias("shortest"),
-        F.collect_list(F.struct("length", "file")).alias("contenders"),
+    return (
+        members.withColumn("place", F.row_number().over(closest_first))
+        .where(F.col("place") <= contenders)
+        .groupBy("family")
+        .agg(
+            F.first("shared").alias("shared"),
+            F.min("length").alias("shortest"),
+            F.collect_list(F.struct("length", "file")).alias("contenders"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _similar_families(families: DataFrame, floor: float, at_most: int) -> DataFrame:
-    """Each ``family`` with every family near it, itself included: their ``dot`` product and its ``contenders``."""
-    probes = materialize(_probes(families, floor))
-    other = probes.toDF(*(name if name == "term" else f"other_{name}" for name in probes.columns))
-    crowded_above = math.isqrt(_COMPARISONS_PER_ROW * hot_key_rows(families.sparkSession))
-    crowded = HotKeys.find(probes, "term", at_most=at_most, min_rows=crowded_above)
-    candidates, candidate_count = materialize_measured(
-        crowded.salted_join(probes, other, spread_by="family")
-        .where((F.col("rest") * F.col("other_rest") >= floor**2) & _bitmaps_allow(floor))
-        .where("family < other_family")
-        .select("family", "other_family")
-        .distinct(),
-        F.count("*"),
-    )
-
-    vectors = families.select("family", "contenders", F.map_from_arrays("shared.term", "shared.raw"))
-    paired = candidates
+def _neighbours(families: DataFrame, floor: float, at_most: int) -> DataFrame:
+    """Each ``family`` with each that may be near it, itself included: their ``dot`` product and its ``contenders``."""
+    candidates, count = materialize_measured(_candidates(families, floor, at_most), F.count("*"))
+    weights = F.map_from_arrays("shared.term", "shared.raw").alias("weights")
+    vectors, paired = families.select("id", "family", "contenders", weights), candidates
     for side in ("", "other_"):
-        hot = HotKeys.find(candidates, f"{side}family", at_most=min(candidate_count, at_most))
-        paired = hot.lookup(paired, vectors.toDF(f"{side}family", f"{side}contenders", f"{side}weights"))
+        hot = HotKeys.find(candidates, f"{side}id", at_most=min(count, at_most))
+        paired = hot.lookup(paired, vectors.toDF(*(side + name for name in vectors.columns)))
+
     products = F.map_values(F.map_zip_with("weights", "other_weights", lambda _, x, y: F.zeroifnull(x * y)))
     both_ways = F.array(
         F.struct("family", F.col("other_contenders").alias("contenders")),
         F.struct(F.col("other_family").alias("family"), "contenders"),
     )
-    between = paired.withColumn("dot", _total(products)).select("dot", F.inline(both_ways))
-    within = families.where(F.size("contenders") > 1).select(
-        _total(F.transform("shared.raw", lambda x: x * x)).alias("dot"), "family", "contenders"
-    )
-    return between.unionByName(within)
+    between = paired.withColumn("dot", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
+    within = families.where(F.size("contenders") > 1).withColumn("dot", _sum_of_squares(F.col("shared.raw")))
+    return between.select("dot", F.inline(both_ways)).unionByName(within.select("dot", "family", "contenders"))
+
 
+def _candidates(families: DataFrame, floor: float, at_most: int) -> DataFrame:
+    """The pairs ``id``, ``other_id`` whose score may reach ``floor``.
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
+    By the Cauchy-Schwarz inequality, the terms from a given one on add at most the root of the product of both
+    ``rest``s. Once that is under ``reach``, the terms before it must have brought ``floor - reach``.
+    """
+    reach = floor * (1 - _RARE_SHARE)
+    probes = materialize(_probes(families).where(F.col("rest") >= reach**2))
+    other = probes.toDF(*(name if name == "term" else f"other_{name}" for name in probes.columns))
+    crowded_above = math.isqrt(_COMPARISONS_PER_ROW * hot_key_rows(families.sparkSession))
+    return (
+        HotKeys.find(probes, "term", at_most=at_most, min_rows=crowded_above)
+        .salted_join(probes, other, spread_by="id")
+        .where((F.col("id") < F.col("other_id")) & (F.col("rest") * F.col("other_rest") >= reach**2))
+        .where(_mass_left("", "other_") * _mass_left("other_", "") >= floor**2)
+        .groupBy("id", "other_id")
+        .agg(F.sum(F.sqrt(F.col("mass") * F.col("other_mass"))).alias("rare_score"))
+        .where(F.col("rare_score") >= floor - reach)
+        .drop("rare_score")
+    )
 
 
-def _probes(families: DataFrame, floor: float) -> DataFrame:
-    """The rare terms through which a family looks for partners, each with the family's bitmaps.
+def _probes(families: DataFrame) -> DataFrame:
+    """One row per family and term, with the family's bitmaps.
 
-    ``mass`` is a term's squared unit weight in the family's shortest member, and ``rest`` the mass of this
+    ``mass`` is the term's squared unit weight in the family's shortest member, and ``rest`` the mass of this
     and all commoner terms. Bitmap ``any`` has a bit for every term, ``heavy`` for those of at least
     ``heavy_mass``, a level chosen so that the heavy bits vouch for as much mass as they can.
     """
-    terms = families.select("family", "shortest", F.inline("shared")).select(
-        "family", "df", "term", F.pow(F.col("raw") / F.col("shortest"), 2).alias("mass")
+    terms = families.select("id", "shortest", F.inline("shared")).select(
+        "id", "df", "term", F.pow(F.col("raw") / F.col("shortest"), 2).alias("mass")
     )
-    family = Window.partitionBy("family")
+    family = Window.partitionBy("id")
     terms = terms.withColumns(
         {
             "rest": F.sum("mass").over(family.orderBy(F.desc("df"), F.desc("term"))),
@@ -150,15 +165,14 @@ def _probes(families: DataFrame, floor: float) -> DataFrame:
         bit = F.expr(f"if(slot div {_WORD_BITS} = {word}, shiftleft(1L, slot % {_WORD_BITS}), 0L)")
         bitmaps[f"any_{word}"] = F.bit_or(bit).over(family)
         bitmaps[f"heavy_{word}"] = F.bit_or(F.when(F.col("mass") >= F.col("heavy_mass"), bit)).over(family)
-    probes = terms.withColumns(bitmaps).where(F.col("rest") >= floor**2)
-    return probes.select("term", "family", "rest", "heavy_mass", *bitmaps)
+    return terms.withColumns(bitmaps).select("term", "id", "mass", "rest", "heavy_mass", *bitmaps)
 
 
-def _bitmaps_allow(floor: float) -> Column:
-    """A heavy bit that the other side lacks is mass that can't be shared. Cauchy-Schwarz bounds the rest."""
+def _mass_left(own: str, other: str) -> Column:
+    """The most mass that one side can have on shared terms: a heavy bit that the other lacks is not shared."""
+    lacking = " + ".join(f"bit_count({own}heavy_{word} & ~{other}any_{word})" for word in _BITMAP_WORDS)
+    return 1 - F.col(f"{own}heavy_mass") * F.expr(lacking)
 
-    def mass_left(own: str, other: str) -> Column:
-        lacking = " + ".join(f"bit_count({own}heavy_{word} & ~{other}any_{word})" for word in _BITMAP_WORDS)
-        return 1 - F.col(f"{own}heavy_mass") * F.expr(lacking)
 
-    return mass_left("", "other_") * mass_left("other_", "") >= floor**2
+def _sum_of_squares(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x * x)

@@ -47,7 +47,7 @@ class TopicModel:
 
 
 def discover_topics(
-    corpus: Corpus, topics: int = 24, vocabulary_size: int = 8192, iterations: int = 20, seed: int = 42
+    corpus: Corpus, topics: int = 24, vocabulary_size: int = 4096, iterations: int = 20, seed: int = 42
 ) -> TopicModel:
     """Fit ``topics`` topics and give every document its mix of them.
 

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import finite, money_sum
-from ledgerlake.functions.times import HOUR, period_number, utc_date
+from ledgerlake.functions.times import HOUR, parse_event_time, period_number, utc_date
 from ledgerlake.runtime import default_settings, workspace
 from ledgerlake.schemas import EVENTS, TEXT, columns
 from ledgerlake.sources import files
 
 _FOLDERS = ("year", "month", "day", "hour")
 _STORED = columns(EVENTS, **dict.fromkeys(_FOLDERS, TEXT))
-# Opening a folder costs more than writing a quiet hour, so quiet hours are not packed into one task.
-_SPREAD_QUIET_HOURS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Opening a folder costs more than writing a quiet hour, so quiet hours are not packed into one task. Busy
+# hours are split early, since JSON takes several times the room of the shuffled rows.
+_TASK_SIZES = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+
+def backfill_time(run_time: datetime) -> Column:
+    """The folder time for a backfill: the event's own time, or ``run_time`` if that can't be read."""
+    return F.coalesce(parse_event_time(), F.lit(run_time))
 
 
 @dataclass(frozen=True)
@@ -29,25 +39,25 @@ class LandingZone:
         """A new, empty landing zone in the shared scratch space."""
         return cls(spark, workspace(spark, "landing"))
 
-    def append(self, events: DataFrame, folder_time: Column | str, may_be_landed: bool = False) -> None:
+    def append(self, events: DataFrame, folder_time: Column, may_be_landed: bool = False) -> None:
         """Add events to the folders of their ``folder_time``: one file per hour, more for a busy hour.
 
         With ``may_be_landed``, events that those folders hold already are left out. That makes it safe to
         repeat a write that may have been stopped at any point.
         """
-        date = utc_date(folder_time)
-        rows = events.withColumn("amount", finite("amount")).select(
+        date = utc_date("folder_time")
+        rows = events.withColumns({"amount": finite("amount"), "folder_time": folder_time}).select(
             *EVENTS.names,
-            F.format_string("%04d", F.year(date)).alias("year"),
-            _two_digits(F.month(date)).alias("month"),
-            _two_digits(F.day(date)).alias("day"),
-            _two_digits(F.pmod(period_number(folder_time, HOUR), F.lit(24))).alias("hour"),
+            _digits(F.year(date), 4).alias("year"),
+            _digits(F.month(date), 2).alias("month"),
+            _digits(F.day(date), 2).alias("day"),
+            _digits(F.pmod(period_number("folder_time", HOUR), F.lit(24)), 2).alias("hour"),
         )
         if may_be_landed and files.exists(self.spark, self.path):
             first, last = rows.agg(F.min(_landing_hour()), F.max(_landing_hour())).first()
             landed = self.read().where(F.col("landing_hour").between(first, last))
             rows = rows.join(landed, "event_id", "left_anti")
-        with default_settings(rows.sparkSession, _SPREAD_QUIET_HOURS):
+        with default_settings(rows.sparkSession, _TASK_SIZES):
             rows.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).json(
                 self.path, mode="append", ignoreNullFields=False
             )
@@ -67,5 +77,6 @@ def _landing_hour() -> Column:
     return F.concat_ws("/", *_FOLDERS)
 
 
-def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
+def _digits(number: Column, at_least: int) -> Column:
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(at_least)), "0")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.times import parse_event_time
-from ledgerlake.runtime import default_settings, is_local, run_together
+from ledgerlake.runtime import default_settings, is_local
 from ledgerlake.sources import files
 from ledgerlake.sources.loads import KeyedTable
 
@@ -24,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_POLL_SECONDS = 1
 
 
 def once_per_event(events: DataFrame) -> DataFrame:
@@ -63,7 +63,13 @@ class StreamJob(ABC):
 
     def run(self, source: DataFrame) -> Self:
         """Start the job and wait for its end. If one of its queries fails, the others are stopped."""
-        await_all(self.start(source))
+        queries = running = self.start(source)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            for query in queries:
+                query.stop()
         return self
 
     def _launch(self, writer: DataStreamWriter, name: str, table: str | None = None) -> StreamingQuery:
@@ -124,19 +130,5 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
-
-    def wait(query: StreamingQuery) -> None:
-        try:
-            query.awaitTermination()
-        except Exception:
-            for other in queries:
-                other.stop()
-            raise
-
-    run_together(*(partial(wait, query) for query in queries))
-
-
 def _load_name(batch_number: int) -> str:
     return f"batch {batch_number}"

@@ -66,7 +66,7 @@ class LatenessReport(AggregateJob):
     keys = ("arrival_hour",)
 
     def aggregate(self, source: DataFrame) -> DataFrame:
-        good = with_event_time(with_decoded_event(source).where(F.col("event_id") != ""))
+        good = with_event_time(with_decoded_event(source, ["event_id", "event_ts"]).where(F.col("event_id") != ""))
         delay = F.col("delay")
         lateness = (
             F.when(delay.isNull(), "unreadable")

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.payloads import encode_event, with_decoded_event
-from ledgerlake.functions.times import parse_event_time
 from ledgerlake.runtime import run_together
 from ledgerlake.schemas import EVENTS, LONG, STREAM_RECORDS, TEXT, TIMESTAMP, columns
 from ledgerlake.sources.catalog import Catalog
@@ -68,15 +66,14 @@ class _Lander:
         self.is_first_batch = True
 
     def land(self, events: DataFrame, folder_time: str) -> None:
-        self.zone.append(events, folder_time, may_be_landed=self.is_first_batch)
+        self.zone.append(events, F.col(folder_time), may_be_landed=self.is_first_batch)
         self.is_first_batch = False
 
 
 class DirectLanding(StreamJob):
     """Lands each event once, with no topic in between.
 
-    Events go to the folder of ``run_time``, by default the time of their micro-batch. With ``by_event_time``,
-    as in a backfill, only those without a readable ``event_ts`` do.
+    Events go to the folder of their ``folder_time``, by default the time of their micro-batch.
     """
 
     def __init__(
@@ -85,19 +82,15 @@ class DirectLanding(StreamJob):
         folder: str,
         zone: LandingZone,
         every: str | None = None,
-        by_event_time: bool = False,
-        run_time: datetime | None = None,
+        folder_time: Column | None = None,
     ):
         super().__init__(spark, folder, every)
         self.zone = zone
-        self.by_event_time = by_event_time
-        self.run_time = run_time
+        self.folder_time = F.current_timestamp() if folder_time is None else folder_time
         self._tallies = AppendTable(spark, f"{folder}/receipts", columns(received=LONG, landed=LONG))
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        now = F.lit(self.run_time) if self.run_time else F.current_timestamp()
-        folder_time = F.coalesce(parse_event_time(), now) if self.by_event_time else now
-        new_events, lander = once_per_event(source).withColumn("folder_time", folder_time), _Lander(self.zone)
+        new_events, lander = once_per_event(source).withColumn("folder_time", self.folder_time), _Lander(self.zone)
         # One empty row per event received, so that repeats are counted although they are dropped.
         receipts = source.select(F.lit(True).alias("received"))
 
@@ -135,26 +128,27 @@ class _RecordJob(StreamJob):
 
     def _records_and_new_ids(self, source: DataFrame, retention: str | None = None) -> DataFrame:
         """The decoded records, and one extra row marked ``is_new`` for each id that is not remembered."""
-        decoded = with_decoded_event(source).withColumn("event_id", F.when(self._is_usable_id(), F.col("event_id")))
-        ids = decoded.where(F.isnotnull("event_id")).select("event_id", "arrival_ts")
+        ids = with_decoded_event(source, ["event_id"]).where(self._is_usable_id()).select("event_id", "arrival_ts")
         if retention:
             new_ids = ids.withWatermark("arrival_ts", retention).dropDuplicatesWithinWatermark(["event_id"])
         else:
             new_ids = once_per_event(ids)
+        decoded = with_decoded_event(source).withColumn("event_id", F.when(self._is_usable_id(), F.col("event_id")))
         records = decoded.withColumn("payload", F.when(F.isnull("event_id"), F.col("payload"))).drop("partition_key")
         return records.unionByName(new_ids.select("event_id", F.lit(True).alias("is_new")), allowMissingColumns=True)
 
-    @staticmethod
-    def _first_records(batch: DataFrame, order: Sequence[str]) -> DataFrame:
-        others = [name for name in batch.columns if name not in (*order, "event_id", "is_new", "payload")]
-        record = F.when(F.isnull("is_new"), F.struct(*order, *others))
-        return (
-            batch.where(F.isnotnull("event_id"))
-            .groupBy("event_id")
-            .agg(F.min(record).alias("first"), F.max("is_new").alias("is_new"))
-            .where("is_new")
-            .select("event_id", "first.*")
-        )
+
+def _first_records(batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first record of each new id. As an aggregate, it thins out a much resent id before the shuffle."""
+    others = [name for name in batch.columns if name not in (*order, "event_id", "is_new", "payload")]
+    record = F.when(F.isnull("is_new"), F.struct(*order, *others))
+    return (
+        batch.where(F.isnotnull("event_id"))
+        .groupBy("event_id")
+        .agg(F.min(record).alias("first"), F.max("is_new").alias("is_new"))
+        .where("is_new")
+        .select("event_id", "first.*")
+    )
 
 
 class Drain(_RecordJob):
@@ -182,11 +176,10 @@ class Drain(_RecordJob):
         lander = _Lander(self.zone)
 
         def store(batch: DataFrame, load: str) -> None:
-            firsts = self._first_records(batch, ["sequence_number"])
             run_together(
-                lambda: lander.land(firsts, "arrival_ts"),
+                lambda: lander.land(_first_records(batch, ["sequence_number"]), "arrival_ts"),
                 lambda: self.quarantine.append(batch.where(F.isnull("event_id")), load),
-                lambda: self._tallies.append(_tally(batch.where(F.isnull("is_new")), firsts), load),
+                lambda: self._tallies.append(_tally(batch), load),
             )
 
         return [self._each_batch(self._records_and_new_ids(source), "drain", store)]
@@ -214,13 +207,14 @@ class Drain(_RecordJob):
         )
 
     def _is_usable_id(self) -> Column:
-        return F.lit(True) if self.allow_empty_id else super()._is_usable_id()
+        return F.isnotnull("event_id") if self.allow_empty_id else super()._is_usable_id()
 
 
-def _tally(records: DataFrame, landed: DataFrame) -> DataFrame:
-    outcomes = records.select("shard_id", "sequence_number", F.isnull("event_id").alias("is_bad")).unionByName(
-        landed.select("shard_id", F.lit(True).alias("has_landed")), allowMissingColumns=True
-    )
+def _tally(batch: DataFrame) -> DataFrame:
+    """Per shard, how many of a micro-batch's records there are, how many land and how many are bad."""
+    records = batch.where(F.isnull("is_new")).withColumn("is_bad", F.isnull("event_id"))
+    landed = _first_records(batch.select("event_id", "is_new", "sequence_number", "shard_id"), ["sequence_number"])
+    outcomes = records.unionByName(landed.withColumn("has_landed", F.lit(True)), allowMissingColumns=True)
     return outcomes.groupBy("shard_id").agg(
         F.count("is_bad").alias("records"),
         F.count("has_landed").alias("landed"),
@@ -246,7 +240,7 @@ class BoundedDeduplication(_RecordJob):
             # Spark runs a batch without records to drop expired ids.
             if not batch.isEmpty():
                 run_together(
-                    lambda: self._passed.append(self._first_records(batch, ["arrival_ts", "sequence_number"]), load),
+                    lambda: self._passed.append(_first_records(batch, ["arrival_ts", "sequence_number"]), load),
                     lambda: self.quarantine.append(batch.where(F.isnull("event_id")), load),
                 )
 

@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -46,8 +47,13 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Small tables take the paths of large ones: their busy keys count as hot, and nothing is broadcast by size."""
-    settings = {HOT_KEY_ROWS_SETTING: "4", BROADCAST_TERMS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Small tables take the paths of large ones: hot keys, many batches, and no broadcast by size."""
+    settings = {
+        HOT_KEY_ROWS_SETTING: "4",
+        BROADCAST_TERMS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+    }
     with default_settings(spark, settings):
         yield
 

@@ -104,7 +104,8 @@ def _event(random: Random, event_id: str) -> dict:
 
 def _records(random: Random, events: list[dict]) -> list[dict]:
     def payload() -> str:
-        event = random.choice([events[0]] * 30 + events[:120]) | {"amount": random.choice([1, 2.5, 1e3, "7", None, True])}
+        event = random.choice([events[0]] * 30 + events[:120])
+        event = event | {"amount": random.choice([1, 2.5, 1e3, "7", None, True])}
         text = json.dumps(event, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
         broken = [
             *("", "null", "17", text[:-1], text + " x", text + text, f"{text},{text}", f"[{text}]", text + "]"),
@@ -156,10 +157,11 @@ def _changes(random: Random) -> list[dict]:
 
 def _transactions(random: Random) -> list[dict]:
     senders = ["acct-00"] * 12 + ["new-1", "nobody", *ACCOUNT_IDS[:-3]]
+    dates = [None, *(date(2026, 1, 18) + timedelta(day) for day in (-9, *range(12), 28, 29, 60))]
     rows = [
         {
             "account_id": random.choice(senders),
-            "date": random.choice([None, *(date(2026, 1, 18) + timedelta(day) for day in (-9, *range(12), 28, 29, 60))]),
+            "date": random.choice(dates),
             "description": random.choice([*TEXTS, "RENT x", " 7 Gas", "transfer to a", "Transfer to nobody"]),
             "amount": random.choice(AMOUNTS),
         }
@@ -185,4 +187,5 @@ def _policy_files(random: Random) -> list[dict]:
     texts += [base] * 5 + [base.upper(), base * 2] + [base + _prose(random, size) for size in (1, 3, 10, 30)]
     texts += [f"{base} {f'serial{number} ' * (1 + number % 2)}" for number in range(5)]
     files = [{"file": f"policy_{random.random():.4f} v.{number}.md", "text": text} for number, text in enumerate(texts)]
-    return files + [{"file": name, "text": "fraud alert"} for name in ("z.MD", "z.txt", "z.md.bak", ".md", "💳.md", "ｚ.md")]
+    odd_names = ("z.MD", "z.txt", "z.md.bak", ".md", "💳.md", "ｚ.md")
+    return files + [{"file": name, "text": "fraud alert"} for name in odd_names]

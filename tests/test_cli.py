@@ -39,13 +39,22 @@ def test_commands_on_the_lake(root, capsys, arguments, printed):
 
 @pytest.mark.parametrize(
     ("arguments", "reason"),
-    [(["ask", "hi"], "at least 3"), (["sql", "SELECT nothing"], "UNRESOLVED_COLUMN"), (["report", "alerts", "--rows", "0"], "200")],
+    [
+        (["ask", "hi"], "at least 3"),
+        (["sql", "SELECT nothing"], "UNRESOLVED_COLUMN"),
+        (["report", "alerts", "--rows", "0"], "1 to 200"),
+    ],
 )
 def test_a_bad_request_ends_with_its_reason(root, capsys, arguments, reason):
     assert main([*arguments, "--lake", f"{root}/lake"]) == 1
     assert reason in capsys.readouterr().err
 
 
+def test_sample_data_never_replaces_existing_input(root, capsys):
+    assert main(["sample", "--input", f"{root}/input"]) == 1
+    assert "not empty" in capsys.readouterr().err
+
+
 def test_landed_events_can_be_queried(root, capsys):
     landing = ["--landing", f"{root}/landing"]
     assert main(["events", "--input", f"{root}/input", "--progress", f"{root}/progress", *landing]) == 0
@@ -58,6 +67,7 @@ def test_payments_and_policies_can_come_as_files(spark, root, tmp_path):
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text(text)
     files = ["--payment-files", f"{tmp_path}/drop", "--policies", f"{tmp_path}/policies"]
-    assert main(["batch", "--input", f"{root}/input", "--lake", f"{tmp_path}/lake", *files, "--output", f"{tmp_path}/out"]) == 0
+    folders = ["--input", f"{root}/input", "--lake", f"{tmp_path}/lake", "--output", f"{tmp_path}/out"]
+    assert main(["batch", *folders, *files]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").first()[:5] == (1, 25, 800, 1, 1)
     assert spark.read.parquet(f"{tmp_path}/lake/quarantine/payment_lines").first().line == "not a payment"

@@ -35,7 +35,7 @@ def test_the_rule_at_its_edges(table):
         ("TRANSFER", math.inf, 0.0, 0, "No"),
         (None, None, None, 1, "Yes"),
     ]
-    payments = table(PAYMENTS, *((n, kind, amount, None, None, *rest[:2]) for n, (kind, amount, *rest) in enumerate(cases)))
+    payments = table(PAYMENTS, *((step, *case[:2], None, None, *case[2:4]) for step, case in enumerate(cases)))
     assert_rows(fraud.flag_payments(payments).select("step", "fraud_flag"), enumerate(case[-1] for case in cases))
     assert_rows(fraud.find_alerts(payments, limit=8500).select("step"), [(3,), (9,)])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -76,7 +77,8 @@ def test_stream_scores_rank_flagged_events_high(spark, data_dir):
     scored = streams.stream_fraud_scoring(spark, data_dir).toPandas().merge(flags, validate="1:1")
     assert len(scored) == len(flags) and scored.score.between(0, 1).all()
     scored = scored[scored.fraud_flag.isin(["Yes", "No"])]
-    assert roc_auc(scored.score, scored.fraud_flag == "Yes") >= roc_auc(scored.amount, scored.fraud_flag == "Yes") - 0.01
+    flagged = scored.fraud_flag == "Yes"
+    assert roc_auc(scored.score, flagged) >= roc_auc(scored.amount, flagged) - 0.01
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "data_dir", "odd_dir"])
@@ -118,15 +120,15 @@ def test_identical_customers_share_one_segment(spark, table, tmp_path, customers
 @pytest.mark.parametrize("folder", ["small_dir", "data_dir"])
 def test_the_forecast_beats_last_week(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    counts = {row[:2]: row[2] for row in rows_of(run_sql("SELECT type, step, count(*) FROM payments GROUP BY ALL", folder))}
+    counts = Counter(rows_of(run_sql("SELECT type, step FROM payments", folder)))
     forecasts = models.volume_forecast(spark, folder)
     rows = forecasts.collect()
     assert len({(row.type, row.step) for row in rows}) == len(rows) == 240
     for row in rows:
-        assert (row.actual, row.baseline) == tuple(counts.get((row.type, row.step - back), 0) for back in (0, 168))
+        assert (row.actual, row.baseline) == tuple(counts[row.type, row.step - back] for back in (0, 168))
         assert 337 <= row.step <= 384 and 0 <= row.forecast < math.inf
-    forecast_error, baseline_error = forecast_errors(forecasts).groupBy().sum("forecast_error", "baseline_error").first()
-    assert forecast_error < baseline_error
+    errors = forecast_errors(forecasts).toPandas()
+    assert errors.forecast_error.sum() < errors.baseline_error.sum()
 
 
 def test_the_forecast_keeps_a_pattern_of_one_type_and_cannot_see_ahead(table):

@@ -50,14 +50,14 @@ def test_a_saved_index_is_reused_until_it_is_rebuilt(spark, documents, stop_word
     assert_rows(SearchIndex.build(other, stop_words, path).summary(), [(1, 0, 2, 2, 2**0.5)])
 
 
-def test_a_live_index_equals_a_full_build_after_replacements(documents, stop_words, tmp_path):
+def test_a_live_index_equals_a_full_build_after_replacements(spark, documents, stop_words, tmp_path):
     deliveries = [POLICIES, {"1.md": "member fraud", "2.md": "", "3.md": "the"}, {"2.md": "daily alert"}]
-    live, latest = LiveIndex(str(tmp_path), stop_words), {}
+    live, latest = LiveIndex(spark, str(tmp_path)), {}
     for number, delivery in enumerate([*deliveries, deliveries[-1]]):
         live.deliver(documents(delivery), f"delivery {number}")
         latest |= delivery
     live.deliver(documents(POLICIES), "delivery 0")
-    kept, rebuilt = live.corpus().index(), Corpus.scan(documents(latest), stop_words).index()
+    kept, rebuilt = live.corpus(stop_words).index(), Corpus.scan(documents(latest), stop_words).index()
     for part in ("documents", "vocabulary", "postings"):
         assert_rows(getattr(kept, part), rows_of(getattr(rebuilt, part)))
 

@@ -152,7 +152,8 @@ class TestCsvDrop:
         line = "1,A,1,C1,1,1,0\n"
         folder = tmp_path / "drop zone"
         (folder / "export.csv").mkdir(parents=True)
-        contents = {"data.csv": line * 300, "blank.csv": "\n" + line, "export.csv/0": line * 2, "export.csv/1": line * 3}
+        contents = {"data.csv": line * 300, "blank.csv": "\n" + line}
+        contents |= {"export.csv/0": line * 2, "export.csv/1": line * 3}
         for name, text in contents.items():
             (folder / name).write_text(text)
         with runtime.default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -197,10 +198,12 @@ def test_landing_again_adds_only_what_is_missing(spark, table, tmp_path):
 
 
 def test_a_policy_folder_gives_one_document_per_markdown_file(spark, tmp_path):
-    contents = {"a_b c+d.v2.md": "\u00a0One\r\ntwo\rthrée \n", "empty.md": "", "blank.md": " \n", "x.MD": "no", "y.txt": ""}
+    contents = {"a_b c+d.v2.md": "\u00a0One\r\ntwo\rthrée \n", "empty.md": "", "blank.md": " \n"}
+    contents |= {"x.MD": "no", "y.txt": ""}
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
-    expected = [("a_b c+d.v2.md", "a b c+d.v2", "One\ntwo\nthrée"), ("empty.md", "empty", ""), ("blank.md", "blank", "")]
+    expected = [("a_b c+d.v2.md", "a b c+d.v2", "One\ntwo\nthrée")]
+    expected += [("empty.md", "empty", ""), ("blank.md", "blank", "")]
     assert_rows(as_documents(read_policy_folder(spark, str(tmp_path))), expected)
 
 
@@ -215,7 +218,8 @@ class TestCatalog:
         assert lake.read("bronze", "accounts").count() == 1
 
     def test_statements_take_parameters_and_are_capped_only_on_request(self, spark):
-        catalog, statement = Catalog.scratch(spark), "SELECT id, :note FROM range(500) WHERE id >= :low ORDER BY id DESC"
+        catalog = Catalog.scratch(spark)
+        statement = "SELECT id, :note FROM range(500) WHERE id >= :low ORDER BY id DESC"
         parameters = {"low": 100, "note": "it's {not} SQL"}
         assert rows_of(catalog.run(statement, parameters).rows) == [(n, "it's {not} SQL") for n in range(499, 99, -1)]
         assert catalog.run(statement, parameters, max_rows=3).rows.count() == 3

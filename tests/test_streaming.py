@@ -22,7 +22,7 @@ from ledgerlake.schemas import EVENTS
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.inputs import read_table, stream_table
-from ledgerlake.sources.landing import LandingZone
+from ledgerlake.sources.landing import LandingZone, backfill_time
 from ledgerlake.streaming.alerts import AlertEnrichment, FraudScoring, TransferCashOuts, VelocityAlerts
 from ledgerlake.streaming.balances import AccountBalances
 from ledgerlake.streaming.job import StreamJob
@@ -149,7 +149,7 @@ def test_every_event_is_published_or_set_aside(spark, folder, run_in_pieces, odd
 
 
 def test_direct_landing_leaves_one_copy(spark, folder, zone, run_in_pieces, odd_dir):
-    job = run_in_pieces(DirectLanding(spark, folder, zone, by_event_time=True, run_time=RUN_TIME))
+    job = run_in_pieces(DirectLanding(spark, folder, zone, folder_time=backfill_time(RUN_TIME)))
     assert_matches_sql(zone.folder_totals(), streams.STREAM_DIRECT_LANDING_SQL, odd_dir)
     assert tuple(job.counts()) == (len(ODD["payment_events"]), zone.read().count())
 
@@ -157,7 +157,8 @@ def test_direct_landing_leaves_one_copy(spark, folder, zone, run_in_pieces, odd_
 def test_the_drain_accounts_for_every_record(spark, folder, zone, tmp_path, run_in_pieces, odd_dir):
     drain = run_in_pieces(Drain(spark, folder, zone), "stream_records")
     assert_matches_sql(zone.read(), streams.STREAM_DRAIN_TO_LANDING_SQL, odd_dir)
-    bad = f"WITH {LANDED} SELECT sequence_number, payload FROM stream_records NATURAL JOIN decoded WHERE event_id IS NULL"
+    bad = f"""WITH {LANDED} SELECT sequence_number, payload
+              FROM stream_records NATURAL JOIN decoded WHERE event_id IS NULL"""
     assert_matches_sql(drain.quarantine.read().select("sequence_number", "payload"), bad, odd_dir)
     report = drain.shard_report().groupBy().sum("records", "landed", "rejected")
     assert_rows(report, [(len(ODD["stream_records"]), zone.read().count(), drain.quarantine.read().count())])

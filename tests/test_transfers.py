@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from ledgerlake.operators import transfers
+from ledgerlake.operators import components, transfers
 from ledgerlake.queries.transfers import TRANSFERS, transfer_rank
 from ledgerlake.schemas import DATE, DOUBLE, TEXT, columns
 from tests.compare import assert_rows, rows_of, run_sql
@@ -47,7 +47,8 @@ def plain_trace(edges: list[tuple]) -> list[tuple]:
 def steps(monkeypatch) -> list:
     """Grows by one entry with each measured step that a graph job stores."""
     taken, store = [], transfers.materialize_measured
-    monkeypatch.setattr(transfers, "materialize_measured", lambda *args: taken.append(1) or store(*args))
+    for module in (components, transfers):
+        monkeypatch.setattr(module, "materialize_measured", lambda *args: taken.append(1) or store(*args))
     return taken
 
 
@@ -70,13 +71,13 @@ def test_no_transfers_give_no_rows(table, job):
     assert job(table(EDGES)).isEmpty()
 
 
-def test_a_long_chain_is_one_group_after_few_steps(table, steps):
+def test_a_long_chain_is_one_group_after_few_steps(table, steps, as_if_large):
     chain = [f"n{number:04d}" for number in range(2000)]
     edges = [*pairwise(chain), *(("hub", f"leaf{number}") for number in range(50)), ("y", "x"), ("x", "y")]
     expected = [(node, "n0000", 2000) for node in chain] + [("x", "x", 2), ("y", "x", 2)]
     expected += [(node, "hub", 51) for node in ("hub", *(f"leaf{number}" for number in range(50)))]
     assert_rows(transfers.transfer_groups(table(EDGES, *edges)), expected)
-    assert len(steps) < 40
+    assert 6 < len(steps) < 40
 
 
 def test_a_long_trail_is_followed_to_its_end_in_few_steps(table, steps):
