@@ -30,7 +30,7 @@ from ledgerlake.sources.landing import LandingZone
 from ledgerlake.sources.sample_data import sample_tables
 from ledgerlake.sources.warehouse import Warehouse
 
-type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _REPORTS: dict[str, Callable[[Lake, int], DataFrame]] = {
     "kpis": lambda lake, _: reports.kpis(lake),

@@ -25,7 +25,7 @@ INTERCEPT = "intercept"
 LAST_TRAINING_STEP = 288
 WEIGHTS = columns(feature=TEXT, weight=DOUBLE, training_rows=LONG)
 
-type Features = Callable[[], Mapping[str, Column]]
+Features = Callable[[], Mapping[str, Column]]
 
 
 def explainable_features() -> dict[str, Column]:

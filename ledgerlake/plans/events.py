@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import utc_date
+from ledgerlake.operators.events import event_totals, with_event_time
 from ledgerlake.runtime import from_records, run_together
 from ledgerlake.schemas import DATE, EVENTS, LONG, TEXT, TIMESTAMP, columns
 from ledgerlake.sources import files
 from ledgerlake.sources.landing import LandingZone
-from ledgerlake.streaming.job import with_event_time
-from ledgerlake.streaming.monitors import event_totals
-from ledgerlake.streaming.transport import DirectLanding, Drain, Publisher
+from ledgerlake.streaming.landing import DirectLanding, Drain
+from ledgerlake.streaming.topic import Publisher
 
 SILVER_EVENTS = columns(EVENTS, landing_hour=TEXT, event_time=TIMESTAMP, event_date=DATE)
 _SUMMARY = columns(events=LONG, stream_puts=LONG, landed_from_stream=LONG, landed_direct=LONG)

@@ -139,7 +139,7 @@ class BalancesByType:
     summed again. Totals are stored as exact cents, which keeps them from drifting.
     """
 
-    def __init__(self, accounts: AccountsTable, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, accounts: AccountsTable):
         self.accounts = accounts.table
         self.table = KeyedTable(spark, folder, _BALANCE_PARTS, ["account_type"])
 

@@ -16,9 +16,11 @@ from ledgerlake.sources.inputs import read_table, stream_table
 from ledgerlake.sources.landing import LandingZone, backfill_time
 from ledgerlake.streaming.alerts import AlertEnrichment, FraudScoring, TransferCashOuts, VelocityAlerts
 from ledgerlake.streaming.balances import AccountBalances
+from ledgerlake.streaming.landing import Drain
 from ledgerlake.streaming.monitors import CustomerTotals, HeavyCustomers, HourlyVolume, LatenessReport
+from ledgerlake.streaming.records import BoundedDeduplication
 from ledgerlake.streaming.sessions import CustomerSessions
-from ledgerlake.streaming.transport import BoundedDeduplication, Drain, Publisher
+from ledgerlake.streaming.topic import Publisher
 
 _EVENT_TOTALS = f"""count(*) AS event_count, {total("amount")} AS event_amount,
        count(*) FILTER (fraud_flag = 'Yes') AS flagged_count"""

@@ -6,9 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library also works on any session of the caller's, in any time zone."""
@@ -95,7 +98,7 @@ def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], sche
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def run_together[T](*jobs: Callable[[], T]) -> list[T]:
+def run_together(*jobs: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
@@ -103,19 +106,27 @@ def run_together[T](*jobs: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
-def for_each[T, R](job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def for_each(job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """``run_together``, with one job for each item."""
     return run_together(*(partial(job, item) for item in items))
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the caller has chosen already."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """``temporary_settings``, except for those that the caller has chosen already."""
+    return temporary_settings(spark, {key: settings[key] for key in settings if spark.conf.get(key, None) is None})

@@ -37,11 +37,15 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._known: list[Load] = []
 
     def loads(self) -> list[Load]:
         """The completed loads, oldest first."""
-        markers = (marker.split("-", 1) for marker in files.names_in(self.spark, f"{self.path}/_loads"))
-        return [Load(int(number), unquote(name)) for number, name in markers]
+        # A stream has very many loads, so the markers are listed again only if a further load was begun.
+        if not self._known or files.exists(self.spark, self._folder(len(self._known))):
+            markers = (marker.split("-", 1) for marker in files.names_in(self.spark, f"{self.path}/_loads"))
+            self._known = [Load(int(number), unquote(name)) for number, name in markers]
+        return list(self._known)
 
     def has(self, load: str) -> bool:
         return any(done.name == load for done in self.loads())
@@ -59,6 +63,7 @@ class AppendTable:
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._folder(number), "overwrite", self.partition_by)
         files.create_marker(self.spark, f"{self.path}/_loads/{number:012d}-{quote(load, safe='')}")
+        self._known = [*done, Load(number, load)]
         return True
 
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,37 +13,42 @@ from ledgerlake.functions.money import finite, is_above, money_sum
 from ledgerlake.functions.times import HOUR, SECOND, floor_div
 from ledgerlake.models.fraud import FraudModel, event_features
 from ledgerlake.operators.customers import payment_history
+from ledgerlake.operators.events import once_per_event, timed_customer_events
 from ledgerlake.operators.fraud import is_flagged
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import store
 from ledgerlake.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, columns
-from ledgerlake.streaming.job import AggregateJob, StreamJob, once_per_event, timed_customer_events
-
-
+from ledgerlake.sources.loads import AppendTable
+from ledgerlake.streaming.job import AggregateJob, StreamJob
+
+_PAIRS = columns(transfer_event_id=TEXT, cash_out_event_id=TEXT, customer_id=TEXT, amount=DOUBLE, delay_seconds=LONG)
+_ENRICHED = columns(
+    event_id=TEXT,
+    customer_id=TEXT,
+    amount=DOUBLE,
+    history_count=LONG,
+    history_alerts=LONG,
+    usual_amount=DOUBLE,
+    amount_ratio=DOUBLE,
+)
+_SCORES = columns(event_id=TEXT, type=TEXT, amount=DOUBLE, score=DOUBLE)
+
+
+@dataclass
 class VelocityAlerts(AggregateJob):
     """Customers with at least ``min_events`` payments in a sliding window of event time."""
 
     schema = columns(customer_id=TEXT, window_start=TIMESTAMP, event_count=LONG, event_amount=DOUBLE)
     keys = ("customer_id", "window_start")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        every: str | None = None,
-        min_events: int = 5,
-        window: str = "10 minutes",
-        slide: str = "5 minutes",
-    ):
-        super().__init__(spark, folder, every)
-        self.min_events = min_events
-        self.window = window
-        self.slide = slide
+    min_events: int = 5
+    window: str = "10 minutes"
+    slide: str = "5 minutes"
 
     def aggregate(self, source: DataFrame) -> DataFrame:
         # Counts only grow, so an alert that was stored never has to be withdrawn.
         return (
-            timed_customer_events(source)
+            timed_customer_events(source, "amount")
             .groupBy("customer_id", F.window("event_time", self.window, self.slide))
             .agg(F.count("*").alias("event_count"), money_sum("amount").alias("event_amount"))
             .where(F.col("event_count") >= self.min_events)
@@ -51,13 +59,10 @@ class VelocityAlerts(AggregateJob):
 class TransferCashOuts(StreamJob):
     """Transfers that the same customer cashes out for the same amount within an hour, whichever comes first."""
 
-    _PAIRS = columns(
-        transfer_event_id=TEXT, cash_out_event_id=TEXT, customer_id=TEXT, amount=DOUBLE, delay_seconds=LONG
-    )
-
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         def side(event_type: str) -> DataFrame:
-            events = timed_customer_events(source.where((F.col("type") == event_type) & is_above("amount", 0)))
+            of_type = source.where((F.col("type") == event_type) & is_above("amount", 0))
+            events = timed_customer_events(of_type, "amount")
             name, time = event_type.lower(), F.unix_micros("event_time")
             named = F.col("event_id").alias(f"{name}_event_id"), time.alias(f"{name}_time")
             return events.select("customer_id", "amount", floor_div(time, HOUR).alias("hour"), *named)
@@ -71,57 +76,55 @@ class TransferCashOuts(StreamJob):
             .where(delay.between(0, HOUR))
             .withColumn("delay_seconds", floor_div(delay, SECOND))
         )
-        return [self._append(pairs.select(self._PAIRS.names), "pairs")]
+        return [self._append(pairs.select(_PAIRS.names), "pairs")]
 
     def read(self) -> DataFrame:
-        return self._appended("pairs", self._PAIRS)
+        return self._appended("pairs", _PAIRS)
 
 
+@dataclass
 class AlertEnrichment(StreamJob):
-    """Flagged events with their customer's history in ``payments``, which is summed up anew at each start."""
-
-    _ALERTS = columns(
-        event_id=TEXT,
-        customer_id=TEXT,
-        amount=DOUBLE,
-        history_count=LONG,
-        history_alerts=LONG,
-        usual_amount=DOUBLE,
-        amount_ratio=DOUBLE,
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, payments: DataFrame, every: str | None = None):
-        super().__init__(spark, folder, every)
-        self.payments = payments
+    """Flagged events with their customer's history in ``payments``, which is summed up anew at each start.
+
+    A stream-static join would shuffle the whole history for every micro-batch. Joined batch by batch, the
+    history is first cut down to the few customers with an alert.
+    """
+
+    payments: DataFrame
+
+    @cached_property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/alerts", _ENRICHED)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         history = store(payment_history(self.payments), f"{self.folder}/history")
-        # Customers who are busy in the lake are the ones to expect on the stream.
-        busy = HotKeys.from_counts(history, "history_count", "customer_id")
         flagged = source.where(is_flagged()).select("event_id", "customer_id", finite("amount").alias("amount"))
-        alerts = (
-            once_per_event(busy.lookup(flagged, history, "left"))
-            .fillna(0, ["history_count", "history_alerts"])
-            .withColumn("amount_ratio", F.try_divide("amount", "usual_amount"))
-        )
-        return [self._append(alerts.select(self._ALERTS.names), "alerts")]
+
+        def enrich(alerts: DataFrame, load: str) -> None:
+            relevant = history.join(alerts.select("customer_id").distinct(), "customer_id", "left_semi")
+            enriched = (
+                HotKeys.find(alerts, "customer_id")
+                .lookup(alerts, relevant, "left")
+                .fillna(0, ["history_count", "history_alerts"])
+                .withColumn("amount_ratio", F.try_divide("amount", "usual_amount"))
+            )
+            self.table.append(enriched, load)
+
+        return [self._each_batch(once_per_event(flagged), "alerts", enrich)]
 
     def read(self) -> DataFrame:
-        return self._appended("alerts", self._ALERTS)
+        return self.table.read()
 
 
+@dataclass
 class FraudScoring(StreamJob):
     """Each event's fraud probability, by the model on ``event_features`` that is saved at ``model_path``."""
 
-    _SCORES = columns(event_id=TEXT, type=TEXT, amount=DOUBLE, score=DOUBLE)
-
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, every: str | None = None):
-        super().__init__(spark, folder, every)
-        self.model_path = model_path
+    model_path: str
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         model = FraudModel.load(self.spark, self.model_path, event_features)
         return [self._append(model.score(once_per_event(source.select("event_id", "type", "amount"))), "scores")]
 
     def read(self) -> DataFrame:
-        return self._appended("scores", self._SCORES)
+        return self._appended("scores", _SCORES)

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.incremental import AccountsTable, BalancesByType
 from ledgerlake.streaming.job import StreamJob
 
 
+@dataclass
 class AccountBalances(StreamJob):
     """Starts from the ``snapshot`` of accounts. Changes may come in any order and more than once."""
 
-    def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame, every: str | None = None):
-        super().__init__(spark, folder, every)
-        self.snapshot = snapshot
-        self.accounts = AccountsTable(spark, folder)
-        self._balances = BalancesByType(self.accounts, spark, f"{folder}/balances")
+    snapshot: DataFrame
 
-    def start(self, source: DataFrame) -> list[StreamingQuery]:
-        def apply(changes: DataFrame, load: str) -> None:
-            self.accounts.merge(changes, load)
-            self._balances.catch_up()
+    @cached_property
+    def accounts(self) -> AccountsTable:
+        return AccountsTable(self.spark, self.folder)
+
+    @cached_property
+    def _balances(self) -> BalancesByType:
+        return BalancesByType(self.spark, f"{self.folder}/balances", self.accounts)
 
+    def start(self, source: DataFrame) -> list[StreamingQuery]:
         self.accounts.open_with(self.snapshot)
         self._balances.catch_up()
-        return [self._each_batch(source, "accounts", apply)]
+        return [self._each_batch(source, "accounts", self._apply)]
 
     def read(self) -> DataFrame:
         return self._balances.read()
+
+    def _apply(self, changes: DataFrame, load: str) -> None:
+        self.accounts.merge(changes, load)
+        self._balances.catch_up()

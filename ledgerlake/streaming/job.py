@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions.times import parse_event_time
-from ledgerlake.runtime import default_settings, is_local
+from ledgerlake.runtime import default_settings, is_local, shuffle_partitions, temporary_settings
 from ledgerlake.sources import files
 from ledgerlake.sources.loads import KeyedTable
 
@@ -26,21 +26,7 @@ _STATE_SETTINGS = {
 _POLL_SECONDS = 1
 
 
-def once_per_event(events: DataFrame) -> DataFrame:
-    """Drop a producer's retries, which repeat the whole row. There is no watermark, so no event is too late."""
-    return events.dropDuplicates(["event_id"])
-
-
-def with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``event_time``, null where ``event_ts`` can't be read."""
-    return events.withColumn("event_time", parse_event_time())
-
-
-def timed_customer_events(events: DataFrame) -> DataFrame:
-    """Each event that has a customer and a readable time, once."""
-    return once_per_event(with_event_time(events).where(F.isnotnull("customer_id") & F.isnotnull("event_time")))
-
-
+@dataclass
 class StreamJob(ABC):
     """A job whose progress and tables live together in ``folder``. Started again there, it resumes.
 
@@ -48,10 +34,9 @@ class StreamJob(ABC):
     running.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
-        self.spark = spark
-        self.folder = folder
-        self.every = every
+    spark: SparkSession
+    folder: str
+    every: str | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def start(self, source: DataFrame) -> list[StreamingQuery]:
@@ -75,13 +60,15 @@ class StreamJob(ABC):
     def _launch(self, writer: DataStreamWriter, name: str, table: str | None = None) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}")
-        settings = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # Each partition opens a store of its own, and the default of 200 would swamp one machine.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, _STATE_SETTINGS), temporary_settings(self.spark, self._local_limits()):
             return writer.toTable(table) if table else writer.start()
 
+    def _local_limits(self) -> dict[str, str]:
+        """Every partition opens state stores of its own, so one machine gets no more than it has cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_too_many = is_local(self.spark) and shuffle_partitions(self.spark) > cores
+        return {"spark.sql.shuffle.partitions": str(cores)} if is_too_many else {}
+
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append to the Parquet table ``name``. Spark's file sink keeps each row exactly once."""
         return self._launch(rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)
@@ -114,7 +101,7 @@ class AggregateJob(StreamJob):
     def aggregate(self, source: DataFrame) -> DataFrame:
         """The table as a query over the source, which may be a stream or a batch."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.keys)
 

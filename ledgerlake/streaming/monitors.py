@@ -2,28 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from ledgerlake.functions.money import money_sum
 from ledgerlake.functions.payloads import with_decoded_event
 from ledgerlake.functions.times import DAY, HOUR, MINUTE, utc_hour_start
-from ledgerlake.operators.fraud import is_flagged
-from ledgerlake.schemas import DOUBLE, EVENTS, LONG, TEXT, TIMESTAMP, columns
-from ledgerlake.streaming.job import AggregateJob, once_per_event, with_event_time
-
-EVENT_TOTALS = {"event_count": LONG, "event_amount": DOUBLE, "flagged_count": LONG}
-
-
-def event_totals() -> list[Column]:
-    """The aggregates that fill the ``EVENT_TOTALS`` columns."""
-    return [
-        F.count("*").alias("event_count"),
-        money_sum("amount").alias("event_amount"),
-        F.count_if(is_flagged()).alias("flagged_count"),
-    ]
+from ledgerlake.operators.events import EVENT_TOTALS, event_totals, once_per_event, timed_events, with_event_time
+from ledgerlake.schemas import EVENTS, LONG, TEXT, TIMESTAMP, columns
+from ledgerlake.streaming.job import AggregateJob
 
 
 class HourlyVolume(AggregateJob):
@@ -33,7 +21,7 @@ class HourlyVolume(AggregateJob):
     keys = ("hour_start", "type")
 
     def aggregate(self, source: DataFrame) -> DataFrame:
-        events = once_per_event(with_event_time(source).where(F.isnotnull("event_time")))
+        events = timed_events(source, "type", "amount", "fraud_flag")
         return events.groupBy(utc_hour_start("event_time").alias("hour_start"), "type").agg(*event_totals())
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
@@ -51,7 +39,7 @@ class CustomerTotals(AggregateJob):
     keys = ("customer_id",)
 
     def aggregate(self, source: DataFrame) -> DataFrame:
-        events = with_event_time(once_per_event(source.where(F.isnotnull("customer_id"))))
+        events = with_event_time(once_per_event(source.where(F.isnotnull("customer_id")).drop("type")))
         event = F.struct(F.col("event_time").alias("last_event_ts"), F.col("event_id").alias("last_event_id"))
         latest = F.max(F.when(F.isnotnull("event_time"), event))
         totals = events.groupBy("customer_id").agg(*event_totals(), latest.alias("latest"))

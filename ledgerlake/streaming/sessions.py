@@ -7,16 +7,18 @@ replaces the ones that it extends or merges.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.money import money_sum
 from ledgerlake.functions.times import MINUTE, period_number
+from ledgerlake.operators.events import EVENT_TOTALS, event_totals, timed_customer_events
 from ledgerlake.schemas import TEXT, TIMESTAMP, columns
 from ledgerlake.sources.loads import DELETED, KeyedTable
-from ledgerlake.streaming.job import StreamJob, timed_customer_events
-from ledgerlake.streaming.monitors import EVENT_TOTALS, event_totals
+from ledgerlake.streaming.job import StreamJob
 
 SESSION_GAP = 30 * MINUTE
 _SESSIONS = columns(customer_id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, **EVENT_TOTALS)
@@ -25,12 +27,12 @@ _SESSIONS = columns(customer_id=TEXT, session_start=TIMESTAMP, session_end=TIMES
 class CustomerSessions(StreamJob):
     """A customer's payments form one session until more than ``SESSION_GAP`` passes without any."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", _SESSIONS, ["customer_id", "session_start"])
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        events = timed_customer_events(source).select("customer_id", "event_time", "amount", "fraud_flag")
+        events = timed_customer_events(source, "amount", "fraud_flag")
         return [self._each_batch(events, "table", self._extend)]
 
     def read(self) -> DataFrame:

@@ -140,7 +140,7 @@ class TestIncremental:
 
     def test_balances_do_not_drift_and_an_emptied_type_disappears(self, spark, table, tmp_path):
         accounts = AccountsTable(spark, str(tmp_path))
-        balances = BalancesByType(accounts, spark, str(tmp_path / "balances"))
+        balances = BalancesByType(spark, str(tmp_path / "balances"), accounts)
         opening = [("a", None, "savings", 0.07), ("huge", None, "savings", 1e30), ("c", None, "credit", 5.0)]
         accounts.open_with(table(ACCOUNTS, *opening))
         envelope = {"change_id": 1, "cdc_ts": datetime(2026, 1, 1, tzinfo=UTC)}

@@ -137,7 +137,7 @@ class TestCsvDrop:
         '"+2"," a,""b"" ","1.5E3", c1,.5,-5.,""': (2, ' a,"b" ', 1500.0, " c1", 0.5, -5.0, None),
         ",,,,,,": (None,) * 7,
         '-9223372036854775808,"""",,a\rb,,,007': (-(2**63), '"', None, "a\rb", None, None, 7),
-        f',"{"x" * 50_000}{'""' * 50_000}",,,,,': (None, "x" * 50_000 + '"' * 50_000, *[None] * 5),
+        ',"' + "x" * 50_000 + '""' * 50_000 + '",,,,,': (None, "x" * 50_000 + '"' * 50_000, *[None] * 5),
     }
 
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -26,9 +26,12 @@ from ledgerlake.sources.landing import LandingZone, backfill_time
 from ledgerlake.streaming.alerts import AlertEnrichment, FraudScoring, TransferCashOuts, VelocityAlerts
 from ledgerlake.streaming.balances import AccountBalances
 from ledgerlake.streaming.job import StreamJob
+from ledgerlake.streaming.landing import DirectLanding, Drain
 from ledgerlake.streaming.monitors import CustomerTotals, HeavyCustomers, HourlyVolume, LatenessReport
+from ledgerlake.streaming.records import BoundedDeduplication
 from ledgerlake.streaming.sessions import CustomerSessions
-from ledgerlake.streaming.transport import BoundedDeduplication, DirectLanding, Drain, Publisher, TableCopy
+from ledgerlake.streaming.table_copy import TableCopy
+from ledgerlake.streaming.topic import Publisher
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import START, deliver, odd_tables
 
@@ -216,7 +219,7 @@ def test_heavy_customers_are_found_among_far_more_keys_than_the_sketch_holds(spa
 
 def test_a_table_copy_appends_only_what_is_new(spark, folder, table):
     catalog, events = Catalog.scratch(spark), ODD["payment_events"]
-    copy = TableCopy(catalog, "silver_events", folder)
+    copy = TableCopy(spark, folder, catalog, "silver_events")
     for load in (events[:100], [], events[100:]):
         catalog.append("bronze_events", table(EVENTS, *load))
         assert_rows(copy.run(catalog.stream("bronze_events")).read(), rows_of(catalog.table("bronze_events")))
