@@ -15,23 +15,40 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import queries
+from ledgerlake.models.fraud import train_event_model
 from ledgerlake.operators import reports
-from ledgerlake.plans import batch, medallion, publishing
-from ledgerlake.plans.events import run_events
+from ledgerlake.plans import batch, events, medallion, publishing
+from ledgerlake.plans.incremental import AccountsTable, SilverTransactions, VolumeByDay
 from ledgerlake.runtime import build_session, for_each, from_records, store
 from ledgerlake.schemas import LONG, QUESTIONS, TEXT, columns
 from ledgerlake.search.index import SearchIndex
+from ledgerlake.search.live_index import LiveIndex
 from ledgerlake.search.ranking import MIN_QUESTION_LENGTH, answer_questions
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import DEFAULT_TIME_LIMIT_SECONDS, Catalog
-from ledgerlake.sources.inputs import stream_table, table_path
+from ledgerlake.sources.inputs import read_table, read_tables, stream_table, table_path
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.landing import LandingZone
+from ledgerlake.sources.policies import as_documents, read_stop_words
 from ledgerlake.sources.sample_data import sample_tables
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.streaming import alerts, monitors
+from ledgerlake.streaming.balances import AccountBalances
+from ledgerlake.streaming.job import StreamJob
+from ledgerlake.streaming.landing import Drain
+from ledgerlake.streaming.records import BoundedDeduplication
+from ledgerlake.streaming.sessions import CustomerSessions
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_FOLDER_HELP = {
+    "input": "folder of input tables, named <table>.parquet",
+    "lake": "root folder of the lake",
+    "landing": "folder of the JSON landing zone",
+    "progress": "folder in which the job keeps its progress and its tables",
+    "table": "folder of the stored table",
+}
+
 _REPORTS: dict[str, Callable[[Lake, int], DataFrame]] = {
     "kpis": lambda lake, _: reports.kpis(lake),
     "payments": lambda lake, n: reports.preview(lake.read("silver", "payments"), n),
@@ -42,6 +59,22 @@ _REPORTS: dict[str, Callable[[Lake, int], DataFrame]] = {
     "quality": lambda lake, _: medallion.check_quality(lake),
 }
 
+# Each streaming job, and the input table that it follows.
+_STREAM_JOBS: dict[str, tuple[type[StreamJob], str]] = {
+    "hourly-volume": (monitors.HourlyVolume, "payment_events"),
+    "customer-totals": (monitors.CustomerTotals, "payment_events"),
+    "sessions": (CustomerSessions, "payment_events"),
+    "velocity": (alerts.VelocityAlerts, "payment_events"),
+    "cash-outs": (alerts.TransferCashOuts, "payment_events"),
+    "enrichment": (alerts.AlertEnrichment, "payment_events"),
+    "scoring": (alerts.FraudScoring, "payment_events"),
+    "drain": (Drain, "stream_records"),
+    "deduplication": (BoundedDeduplication, "stream_records"),
+    "lateness": (monitors.LatenessReport, "stream_records"),
+    "heavy-customers": (monitors.HeavyCustomers, "stream_records"),
+    "balances": (AccountBalances, "account_changes"),
+}
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``ledgerlake.queries``, by name."""
@@ -61,16 +94,18 @@ def _sample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if files.names_in(spark, args.input):
         raise ValueError(f"{args.input} is not empty.")
     tables = sample_tables(spark, datetime.now(UTC).date(), args.scale)
-    sizes = for_each(lambda name: store(tables[name], table_path(args.input, name)).count(), tables)
-    return from_records(spark, [{"table": n, "rows": s} for n, s in zip(tables, sizes)], columns(table=TEXT, rows=LONG))
+
+    def write(name: str) -> dict:
+        return {"table": name, "rows": store(tables[name], table_path(args.input, name)).count()}
+
+    return from_records(spark, for_each(write, tables), columns(table=TEXT, rows=LONG))
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole batch job."""
-    lake = Lake(spark, args.lake)
     inputs = batch.BatchInputs.from_folder(spark, args.input, args.payment_files, args.policies)
     catalog = Catalog(spark, args.database) if args.database else None
-    return batch.run_batch(inputs, lake, args.publish, Warehouse.configured(spark), catalog)
+    return batch.run_batch(inputs, Lake(spark, args.lake), args.publish, Warehouse.configured(spark), catalog)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,9 +113,51 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return batch.daily_refresh(batch.raw_tables(spark, args.input), Lake(spark, args.lake), Catalog.scratch(spark))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add one named load to a table that is kept current load by load."""
+    if args.kind == "policies":
+        index = LiveIndex(spark, args.table)
+        index.deliver(as_documents(read_table(spark, args.input, "policy_files")), args.name)
+        return index.corpus(read_stop_words(spark, args.input)).vector_sizes()
+    if args.kind == "payments":
+        table = VolumeByDay(spark, args.table)
+        table.add(read_table(spark, args.input, "payments"), args.name)
+    elif args.kind == "transactions":
+        table = SilverTransactions(spark, args.table)
+        table.add(*read_tables(spark, args.input, "bank_transactions", "accounts"), args.name)
+    else:
+        table = AccountsTable(spark, args.table)
+        if not table.is_open():
+            table.open_with(read_table(spark, args.input, "accounts"))
+        table.merge(read_table(spark, args.input, "account_changes"), args.name)
+    return table.read()
+
+
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land the payment events that have arrived since the last run."""
-    return run_events(stream_table(spark, args.input, "payment_events"), args.progress, args.topic, args.landing)
+    return events.run_events(stream_table(spark, args.input, "payment_events"), args.progress, args.topic, args.landing)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one streaming job from where it last stopped, and print its table."""
+    job, source = _STREAM_JOBS[args.name]
+    needs = {}
+    if job is Drain:
+        needs["zone"] = LandingZone(spark, args.landing or f"{args.progress}/landing")
+    elif job is AccountBalances:
+        needs["snapshot"] = read_table(spark, args.input, "accounts")
+    elif job is alerts.AlertEnrichment:
+        needs["payments"] = read_table(spark, args.input, "payments")
+    elif job is alerts.FraudScoring:
+        needs["model_path"] = model_path = f"{args.progress}/model"
+        if not files.exists(spark, model_path):
+            train_event_model(read_table(spark, args.input, "payments"), model_path)
+    return job(spark, args.progress, every=args.every, **needs).run(stream_table(spark, args.input, source)).read()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the landing zone as the lake's silver events, stored by date, and print its control totals."""
+    return events.events_by_date(events.compact_landing(LandingZone(spark, args.landing), Lake(spark, args.lake)))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,8 +167,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a statement, or a saved query by its name, on the lake's tables."""
-    catalog = Catalog.scratch(spark)
-    publishing.register_tables(catalog, Lake(spark, args.lake), args.landing and LandingZone(spark, args.landing))
+    catalog, zone = Catalog.scratch(spark), LandingZone(spark, args.landing) if args.landing else None
+    publishing.register_tables(catalog, Lake(spark, args.lake), zone)
     statement = reports.SAVED_QUERIES.get(args.statement, args.statement)
     return catalog.run(statement, args.parameters, args.time_limit).rows_or_raise()
 
@@ -112,17 +189,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerlake", description="A payments lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    folders = {
-        "input": "folder of input tables, named <table>.parquet",
-        "lake": "root folder of the lake",
-        "progress": "folder in which the job saves its progress",
-    }
 
-    def command(run: Command, *required: str) -> argparse.ArgumentParser:
+    def command(run: Command, *folders: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        for name in required:
-            sub.add_argument(f"--{name}", required=True, help=folders[name])
+        for name in folders:
+            sub.add_argument(f"--{name}", required=True, help=_FOLDER_HELP[name])
         sub.add_argument("--rows", type=int, default=reports.DEFAULT_PREVIEW_ROWS, help="number of rows to print")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
         return sub
@@ -137,10 +209,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_daily, "input", "lake")
 
-    sub = command(_events, "input", "progress")
-    sub.add_argument("--landing", required=True, help="folder of the JSON landing zone")
+    sub = command(_load, "input", "table")
+    sub.add_argument("kind", choices=("payments", "transactions", "account-changes", "policies"))
+    sub.add_argument("name", help="the load's name; a load of the same name is not applied again")
+
+    sub = command(_events, "input", "progress", "landing")
     sub.add_argument("--topic", help="folder of the topic; without one, events land directly")
 
+    sub = command(_stream, "input", "progress")
+    sub.add_argument("name", choices=_STREAM_JOBS)
+    sub.add_argument("--every", help="keep running, with a micro-batch at this interval, such as '10 seconds'")
+    sub.add_argument("--landing", help="where the drain lands events; by default inside the job's folder")
+
+    command(_compact, "landing", "lake")
+
     command(_report, "lake").add_argument("name", choices=_REPORTS)
 
     sub = command(_sql, "lake")
@@ -151,8 +233,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ask, "lake").add_argument("question")
 
-    names = sorted(ready_made_queries())
-    command(_query, "input").add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    sub, ready_made = command(_query, "input"), ready_made_queries()
+    sub.add_argument("name", choices=ready_made, metavar="name", help="one of the queries below")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n\n".join(f"{name}\n{inspect.getdoc(query)}" for name, query in ready_made.items())
     return parser
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STEPS_PER_DAY = 24
+DAYS_PER_WEEK = 7
 FIRST_STEP_START = datetime(2026, 3, 2, tzinfo=UTC)
 
 # Lengths of time, in microseconds.

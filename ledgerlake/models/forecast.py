@@ -1,76 +1,83 @@
-"""Forecast hourly payment counts per type from the last two weeks."""
+"""Forecast hourly payment counts per type from the last two weeks.
+
+A type's weekly volume is spread over the week by the day-of-week and hour-of-day shares of all types. Where a
+type departed from that smooth shape in the same way in both weeks, the departure is kept; the rest is noise and
+is averaged away. The payments are read once. Every later step sees one row per type and hour of the week.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import STEPS_PER_DAY, day_of_step, hour_of_step
+from ledgerlake.functions.times import DAYS_PER_WEEK, STEPS_PER_DAY, day_of_step, hour_of_step
 from ledgerlake.schemas import PAYMENT_TYPES
 
-WEEK = 7 * STEPS_PER_DAY
-# Growth is assumed to go on at this fraction of last week's rate.
+WEEK = DAYS_PER_WEEK * STEPS_PER_DAY
+# Growth is assumed to go on at this fraction of last week's rate, which is first held within these limits.
 _TREND_DAMPING = 0.5
+_GROWTH_LIMITS = (0.8, 1.25)
 
 
 def forecast_volume(payments: DataFrame, last_known_step: int = 2 * WEEK, horizon: int = 48) -> DataFrame:
-    """``forecast``, ``actual`` and week-earlier ``baseline`` for each type and step after ``last_known_step``.
-
-    The smooth forecast is a type's weekly volume, spread by the day-of-week and hour-of-day shares of all
-    types. A type's own departures from that are added as far as they recurred in both weeks, so noise
-    is averaged away while real patterns are kept. The payments are read once; everything after the
-    first aggregate has one row per type and hour of the week.
-    """
+    """``forecast``, ``actual`` and week-earlier ``baseline`` for each type and step after ``last_known_step``."""
     if not 1 <= horizon <= WEEK:
         raise ValueError(f"The horizon is 1 to {WEEK} steps, not {horizon}.")
-    first, last = F.col("two_weeks_before"), F.col("baseline")
-
-    def total(value: Column, *by: Column | str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*by))
-
-    def share_of(part: Column) -> Column:
-        return F.zeroifnull(F.try_divide(total(first + last, part), total(first + last)))
-
-    weekday = F.pmod(day_of_step(), F.lit(7))
-    hours = _hours_of_week(payments, last_known_step).withColumns(
-        {
-            "shape": share_of(weekday) * share_of(hour_of_step()),
-            "first_total": total(first, "type"),
-            "last_total": total(last, "type"),
-            "growth": F.coalesce(F.try_divide(total(last), total(first)), F.lit(1.0)),
-            "weeks_known": F.when(total(first) > 0, 2).otherwise(1),
-        }
-    )
-    first_miss, last_miss = first - F.col("first_total") * F.col("shape"), last - F.col("last_total") * F.col("shape")
-    miss = (first_miss + last_miss) / F.col("weeks_known")
-    recurring = F.try_divide(total(first_miss * last_miss, "type"), total(miss * miss, "type"))
-    trust = F.when(F.col("weeks_known") == 1, 1.0).otherwise(F.greatest(recurring, F.lit(0.0)))
-    usual_total = (F.col("first_total") + F.col("last_total")) / F.col("weeks_known")
-    pattern = F.col("shape") + trust * F.zeroifnull(F.try_divide(miss, usual_total))
-    growth = F.least(F.greatest("growth", F.lit(0.8)), F.lit(1.25))
-    expected = F.col("last_total") * growth**_TREND_DAMPING * pattern
+    hours = _with_own_shape(_with_smooth_shape(_hours_of_week(payments, last_known_step)))
 
+    lowest, highest = map(F.lit, _GROWTH_LIMITS)
+    growth = F.coalesce(F.try_divide(_total("last"), _total("first")), F.lit(1.0))
+    next_total = F.col("last_total") * F.least(F.greatest(growth, lowest), highest) ** _TREND_DAMPING
     # Absolute error is least at the median, which for a Poisson count is close to floor(mean + 1/3).
-    forecast = F.floor(expected + 1 / 3).cast("double")
-    forecasts = hours.select("type", "step", "actual", "baseline", forecast.alias("forecast"))
+    forecast = F.floor(next_total * F.col("own_shape") + 1 / 3).cast("double")
+    forecasts = hours.select("type", "step", "actual", F.col("last").alias("baseline"), forecast.alias("forecast"))
     return forecasts.where(F.col("step") <= last_known_step + horizon)
 
 
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """The total absolute error of the forecast and of the baseline, per type."""
+    errors = (F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline"))
+    return forecasts.groupBy("type").agg(F.sum("actual").alias("actual"), *errors)
+
+
 def _hours_of_week(payments: DataFrame, last_known_step: int) -> DataFrame:
-    """For each type and step of the coming week, its count and those one and two weeks before."""
-    weeks = {"two_weeks_before": -2, "baseline": -1, "actual": 0}
+    """Per type and step of the coming week: its ``actual`` count, and those of the ``first`` and ``last`` week."""
+    weeks = {"first": -2, "last": -1, "actual": 0}
     ahead = F.col("step") - (last_known_step + 1)
     in_reach = F.col("step").between(last_known_step - 2 * WEEK + 1, last_known_step + WEEK)
     seen = payments.where(F.col("type").isin(*PAYMENT_TYPES) & in_reach).select(
         "type", (last_known_step + 1 + F.pmod(ahead, F.lit(WEEK))).alias("step"), F.floor(ahead / WEEK).alias("week")
     )
     steps = payments.sparkSession.range(last_known_step + 1, last_known_step + WEEK + 1, numPartitions=1)
-    quiet = steps.select(F.explode(F.lit(list(PAYMENT_TYPES))).alias("type"), F.col("id").alias("step"))
+    every_hour = steps.select(F.explode(F.lit(list(PAYMENT_TYPES))).alias("type"), F.col("id").alias("step"))
     counts = (F.count_if(F.col("week") == week).alias(name) for name, week in weeks.items())
-    return seen.unionByName(quiet, allowMissingColumns=True).groupBy("type", "step").agg(*counts)
+    return seen.unionByName(every_hour, allowMissingColumns=True).groupBy("type", "step").agg(*counts)
 
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The total absolute error of the forecast and of the baseline, per type."""
-    errors = (F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline"))
-    return forecasts.groupBy("type").agg(F.sum("actual").alias("actual"), *errors)
+def _with_smooth_shape(hours: DataFrame) -> DataFrame:
+    """Add the hour's ``smooth_shape``, its share of a week going by all types, and its type's weekly totals."""
+    both = F.col("first") + F.col("last")
+    day_share, hour_share = (
+        _ratio(_total(both, part), _total(both)) for part in (day_of_step() % DAYS_PER_WEEK, hour_of_step())
+    )
+    totals = {f"{week}_total": _total(week, "type") for week in ("first", "last")}
+    return hours.withColumns({"smooth_shape": day_share * hour_share, **totals})
+
+
+def _with_own_shape(hours: DataFrame) -> DataFrame:
+    """Add ``own_shape``, which moves from the smooth shape to the observed one as far as both weeks agree."""
+    first_miss, last_miss = (F.col(week) - F.col(f"{week}_total") * F.col("smooth_shape") for week in ("first", "last"))
+    mean_miss = (first_miss + last_miss) / 2
+    agreement = _ratio(_total(first_miss * last_miss, "type"), _total(mean_miss * mean_miss, "type"))
+    # A type that is only a week old has nothing to be checked against.
+    trust = F.when(F.col("first_total") == 0, 1.0).otherwise(F.greatest(agreement, F.lit(0.0)))
+    observed = _ratio(F.col("first") + F.col("last"), F.col("first_total") + F.col("last_total"))
+    return hours.withColumn("own_shape", trust * observed + (1 - trust) * F.col("smooth_shape"))
+
+
+def _total(value: Column | str, *by: Column | str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*by))
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))

@@ -140,6 +140,13 @@ def explainable_model(payments: DataFrame, penalty: float = 0.0005) -> FraudMode
     return FraudModel.fit(payments.where(is_above("amount", 0)), explainable_features, penalty, exact=True)
 
 
+def train_event_model(payments: DataFrame, path: str) -> FraudModel:
+    """Fit a model that can score stream events, and save it at ``path``."""
+    model = FraudModel.fit_or_base_rate(payments, event_features)
+    model.save(payments.sparkSession, path)
+    return model
+
+
 class Backtest(NamedTuple):
     scores: DataFrame
     """The later payments, each with its ``score``."""

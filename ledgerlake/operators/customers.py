@@ -29,11 +29,15 @@ def risk_profiles(payments: DataFrame) -> DataFrame:
         F.max(F.when(is_alert(), F.col("step"))).alias("last_alert_step"),
     )
     of_type = F.sum("payments").over(Window.partitionBy("customer_id", "type"))
-    daily = daily.repartition("customer_id").withColumn("type_rank", F.struct(-of_type, "type"))
+    opens_day = F.row_number().over(Window.partitionBy("customer_id", "day").orderBy("type")) == 1
+    # One shuffle serves both windows and the last aggregate.
+    daily = daily.repartition("customer_id").withColumns(
+        {"type_rank": F.struct(-of_type, "type"), "opens_day": opens_day & F.isnotnull("day")}
+    )
     profiles = daily.groupBy("customer_id").agg(
         F.sum("payments").alias("txn_count"),
         money_sum("amount").alias("txn_amount"),
-        F.count_distinct("day").alias("active_days"),
+        F.count_if("opens_day").alias("active_days"),
         F.min(F.when(F.isnotnull("type"), F.col("type_rank")))["type"].alias("main_type"),
         F.sum("alerts").alias("alert_count"),
         F.max("last_alert_step").alias("last_alert_step"),

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import finite
-from ledgerlake.functions.times import day_of_step
+from ledgerlake.functions.times import DAYS_PER_WEEK, day_of_step
 
-DAYS_PER_WEEK = 7
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
 

@@ -1,32 +1,17 @@
-"""The graph of transfers between accounts: rings, trails of money and collection accounts.
-
-Jobs that iterate store every step in the shared scratch space, so that plans stay short and a
-lost executor costs at most one step. Hub accounts are expected, and are joined as hot keys.
-"""
+"""Transfers between accounts, the rings that they form and the accounts that only pass money on."""
 
 from __future__ import annotations
 
-from itertools import batched, count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import is_above, money_sum
 from ledgerlake.operators.accounts import once_each
 from ledgerlake.operators.components import connected_groups
-from ledgerlake.operators.fraud import ALERT_LIMIT
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import from_records, materialize, materialize_measured
-from ledgerlake.schemas import DOUBLE, TEXT, columns
 
 TRANSFER_PREFIX = "Transfer to "
 
-_ENDS = ("sender", "receiver")
-_STEPS_BEFORE_SHORTCUTS = 8
-_RANK_ITERATIONS_PER_STEP = 5
-# The node that holds the score which all accounts have in common. Other nodes are a colon and an id.
-_POOL = "pool"
-
 
 def find_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """``sender``, ``receiver``, ``date`` and ``amount`` of each transaction that pays another, known account."""
@@ -54,10 +39,9 @@ def pass_through_accounts(
     ``sent`` covers that day and the ``within_days`` after it.
     """
     dated = transfers.where(F.isnotnull("date"))
-    sides = F.array(*(F.struct(F.col(end).alias("account_id"), F.lit(end).alias("side")) for end in _ENDS))
-    moves = dated.select("date", "amount", F.inline(sides)).withColumns(
-        {name: F.when(F.col("side") == end, F.col("amount")) for name, end in zip(("sent", "received"), _ENDS)}
-    )
+    amount, nothing = F.col("amount"), F.lit(None)
+    sides = F.stack(F.lit(2), "receiver", amount, nothing, "sender", nothing, amount)
+    moves = dated.select("date", sides.alias("account_id", "received", "sent"))
     daily = moves.groupBy("account_id", "date").agg(*(money_sum(name).alias(name) for name in ("received", "sent")))
     days_ahead = Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(0, within_days)
     return (
@@ -65,134 +49,3 @@ def pass_through_accounts(
         .withColumn("share", F.try_divide("sent", "received"))
         .where((F.col("received") >= min_received) & (F.col("share") >= min_share))
     )
-
-
-def trace_money(transfers: DataFrame, limit: float = ALERT_LIMIT) -> DataFrame:
-    """The earliest date on which money from a transfer above ``limit`` can have reached each account.
-
-    Each step follows the hops out of the accounts whose date just improved. If trails go on for long,
-    shortcuts that double in length with every step are added to the hops, so that the rest of a chain
-    takes a logarithmic number of steps.
-    """
-    dated = materialize(
-        transfers.where(F.isnotnull("date"))
-        .groupBy("sender", "receiver", "date")
-        .agg((F.max("amount") > limit).alias("is_large"))
-    )
-    hubs = HotKeys.find(dated, "sender")
-    hops = dated.select("sender", "receiver", F.col("date").alias("leaves"), F.col("date").alias("arrives"))
-    starts = dated.where("is_large").groupBy(F.col("receiver").alias("account_id"))
-    reached, improved = materialize_measured(
-        starts.agg(F.min("date").alias("first_reached"), F.lit(True).alias("direct"), F.lit(True).alias("improved")),
-        F.count("*"),
-    )
-    shortcuts = None
-    for step in count(1):
-        if not improved:
-            return reached.drop("improved")
-        if step > _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = _doubled(_feeders(dated) if shortcuts is None else shortcuts)
-            hops = hops.unionByName(shortcuts.drop("needed_by"))
-            hubs = HotKeys.find(hops, "sender")
-        frontier = reached.where("improved").select(F.col("account_id").alias("sender"), "first_reached")
-        onward = hubs.lookup(hops, frontier).where("leaves >= first_reached")
-        reached, improved = materialize_measured(_earliest(reached, onward), F.count_if("improved"))
-
-
-def _earliest(reached: DataFrame, onward: DataFrame) -> DataFrame:
-    arrivals = onward.select(F.col("receiver").alias("account_id"), "arrives", F.lit(False).alias("direct"))
-    before, now = F.min("first_reached"), F.least(F.min("first_reached"), F.min("arrives"))
-    return (
-        reached.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("account_id")
-        .agg(now.alias("first_reached"), F.max("direct").alias("direct"), (~now.eqNullSafe(before)).alias("improved"))
-    )
-
-
-def _feeders(dated: DataFrame) -> DataFrame:
-    """For each day on which an account sends (``needed_by``), the hop that last paid it by then."""
-    days = dated.select("receiver", "date", "sender").unionByName(
-        dated.select(F.col("sender").alias("receiver"), "date"), allowMissingColumns=True
-    )
-    days = days.groupBy("receiver", "date").agg(
-        F.min("sender").alias("sender"), F.bool_or(F.isnull("sender")).alias("sends")
-    )
-    paid = F.when(F.isnotnull("sender"), F.struct("sender", "date"))
-    last_paid = F.last(paid, ignorenulls=True).over(Window.partitionBy("receiver").orderBy("date"))
-    fed = days.withColumn("paid", last_paid).where("sends AND paid IS NOT NULL")
-    return materialize(
-        fed.selectExpr("receiver", "date AS needed_by", "paid.date AS arrives", "paid.sender", "paid.date AS leaves")
-    )
-
-
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Extend each shortcut backwards by the one that feeds its start. Their number never grows."""
-    feeding = shortcuts.selectExpr(
-        "receiver AS sender", "needed_by AS leaves", "sender AS origin", "leaves AS leaves_origin"
-    )
-    joined = HotKeys.find(shortcuts, "sender", "leaves").lookup(shortcuts, feeding)
-    return materialize(
-        joined.selectExpr("receiver", "needed_by", "arrives", "origin AS sender", "leaves_origin AS leaves")
-    )
-
-
-def transfer_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each account's amount-weighted PageRank ``score`` and its number of ``senders``.
-
-    A score is kept in two parts: what flowed in over transfers, and a base that is equal for all accounts.
-    The base is held by one extra node, the pool. An iteration is then one join and one sum, with no
-    separate pass to share out the score of accounts that send nothing.
-    """
-    ends = [F.concat(F.lit(":"), end).alias(end) for end in _ENDS]
-    flows = materialize(transfers.groupBy(*ends).agg(money_sum("amount").alias("amount")))
-    nodes, size = materialize_measured(_flow_totals(flows), F.count("*"))
-    hubs = HotKeys.from_counts(nodes, "receivers", "node", at_most=size).named("sender")
-    links = materialize(_rank_links(flows, nodes, hubs, max(size, 1), damping))
-    hubs = HotKeys.find(links, "node", at_most=size + 1)
-
-    is_pool = F.col("node") == _POOL
-    teleported = F.when(is_pool, (1 - damping) / max(size, 1)).otherwise(0.0)
-    start = [{"node": _POOL, "held": 1 / max(size, 1)}]
-    held = from_records(transfers.sparkSession, start, columns(node=TEXT, held=DOUBLE))
-    for step in batched(range(iterations), _RANK_ITERATIONS_PER_STEP):
-        for _ in step:
-            passed_on = hubs.salted_join(links, held, spread_by="target").groupBy(F.col("target").alias("node"))
-            held = passed_on.agg(F.sum(F.col("held") * F.col("share")).alias("held"))
-            held = held.withColumn("held", F.col("held") + teleported)
-        held = materialize(held)
-
-    base = held.where(is_pool).agg(F.sum("held")).first()[0]
-    return nodes.join(held, "node", "left").select(
-        F.substr("node", F.lit(2)).alias("account_id"), (F.zeroifnull("held") + base).alias("score"), "senders"
-    )
-
-
-def _flow_totals(flows: DataFrame) -> DataFrame:
-    """Per ``node``: the amount that it ``sent``, and its numbers of ``receivers`` and ``senders``."""
-    ends = flows.select(F.col("sender").alias("node"), "amount").unionByName(
-        flows.select(F.col("receiver").alias("node")), allowMissingColumns=True
-    )
-    return ends.groupBy("node").agg(
-        money_sum("amount").alias("sent"),
-        F.count("amount").alias("receivers"),
-        F.count_if(F.isnull("amount")).alias("senders"),
-    )
-
-
-def _rank_links(flows: DataFrame, nodes: DataFrame, hubs: HotKeys, size: int, damping: float) -> DataFrame:
-    """The ``share`` of what a ``node`` holds that it passes to a ``target`` in one iteration."""
-    sent = nodes.select(F.col("node").alias("sender"), "sent")
-    over_transfers = hubs.lookup(flows, sent).select(
-        F.col("sender").alias("node"),
-        F.col("receiver").alias("target"),
-        (damping * (F.col("amount") / F.col("sent"))).alias("share"),
-    )
-    to_everyone = nodes.where("receivers = 0").select(
-        "node", F.lit(_POOL).alias("target"), F.lit(damping / size).alias("share")
-    )
-    # Whatever an account does with its inflow it also does with its base, which the pool holds.
-    both_parts = F.explode(F.array("node", F.lit(_POOL)))
-    links = over_transfers.unionByName(to_everyone).withColumn("node", both_parts)
-    # The pool needs a row in every iteration, even if nothing flows into it.
-    keep_pool = from_records(flows.sparkSession, [{"node": _POOL, "target": _POOL, "share": 0.0}], links.schema)
-    return links.unionByName(keep_pool).groupBy("node", "target").agg(F.sum("share").alias("share"))

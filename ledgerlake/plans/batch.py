@@ -20,9 +20,9 @@ from ledgerlake.search.index import SearchIndex
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.csv_drop import read_csv_drop
-from ledgerlake.sources.inputs import read_table, table_path
+from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.policies import as_documents, english_stop_words, read_policy_folder
+from ledgerlake.sources.policies import as_documents, read_policy_folder, read_stop_words
 from ledgerlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,21 +56,17 @@ class BatchInputs:
     def from_folder(
         cls, spark: SparkSession, data_dir: str, payment_files: str | None = None, policies: str | None = None
     ) -> BatchInputs:
-        """The tables in ``data_dir``, with payments or policies taken from folders of files if those are given.
-
-        Without a ``stop_words`` table, Spark's English list is used.
-        """
+        """The tables in ``data_dir``, with payments or policies taken from folders of files if those are given."""
         drop = read_csv_drop(spark, payment_files, PAYMENTS) if payment_files else None
         markdown = read_policy_folder(spark, policies) if policies else read_table(spark, data_dir, "policy_files")
-        has_stop_words = files.exists(spark, table_path(data_dir, "stop_words"))
         return cls(
             tables={
                 name: drop.rows if drop and name == "payments" else read_table(spark, data_dir, name)
                 for name in medallion.BRONZE_TABLES
             },
             policy_files=markdown,
-            stop_words=read_table(spark, data_dir, "stop_words") if has_stop_words else english_stop_words(spark),
-            rejected_lines=drop and drop.rejected,
+            stop_words=read_stop_words(spark, data_dir),
+            rejected_lines=drop.rejected if drop else None,
         )
 
 

@@ -10,6 +10,7 @@ from ledgerlake.operators.events import event_totals, with_event_time
 from ledgerlake.runtime import from_records, run_together
 from ledgerlake.schemas import DATE, EVENTS, LONG, TEXT, TIMESTAMP, columns
 from ledgerlake.sources import files
+from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.landing import LandingZone
 from ledgerlake.streaming.landing import DirectLanding, Drain
 from ledgerlake.streaming.topic import Publisher
@@ -45,12 +46,13 @@ def run_events(
     return from_records(spark, [counts], _SUMMARY)
 
 
-def compact_landing(zone: LandingZone, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with all landed events, typed and stored by UTC event date.
+def compact_landing(zone: LandingZone, lake: Lake) -> DataFrame:
+    """Replace the lake's silver ``payment_events`` with all landed events, typed and stored by UTC event date.
 
     A date gets one file, or several of a good size if it is busy. Events without a readable time are kept
     under a null date.
     """
+    path = f"{lake.root}/silver/payment_events"
     events = with_event_time(zone.read()).withColumn("event_date", utc_date("event_time"))
     writer = events.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", "event_date")

@@ -106,9 +106,12 @@ class AccountsTable:
         self.table = KeyedTable(spark, f"{folder}/accounts", stored, ["account_id"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", ACCOUNT_CHANGES)
 
+    def is_open(self) -> bool:
+        return self.table.has(self._SNAPSHOT_LOAD)
+
     def open_with(self, accounts: DataFrame) -> None:
         """Store the snapshot that precedes all changes, unless that was done before."""
-        if self.table.loads() and not self.table.has(self._SNAPSHOT_LOAD):
+        if self.table.loads() and not self.is_open():
             raise ValueError("The opening snapshot must be stored before any change is merged.")
         self.table.upsert(snapshot_as_changes(accounts).withColumn("held_before", F.lit(None)), self._SNAPSHOT_LOAD)
 

@@ -19,7 +19,10 @@ STATEMENT_END = date(2026, 3, 18)
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored version history of every account, with validity periods."""
+    """The stored version history of every account, with validity periods.
+
+    It answers what an account looked like at any time. A change that alters nothing starts no version.
+    """
     history = changes.account_history(*read_tables(spark, data_dir, "accounts", "account_changes"))
     return Lake.scratch(spark).replace("silver", "account_history", history)
 
@@ -38,7 +41,10 @@ FROM changed WINDOW in_order AS (PARTITION BY account_id ORDER BY cdc_ts NULLS F
 
 
 def accounts_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The differences between the opening and the current snapshot, read back from their JSON change feed."""
+    """The differences between the opening and the current snapshot, read back from their JSON change feed.
+
+    A consumer gets one record per account that differs, however many changes led there.
+    """
     lake, path = Lake.scratch(spark), workspace(spark, "changes")
     opening, feed = read_tables(spark, data_dir, "accounts", "account_changes")
     snapshots = run_together(
@@ -63,7 +69,10 @@ WHERE changed_columns IS DISTINCT FROM ''"""
 
 
 def masked_accounts(spark: SparkSession, data_dir: str, report_date: date = STATEMENT_END) -> DataFrame:
-    """Account activity for the dashboard, which never shows a full account number."""
+    """Account activity for the dashboard, which never shows a full account number.
+
+    An account is ``dormant`` if it has no dated transaction in the 30 days before ``report_date``.
+    """
     return accounts.masked_activity(*read_tables(spark, data_dir, "accounts", "bank_transactions"), report_date)
 
 
@@ -78,7 +87,10 @@ FROM accounts LEFT JOIN bank_transactions USING (account_id) GROUP BY account_id
 def account_daily_balances(
     spark: SparkSession, data_dir: str, first_day: date = STATEMENT_START, last_day: date = STATEMENT_END
 ) -> DataFrame:
-    """Every account's closing balance on each day of the statement period."""
+    """Every account's closing balance on each day of the statement period.
+
+    Quiet days are included, as statements and interest need a balance for every day.
+    """
     return accounts.daily_balances(*read_tables(spark, data_dir, "accounts", "bank_transactions"), first_day, last_day)
 
 
@@ -95,7 +107,10 @@ GROUP BY days.account_id, days.date, balance"""
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member spending by month, state and category, with subtotals and a grand total."""
+    """Member spending by month, state and category, with subtotals and a grand total.
+
+    The category is the description's first word. ``level`` tells a subtotal's null from a missing value.
+    """
     return accounts.spend_rollup(*read_tables(spark, data_dir, "accounts", "bank_transactions"))
 
 
@@ -111,7 +126,11 @@ FROM spending GROUP BY ROLLUP (month, state, category) HAVING count(*) > 0"""
 
 
 def recurring_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wages, rent and standing orders that recur at a steady pace, and when each is next due."""
+    """Wages, rent and standing orders that recur at a steady pace, and when each is next due.
+
+    A series has the same account, description and amount on three or more dates, at gaps of at least five days that
+    differ by three at most.
+    """
     return accounts.recurring_transactions(read_table(spark, data_dir, "bank_transactions"))
 
 
@@ -127,7 +146,10 @@ HAVING count(*) >= 3 AND min(gap) >= 5 AND max(gap) <= min(gap) + 3"""
 
 
 def transactions_as_of_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank transaction with its account as it stood that day."""
+    """Each bank transaction with its account as it stood that day.
+
+    A ``status`` of closed or unknown exposes activity on accounts that should have had none.
+    """
     tables = read_tables(spark, data_dir, "bank_transactions", "accounts", "account_changes")
     return accounts.transactions_as_of(*tables)
 

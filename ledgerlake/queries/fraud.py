@@ -11,7 +11,10 @@ from ledgerlake.sources.inputs import read_table
 
 
 def fraud_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and missed money of the fraud rule at seven amount limits."""
+    """Precision, recall and missed money of the fraud rule at seven amount limits.
+
+    It shows what moving the limit from 8000 would cost in false alerts and gain in fraud caught.
+    """
     return fraud.rule_scorecard(read_table(spark, data_dir, "payments"))
 
 
@@ -33,7 +36,10 @@ FROM judged GROUP BY threshold"""
 
 
 def alert_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty customers with the largest flagged amounts."""
+    """Each day's twenty customers with the largest flagged amounts.
+
+    Analysts can't work every alert, so this says whom to look at first. Ties go to the lower customer id.
+    """
     return fraud.review_queue(fraud.find_alerts(read_table(spark, data_dir, "payments")))
 
 
@@ -49,7 +55,10 @@ FROM totals QUALIFY rank <= 20"""
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers' days with three or more transfers or cash-outs just under the alert limit."""
+    """Customers' days with three or more transfers or cash-outs just under the alert limit.
+
+    Splitting a sum is the simplest way to dodge the rule, which sees one payment at a time.
+    """
     return fraud.split_payments(read_table(spark, data_dir, "payments"))
 
 
@@ -62,7 +71,10 @@ GROUP BY customer_id, day HAVING count(*) >= 3"""
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's payments and alerts, summed up for a case file."""
+    """Each customer's payments and alerts, summed up for a case file.
+
+    The median is exact, and ``main_type`` is the type that the customer uses most.
+    """
     return customers.risk_profiles(read_table(spark, data_dir, "payments"))
 
 
@@ -77,7 +89,10 @@ WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
 def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's rolling 24-hour count and amount, at every hour in which they paid."""
+    """Each customer's rolling 24-hour count and amount, at every hour in which they paid.
+
+    A burst after a long silence, seen in ``hours_since_previous``, is typical of an account that was taken over.
+    """
     return customers.velocity(read_table(spark, data_dir, "payments"))
 
 
@@ -94,7 +109,11 @@ GROUP BY own.customer_id, own.step, own.n"""
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments far larger than is usual for their own customer."""
+    """Payments far larger than is usual for their own customer.
+
+    ``score`` counts median absolute deviations above the customer's median. Over 20 is reported, for customers with
+    at least ten payments.
+    """
     return customers.amount_outliers(read_table(spark, data_dir, "payments"))
 
 
@@ -109,27 +128,42 @@ FROM paid JOIN spreads USING (customer_id) WHERE spread >= 0.001 AND round(score
 
 
 def inject_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments with 250 known fraud cases planted in them, to test fraud controls."""
+    """The payments with 250 known fraud cases planted in them, to test fraud controls.
+
+    ``injected`` marks the cases. The same payments always give the same ones.
+    """
     return sampling.inject_fraud(read_table(spark, data_dir, "payments"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alert and about one percent of the other payments, with weights."""
+    """Every alert and about one percent of the other payments, with weights.
+
+    Summing by ``weight`` estimates any total of all payments, and an auditor can draw the same sample again.
+    """
     return sampling.audit_sample(read_table(spark, data_dir, "payments"))
 
 
 def flag_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's flag under the event rule: a repeatable 15% of large transfers and cash-outs."""
+    """Each event's flag under the event rule: a repeatable 15% of large transfers and cash-outs.
+
+    Events carry no balance or label, so the batch rule can't be applied to them.
+    """
     flagged = fraud.flag_events(read_table(spark, data_dir, "payment_events"))
     return flagged.select("event_id", "eligible", "fraud_flag").distinct()
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and trailing-week active customers, from stored daily sketches."""
+    """Estimated daily and trailing-week active customers, from stored daily sketches.
+
+    Sketches merge, so a week is counted without reading its payments again.
+    """
     daily = sketches.daily_customer_sketches(read_table(spark, data_dir, "payments"))
     return sketches.active_customers(store(daily, workspace(spark, "daily_customers")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail amounts per payment type."""
+    """The estimated median and tail amounts per payment type.
+
+    They show how many payments an alert limit would touch.
+    """
     return sketches.amount_quantiles(read_table(spark, data_dir, "payments"))

@@ -22,7 +22,10 @@ RUN_TIME = datetime(2026, 3, 19, tzinfo=UTC)
 
 
 def batch_lakehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary of the whole batch job, run with a publish folder and without a warehouse."""
+    """The summary of the whole batch job, run with a publish folder and without a warehouse.
+
+    It tells an operator at a glance how much was loaded, which optional steps ran and how many checks passed.
+    """
     inputs = BatchInputs.from_folder(spark, data_dir)
     return run_batch(inputs, Lake.scratch(spark), publish_to=workspace(spark, "published"), run_time=RUN_TIME)
 
@@ -43,7 +46,10 @@ FROM silver"""
 
 
 def daily_refresh_with_retry(spark: SparkSession, data_dir: str, stop_after: str = "silver") -> DataFrame:
-    """A recovery drill: the daily refresh is stopped once after a step, and its retry must deliver the report."""
+    """A recovery drill: the daily refresh is stopped once after a step, and its retry must deliver the report.
+
+    The report, volume per type with the largest amount first, must equal that of an undisturbed run.
+    """
     pending_stops = {stop_after}
 
     def stop_once(step: str) -> None:
@@ -59,7 +65,10 @@ DAILY_REFRESH_WITH_RETRY_SQL = f"WITH {GOLD} " + ranked("FROM gold_daily_volume"
 
 
 def managed_medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count of each gold table, after building all three layers as managed tables."""
+    """The row count of each gold table, after building all three layers as managed tables.
+
+    This is the build for teams who read tables by name and leave their location to the catalog.
+    """
     return gold.row_counts(medallion.rebuild_managed_gold(_managed_tables(spark, data_dir)))
 
 
@@ -69,7 +78,10 @@ SELECT model, count(row_count) AS "rows" FROM models LEFT JOIN gold USING (model
 
 
 def gold_models_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All gold rows, after building the tables from their SQL definitions and then rebuilding them in place."""
+    """All gold rows, after building the tables from their SQL definitions and then rebuilding them in place.
+
+    The three tables come stacked in one shape, named in ``model``. Nothing of the first build may survive.
+    """
     catalog = _managed_tables(spark, data_dir)
     medallion.rebuild_managed_gold(catalog)
     return gold.stacked(medallion.rebuild_managed_gold(catalog), "model")
@@ -79,7 +91,10 @@ GOLD_MODELS_REBUILD_SQL = f"WITH {GOLD} SELECT * FROM gold"
 
 
 def flag_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver payments: the raw, unflagged payments, each with its fraud flag."""
+    """Silver payments: the raw, unflagged payments, each with its fraud flag.
+
+    Every report on fraud starts from this flag, so that all of them agree on what an alert is.
+    """
     return Lake.scratch(spark).replace("silver", "payments", flag_payments(read_table(spark, data_dir, "payments")))
 
 
@@ -87,7 +102,10 @@ FLAG_FRAUD_SQL = f"WITH {SILVER} SELECT * FROM silver"
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of all flagged payments."""
+    """The stored table of all flagged payments.
+
+    It is the analysts' list for the day, so it has no cap and keeps alerts that lack a customer or an amount.
+    """
     return Lake.scratch(spark).replace("silver", "fraud_alerts", find_alerts(read_table(spark, data_dir, "payments")))
 
 
@@ -95,7 +113,10 @@ FRAUD_ALERTS_SQL = f"WITH {SILVER} SELECT * FROM silver WHERE fraud_flag = 'Yes'
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bank transactions in the catalog's declared columns and types."""
+    """Bank transactions in the catalog's declared columns and types.
+
+    Dates become ``yyyy-MM-dd`` text and NaN becomes null, which every engine that reads the lake understands.
+    """
     return conform(read_table(spark, data_dir, "bank_transactions"), declared_schema("bronze", "bank_transactions"))
 
 
@@ -116,7 +137,10 @@ ACCOUNT_LISTING_SQL = "SELECT * FROM accounts"
 
 
 def gold_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored count, amount and alerts of payments per type."""
+    """The stored count, amount and alerts of payments per type.
+
+    It is rebuilt daily, hence the name, and covers all payments; there is no day column.
+    """
     return _store_gold(gold.DAILY_VOLUME, flag_payments(read_table(spark, data_dir, "payments")))
 
 
@@ -124,7 +148,10 @@ GOLD_DAILY_VOLUME_SQL = f"WITH {GOLD} SELECT * FROM gold_daily_volume"
 
 
 def gold_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored count and amount of alerts per type."""
+    """The stored count and amount of alerts per type.
+
+    It shows where the flagged money is. A type without alerts has no row.
+    """
     return _store_gold(gold.FRAUD_SUMMARY, find_alerts(read_table(spark, data_dir, "payments")))
 
 
@@ -132,7 +159,10 @@ GOLD_FRAUD_SUMMARY_SQL = f"WITH {GOLD} SELECT * FROM gold_fraud_summary"
 
 
 def gold_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored count and total balance of accounts per type."""
+    """The stored count and total balance of accounts per type.
+
+    Balances are added as they stand: those of credit accounts are not negated.
+    """
     return _store_gold(gold.ACCOUNT_BALANCES, read_table(spark, data_dir, "accounts"))
 
 

@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later payments, scored by a model of the earlier ones. Its quality and the rule's are stored and logged."""
+    """The later payments, scored by a model of the earlier ones. Its quality and the rule's are stored and logged.
+
+    Splitting by time keeps the test honest: the model never sees the period that it scores.
+    """
     result = backtest(read_table(spark, data_dir, "payments"), workspace(spark, "fraud_model"))
     for row in result.quality.collect():
         log.info("On later payments the %s has ROC AUC %s and squared error %s.", row.scorer, *row[-2:])
@@ -25,17 +28,26 @@ def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved weights of the small, explainable fraud model."""
+    """The saved weights of the small, explainable fraud model.
+
+    Each weight is the change in the log odds of fraud per unit of its feature.
+    """
     return explainable_model(read_table(spark, data_dir, "payments")).save(spark, workspace(spark, "fraud_weights"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's peer group, out of four."""
+    """Each customer's peer group, out of four.
+
+    Behaviour is easier to assess against peers; a large ``distance`` marks a customer who fits no group.
+    """
     return segment_customers(read_table(spark, data_dir, "payments"), workspace(spark, "segments"))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two days of hourly counts per type, forecast from the first two weeks. The errors are stored and logged."""
+    """Two days of hourly counts per type, forecast from the first two weeks. The errors are stored and logged.
+
+    ``baseline``, the count of a week earlier, is what the forecast has to beat to be of use for planning.
+    """
     folder = workspace(spark, "forecast")
     forecasts = store(forecast_volume(read_table(spark, data_dir, "payments")), f"{folder}/forecasts")
     for row in store(forecast_errors(forecasts), f"{folder}/errors").collect():
@@ -44,5 +56,8 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with a score of how unusual it is, and the reasons."""
+    """Every payment with a score of how unusual it is, and the reasons.
+
+    No label is used, so it can surface kinds of fraud that neither the rule nor the labels know yet.
+    """
     return anomaly_scores(read_table(spark, data_dir, "payments"))

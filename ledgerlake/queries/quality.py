@@ -14,7 +14,10 @@ from ledgerlake.sources.lake import Lake
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four checks on payments, alerts and gold volume."""
+    """The four checks on payments, alerts and gold volume.
+
+    They catch an empty load and amounts at or below 0. A failed check is reported and stops nothing.
+    """
     return quality.quality_report(flag_payments(read_table(spark, data_dir, "payments")))
 
 
@@ -27,7 +30,10 @@ UNION ALL SELECT 'gold_daily_volume', 'gold_daily_volume', count(*) > 0, count(*
 
 
 def payments_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined payments with the rules that they break; the clean ones are stored apart."""
+    """The quarantined payments with the rules that they break; the clean ones are stored apart.
+
+    The rules cover the step, type, amount, customer id, balance arithmetic and label. No row is lost.
+    """
     return validate_payments(Lake.scratch(spark), read_table(spark, data_dir, "payments"))
 
 
@@ -47,7 +53,10 @@ FROM silver WHERE reasons != ''"""
 
 
 def payments_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values and range of every payments column."""
+    """Missing values, distinct values and range of every payments column.
+
+    It is the first look at a new feed. ``top_count`` shows how skewed a column is.
+    """
     return quality.column_profile(read_table(spark, data_dir, "payments"))
 
 
@@ -65,7 +74,11 @@ PAYMENTS_COLUMN_PROFILE_SQL = f"WITH {SILVER}" + " UNION ALL ".join(
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each later day's amounts have drifted from the type's first week."""
+    """How far each later day's amounts have drifted from the type's first week.
+
+    ``psi`` is the population stability index over eight amount bands. A rise warns that limits and models are going
+    stale.
+    """
     return quality.amount_drift(read_table(spark, data_dir, "payments"))
 
 
@@ -85,7 +98,10 @@ WHERE later.period > 7 GROUP BY later.period, later.type"""
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and type, how the streamed events match the batch payments."""
+    """Per day and type, how the streamed events match the batch payments.
+
+    When the two sides' totals differ, this shows whether rows are missing from one or from the other.
+    """
     return reconciliation.reconcile(*read_tables(spark, data_dir, "payments", "payment_events"))
 
 
@@ -115,7 +131,10 @@ FROM paired GROUP BY day, type"""
 
 
 def settlement_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that were settled at another amount than their event announced."""
+    """Payments that were settled at another amount than their event announced.
+
+    They explain part of the gap between streamed and batch totals.
+    """
     return reconciliation.settlement_differences(*read_tables(spark, data_dir, "payments", "payment_events"))
 
 
@@ -128,7 +147,10 @@ GROUP BY step, customer_id, type HAVING count(*) FILTER (in_batch) = 1 AND count
 
 
 def stream_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events whose resends differ from the record that was landed."""
+    """Events whose resends differ from the record that was landed.
+
+    The drain drops every resend, so this is the only place where a producer's corrections show.
+    """
     return reconciliation.resend_conflicts(read_table(spark, data_dir, "stream_records"))
 
 

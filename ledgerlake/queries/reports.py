@@ -29,7 +29,10 @@ GROUP BY account_type"""
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four headline counts of the stored lake."""
+    """The four headline counts of the stored lake.
+
+    These are the figures for finance's daily summary. A table that is missing counts 0.
+    """
     tables = {
         ("silver", "payments"): flag_payments(read_table(spark, data_dir, "payments")),
         **_bronze_account_tables(spark, data_dir),
@@ -46,7 +49,10 @@ FROM silver"""
 
 
 def amount_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total amount per payment type."""
+    """The total amount per payment type.
+
+    It is the series behind the dashboard's chart.
+    """
     return reports.amount_by_type(read_table(spark, data_dir, "payments"))
 
 
@@ -63,7 +69,10 @@ VOLUME_RANKED_SQL = f"WITH {GOLD} " + ranked("FROM gold_daily_volume", "round(tx
 
 
 def silver_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and alerts per type, computed live from the catalog's silver payments, largest amount first."""
+    """Volume and alerts per type, computed live from the catalog's silver payments, largest amount first.
+
+    No gold table is read, so it is current even when gold is not, and can be used to check gold.
+    """
     silver = flag_payments(read_table(spark, data_dir, "payments"))
     return reports.saved_query(_catalog_of(spark, {("silver", "payments"): silver}), "silver_volume")
 
@@ -81,7 +90,10 @@ FRAUD_RANKED_SQL = f"WITH {GOLD} " + ranked("FROM gold_fraud_summary", "round(al
 
 
 def payments_preview(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_PREVIEW_ROWS) -> DataFrame:
-    """The first silver payments, ordered by all their columns."""
+    """The first silver payments, ordered by all their columns.
+
+    Payments have no key, and this order makes the page the same however the files are laid out.
+    """
     return reports.preview(flag_payments(read_table(spark, data_dir, "payments")), n)
 
 
@@ -91,7 +103,10 @@ PAYMENTS_PREVIEW_SQL = f"WITH {SILVER} SELECT {_PAYMENT_POSITION} AS position, *
 
 
 def alerts_preview(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_PREVIEW_ROWS) -> DataFrame:
-    """The first alerts, ordered by all their columns."""
+    """The first alerts, ordered by all their columns.
+
+    Alerts are picked before the page is cut, so the page is full if there are enough.
+    """
     return reports.preview(find_alerts(read_table(spark, data_dir, "payments")), n)
 
 
@@ -115,7 +130,11 @@ def sql_query(
     statement: str = ACTIVITY_BY_ACCOUNT_TYPE_STATEMENT,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """An analyst's statement on bronze accounts and transactions; by default, activity per account type."""
+    """An analyst's statement on bronze accounts and transactions; by default, activity per account type.
+
+    The statement is given 90 seconds, and fails with its reason. Transactions of unknown accounts fall under a null
+    type.
+    """
     catalog = _catalog_of(spark, _bronze_account_tables(spark, data_dir))
     return catalog.run(statement, parameters or {"limit": 1000}).rows_or_raise()
 

@@ -34,7 +34,10 @@ hits AS (
 
 
 def knowledge_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per Markdown policy file."""
+    """One document per Markdown policy file.
+
+    Line ends are made uniform and outer white space is stripped; the title comes from the file name.
+    """
     return as_documents(read_table(spark, data_dir, "policy_files"))
 
 
@@ -42,7 +45,10 @@ KNOWLEDGE_SCAN_SQL = f"WITH {WEIGHTS} SELECT * FROM markdown"
 
 
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each term occurs in each document."""
+    """How often each term occurs in each document.
+
+    A term is a lower-cased run of two or more letters, numbers or underscores that is no stop word.
+    """
     return count_terms(knowledge_scan(spark, data_dir), "file", "text", read_table(spark, data_dir, "stop_words"))
 
 
@@ -50,7 +56,10 @@ SEARCH_TERM_COUNTS_SQL = f"WITH {WEIGHTS} SELECT * FROM term_counts"
 
 
 def search_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary, with each term's document frequency and smoothed idf."""
+    """The vocabulary, with each term's document frequency and smoothed idf.
+
+    Rare terms tell documents apart and so weigh more. No term is cut for being rare or common.
+    """
     return build_vocabulary(search_term_counts(spark, data_dir), knowledge_scan(spark, data_dir).count())
 
 
@@ -58,7 +67,10 @@ SEARCH_IDF_SQL = f"WITH {WEIGHTS} SELECT * FROM vocabulary"
 
 
 def search_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's TF-IDF weights, scaled to unit length."""
+    """Every document's TF-IDF weights, scaled to unit length.
+
+    The scaling keeps a long document from outscoring a short one by its length alone.
+    """
     return _corpus(spark, data_dir).index().postings
 
 
@@ -66,7 +78,10 @@ SEARCH_TFIDF_SQL = f"WITH {WEIGHTS} SELECT file, term, weight FROM weights"
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the search index, as read back after fitting and saving it."""
+    """The sizes of the search index, as read back after fitting and saving it.
+
+    Later questions are answered from the saved index, without reading the policies again.
+    """
     documents, stop_words = knowledge_scan(spark, data_dir), read_table(spark, data_dir, "stop_words")
     return SearchIndex.build(documents, stop_words, workspace(spark, "search_index")).summary()
 
@@ -80,7 +95,10 @@ FROM weights"""
 
 
 def search_query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question's terms, weighted with the corpus vocabulary."""
+    """Each question's terms, weighted with the corpus vocabulary.
+
+    Terms that no policy holds are dropped first, since they can't match.
+    """
     return _corpus(spark, data_dir).index().question_vectors(_questions(spark, data_dir))
 
 
@@ -88,7 +106,10 @@ SEARCH_QUERY_VECTORS_SQL = f"WITH {_SCORES} SELECT * FROM question_vectors"
 
 
 def search_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score of every question and document that share a term."""
+    """The score of every question and document that share a term.
+
+    Pairs that share nothing would score 0 and are left out.
+    """
     return ranking.cosine_scores(_corpus(spark, data_dir).index(), _questions(spark, data_dir))
 
 
@@ -96,7 +117,10 @@ SEARCH_COSINE_SQL = f"WITH {_SCORES} SELECT * FROM scores"
 
 
 def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best documents for every question."""
+    """The two best documents for every question.
+
+    Every question gets two, if need be with score 0. Ties go to the later file name.
+    """
     return ranking.top_documents(_corpus(spark, data_dir).index(), _questions(spark, data_dir))
 
 
@@ -104,7 +128,10 @@ SEARCH_TOP_K_SQL = f"WITH {_SCORES} SELECT * FROM hits"
 
 
 def approx_search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best matching documents per question, found without scoring every match."""
+    """The two best matching documents per question, found without scoring every match.
+
+    It is the search for a large corpus, where common terms match nearly every document.
+    """
     return ranking.pruned_top_documents(_corpus(spark, data_dir).index(), _questions(spark, data_dir))
 
 
@@ -116,7 +143,10 @@ FROM scores QUALIFY rank <= 2"""
 
 
 def search_answer(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Each question's answer and two sources, from the index at ``index_path``, which is built if it is missing."""
+    """Each question's answer and two sources, from the index at ``index_path``, which is built if it is missing.
+
+    The answer is the first 900 characters of the best policy. Questions under three characters are rejected.
+    """
     documents, stop_words = knowledge_scan(spark, data_dir), read_table(spark, data_dir, "stop_words")
     index = SearchIndex.load_or_build(documents, stop_words, index_path or workspace(spark, "search_index"))
     return ranking.answer_questions(index, _questions(spark, data_dir))
@@ -131,7 +161,10 @@ WHERE length(question) >= 3 GROUP BY question_id, question"""
 
 
 def related_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each policy, its two closest others with a score of at least 0.8."""
+    """For each policy, its two closest others with a score of at least 0.8.
+
+    Editors use it to find copies and competing editions, which make search answers arbitrary.
+    """
     return related_documents(_corpus(spark, data_dir))
 
 
@@ -146,7 +179,10 @@ FROM pairs WHERE round(score, 6) >= 0.8 QUALIFY rank <= 2"""
 
 
 def policy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that make up each policy, with their shares and leading terms."""
+    """Each policy's main topic with its leading terms, and its mix of all 24 topics.
+
+    It lets people browse the library by subject, and shows which subjects have few documents.
+    """
     return discover_topics(_corpus(spark, data_dir)).document_topics()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.payloads import with_decoded_event
-from ledgerlake.models.fraud import FraudModel, event_features
+from ledgerlake.models.fraud import train_event_model
 from ledgerlake.operators.reports import saved_query
 from ledgerlake.plans.events import compact_landing, events_by_date, run_events
 from ledgerlake.queries.lake import RUN_TIME
@@ -13,6 +13,7 @@ from ledgerlake.queries.sql_parts import CURRENT_ACCOUNTS, DISTINCT_EVENTS, EVEN
 from ledgerlake.runtime import workspace
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.inputs import read_table, stream_table
+from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.landing import LandingZone, backfill_time
 from ledgerlake.streaming.alerts import AlertEnrichment, FraudScoring, TransferCashOuts, VelocityAlerts
 from ledgerlake.streaming.balances import AccountBalances
@@ -27,7 +28,10 @@ _EVENT_TOTALS = f"""count(*) AS event_count, {total("amount")} AS event_amount,
 
 
 def stream_publish_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of the whole event job: publish to a topic, drain it, drop repeats and land JSON."""
+    """The counts of the whole event job: publish to a topic, drain it, drop repeats and land JSON.
+
+    Events without a customer have no key and are set aside, which is why ``stream_puts`` may be less than ``events``.
+    """
     folder = workspace(spark, "events")
     return run_events(_events(spark, data_dir), f"{folder}/job", topic=f"{folder}/topic", landing=f"{folder}/landing")
 
@@ -39,13 +43,19 @@ FROM payment_events"""
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records: each event that has a customer, as JSON under that key."""
+    """The topic's records: each event that has a customer, as JSON under that key.
+
+    Repeats are kept; dropping them is the consumer's job.
+    """
     records = Publisher(spark, workspace(spark, "topic")).run(_events(spark, data_dir)).read()
     return with_decoded_event(records, ["event_id"]).select("partition_key", "event_id", "payload")
 
 
 def stream_direct_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contents of each hour folder, after a backfill without a topic that lands events by their own time."""
+    """The contents of each hour folder, after a backfill without a topic that lands events by their own time.
+
+    A resent event leaves one copy. Events without a readable time land under the time of the run.
+    """
     zone, folder = LandingZone.scratch(spark), workspace(spark, "events")
     run_events(_events(spark, data_dir), folder, landing=zone.path, folder_time=backfill_time(RUN_TIME))
     return zone.folder_totals()
@@ -59,7 +69,10 @@ FROM distinct_events GROUP BY landing_hour"""
 
 
 def stream_drain_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the landing zone holds after draining every shard: the first record of each event."""
+    """What the landing zone holds after draining every shard: the first record of each event.
+
+    Resends are dropped however late they come, and records that can't be decoded are quarantined.
+    """
     return _drained(spark, data_dir).read()
 
 
@@ -80,8 +93,11 @@ STREAM_PAYMENT_VOLUME_SQL = f"WITH {LANDED} " + ranked(
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per event date of the silver table into which the landing zone's small files are rewritten."""
-    return events_by_date(compact_landing(_drained(spark, data_dir), workspace(spark, "silver_events")))
+    """Totals per event date of the silver table into which the landing zone's small files are rewritten.
+
+    Landing folders go by arrival, but analysts ask by event date and want few, typed files.
+    """
+    return events_by_date(compact_landing(_drained(spark, data_dir), Lake.scratch(spark)))
 
 
 LANDING_COMPACTION_SQL = f"""
@@ -91,13 +107,19 @@ FROM landed GROUP BY event_date"""
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that are passed on when ids are remembered only for the stream's retention."""
+    """The records that are passed on when ids are remembered only for the stream's retention.
+
+    State stays bounded on an endless stream. No event is lost, but a resend after 24 hours may get through.
+    """
     job = BoundedDeduplication(spark, workspace(spark, "deduplication")).run(_records_in_order(spark, data_dir))
     return job.read().select("sequence_number", "event_id", "arrival_ts")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and flagged events per hour of event time and type."""
+    """Volume and flagged events per hour of event time and type.
+
+    A late event corrects its own hour, however long ago that was.
+    """
     return HourlyVolume(spark, workspace(spark, "hourly_volume")).run(_events(spark, data_dir)).read()
 
 
@@ -108,7 +130,10 @@ FROM distinct_events WHERE event_time IS NOT NULL GROUP BY hour_start, type"""
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with five or more payments in a sliding ten-minute window."""
+    """Customers with five or more payments in a sliding ten-minute window.
+
+    Windows start every five minutes, so a short burst that straddles the edge of one falls inside the next.
+    """
     return VelocityAlerts(spark, workspace(spark, "velocity")).run(_events(spark, data_dir)).read()
 
 
@@ -121,7 +146,10 @@ GROUP BY customer_id, window_start HAVING count(*) >= 5"""
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's sessions, separated by more than thirty quiet minutes."""
+    """Each customer's sessions, separated by more than thirty quiet minutes.
+
+    A late event extends its session, or merges the two that it falls between.
+    """
     return CustomerSessions(spark, workspace(spark, "sessions")).run(_events(spark, data_dir)).read()
 
 
@@ -138,7 +166,10 @@ FROM numbered GROUP BY customer_id, number"""
 
 
 def stream_transfer_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers that the same customer cashes out for the same amount within an hour."""
+    """Transfers that the same customer cashes out for the same amount within an hour.
+
+    Moving money and withdrawing it at once is the usual way to empty an account.
+    """
     return TransferCashOuts(spark, workspace(spark, "cash_outs")).run(_events(spark, data_dir)).read()
 
 
@@ -152,7 +183,10 @@ WHERE t.type = 'TRANSFER' AND c.type = 'CASH_OUT' AND amount > 0
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's running totals and latest event."""
+    """Each customer's running totals and latest event.
+
+    It is a serving table: one row to look up per customer.
+    """
     return CustomerTotals(spark, workspace(spark, "customer_totals")).run(_events(spark, data_dir)).read()
 
 
@@ -164,7 +198,10 @@ FROM distinct_events WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
 def stream_alert_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flagged event with its customer's history from the batch payments."""
+    """Each flagged event with its customer's history from the batch payments.
+
+    ``amount_ratio`` tells the analyst at once how far the amount is from the customer's usual one.
+    """
     job = AlertEnrichment(spark, workspace(spark, "enrichment"), read_table(spark, data_dir, "payments"))
     return job.run(_events(spark, data_dir)).read()
 
@@ -181,14 +218,20 @@ FROM distinct_events LEFT JOIN history USING (customer_id) WHERE fraud_flag = 'Y
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's fraud probability, by a model trained on the batch payments."""
+    """Each event's fraud probability, by a model trained on the batch payments.
+
+    The model uses only type and amount, since events carry no balances.
+    """
     folder = workspace(spark, "scoring")
-    FraudModel.fit_or_base_rate(read_table(spark, data_dir, "payments"), event_features).save(spark, f"{folder}/model")
+    train_event_model(read_table(spark, data_dir, "payments"), f"{folder}/model")
     return FraudScoring(spark, f"{folder}/job", f"{folder}/model").run(_events(spark, data_dir)).read()
 
 
 def stream_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival hour, how late the events reached the stream."""
+    """Per arrival hour, how late the events reached the stream.
+
+    It shows when a producer falls behind, and how long any watermark would have to wait.
+    """
     records = stream_table(spark, data_dir, "stream_records")
     return LatenessReport(spark, workspace(spark, "lateness")).run(records).read()
 
@@ -205,13 +248,19 @@ GROUP BY arrival_hour"""
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose traffic overloads a shard, estimated in bounded memory."""
+    """The customers whose traffic overloads a shard, estimated in bounded memory.
+
+    Every key with 2% of its shard's records is reported, and none with under 1%.
+    """
     records = stream_table(spark, data_dir, "stream_records")
     return HeavyCustomers(spark, workspace(spark, "heavy_customers")).run(records).read()
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold balances per account type, after the stream of account changes."""
+    """Gold balances per account type, after the stream of account changes.
+
+    An account that changes type moves to its new group, and a group without accounts disappears.
+    """
     job = AccountBalances(spark, workspace(spark, "balances"), read_table(spark, data_dir, "accounts"))
     return job.run(stream_table(spark, data_dir, "account_changes")).read()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import transfers
+from ledgerlake.operators import page_rank, trails, transfers
 from ledgerlake.queries.sql_parts import total
 from ledgerlake.sources.inputs import read_tables
 
@@ -16,7 +16,10 @@ transfers AS (
 
 
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's group of accounts that are linked by transfers, directly or through others."""
+    """Each account's group of accounts that are linked by transfers, directly or through others.
+
+    An investigator who starts from one account sees the whole ring. Direction and dates are ignored.
+    """
     return transfers.transfer_groups(_transfers(spark, data_dir))
 
 
@@ -32,8 +35,11 @@ FROM reach GROUP BY account_id"""
 
 
 def transfer_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account that money from a large transfer could have reached, and when at the earliest."""
-    return transfers.trace_money(_transfers(spark, data_dir))
+    """Every account that money from a large transfer could have reached, and when at the earliest.
+
+    A trail starts above the alert limit and goes on through any transfer on the same day or later.
+    """
+    return trails.trace_money(_transfers(spark, data_dir))
 
 
 TRANSFER_TRACE_SQL = f"""
@@ -46,12 +52,18 @@ SELECT account_id, min(reached) AS first_reached, bool_or(direct) AS direct FROM
 
 
 def transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts scored by how strongly transferred money flows towards them."""
-    return transfers.transfer_rank(_transfers(spark, data_dir))
+    """Accounts scored by how strongly transferred money flows towards them.
+
+    High scores mark collection accounts. The score is amount-weighted PageRank after 20 iterations.
+    """
+    return page_rank.transfer_rank(_transfers(spark, data_dir))
 
 
 def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account received at least 1000 and sent 90% of that on within two days."""
+    """Days on which an account received at least 1000 and sent 90% of that on within two days.
+
+    Money that never rests in an account is the mark of a mule.
+    """
     return transfers.pass_through_accounts(_transfers(spark, data_dir))
 
 

@@ -29,6 +29,7 @@ _BITMAP_WORDS = range(4)
 _WORD_BITS = 64
 # A comparison inside the join costs about this many times less than shuffling a row.
 _COMPARISONS_PER_ROW = 20
+_PAIRS_PER_TASK = 50_000
 
 
 def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_HITS) -> DataFrame:
@@ -105,6 +106,9 @@ def _neighbours(families: DataFrame, floor: float, at_most: int) -> DataFrame:
     candidates, count = materialize_measured(_candidates(families, floor, at_most), F.count("*"))
     weights = F.map_from_arrays("shared.term", "shared.raw").alias("weights")
     vectors, paired = families.select("id", "family", "contenders", weights), candidates
+    if count > _PAIRS_PER_TASK:
+        # A pair of ids is small but costly to score, so their size in bytes would give too few tasks.
+        paired = candidates.repartition(math.ceil(count / _PAIRS_PER_TASK), "id", "other_id")
     for side in ("", "other_"):
         hot = HotKeys.find(candidates, f"{side}id", at_most=min(count, at_most))
         paired = hot.lookup(paired, vectors.toDF(*(side + name for name in vectors.columns)))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.runtime import scratch_root, unique_name, workspace
 from ledgerlake.schemas import EVENTS
+from ledgerlake.sources import files
 from ledgerlake.sources.lake import Lake, declared_schema
 from ledgerlake.sources.landing import LandingZone
 
@@ -48,7 +49,7 @@ class Catalog:
             raise ValueError(f"{database!r} is not a valid database name.")
         self.spark = spark
         self.database = database
-        place = " LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", location)) if location else ""
+        place = f" LOCATION {_quoted(files.qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
 
     @classmethod
@@ -66,10 +67,10 @@ class Catalog:
         """A table as a stream of its rows, and of those appended later."""
         return self.spark.readStream.table(self.full_name(table))
 
-    def file_format(self, table: str) -> str:
-        """The format in which the catalog says that a table is stored."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(table)}").collect()
-        return next(row.data_type for row in details if row.col_name == "Provider")
+    def details(self, table: str) -> dict[str, str]:
+        """What the catalog says of a table, such as its ``Provider`` and ``Location``."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(table)}").collect()
+        return {row.col_name: row.data_type for row in described}
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Create or overwrite a managed table, and return it as read by name."""
@@ -116,11 +117,14 @@ class Catalog:
                 return StatementResult("failed", reason=too_slow if expired.is_set() else _reason(error))
 
     def _register(self, table: str, location: str, file_format: str, schema: StructType, **options: str) -> str:
-        name = self.full_name(table)
-        if self.spark.catalog.tableExists(name):
+        # The catalog would take a relative path to lie inside the database's own folder.
+        name, location = self.full_name(table), files.qualified(self.spark, location)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, location, file_format, schema, **options)
+        elif files.qualified(self.spark, self.details(table)["Location"]) == location:
             self.spark.catalog.refreshTable(name)
         else:
-            self.spark.catalog.createTable(name, location, file_format, schema, **options)
+            raise ValueError(f"The table {name} exists already, and not at {location}.")
         return table
 
 
@@ -147,6 +151,11 @@ def _time_limit(spark: SparkSession, seconds: float) -> Iterator[threading.Event
         context.removeJobTag(tag)
 
 
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _reason(error: PySparkException | Py4JJavaError) -> str:
     message = str(error.java_exception) if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().splitlines()[0]

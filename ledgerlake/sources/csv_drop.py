@@ -8,7 +8,6 @@ and a line that doesn't fit is kept aside as it came.
 from __future__ import annotations
 
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ def read_csv_drop(spark: SparkSession, folder: str, schema: StructType) -> CsvDr
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The drop folder {folder} does not exist.")
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        _entry_name(files.qualified(spark, folder)).alias("file"),
+        _entry_name(files.depth(spark, folder)).alias("file"),
         F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("_opens"),
         F.monotonically_increasing_id().alias("_position"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -57,10 +56,10 @@ def read_csv_drop(spark: SparkSession, folder: str, schema: StructType) -> CsvDr
     )
 
 
-def _entry_name(folder_uri: str) -> Column:
-    depth = len(urlsplit(folder_uri).path.rstrip("/").split("/"))
-    path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
-    return files.decoded_name(F.substring_index(F.substring_index(path, "/", depth + 1), "/", -1))
+def _entry_name(folder_depth: int) -> Column:
+    """The name, within the drop folder, of the file or folder that a line comes from."""
+    path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?/", "")
+    return files.decoded_name(F.substring_index(F.substring_index(path, "/", folder_depth + 1), "/", -1))
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -20,9 +20,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute, URL-encoded form in which Spark reports a path."""
+    """The path made absolute, with its file system's scheme."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

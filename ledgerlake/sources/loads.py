@@ -129,19 +129,26 @@ class KeyedTable:
         ``narrow`` picks keys before their versions are compared, so that only those keys are shuffled.
         Where it keeps a version of a key, it must keep the later ones.
         """
-        live = self._live_loads()
-        versions = self._changes.read_numbered(live)
-        if narrow:
-            versions = narrow(versions)
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return versions.where(~F.col(DELETED)).select(self.schema.names)
+        live, read = self._live_loads(), self._changes.read_numbered
+        if len(live) < 2:
+            current = narrow(read(live)) if narrow else read(live)
+        elif narrow:
+            current = self._newest(narrow(read(live)))
+        else:
+            # The oldest load is the bulk of the table. While the later ones are small, it isn't shuffled.
+            bulk, later = read(live[:1]), read(live[1:])
+            unchanged = bulk.join(later, [bulk[key].eqNullSafe(later[key]) for key in self.keys], "left_anti")
+            current = unchanged.unionByName(self._newest(later))
+        return current.where(~F.col(DELETED)).select(self.schema.names)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote, with their ``deleted`` column."""
         return self._changes.read([load])
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER)))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _live_loads(self) -> list[Load]:
         loads = self._changes.loads()
         start = max((load.number for load in loads if load.name.startswith(_SNAPSHOT)), default=0)

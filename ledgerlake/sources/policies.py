@@ -10,17 +10,21 @@ from ledgerlake.functions.text import clean_text
 from ledgerlake.runtime import from_records
 from ledgerlake.schemas import POLICY_FILES, STOP_WORDS
 from ledgerlake.sources import files
+from ledgerlake.sources.inputs import read_table, table_path
 
 SUFFIX = ".md"
 
 
 def read_policy_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file`` and whole UTF-8 ``text`` of each Markdown file in a folder."""
+    """``file`` and whole UTF-8 ``text`` of each Markdown file in a folder.
+
+    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    """
     contents = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}").select(
         files.decoded_name(F.col("_metadata.file_name")).alias("file"), F.col("value").alias("text")
     )
     # Spark gives no row for a file of no bytes, yet such a file counts as a document.
-    empty = [{"file": name, "text": ""} for name in files.empty_files(spark, folder, f"*{SUFFIX}")]
+    empty = [{"file": name, "text": ""} for name in files.empty_files(spark, folder, f"[^._]*{SUFFIX}")]
     return contents.unionByName(from_records(spark, empty, POLICY_FILES))
 
 
@@ -32,7 +36,9 @@ def as_documents(policy_files: DataFrame) -> DataFrame:
     )
 
 
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """Spark's English stop list, for callers who have none of their own."""
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input folder's ``stop_words`` table, or Spark's English list if it has none."""
+    if files.exists(spark, table_path(data_dir, "stop_words")):
+        return read_table(spark, data_dir, "stop_words")
     words = StopWordsRemover.loadDefaultStopWords("english")
     return from_records(spark, [{"word": word} for word in words], STOP_WORDS)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.runtime import unique_name
+from ledgerlake.runtime import is_local, unique_name
 
 URL_SETTING = "spark.ledgerlake.warehouse.url"
 
@@ -31,6 +31,8 @@ class Warehouse:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Warehouse:
         """A new in-memory Derby database. Only this process sees it, so it needs a local session."""
+        if not is_local(spark):
+            raise RuntimeError(f"Executors can't reach an embedded database. Set {URL_SETTING}.")
         return cls(spark, f"jdbc:derby:memory:{unique_name('warehouse')};create=true")
 
     def query(self, statement: str) -> DataFrame:

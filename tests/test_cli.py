@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.cli import main
+from ledgerlake.queries import streams
+from tests.compare import assert_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,35 @@ def test_landed_events_can_be_queried(root, capsys):
     assert main(["events", "--input", f"{root}/input", "--progress", f"{root}/progress", *landing]) == 0
     assert main(["sql", "SELECT count(*) || ' events' FROM stream_payments", "--lake", f"{root}/lake", *landing]) == 0
     assert "20 events" in capsys.readouterr().out
+    assert main(["compact", "--lake", f"{root}/lake", *landing]) == 0
+    assert "|2026-03-02|20 " in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("customer-totals", streams.STREAM_CUSTOMER_TOTALS_SQL),
+        ("enrichment", streams.STREAM_ALERT_ENRICHMENT_SQL),
+        ("drain", streams.STREAM_DRAIN_TO_LANDING_SQL),
+        ("balances", streams.STREAM_ACCOUNT_BALANCES_SQL),
+        ("scoring", "SELECT DISTINCT event_id FROM payment_events"),
+    ],
+    ids=lambda value: value if value.islower() else "",
+)
+def test_streaming_jobs(spark, odd_dir, tmp_path, name, statement):
+    folders = ["--input", odd_dir, "--progress", f"{tmp_path}/job", "--output", f"{tmp_path}/out"]
+    assert main(["stream", name, *folders]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == run_sql(statement, odd_dir).num_rows
+
+
+@pytest.mark.parametrize("kind", ["payments", "transactions", "account-changes", "policies"])
+def test_a_load_of_the_same_name_is_applied_once(spark, odd_dir, tmp_path, kind):
+    arguments = ["load", kind, "monday", "--input", odd_dir, "--table", f"{tmp_path}/table"]
+    for output in ("first", "second"):
+        assert main([*arguments, "--output", f"{tmp_path}/{output}"]) == 0
+    first = rows_of(spark.read.parquet(f"{tmp_path}/first"))
+    assert first
+    assert_rows(spark.read.parquet(f"{tmp_path}/second"), first)
 
 
 def test_payments_and_policies_can_come_as_files(spark, root, tmp_path):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import json
 import math
+import os
 import time
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -217,6 +218,15 @@ class TestCatalog:
         catalog.sql(f"DROP TABLE {name}")
         assert lake.read("bronze", "accounts").count() == 1
 
+    def test_a_lake_may_have_a_relative_path_but_a_name_only_one_location(self, spark, table, tmp_path):
+        lake = Lake(spark, os.path.relpath(tmp_path / "the lake"))
+        catalog = Catalog(spark, runtime.unique_name("test"), str(tmp_path / "it's a database"))
+        lake.replace("bronze", "accounts", table(ACCOUNTS, ("a",)))
+        for _ in range(2):
+            assert catalog.table(catalog.register_lake_table(lake, "bronze", "accounts")).count() == 1
+        with pytest.raises(ValueError, match="exists already"):
+            catalog.register_lake_table(Lake.scratch(spark), "bronze", "accounts")
+
     def test_statements_take_parameters_and_are_capped_only_on_request(self, spark):
         catalog = Catalog.scratch(spark)
         statement = "SELECT id, :note FROM range(500) WHERE id >= :low ORDER BY id DESC"

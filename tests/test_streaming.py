@@ -13,7 +13,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlake.models.fraud import FraudModel, event_features
+from ledgerlake.models.fraud import train_event_model
+from ledgerlake.operators.events import thin_repeats
 from ledgerlake.plans.events import compact_landing, run_events
 from ledgerlake.queries import streams
 from ledgerlake.queries.lake import RUN_TIME
@@ -22,6 +23,7 @@ from ledgerlake.schemas import EVENTS
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.inputs import read_table, stream_table
+from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.landing import LandingZone, backfill_time
 from ledgerlake.streaming.alerts import AlertEnrichment, FraudScoring, TransferCashOuts, VelocityAlerts
 from ledgerlake.streaming.balances import AccountBalances
@@ -104,6 +106,11 @@ def test_restarts_and_replays_change_nothing(spark, folder, run_in_pieces, odd_d
     assert_matches_sql(run_in_pieces(job(spark, folder), source).read(), statement, odd_dir)
 
 
+def test_a_flood_of_retries_is_thinned_before_the_shuffle(table):
+    thinned = thin_repeats(table(EVENTS, *[("stuck",)] * 5000, ("other",), (None,)).coalesce(1))
+    assert_rows(thinned.select("event_id"), [("stuck",), ("other",), (None,)])
+
+
 def test_events_without_a_time_are_set_aside(spark, folder, odd_dir):
     job = HourlyVolume(spark, folder).run(stream_table(spark, odd_dir, "payment_events", batch_bytes=1))
     assert_matches_sql(job.set_aside(), f"FROM payment_events WHERE {EVENT_TIME} IS NULL", odd_dir)
@@ -125,8 +132,7 @@ def test_enriched_alerts_are_stored_once(spark, folder, run_in_pieces, odd_dir):
 
 
 def test_events_are_scored_once_and_as_in_batch(spark, folder, tmp_path, run_in_pieces, odd_dir):
-    model = FraudModel.fit_or_base_rate(read_table(spark, odd_dir, "payments"), event_features)
-    model.save(spark, str(tmp_path / "model"))
+    model = train_event_model(read_table(spark, odd_dir, "payments"), str(tmp_path / "model"))
     job = run_in_pieces(FraudScoring(spark, folder, str(tmp_path / "model")))
     events = read_table(spark, odd_dir, "payment_events").select("event_id", "type", "amount").distinct()
     assert_rows(job.read(), rows_of(model.score(events)))
@@ -170,7 +176,7 @@ def test_the_drain_accounts_for_every_record(spark, folder, zone, tmp_path, run_
     drain.run(stream_table(spark, str(tmp_path), "stream_records"))
     assert set(tmp_path.rglob("part-*")) == before
 
-    silver = [compact_landing(zone, str(tmp_path / "silver")) for _ in range(2)][-1]
+    silver = [compact_landing(zone, Lake(spark, str(tmp_path / "lake"))) for _ in range(2)][-1]
     assert_rows(silver.select(zone.read().columns), rows_of(zone.read()))
     assert len(silver.inputFiles()) == silver.select("event_date").distinct().count()
 

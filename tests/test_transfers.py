@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from ledgerlake.operators import components, transfers
+from ledgerlake.operators import components, page_rank, trails, transfers
 from ledgerlake.queries.transfers import TRANSFERS, transfer_rank
 from ledgerlake.schemas import DATE, DOUBLE, TEXT, columns
 from tests.compare import assert_rows, rows_of, run_sql
@@ -46,8 +46,8 @@ def plain_trace(edges: list[tuple]) -> list[tuple]:
 @pytest.fixture
 def steps(monkeypatch) -> list:
     """Grows by one entry with each measured step that a graph job stores."""
-    taken, store = [], transfers.materialize_measured
-    for module in (components, transfers):
+    taken, store = [], trails.materialize_measured
+    for module in (components, trails):
         monkeypatch.setattr(module, "materialize_measured", lambda *args: taken.append(1) or store(*args))
     return taken
 
@@ -63,10 +63,10 @@ def test_rank_equals_plain_page_rank(spark, request, folder, large):
 
 def test_rank_when_every_account_sends(table):
     edges = [("a", "b", None, 1.0), ("b", "a", None, 3.0), ("b", "c", None, 0.001), ("c", "a", None, 2.0)]
-    assert_rows(transfers.transfer_rank(table(EDGES, *edges)), plain_page_rank(edges), tolerance=1e-12)
+    assert_rows(page_rank.transfer_rank(table(EDGES, *edges)), plain_page_rank(edges), tolerance=1e-12)
 
 
-@pytest.mark.parametrize("job", [transfers.transfer_groups, transfers.trace_money, transfers.transfer_rank])
+@pytest.mark.parametrize("job", [transfers.transfer_groups, trails.trace_money, page_rank.transfer_rank])
 def test_no_transfers_give_no_rows(table, job):
     assert job(table(EDGES)).isEmpty()
 
@@ -86,16 +86,16 @@ def test_a_long_trail_is_followed_to_its_end_in_few_steps(table, steps):
     # Transfers that come too early to carry the money on, a later detour, and a circle within one day.
     edges += [(f"n{n}", f"n{n + 1}", DAY_ONE - timedelta(1), 10.0) for n in random.sample(range(620), 100)]
     edges += [("n5", "n300", DAY_ONE + timedelta(40), 10.0), ("n590", "n585", DAY_ONE + timedelta(29), 10.0)]
-    assert_rows(transfers.trace_money(table(EDGES, *edges)), plain_trace(edges))
+    assert_rows(trails.trace_money(table(EDGES, *edges)), plain_trace(edges))
     assert len(steps) < 30
 
 
 def test_shortcuts_never_reach_further_than_the_transfers(table, as_if_large, monkeypatch):
-    monkeypatch.setattr(transfers, "_STEPS_BEFORE_SHORTCUTS", 0)
+    monkeypatch.setattr(trails, "_STEPS_BEFORE_SHORTCUTS", 0)
     random = Random(9)
     edges = [
         (*(f"n{node}" for node in random.sample(range(70), 2)), DAY_ONE + timedelta(random.randrange(4)), 8000.0)
         for _ in range(220)
     ]
     edges += [("source", "n0", DAY_ONE, 8000.01), ("source", "n1", DAY_ONE + timedelta(2), 8000.01)]
-    assert_rows(transfers.trace_money(table(EDGES, *edges)), plain_trace(edges))
+    assert_rows(trails.trace_money(table(EDGES, *edges)), plain_trace(edges))
