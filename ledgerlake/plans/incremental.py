@@ -79,9 +79,9 @@ class SilverTransactions:
         """Insert the transactions that aren't stored yet, marking whether their account is known."""
         if self.table.has(load):
             return
-        (first, last), busy = run_together(
-            pull.agg(F.min("date"), F.max("date")).first, lambda: HotKeys.find(pull, "account_id")
-        )
+        days = pull.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date")))
+        span, busy = run_together(days.first, lambda: HotKeys.find(pull, "account_id"))
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
         # A repeat has the date of its original, so stored files outside the pull's dates are skipped.
         stored = self.table.read().where(F.col("date").between(first, last) | F.isnull("date"))
         new = once_each(pull, *BANK_TRANSACTIONS.names[1:]).join(stored, "transaction_id", "left_anti")

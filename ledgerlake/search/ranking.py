@@ -25,6 +25,9 @@ RANK_STEP = 10.0**-RANK_DECIMALS
 BROADCAST_TERMS_SETTING = "spark.ledgerlake.search.maxBroadcastTerms"
 DEFAULT_BROADCAST_TERMS = 1_000_000
 
+# How many postings per term set the bar for pruning. This affects how much is skipped, never the result.
+_HEAVIEST_POSTINGS = 32
+
 
 def best_first(rows: DataFrame, per: Sequence[str], k: int, name: str = "file") -> DataFrame:
     """The ``k`` best rows of each ``per``, with their ``rank``: by score, then by ``name``, both descending.
@@ -117,31 +120,40 @@ def answer_questions(
 
 
 def pruned_top_documents(
-    index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0, champions: int = 32
+    index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0
 ) -> DataFrame:
     """The ``k`` best matching documents per question, scoring only those that could be among them.
 
-    This is MaxScore pruning (Turtle and Flood, 1995), done set at a time. The ``champions`` heaviest postings
-    of each term give a score that k documents are known to reach. The commonest terms, which together can't
-    lift a document to that bar, then bring in no candidates, and those are the long posting lists.
-
     Scores are always true ones. With no ``slack`` the ranking is exact too; otherwise more is skipped,
     and a missed document beats the last hit by at most that fraction.
     """
+    return _hits(promising_scores(index, questions, k, slack), k)
+
+
+def promising_scores(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0) -> DataFrame:
+    """Those of the ``cosine_scores`` that MaxScore pruning (Turtle and Flood, 1995) can't rule out of a top ``k``.
+
+    The heaviest postings of each term give a score that k documents are known to reach. The commonest terms,
+    which together can't lift a document to that bar, then bring in no candidates, and those are the long
+    posting lists.
+    """
     _check_hits(k)
     asked = _Asked.of(index, questions)
     distinct_terms = _Asked(asked.terms.select("term").distinct(), asked.size)
     postings = materialize(distinct_terms.meet(index.postings))
 
-    heaviest = best_first(postings.withColumn("score", F.col("weight")), ["term"], max(champions, k))
+    heaviest = best_first(postings.withColumn("score", F.col("weight")), ["term"], max(_HEAVIEST_POSTINGS, k))
     first_look = materialize(asked.meet(heaviest.select("file", "term", "weight", "rank")))
-    bars = _hits(_summed(_products(first_look)), k).where(F.col("rank") == k)
-    bars = bars.select("question_id", (F.col("score") * (1 + slack) - 2 * RANK_STEP).alias("bar"))
-    cuts = _Asked(materialize(_term_cuts(first_look.where("rank = 1"), index.vocabulary, bars)), asked.size)
+    leaders = _hits(_summed(_products(first_look)), k)
+    bar = F.col("score") * (1 + slack) - 2 * RANK_STEP
+    bars = leaders.where(F.col("rank") == k).select("question_id", bar.alias("bar"))
+    cuts = _Asked(_term_cuts(first_look.where("rank = 1"), index.vocabulary, bars), asked.size)
 
-    candidates = cuts.meet(postings).where("weight >= cut").select("question_id", "file").distinct()
-    rescored = asked.meet(candidates, on="question_id").join(postings, ["file", "term"])
-    return _hits(_summed(_products(rescored)), k)
+    candidates = cuts.meet(postings).where("weight >= cut").select("question_id", "file")
+    if slack:
+        # The bar now lies above the documents that set it.
+        candidates = candidates.unionByName(leaders.select("question_id", "file"))
+    return _summed(_products(asked.meet(candidates.distinct(), on="question_id").join(postings, ["file", "term"])))
 
 
 def _term_cuts(heaviest: DataFrame, vocabulary: DataFrame, bars: DataFrame) -> DataFrame:
@@ -150,6 +162,8 @@ def _term_cuts(heaviest: DataFrame, vocabulary: DataFrame, bars: DataFrame) -> D
     A document whose weights all stay under their term's ``cut`` stays under the bar. Terms that are paid
     for up to their heaviest posting are left out.
     """
+    # Postings were ranked on rounded weights, so another may be heavier by less than a step.
+    heaviest = heaviest.withColumn("weight", F.col("weight") + RANK_STEP)
     most = F.col("asked") * F.col("weight")
     commonest_first = Window.partitionBy("question_id").orderBy(F.desc("df"), "term")
     spent_before = F.sum(most).over(commonest_first) - most

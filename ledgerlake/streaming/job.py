@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 1
+# A query copies the session's settings as it starts, so jobs in several threads start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass
@@ -60,7 +63,11 @@ class StreamJob(ABC):
     def _launch(self, writer: DataStreamWriter, name: str, table: str | None = None) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}")
-        with default_settings(self.spark, _STATE_SETTINGS), temporary_settings(self.spark, self._local_limits()):
+        with (
+            _STARTING,
+            default_settings(self.spark, _STATE_SETTINGS),
+            temporary_settings(self.spark, self._local_limits()),
+        ):
             return writer.toTable(table) if table else writer.start()
 
     def _local_limits(self) -> dict[str, str]:

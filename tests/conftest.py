@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators.skew import HOT_KEY_ROWS_SETTING
-from ledgerlake.runtime import build_session, default_settings, from_records
+from ledgerlake.runtime import build_session, from_records, temporary_settings
 from ledgerlake.search.ranking import BROADCAST_TERMS_SETTING
 from tests.odd_tables import odd_tables, write_tables
 
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "4",
+    BROADCAST_TERMS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -48,13 +55,7 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Small tables take the paths of large ones: hot keys, many batches, and no broadcast by size."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "4",
-        BROADCAST_TERMS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
-    }
-    with default_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -124,7 +124,7 @@ class TestIncremental:
         assert_rows(volume.read(), [(1, "DEBIT", 2, 3.0, 0)])
 
     def test_overlapping_pulls_add_each_transaction_once(self, spark, table, tmp_path):
-        rows = [("t1", "a", date(2026, 2, 1)), ("t2", "b", None), ("t3", "a", date(2026, 1, 1))]
+        rows = [("t1", "a", date(2026, 2, 1)), ("t2", "b", None), ("t3", "a", date.min)]
         silver, accounts = SilverTransactions(spark, str(tmp_path)), table(ACCOUNTS, ("a",))
         for number, pull in enumerate([rows[:2] * 2, rows[1:2], rows, []]):
             silver.add(table(BANK_TRANSACTIONS, *pull), accounts, f"pull {number}")

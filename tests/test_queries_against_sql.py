@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from ledgerlake.cli import ready_made_queries
+from ledgerlake.runtime import temporary_settings
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -17,11 +20,31 @@ STATEMENTS = {
 }
 
 
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of a class's selected tests side by side. On small tables, each mostly waits for the planner."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="class")
+def ordinary_results(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="class")
+def odd_results(request, spark, odd_dir):
+    with temporary_settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+class TestOnOrdinaryTables:
+    def test_result(self, ordinary_results, data_dir, name):
+        assert_matches_sql(ordinary_results[name].result(), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_hot_keys(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+class TestOnOddTablesWithHotKeys:
+    def test_result(self, odd_results, odd_dir, name):
+        assert_matches_sql(odd_results[name].result(), STATEMENTS[name], odd_dir)

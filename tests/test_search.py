@@ -5,12 +5,13 @@ from random import Random
 
 import pytest
 
-from ledgerlake.queries.search import APPROX_SEARCH_TOP_K_SQL, RELATED_POLICIES_SQL, approx_search_top_k
+from ledgerlake.queries.search import RELATED_POLICIES_SQL
 from ledgerlake.schemas import POLICY_FILES, QUESTIONS, STOP_WORDS
 from ledgerlake.search import ranking, related
 from ledgerlake.search.index import Corpus, SearchIndex
 from ledgerlake.search.live_index import LiveIndex
 from ledgerlake.search.topics import discover_topics
+from ledgerlake.sources.inputs import read_tables
 from ledgerlake.sources.policies import as_documents
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import write_tables
@@ -62,8 +63,15 @@ def test_a_live_index_equals_a_full_build_after_replacements(spark, documents, s
         assert_rows(getattr(kept, part), rows_of(getattr(rebuilt, part)))
 
 
-def test_pruned_search_is_exact_on_a_corpus_with_long_posting_lists(spark, data_dir):
-    assert_matches_sql(approx_search_top_k(spark, data_dir), APPROX_SEARCH_TOP_K_SQL, data_dir)
+def test_pruned_search_scores_few_of_the_matches_and_slack_bounds_its_loss(spark, data_dir):
+    files, questions, stop_words = read_tables(spark, data_dir, "policy_files", "policy_questions", "stop_words")
+    index = Corpus.scan(as_documents(files), stop_words).index()
+    assert ranking.promising_scores(index, questions).count() < 0.2 * ranking.cosine_scores(index, questions).count()
+
+    best = {(hit.question_id, hit.rank): hit.score for hit in ranking.top_documents(index, questions).collect()}
+    hasty = ranking.pruned_top_documents(index, questions, slack=0.5).collect()
+    assert len(hasty) == sum(score > 0 for score in best.values())
+    assert all(1.5 * hit.score >= best[hit.question_id, hit.rank] for hit in hasty)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.35])
