@@ -31,7 +31,9 @@ _SETTLED_SHARE = 0.005
 
 def _features() -> dict[str, Column]:
     shares = {f"{name.lower()}_share": F.count_if(F.col("type") == name) / F.count("*") for name in _SHARE_OF_TYPES}
-    return {"log_count": F.ln(F.count("*")), "mean_log_amount": F.avg(F.ln("amount")), **shares}
+    # Without the last digits, equal payments give an equal mean in whatever order they were added.
+    mean_log_amount = F.round(F.avg(F.ln("amount")), 11)
+    return {"log_count": F.ln(F.count("*")), "mean_log_amount": mean_log_amount, **shares}
 
 
 def segment_customers(payments: DataFrame, folder: str, k: int = 4, seed: int = 42) -> DataFrame:

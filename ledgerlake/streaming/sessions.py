@@ -65,7 +65,7 @@ class CustomerSessions(StreamJob):
 
 
 def _merge(pieces: DataFrame) -> DataFrame:
-    """Join a customer's pieces that overlap or lie within the gap of each other."""
+    """The sessions that new events change, by joining pieces that overlap or lie within the gap of each other."""
     in_order = Window.partitionBy("customer_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.unix_micros("session_start") - F.unix_micros(reached) > SESSION_GAP
@@ -80,5 +80,7 @@ def _merge(pieces: DataFrame) -> DataFrame:
             money_sum("event_amount").alias("event_amount"),
             F.sum("flagged_count").alias("flagged_count"),
             F.collect_list("stored_start").alias("stored_starts"),
+            F.bool_or(F.isnull("stored_start")).alias("has_new_events"),
         )
+        .where("has_new_events")
     )
