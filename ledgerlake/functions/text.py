@@ -24,7 +24,7 @@ def terms(name: str) -> Column:
 
 def run_lengths(sorted_terms: str) -> Column:
     """Each distinct ``term`` of a sorted list, with its ``term_count``."""
-    items, size = F.col(sorted_terms), F.size(sorted_terms)
+    items, size = F.col(sorted_terms), F.array_size(sorted_terms)
     edges = F.filter(F.sequence(F.lit(0), size), lambda i: ~F.get(items, i).eqNullSafe(F.get(items, i - 1)))
 
     def runs(edges: Column) -> Column:

@@ -1,11 +1,12 @@
 """Logistic models of fraud.
 
-Features are taken on a coarse grid, so one pass over the lake reduces any number of payments to a bounded
-table of distinct feature rows with counts. The solver's passes then run over that table alone.
+One pass over the lake reduces the payments to their distinct feature rows with counts, and the solver's many
+passes run over that table alone. The scoring models take their features on a coarse grid, which bounds its size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from ledgerlake.operators.fraud import ALERT_LIMIT, RISKY_TYPES, is_labelled, is
 from ledgerlake.runtime import from_records, materialize_measured, store
 from ledgerlake.schemas import DOUBLE, LONG, PAYMENTS, TEXT, columns
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 LAST_TRAINING_STEP = 288
 WEIGHTS = columns(feature=TEXT, weight=DOUBLE, training_rows=LONG)
@@ -28,6 +31,14 @@ WEIGHTS = columns(feature=TEXT, weight=DOUBLE, training_rows=LONG)
 Features = Callable[[], Mapping[str, Column]]
 
 
+class OneLabelError(ValueError):
+    """There is nothing to learn from, since the labelled payments are all fraud, all honest or missing."""
+
+    def __init__(self, rows: int, frauds: int):
+        super().__init__(f"Training needs both labels, but {frauds} of the {rows} labelled payments are fraud.")
+        self.rows, self.frauds = rows, frauds
+
+
 def explainable_features() -> dict[str, Column]:
     """Four features that an analyst can check by eye."""
     return {
@@ -103,11 +114,13 @@ class FraudModel:
         try:
             return cls.fit(payments, features, penalty)
         except OneLabelError as error:
+            log.warning("%s Every score will be the base rate.", error)
             odds = (error.frauds + 0.5) / (error.rows - error.frauds + 0.5)
             return cls(features, {INTERCEPT: math.log(odds), **dict.fromkeys(features(), 0.0)}, error.rows)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Features) -> FraudModel:
+        """The model saved at ``path``, which must have been fitted on these ``features``."""
         saved = spark.read.schema(WEIGHTS).parquet(path).collect()
         weights = {row.feature: row.weight for row in saved}
         if weights.keys() != {INTERCEPT, *features()}:
@@ -129,12 +142,6 @@ class FraudModel:
         return with_finite_numbers(rows).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-class OneLabelError(ValueError):
-    def __init__(self, rows: int, frauds: int):
-        super().__init__(f"Training needs both labels, but {frauds} of the {rows} labelled payments are fraud.")
-        self.rows, self.frauds = rows, frauds
-
-
 def explainable_model(payments: DataFrame, penalty: float = 0.0005) -> FraudModel:
     """A small model on exact amounts, fitted to full precision so that its weights can be quoted."""
     return FraudModel.fit(payments.where(is_above("amount", 0)), explainable_features, penalty, exact=True)

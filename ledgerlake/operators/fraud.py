@@ -32,6 +32,7 @@ def rule_fires(limit: float = ALERT_LIMIT) -> Column:
 
 
 def is_alert(limit: float = ALERT_LIMIT) -> Column:
+    """Labelled fraud or caught by the rule. Either is enough, whatever the other says."""
     return (F.col("is_fraud") == 1) | rule_fires(limit)
 
 

@@ -35,6 +35,7 @@ class GoldModel:
         return f"SELECT {self.key}, {', '.join(self._measures())} FROM {'_'.join(self.source)} GROUP BY {self.key}"
 
     def build(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """The model of ``rows``, which have the columns of its source table, optionally at a finer grain."""
         return rows.groupBy(*also_by, self.key).agg(*map(F.expr, self._measures()))
 
     def _measures(self) -> list[str]:

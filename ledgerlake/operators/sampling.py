@@ -47,7 +47,7 @@ def inject_fraud(payments: DataFrame, cases: int = PLANTED_CASES, seed: int = 42
     candidates = number_copies(payments.where(is_eligible))
     draws = Draws(seed, candidates.columns)
 
-    # Every candidate holds a different ticket, and the lowest ones win.
+    # Every candidate holds a different ticket, and the lowest ones win. Their number was checked above.
     ticket = F.struct(draws.bits("ticket").alias("bits"), *candidates.columns)
     lowest = candidates.orderBy(draws.bits("ticket"), *candidates.columns).limit(cases)
     winners = lowest.select(ticket.alias("winning_ticket"))

@@ -45,6 +45,8 @@ _SUMMARY = columns(
 
 @dataclass(frozen=True)
 class BatchInputs:
+    """Everything that the batch job reads."""
+
     tables: Mapping[str, DataFrame]
     """The raw tables, by their bronze names."""
     policy_files: DataFrame

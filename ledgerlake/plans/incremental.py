@@ -147,6 +147,7 @@ class BalancesByType:
         self.table = KeyedTable(spark, folder, _BALANCE_PARTS, ["account_type"])
 
     def catch_up(self) -> None:
+        """Count in every load of the accounts table that isn't counted yet."""
         for load in self.table.lacks(self.accounts.loads()):
             rows = self.accounts.read_load(load)
             now = _balance_parts(rows.where(F.col("cdc_op") != DELETE), sign=1)

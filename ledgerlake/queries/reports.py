@@ -13,7 +13,7 @@ from ledgerlake.operators.fraud import find_alerts, flag_payments
 from ledgerlake.operators.gold import DAILY_VOLUME, FRAUD_SUMMARY
 from ledgerlake.queries.sql_parts import GOLD, SILVER, finite, ranked, total
 from ledgerlake.runtime import for_each
-from ledgerlake.sources.catalog import Catalog
+from ledgerlake.sources.catalog import DEFAULT_TIME_LIMIT_SECONDS, Catalog
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.lake import Lake
 
@@ -129,14 +129,15 @@ def sql_query(
     data_dir: str,
     statement: str = ACTIVITY_BY_ACCOUNT_TYPE_STATEMENT,
     parameters: Mapping[str, Any] | None = None,
+    time_limit_seconds: float = DEFAULT_TIME_LIMIT_SECONDS,
 ) -> DataFrame:
     """An analyst's statement on bronze accounts and transactions; by default, activity per account type.
 
-    The statement is given 90 seconds, and fails with its reason. Transactions of unknown accounts fall under a null
-    type.
+    A statement that is wrong or too slow fails with its reason. In the default one, transactions of unknown
+    accounts fall under a null type.
     """
     catalog = _catalog_of(spark, _bronze_account_tables(spark, data_dir))
-    return catalog.run(statement, parameters or {"limit": 1000}).rows_or_raise()
+    return catalog.run(statement, parameters or {"limit": 1000}, time_limit_seconds).rows_or_raise()
 
 
 SQL_QUERY_SQL = f"""

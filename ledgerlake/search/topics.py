@@ -35,6 +35,7 @@ class TopicModel:
         share = F.array_max("topic_mix")
         main = (F.array_position("topic_mix", share) - 1).cast("int")
         documents = self.mixes.withColumns({"topic": main, "share": share})
+        # The broadcast table has one row per topic.
         described = documents.join(F.broadcast(self.topics), "topic", "left")
         return described.select("file", "topic", "share", "leading_terms", "topic_mix")
 

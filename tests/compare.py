@@ -55,7 +55,8 @@ def _plain(table: DataFrame | pa.Table) -> pa.Table:
 def _order(row: tuple) -> tuple:
     """Exact values first, so that noise in a double can't put two equal results in different orders."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    return exact, [float(f"{value:.7g}") if value == value else math.inf for value in row if isinstance(value, float)]
+    doubles = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    return exact, [float(f"{value:.7g}") for value in doubles], doubles, repr(row)
 
 
 def _same(left: object, right: object, tolerance: float) -> bool:

@@ -7,13 +7,14 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgerlake.functions.draws import Draws, row_hash
 from ledgerlake.functions.money import money_sum, money_sum_sql
 from ledgerlake.functions.payloads import encode_event, with_decoded_event
-from ledgerlake.functions.text import masked, terms
+from ledgerlake.functions.text import masked, run_lengths, terms
 from ledgerlake.functions.times import day_of_step, hour_of_step, parse_event_time, step_of_time
-from ledgerlake.runtime import default_settings
+from ledgerlake.runtime import temporary_settings
 from ledgerlake.schemas import DOUBLE, EVENTS, LONG, TEXT, TIMESTAMP, columns
 from tests.compare import assert_rows, rows_of
 from tests.odd_tables import BAD_TIMES
@@ -63,7 +64,7 @@ def test_event_times_are_read_strictly(spark, table, ansi):
     readable += ["2026-03-02T10:00:00+23:59", "1969-12-31T23:59:59.25Z"]
     unreadable = [*BAD_TIMES, "2026-03-02T10:00:00+24:00", "2026-03-02T10:00:00+0530", "２026-03-02T10:00:00Z"]
     expected = [(text, datetime.fromisoformat(text).astimezone(UTC).replace(tzinfo=None)) for text in readable]
-    with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = table(columns(event_ts=TEXT), *zip(readable + unreadable)).select("event_ts", parse_event_time())
         assert_rows(parsed, expected + [(text, None) for text in unreadable])
 
@@ -74,6 +75,13 @@ def test_terms_are_runs_of_letters_numbers_and_underscores(table):
     assert table(columns(text=TEXT), (text,)).select(terms("text")).first()[0] == expected
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_run_lengths_of_sorted_lists(spark, table, ansi):
+    lists = table(columns(items=ArrayType(TEXT)), *zip([None, [], ["a"], ["a", "a", "b", "c", "c", "c"]]))
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert_rows(lists.select(F.inline(run_lengths("items"))), [("a", 1), ("a", 2), ("b", 1), ("c", 3)])
+
+
 def test_masking_counts_code_points(table):
     expected = [("", ""), ("abcd", "****"), ("abcde", "*bcde"), ("💳💳1234", "**1234"), (None, None)]
     assert_rows(table(columns(id=TEXT), *expected).select("id", masked("id")), expected)
