@@ -8,6 +8,7 @@ from ledgerlake.operators import quality, reconciliation
 from ledgerlake.operators.fraud import flag_payments
 from ledgerlake.plans.medallion import validate_payments
 from ledgerlake.queries.sql_parts import DAY, DISTINCT_EVENTS, GOLD, LANDED, SILVER, total
+from ledgerlake.runtime import on_all_cores
 from ledgerlake.schemas import PAYMENTS, TEXT
 from ledgerlake.sources.inputs import read_table, read_tables
 from ledgerlake.sources.lake import Lake
@@ -151,7 +152,7 @@ def stream_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The drain drops every resend, so this is the only place where a producer's corrections show.
     """
-    return reconciliation.resend_conflicts(read_table(spark, data_dir, "stream_records"))
+    return reconciliation.resend_conflicts(on_all_cores(read_table(spark, data_dir, "stream_records")))
 
 
 STREAM_RESEND_CONFLICTS_SQL = f"""

@@ -10,7 +10,7 @@ from ledgerlake.operators.reports import saved_query
 from ledgerlake.plans.events import compact_landing, events_by_date, run_events
 from ledgerlake.queries.lake import RUN_TIME
 from ledgerlake.queries.sql_parts import CURRENT_ACCOUNTS, DISTINCT_EVENTS, EVENT_TIME, LANDED, SILVER, ranked, total
-from ledgerlake.runtime import workspace
+from ledgerlake.runtime import on_all_cores, workspace
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.inputs import read_table, stream_table
 from ledgerlake.sources.lake import Lake
@@ -277,7 +277,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table's files are in no known order, so they form one micro-batch, which the job puts in order."""
-    return stream_table(spark, data_dir, "stream_records", batch_bytes=None)
+    records = stream_table(spark, data_dir, "stream_records", batch_bytes=None)
+    return on_all_cores(records, like=read_table(spark, data_dir, "stream_records"))
 
 
 def _drained(spark: SparkSession, data_dir: str) -> LandingZone:

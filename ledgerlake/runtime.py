@@ -86,10 +86,14 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["measure"]
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle, before costly per-row work. A large scan is left alone."""
+def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Spread a scan that would leave most cores idle, before costly per-row work. A large scan is left alone.
+
+    A stream has no partitions to count yet, so it goes by ``like``, a batch scan of the same files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    tasks = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if tasks < cores / 2 else rows
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
