@@ -179,7 +179,7 @@ FROM pairs WHERE round(score, 6) >= 0.8 QUALIFY rank <= 2"""
 
 
 def policy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's main topic with its leading terms, and its mix of all 24 topics.
+    """Each policy's main topic with its leading terms, and its mix of all the topics found.
 
     It lets people browse the library by subject, and shows which subjects have few documents.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +22,9 @@ _LEADING_TERMS = 8
 # A term in more than this share of the documents belongs to no topic in particular.
 _MAX_DOCUMENT_SHARE = 0.3
 _DOCUMENTS_PER_ITERATION = 1500
+_SAME_TOPIC_COSINE = 0.4
+# A fitted topic is next to unused if it has less than this fraction of an even share of the words.
+_UNUSED_SHARE = 0.4
 
 
 @dataclass(frozen=True)
@@ -48,9 +52,9 @@ class TopicModel:
 
 
 def discover_topics(
-    corpus: Corpus, topics: int = 24, vocabulary_size: int = 4096, iterations: int = 20, seed: int = 42
+    corpus: Corpus, max_topics: int = 48, vocabulary_size: int = 2048, iterations: int = 12, seed: int = 42
 ) -> TopicModel:
-    """Fit ``topics`` topics and give every document its mix of them.
+    """Find up to ``max_topics`` topics, numbered from the largest, and give every document its mix of them.
 
     The model is a matrix of topics by terms that every task needs, so it is built on the ``vocabulary_size``
     most widespread terms that are neither in one document only nor in a large share of all.
@@ -68,13 +72,37 @@ def discover_topics(
     vectors = materialize(counter.transform(texts).select("file", "features").sortWithinPartitions("file"))
     # Online fitting reads a share of the documents per iteration: together, at least the whole corpus once.
     batch_share = min(1.0, max(1 / iterations, _DOCUMENTS_PER_ITERATION / corpus.size))
-    model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0).fit(vectors)
+    fitter = LDA(k=max_topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0)
+    model = fitter.fit(vectors)
 
+    term_weights = model.topicsMatrix().toArray().T
+    groups = _merge_splinters(term_weights)
+    leading = (np.argsort(-term_weights[group].sum(axis=0))[:_LEADING_TERMS] for group in groups)
     described = [
-        {"topic": row.topic, "leading_terms": ", ".join(vocabulary[index] for index in row.termIndices)}
-        for row in model.describeTopics(_LEADING_TERMS).collect()
+        {"topic": topic, "leading_terms": ", ".join(vocabulary[index] for index in indices)}
+        for topic, indices in enumerate(leading)
     ]
     # Inference is the costly step, so it is stored and not repeated by each expression that uses the mix.
     mixes = materialize(model.transform(vectors).select("file", vector_to_array("topicDistribution").alias("mix")))
-    topic_mix = F.when(F.array_max("mix") > 0, F.col("mix")).alias("topic_mix")
+    merged = F.array(*(F.expr(" + ".join(f"mix[{member}]" for member in group)) for group in groups))
+    topic_mix = F.when(F.array_max("mix") > 0, merged).alias("topic_mix")
     return TopicModel(from_records(spark, described, _TOPICS), mixes.select("file", topic_mix))
+
+
+def _merge_splinters(term_weights: np.ndarray) -> list[list[int]]:
+    """Group the fitted topics that are really one, largest group first.
+
+    A fit with just enough topics lumps small subjects together, while one with topics to spare splits large
+    subjects and leaves some topics next to unused. The second is easy to mend: those join the most similar.
+    """
+    shares = term_weights.sum(axis=1) / term_weights.sum()
+    directions = term_weights / np.linalg.norm(term_weights, axis=1, keepdims=True)
+    largest, *others = np.argsort(-shares).tolist()
+    groups = [[largest]]
+    for topic in others:
+        similarity = directions[[group[0] for group in groups]] @ directions[topic]
+        if similarity.max() >= _SAME_TOPIC_COSINE or shares[topic] < _UNUSED_SHARE / len(shares):
+            groups[similarity.argmax()].append(topic)
+        else:
+            groups.append([topic])
+    return sorted(groups, key=lambda group: -shares[group].sum())

@@ -101,7 +101,7 @@ def test_numbered_copies_are_not_compared_with_each_other(documents, stop_words,
     assert [pairs for _, pairs in sizes] == [0]
 
 
-def test_planted_topics_are_recovered(documents, stop_words):
+def test_planted_topics_and_their_number_are_recovered(documents, stop_words):
     random, themes = Random(1), ["card", "loan", "wire", "audit"]
 
     def words(theme: str, count: int) -> list[str]:
@@ -109,7 +109,7 @@ def test_planted_topics_are_recovered(documents, stop_words):
 
     texts = {f"{t} {n}.md": " ".join(words(t, 40) + ["bank", "the"]) for t in themes for n in range(40)}
     texts |= {"mixed.md": " ".join(words("card", 60) + words("loan", 30)), "empty.md": "the"}
-    model = discover_topics(Corpus.scan(documents(texts), stop_words), topics=4)
+    model = discover_topics(Corpus.scan(documents(texts), stop_words))
 
     theme_of = {}
     for topic, leading_terms in rows_of(model.topics.select("topic", "leading_terms")):
