@@ -32,7 +32,7 @@ def transfer_groups(transfers: DataFrame) -> DataFrame:
 
 
 def pass_through_accounts(
-    transfers: DataFrame, within_days: int = 2, min_received: float = 1000, min_share: float = 0.9
+    transfers: DataFrame, within_days: int = 2, min_received: float = 250, min_share: float = 0.9
 ) -> DataFrame:
     """Days on which an account received a sizeable sum and sent most of it on at once, as a money mule does.
 

@@ -60,7 +60,7 @@ def transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account received at least 1000 and sent 90% of that on within two days.
+    """Days on which an account received at least 250 and sent 90% of that on within two days.
 
     Money that never rests in an account is the mark of a mule.
     """
@@ -72,7 +72,7 @@ WITH {TRANSFERS},
 inflows AS (SELECT receiver AS account_id, date, {total("amount")} AS received FROM transfers GROUP BY receiver, date)
 SELECT account_id, inflows.date, received, {total("amount")} AS sent, sent / received AS share
 FROM inflows JOIN transfers ON sender = account_id AND transfers.date BETWEEN inflows.date AND inflows.date + 2
-GROUP BY account_id, inflows.date, received HAVING received >= 1000 AND share >= 0.9"""
+GROUP BY account_id, inflows.date, received HAVING received >= 250 AND share >= 0.9"""
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:

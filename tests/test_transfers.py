@@ -71,6 +71,15 @@ def test_no_transfers_give_no_rows(table, job):
     assert job(table(EDGES)).isEmpty()
 
 
+def test_money_must_leave_soon_and_nearly_whole_to_pass_through(table):
+    # Per account: what it receives on day one, and when and how much it sends.
+    cases = {"mule": (250.0, 2, 225.0), "slow": (500.0, 3, 500.0), "early": (500.0, -1, 500.0)}
+    cases |= {"keeps some": (500.0, 0, 449.99), "small": (249.99, 0, 249.99)}
+    edges = [("source", account, DAY_ONE, received) for account, (received, _, _) in cases.items()]
+    edges += [(account, "sink", DAY_ONE + timedelta(days), sent) for account, (_, days, sent) in cases.items()]
+    assert_rows(transfers.pass_through_accounts(table(EDGES, *edges)), [("mule", DAY_ONE, 250.0, 225.0, 0.9)])
+
+
 def test_a_long_chain_is_one_group_after_few_steps(table, steps, as_if_large):
     chain = [f"n{number:04d}" for number in range(2000)]
     edges = [*pairwise(chain), *(("hub", f"leaf{number}") for number in range(50)), ("y", "x"), ("x", "y")]
