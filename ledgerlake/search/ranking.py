@@ -34,7 +34,9 @@ def best_first(rows: DataFrame, per: Sequence[str], k: int, name: str = "file")
 
     Spark applies the rank filter in every task before the shuffle, so no group is gathered whole.
     """
-    order = Window.partitionBy(*per).orderBy(F.round("score", RANK_DECIMALS).desc(), F.desc(name))
+    # Spark's round() passes through a decimal, which is slow on every scored pair.
+    rounded = F.floor(F.col("score") * 10**RANK_DECIMALS + 0.5)
+    order = Window.partitionBy(*per).orderBy(rounded.desc(), F.desc(name))
     ranked = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.withColumn("rank", F.col("rank").cast("long"))
 
@@ -51,6 +53,10 @@ class _Asked:
         vectors = index.question_vectors(questions).withColumnRenamed("weight", "asked")
         return cls(*materialize_measured(vectors, F.count("*")))
 
+    def reshaped(self, terms: DataFrame) -> _Asked:
+        """The same questions in another form, which must be no larger."""
+        return _Asked(terms, self.size)
+
     def meet(self, documents: DataFrame, on: str = "term") -> DataFrame:
         """Join the terms to rows of documents: in place if the terms are few enough to broadcast, else salted."""
         limit = int(documents.sparkSession.conf.get(BROADCAST_TERMS_SETTING, str(DEFAULT_BROADCAST_TERMS)))
@@ -133,31 +139,43 @@ def pruned_top_documents(
 def promising_scores(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0) -> DataFrame:
     """Those of the ``cosine_scores`` that MaxScore pruning (Turtle and Flood, 1995) can't rule out of a top ``k``.
 
-    The heaviest postings of each term give a score that k documents are known to reach. The commonest terms,
-    which together can't lift a document to that bar, then bring in no candidates, and those are the long
-    posting lists.
+    The heaviest postings of each term give a bar that k documents are known to reach. The commonest terms, which
+    together can't lift a document to it, then bring in no candidates, and those are the long posting lists. The
+    candidates' scores on the other terms raise the bar once more, and only those that may still reach it are scored.
     """
     _check_hits(k)
     asked = _Asked.of(index, questions)
-    distinct_terms = _Asked(asked.terms.select("term").distinct(), asked.size)
-    postings = materialize(distinct_terms.meet(index.postings))
+    postings = materialize(asked.reshaped(asked.terms.select("term").distinct()).meet(index.postings))
 
     heaviest = best_first(postings.withColumn("score", F.col("weight")), ["term"], max(_HEAVIEST_POSTINGS, k))
     first_look = materialize(asked.meet(heaviest.select("file", "term", "weight", "rank")))
     leaders = _hits(_summed(_products(first_look)), k)
-    bar = F.col("score") * (1 + slack) - 2 * RANK_STEP
-    bars = leaders.where(F.col("rank") == k).select("question_id", bar.alias("bar"))
-    cuts = _Asked(_term_cuts(first_look.where("rank = 1"), index.vocabulary, bars), asked.size)
-
-    candidates = cuts.meet(postings).where("weight >= cut").select("question_id", "file")
+    cuts = asked.reshaped(_term_cuts(first_look.where("rank = 1"), index.vocabulary, _bars(leaders, k, slack)))
+
+    # With every other weight at its cut, a document would score the bar plus what it has above the cuts.
+    ceiling = F.max("bar") + F.sum(F.col("asked") * (F.col("weight") - F.col("cut")))
+    candidates = materialize(
+        cuts.meet(postings)
+        .where("weight >= cut")
+        .groupBy("question_id", "file")
+        .agg(F.sum(F.col("asked") * F.col("weight")).alias("score"), ceiling.alias("ceiling"))
+    )
+    raised_bars = asked.reshaped(_bars(_hits(candidates, k), k))
+    finalists = raised_bars.meet(candidates, on="question_id").where("ceiling >= bar").select("question_id", "file")
     if slack:
-        # The bar now lies above the documents that set it.
-        candidates = candidates.unionByName(leaders.select("question_id", "file"))
-    return _summed(_products(asked.meet(candidates.distinct(), on="question_id").join(postings, ["file", "term"])))
+        # The first bar lay above the documents that set it.
+        finalists = finalists.unionByName(leaders.select("question_id", "file")).distinct()
+    return _summed(_products(asked.meet(finalists, on="question_id").join(postings, ["file", "term"])))
+
+
+def _bars(hits: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+    """Per question, a ``bar`` just under the score of its k-th hit, or 0 if it has fewer."""
+    bar = F.when(F.count("*") == k, F.min("score") * (1 + slack) - 2 * RANK_STEP)
+    return hits.groupBy("question_id").agg(F.greatest(bar, F.lit(0.0)).alias("bar"))
 
 
 def _term_cuts(heaviest: DataFrame, vocabulary: DataFrame, bars: DataFrame) -> DataFrame:
-    """Spend each question's bar on its terms, commonest first.
+    """Spend each question's ``bar`` on its terms, commonest first.
 
     A document whose weights all stay under their term's ``cut`` stays under the bar. Terms that are paid
     for up to their heaviest posting are left out.
@@ -166,7 +184,6 @@ def _term_cuts(heaviest: DataFrame, vocabulary: DataFrame, bars: DataFrame) -> D
     heaviest = heaviest.withColumn("weight", F.col("weight") + RANK_STEP)
     most = F.col("asked") * F.col("weight")
     commonest_first = Window.partitionBy("question_id").orderBy(F.desc("df"), "term")
-    spent_before = F.sum(most).over(commonest_first) - most
-    left = F.greatest(F.zeroifnull("bar") - spent_before, F.lit(0.0))
-    terms = heaviest.join(vocabulary, "term").join(bars, "question_id", "left")
-    return terms.withColumn("cut", left / F.col("asked")).where("cut <= weight").select("question_id", "term", "cut")
+    left = F.greatest(F.col("bar") - (F.sum(most).over(commonest_first) - most), F.lit(0.0))
+    terms = heaviest.join(vocabulary, "term").join(bars, "question_id").withColumn("cut", left / F.col("asked"))
+    return terms.where("cut <= weight").select("question_id", "term", "asked", "cut", "bar")
