@@ -18,6 +18,8 @@ from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, materialize_measured
 from ledgerlake.schemas import PAYMENT_TYPES, PAYMENTS
 
+ASPECTS = ("amount", "balance", "hour", "history")
+
 # A customer's usual amount starts at everyone's, with the weight of this many payments.
 _PRIOR_PAYMENTS = 3
 _CELLS_PER_LOG_UNIT = 2
@@ -30,21 +32,20 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
     ``caught_by_rule`` tells whether the fixed rule fires, so that analysts can look at what it misses.
     """
     placed = materialize(_with_cells(with_finite_numbers(payments.select(PAYMENTS.names))))
-    aspects = [name.removesuffix("_cell") for name in placed.columns if name.endswith("_cell")]
 
     # Aspects, kinds and cells are all clamped, so this table has a few thousand rows at most.
-    cells = placed.unpivot("kind", [f"{aspect}_cell" for aspect in aspects], "aspect", "cell")
+    cells = placed.unpivot("kind", [f"{aspect}_cell" for aspect in ASPECTS], "aspect", "cell")
     counts = cells.where(F.isnotnull("cell")).groupBy("aspect", "kind", "cell").count()
     commonest = F.max("count").over(Window.partitionBy("aspect", "kind"))
     surprises = materialize(counts.withColumn("surprise", F.ln(commonest / F.col("count"))))
 
-    for aspect in aspects:
+    for aspect in ASPECTS:
         table = surprises.where(F.col("aspect") == f"{aspect}_cell").select(
             "kind", F.col("cell").alias(f"{aspect}_cell"), F.col("surprise").alias(f"{aspect}_surprise")
         )
         placed = placed.join(F.broadcast(table), ["kind", f"{aspect}_cell"], "left")
     # A missing value says nothing about the payment, and is left to the data quality checks.
-    parts = {aspect: F.zeroifnull(f"{aspect}_surprise") for aspect in aspects}
+    parts = {aspect: F.zeroifnull(f"{aspect}_surprise") for aspect in ASPECTS}
     largest = F.greatest(*(F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()))
     return placed.select(
         *PAYMENTS.names,
@@ -69,13 +70,8 @@ def _with_cells(payments: DataFrame) -> DataFrame:
     # The payment itself is left out of its customer's mean, or a lone large one would look usual.
     usual = (F.col("size_sum") - size + _PRIOR_PAYMENTS * (mean_size or 0)) / (F.col("sized") - 1 + _PRIOR_PAYMENTS)
 
-    balance_patterns = [
-        balance_is_off(),
-        amount == old,
-        amount > old,
-        amount > old * 0.9,
-        amount <= old,
-    ]
+    # The first that applies: the balance doesn't add up; all of it was taken; more than all; nearly all; a part.
+    balance_patterns = [balance_is_off(), amount == old, amount > old, amount > old * 0.9, amount <= old]
     return hot.lookup(payments, customers, "left").select(
         *PAYMENTS.names,
         F.when(F.col("type").isin(*PAYMENT_TYPES), F.col("type")).otherwise("other").alias("kind"),

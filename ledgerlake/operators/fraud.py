@@ -98,7 +98,6 @@ def rule_scorecard(payments: DataFrame, limits: Sequence[int] = SCORECARD_LIMITS
             F.try_divide(count(fired & fraud), count(fraud)).alias("recall"),
             F.zeroifnull(money_sum("missed")).alias("missed_amount"),
         )
-        .orderBy("threshold")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from ledgerlake.operators.gold import DAILY_VOLUME
 from ledgerlake.operators.reports import DEFAULT_QUERY, SAVED_QUERIES, kpis, saved_query
 from ledgerlake.plans import medallion, publishing
+from ledgerlake.plans.warehouse_loads import load_warehouse, verify_load
 from ledgerlake.runtime import from_records, run_together
 from ledgerlake.schemas import LONG, PAYMENTS, TEXT, columns
 from ledgerlake.search.index import SearchIndex
@@ -102,10 +103,10 @@ def run_batch(
     _, index = run_together(
         lambda: _load(inputs, lake), lambda: SearchIndex.build(documents, inputs.stop_words, search_index_path(lake))
     )
-    silver, gold = lake.read("silver", "payments"), medallion.stored_gold(lake)
+    silver = lake.read("silver", "payments")
     published, loaded, _, checks, counts, indexed = run_together(
         lambda: _optional("publish", publish_to, "uploaded", lambda: publishing.publish(lake, publish_to).count()),
-        lambda: _optional("warehouse", warehouse, "loaded", lambda: len(publishing.load_warehouse(warehouse, gold))),
+        lambda: _optional("warehouse", warehouse, "loaded", lambda: _load_warehouse(lake, warehouse)),
         lambda: publishing.export_payment_changes(silver, change_feed_path(lake), run_time),
         lambda: _check(lake),
         kpis(lake).first,
@@ -131,6 +132,12 @@ def _load(inputs: BatchInputs, lake: Lake) -> None:
     medallion.build_lake(lake, inputs.tables)
 
 
+def _load_warehouse(lake: Lake, warehouse: Warehouse) -> int:
+    """Load and verify the gold tables, and count them."""
+    gold = medallion.stored_gold(lake)
+    return verify_load(gold, load_warehouse(warehouse, gold)).count()
+
+
 def _query_published(lake: Lake, target: str, catalog: Catalog | None) -> int:
     """Register the published tables, run the default query on them and count its rows."""
     copy, catalog = publishing.published_lake(lake, target), catalog or Catalog.scratch(lake.spark)

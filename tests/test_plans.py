@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake.operators import gold
 from ledgerlake.operators.reports import kpis
-from ledgerlake.plans import medallion, publishing
+from ledgerlake.plans import medallion, publishing, warehouse_loads
 from ledgerlake.plans.batch import BatchInputs, daily_refresh, raw_tables, run_batch
 from ledgerlake.plans.incremental import AccountsTable, BalancesByType, SilverTransactions, VolumeByDay
 from ledgerlake.queries.sql_parts import CURRENT_ACCOUNTS
@@ -85,8 +85,8 @@ class TestMedallion:
 class TestPublishing:
     def test_steps_that_are_not_set_up_are_skipped(self, spark, tmp_path):
         assert publishing.publish(Lake(spark, str(tmp_path)), None).isEmpty()
-        assert publishing.load_warehouse(None, medallion.stored_gold(Lake.scratch(spark))) == {}
-        assert publishing.load_warehouse_from_extracts(None, str(tmp_path)) == ({}, {})
+        assert warehouse_loads.load_warehouse(None, medallion.stored_gold(Lake.scratch(spark))) == {}
+        assert warehouse_loads.load_warehouse_from_extracts(None, str(tmp_path)) == ({}, {})
         assert query_warehouse(spark, None, "SELECT 1").isEmpty()
         assert not list(tmp_path.iterdir())
 
@@ -96,10 +96,16 @@ class TestPublishing:
         medallion.build_lake(lake, no_rows | {"payments": payments})
         publishing.publish(lake, str(tmp_path))
         for _ in range(2):
-            loaded, set_aside = publishing.load_warehouse_from_extracts(warehouse, str(tmp_path))
+            loaded, set_aside = warehouse_loads.load_warehouse_from_extracts(warehouse, str(tmp_path))
         assert_rows(loaded[gold.DAILY_VOLUME], [(kind, 1, 2.0, 0) for kind in (None, None, "x" * 64)])
         assert_rows(set_aside[gold.DAILY_VOLUME], [(long, 1, 2.0, 0)])
 
+    def test_control_totals_catch_doubled_rows_and_a_lost_cent(self, table):
+        sent = gold.ACCOUNT_BALANCES.build(table(ACCOUNTS, ("a", None, "savings", 1e9)))
+        for damaged in (sent.union(sent), sent.withColumn("total_balance", sent.total_balance - 0.01)):
+            with pytest.raises(RuntimeError, match="but was sent"):
+                warehouse_loads.verify_load({gold.ACCOUNT_BALANCES: sent}, {gold.ACCOUNT_BALANCES: damaged})
+
     def test_a_warehouse_never_prints_its_secrets(self, spark):
         # The password is made up for the test.
         assert "hunter2" not in repr(Warehouse(spark, "jdbc:x://host?password=hunter2", {"password": "hunter2"}))
