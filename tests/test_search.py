@@ -74,6 +74,15 @@ def test_pruned_search_scores_few_of_the_matches_and_slack_bounds_its_loss(spark
     assert all(1.5 * hit.score >= best[hit.question_id, hit.rank] for hit in hasty)
 
 
+@pytest.mark.parametrize("k", [1, 7])
+def test_pruning_is_exact_for_any_k_even_from_a_weak_bar(spark, odd_dir, monkeypatch, k):
+    monkeypatch.setattr(ranking, "_HEAVIEST_POSTINGS", 1)
+    files, questions, stop_words = read_tables(spark, odd_dir, "policy_files", "policy_questions", "stop_words")
+    index = Corpus.scan(as_documents(files), stop_words).index()
+    matching = ranking.top_documents(index, questions, k).where("score > 0")
+    assert_rows(ranking.pruned_top_documents(index, questions, k), rows_of(matching))
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.35])
 def test_related_documents_equal_a_comparison_of_all_pairs(documents, stop_words, tmp_path, threshold):
     random, words = Random(4), [f"w{number}" for number in range(400)]
