@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, materialize_measured
-from ledgerlake.schemas import LONG, TEXT, columns
-
-_OFFERS = columns(node=TEXT, degree=LONG, leader_hash=LONG, leader=TEXT)
+from ledgerlake.schemas import LONG, columns
 
 
 def connected_groups(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -48,6 +46,8 @@ def _links(pairs: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
 
 def _choose_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
     """For each ``node`` the ``leader`` that it joins, and the nodes that have very many links."""
+    node_type = links.schema["a"].dataType
+    offer_schema = columns(node=node_type, degree=LONG, leader_hash=LONG, leader=node_type)
 
     # Nested, so that it travels with the job and executors don't need the package installed.
     def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,12 +66,12 @@ def _choose_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
                     lowest = lowest[lowest]
             chosen = by_hash[lowest]
             offers = [nodes.take(by_hash), np.bincount(codes)[by_hash], hashes[chosen], nodes.take(chosen)]
-            yield pa.record_batch(offers, names=_OFFERS.names)
+            yield pa.record_batch(offers, names=offer_schema.names)
 
     hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     best_offer = F.min(F.struct("leader_hash", "leader"))["leader"]
     leaders, max_degree = materialize_measured(
-        hashed.mapInArrow(offer_leaders, _OFFERS)
+        hashed.mapInArrow(offer_leaders, offer_schema)
         .groupBy("node")
         .agg(best_offer.alias("leader"), F.sum("degree").alias("degree")),
         F.max("degree"),

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.draws import row_hash
-from ledgerlake.runtime import shuffle_partitions
+from ledgerlake.runtime import materialize_measured, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 5_000
 # Lanes are hashed to partitions, so it takes a few per partition to fill those evenly.
 _LANES_PER_PARTITION = 4
+_MIN_DOMINANT_ROWS = 200
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -48,6 +49,14 @@ class HotKeys:
         """
         return cls._busiest(rows.groupBy(row_hash(keys).alias("hash")).count(), keys, at_most, min_rows)
 
+    @classmethod
+    def dominant(cls, rows: DataFrame, *keys: str) -> HotKeys:
+        """Like ``find``, for wide rows: a key is hot already if it would fill half of an average shuffle partition."""
+        spark = rows.sparkSession
+        counts, total = materialize_measured(rows.groupBy(row_hash(keys).alias("hash")).count(), F.sum("count"))
+        half_partition = max((total or 0) // (2 * shuffle_partitions(spark)), _MIN_DOMINANT_ROWS)
+        return cls._busiest(counts, keys, total or 0, min(half_partition, hot_key_rows(spark)))
+
     @classmethod
     def from_counts(cls, counts: DataFrame, count: str, *keys: str, at_most: float = math.inf) -> HotKeys:
         """Like ``find``, from a table with one row per key and its number of rows in the ``count`` column."""
