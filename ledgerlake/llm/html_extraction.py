@@ -23,8 +23,7 @@ from ledgerlake.llm.tasks import slices
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, on_all_cores
 
-# Elements that make up the flow of an article, and never contain a whole one.
-_FLOW_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_WRAPPER_TAGS = ("article", "div", "form", "section")
 _RECORD_WEIGHT = 0.2
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -95,23 +94,42 @@ def _outside_chrome(page: Outline) -> list[Block]:
 
     The mark is ignored on a wrapper, such as a form around the whole page, and on the article's own headline.
     """
+    elements, wrappers = page.elements, _wrappers(page)
+    excluded, in_article = [False] * len(elements), [False] * len(elements)
+    for number, element in enumerate(elements[1:], 1):
+        parent = elements[element.parent]
+        headline = element.tag == "h1" and parent.tag in ("header", "div") and in_article[parent.parent]
+        excluded[number] = not headline and (excluded[element.parent] or element.chrome and number not in wrappers)
+        in_article[number] = not excluded[number] and (element.article or in_article[element.parent])
+    return [block for block in page.blocks if not excluded[block.element]]
+
+
+def _wrappers(page: Outline) -> set[int]:
+    """The boxes around the page's ``main`` element or, if they hold most of its text, around its first headline."""
     elements = page.elements
-    chars, has_headline = [0] * len(elements), [element.tag == "h1" for element in elements]
-    has_paragraph, has_main = [element.tag == "p" for element in elements], [e.tag == "main" for e in elements]
+    mains = [number for number, element in enumerate(elements) if element.tag == "main"]
+    headlines = [number for number, element in enumerate(elements) if element.tag == "h1"]
+    headlines = [number for number in headlines if not elements[elements[number].parent].chrome] or headlines
+    chars = [0.0] * len(elements)
     for block in page.blocks:
         chars[block.element] += len(block.text) - block.linked
-    for number in range(len(elements) - 1, 0, -1):
-        for totals in (chars, has_headline, has_paragraph, has_main):
-            totals[elements[number].parent] += totals[number]
+    chars = _with_descendants(page, chars)
+
+    wrappers, number = set(), next(iter(mains + headlines), 0)
+    while number:
+        if mains or elements[number].tag in _WRAPPER_TAGS and 2 * chars[number] > chars[0]:
+            wrappers.add(number)
+        number = elements[number].parent
+    return wrappers
 
-    excluded, in_article = [False] * len(elements), [False] * len(elements)
-    for number, element in enumerate(elements[1:], 1):
-        holds_story = has_headline[number] and has_paragraph[number] and 2 * chars[number] > chars[0]
-        wrapper = has_main[number] or holds_story and element.tag in ("article", "div", "form", "section")
-        in_article[number] = in_article[element.parent] or element.article and not excluded[element.parent]
-        headline = element.tag == "h1" and in_article[number] and elements[element.parent].tag in ("header", "div")
-        excluded[number] = not headline and (excluded[element.parent] or element.chrome and not wrapper)
-    return [block for block in page.blocks if not excluded[block.element]]
+
+def _with_descendants(page: Outline, amounts: list[float], only_flow: bool = False) -> list[float]:
+    """Each element's amount plus those of its descendants, or of those that no box sets apart from it."""
+    totals = amounts.copy()
+    for number in range(len(totals) - 1, 0, -1):
+        if page.elements[number].flow or not only_flow:
+            totals[page.elements[number].parent] += totals[number]
+    return totals
 
 
 def _article(page: Outline, slots: list[Block], template: Template) -> list[Block]:
@@ -134,41 +152,33 @@ def _heaviest_container(page: Outline, slots: list[Block], template: Template) -
     """
     elements = page.elements
     in_role = Counter(elements[block.element].role for block in slots)
-    own = [0.0] * len(elements)
+    weights = [0.0] * len(elements)
     for block in slots:
         role = elements[block.element].role
         known = template.slot_chars.get(role)
         weight = len(block.text) - block.linked if known is None else known / in_role[role]
-        own[block.element] += weight * (_RECORD_WEIGHT if role in template.records else 1)
-    total = own.copy()
-    for number in range(len(elements) - 1, 0, -1):
-        total[elements[number].parent] += total[number]
-        if elements[number].tag in _FLOW_TAGS:
-            own[elements[number].parent] += own[number]
+        weights[block.element] += weight * (_RECORD_WEIGHT if role in template.records else 1)
+    own, total = _with_descendants(page, weights, only_flow=True), _with_descendants(page, weights)
 
     if marked := [number for number, element in enumerate(elements) if element.article and total[number]]:
         articles = [number for number in marked if elements[number].tag == "article"]
         single = [number for number in articles if elements[number].role not in template.records]
         return max(single or marked, key=total.__getitem__)
     best = max(range(len(elements)), key=own.__getitem__)
-    # An article that is divided into sections reaches as far as siblings in the same role do.
-    while best and any(_is_twin(page, best, other) and total[other] for other in range(len(elements))):
+    # An article that is divided into sections reaches as far as elements in the same role do.
+    twins = [number for number, element in enumerate(elements) if element.role == elements[best].role and total[number]]
+    while not all(page.contains(best, twin) for twin in twins):
         best = elements[best].parent
     return best
 
 
-def _is_twin(page: Outline, one: int, other: int) -> bool:
-    first, second = page.elements[one], page.elements[other]
-    return one != other and (first.parent, first.role) == (second.parent, second.role)
-
-
 def _without_link_lists(page: Outline, container: int, blocks: list[Block]) -> list[Block]:
     """Drop the boxes within the container that hold nothing but links. A paragraph that is one link stays."""
     elements = page.elements
     chars, linked = Counter(), Counter()
     boxes = []
     for block in blocks:
-        box = elements[block.element].parent if elements[block.element].tag in _FLOW_TAGS else block.element
+        box = elements[block.element].parent if elements[block.element].flow else block.element
         boxes.append(box)
         chars[box] += len(block.text)
         linked[box] += block.linked

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -17,8 +18,18 @@ _BLOCK_TAGS = frozenset(
     """.split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS_SIBLING["tr"] = {"tr", "td", "th"}
+_ENDS_SIBLING = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
+# Elements that make up the flow of an article, and never contain a whole one.
+_FLOW_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# Without a name, these boxes differ only by their place among their siblings.
+_NUMBERED_LABELS = ("div", "td")
 
 # Elements, and words in a class, id or role, that mark a part of a page as something other than its article.
 _CHROME_TAGS = frozenset("aside button dialog footer form header menu nav".split())
@@ -30,6 +41,7 @@ _CHROME_NAMES = frozenset(
     toolbar widget
     """.split()
 )
+_ARTICLE_TAGS = ("article", "main")
 # A class that starts with one of these describes a layout or a subject, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -49,13 +61,17 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True)
 class Element:
-    """Its ``role`` is a hash of its path of tags and names. Its descendants are the next elements before ``end``."""
+    """Its ``role`` is a hash of its path of tags and names. Its descendants are the next elements before ``end``.
+
+    It is either part of the ``flow`` of a text, like a paragraph or a list, or a box around such parts.
+    """
 
     tag: str
     role: int
     parent: int
     chrome: bool = False
     article: bool = False
+    flow: bool = False
     end: int = 0
 
 
@@ -102,7 +118,8 @@ class _Reader:
     def __init__(self) -> None:
         self._page = Outline()
         self._path = [0]
-        self._open_tags: dict[str, int] = {}
+        self._open_tags: Counter[str] = Counter()
+        self._unnamed_children: Counter[int] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._in_link = False
@@ -127,9 +144,16 @@ class _Reader:
         while (inner := elements[self._path[-1]].tag) == "p" or inner in _ENDS_SIBLING.get(tag, ()):
             self._pop()
         label, chrome, article = _describe(tag, attributes)
-        elements.append(Element(tag, _hash(label, elements[self._path[-1]].role), self._path[-1], chrome, article))
+        parent = self._path[-1]
+        # A bare div serves as a paragraph, until it turns out to hold other blocks.
+        flow = tag in _FLOW_TAGS or label == "div"
+        elements[parent].flow &= elements[parent].tag != "div"
+        if label in _NUMBERED_LABELS:
+            self._unnamed_children[parent] += 1
+            label += f"#{self._unnamed_children[parent]}"
+        elements.append(Element(tag, _hash(label, elements[parent].role), parent, chrome, article, flow))
         self._path.append(len(elements) - 1)
-        self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
+        self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -156,19 +180,21 @@ class _Reader:
         return element.tag
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).lstrip("﻿").split())):
+        if self._pieces and (text := " ".join("".join(self._pieces).lstrip("\N{BYTE ORDER MARK}").split())):
             self._page.blocks.append(Block(self._path[-1], text, min(self._linked, len(text))))
         self._pieces, self._linked, self._muted_by = [], 0, []
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label within a path, whether it is marked as chrome, and whether as the article."""
+    if not attributes:
+        return tag, tag in _CHROME_TAGS, tag in _ARTICLE_TAGS
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("role", "class", "id")).split()
     telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     chrome = tag in _CHROME_TAGS or any(part.lower() in _CHROME_NAMES for part in _NAME_PART.findall(telling))
-    article = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    article = tag in _ARTICLE_TAGS or values.get("role") == "main" or values.get("itemprop") == "articleBody"
     # Only the first name counts, and not its digits, since the rest tends to vary from page to page.
     return ".".join([tag, *_NAME_PART.findall(names[0] if names else "")]), bool(chrome or hidden), article
 

@@ -8,7 +8,7 @@ by page hashes, so that Spark combines it from partial sums and no task needs al
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +26,8 @@ MIN_PAGE_SHARE = 0.05
 MIN_PAGES_FOR_PARAGRAPH = 8
 
 ROOT = 0
-_TOKEN_COUNTS = "tokens array<struct<token: long, parent: long, is_text: boolean, count: long, chars: long>>"
+BOX, FLOW, TEXT = range(3)
+_TOKEN_COUNTS = "tokens array<struct<token: long, parent: long, kind: byte, count: long, chars: long>>"
 _NODE = pa.struct({"token": pa.int64(), "fixed": pa.bool_(), "in_record": pa.bool_(), "slot_chars": pa.float64()})
 _TEMPLATES = pa.schema({"host": pa.int64(), "template": pa.list_(_NODE)})
 
@@ -45,7 +46,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     counts = map_texts(weighted, _count_tokens, _TOKEN_COUNTS, "html").select("host", "draw", F.inline("tokens"))
     lanes = [F.sum(F.col("count") * F.shiftright("draw", shift).bitwiseAND(2**20 - 1)) for shift in (0, 20, 40)]
     tokens = materialize(
-        counts.groupBy("host", "token", "parent", "is_text")
+        counts.groupBy("host", "token", "parent", "kind")
         .agg(
             F.xxhash64(F.count("*"), F.sum("count"), *lanes).alias("vector"),
             F.count("*").alias("pages"),
@@ -59,7 +60,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         tokens.join(hosts, "host")
         .where(F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages"))
         .groupBy("host", "vector", "pages", "occurrences")
-        .agg(F.collect_list(F.struct("token", "parent", "is_text", "chars")).alias("members"))
+        .agg(F.collect_list(F.struct("token", "parent", "kind", "chars")).alias("members"))
     )
     by_host = classes.groupBy("host").agg(F.collect_list(F.struct("pages", "occurrences", "members")).alias("classes"))
     return by_host.mapInArrow(_nest_all, from_arrow_schema(_TEMPLATES))
@@ -69,11 +70,14 @@ def _count_tokens(html: str) -> tuple[list[tuple]]:
     """How often the page holds each token, and how many characters outside links lie directly in it."""
     page = outline(html)
     counts: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-    names = [(element.role, page.elements[max(element.parent, 0)].role, False) for element in page.elements]
+    names = [
+        (element.role, page.elements[max(element.parent, 0)].role, FLOW if element.flow else BOX)
+        for element in page.elements
+    ]
     for name in names:
         counts[name][0] += 1
     for block in page.blocks:
-        text = counts[page.token(block), page.elements[block.element].role, True]
+        text = counts[page.token(block), page.elements[block.element].role, TEXT]
         text[0] += 1
         text[1] += len(block.text) - block.linked
         counts[names[block.element]][1] += len(block.text) - block.linked
@@ -89,27 +93,29 @@ def _nest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _nest(classes: list[dict]) -> list[dict]:
     """Hang the valid classes into one another, from the root down.
 
-    A class is valid if it has an element: text alone that recurs is data that happens to repeat. Its text belongs
-    to the template if it is nested in an element of the same class, so that the two always come together. Text that
-    merely shares its role with other text, as a copied article or a popular line does, stays in its slot.
+    A class is valid if it has a box: text and paragraphs alone that recur are data that happens to repeat, as in a
+    copied article or a popular line. A valid class's text belongs to the template if it is nested in an element of
+    that class, so that the two always come together.
     """
     children = defaultdict(list)
     for number, equivalent in enumerate(classes):
         for member in equivalent["members"]:
             children[member["parent"] if member["token"] != ROOT else None].append((number, member))
-    elements = [sum(not member["is_text"] for member in equivalent["members"]) for equivalent in classes]
+    kinds = [Counter(member["kind"] for member in equivalent["members"]) for equivalent in classes]
 
     nodes = []
     waiting = [(number, root, frozenset(), False) for number, root in children[None]]
     while waiting:
         number, element, enclosing, in_record = waiting.pop()
-        pages, enclosing = classes[number]["pages"], enclosing | {number}
-        in_record |= classes[number]["occurrences"] > pages and elements[number] > 1
+        pages = classes[number]["pages"]
+        if kinds[number][BOX]:
+            enclosing |= {number}
+            in_record |= classes[number]["occurrences"] > pages and kinds[number][BOX] + kinds[number][FLOW] > 1
         slot_chars = element["chars"]
         for inner, member in children[element["token"]]:
-            if not member["is_text"]:
+            if member["kind"] != TEXT:
                 waiting.append((inner, member, enclosing, in_record))
-            elif inner == number or inner in enclosing and classes[inner]["pages"] >= MIN_PAGES_FOR_PARAGRAPH:
+            elif inner in enclosing and (inner == number or classes[inner]["pages"] >= MIN_PAGES_FOR_PARAGRAPH):
                 nodes.append({"token": member["token"], "fixed": True, "in_record": in_record, "slot_chars": 0.0})
                 slot_chars -= member["chars"]
         nodes.append(
