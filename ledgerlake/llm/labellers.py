@@ -77,7 +77,7 @@ class WordReader:
         return Words(np.frombuffer(codes, "<i8")) if codes else None
 
     def _code(self, token: str) -> bytes:
-        words = [token] if token.isascii() or max(token) < "฀" else _UNSPACED.sub(r" \g<0> ", token).split()
+        words = [token] if token.isascii() or max(token) < "\u0e00" else _UNSPACED.sub(r" \g<0> ", token).split()
         return b"".join([self._code_word(word).to_bytes(8, "little") for word in words])
 
     def _code_word(self, word: str) -> int:
@@ -100,7 +100,7 @@ def _vote(good: bool = False, bad: bool = False) -> int:
 def running_prose(words: Words) -> int:
     """Prose is mostly plain words, each unlike the one before, in ever new combinations."""
     share = np.count_nonzero(words.codes & PLAIN > words.echoes) / len(words) * words.fresh_share
-    return _vote(good=share >= 0.7, bad=share < 0.4)
+    return _vote(good=share >= 0.7, bad=share < 0.6)
 
 
 def sentence_rhythm(words: Words) -> int:
@@ -114,7 +114,7 @@ def sentence_rhythm(words: Words) -> int:
 def grammar_words(words: Words) -> int:
     """Prose is held together by function words. Other languages than the listed ones get no vote."""
     share = np.count_nonzero(words.codes & (PLAIN | FUNCTION_WORD) == PLAIN | FUNCTION_WORD) / len(words)
-    return _vote(good=0.12 <= share <= 0.65 and words.fresh_share >= 0.7)
+    return _vote(good=0.12 <= share <= 0.65 and words.share(PLAIN) * words.fresh_share >= 0.7)
 
 
 def symbol_noise(words: Words) -> int:
