@@ -36,6 +36,7 @@ _PIECES = (
     "token_ids binary"
 )
 _SEQUENCE_BITS = 32
+_COMMON_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -52,37 +53,45 @@ class Bm25:
 
 
 class ShardIndex:
-    """An inverted index of one shard's documents, from which used documents are withdrawn."""
+    """An inverted index of one shard's documents, which returns only those that are still ``unused``.
+
+    A rare term's postings are a list of documents and weights. A common term's are a row with a weight for every
+    document, which takes about the same room and is added up far faster.
+    """
 
     def __init__(self, documents: list[np.ndarray], bm25: Bm25):
         self.unused = np.ones(len(documents), bool)
         self._terms_of, counts = zip(*map(_term_counts, documents))
         holders = np.repeat(np.arange(len(documents)), [len(terms) for terms in self._terms_of])
-        terms = np.concatenate(self._terms_of)
+        terms = np.concatenate(self._terms_of, dtype=np.intp)
         weights = bm25.weights(terms, np.concatenate(counts), np.array([len(ids) for ids in documents])[holders])
-        self._terms, self._holders, self._weights = terms, holders, weights
-        self._vocabulary_size = len(bm25.idf)
-        self._keep_postings(np.argsort(terms, kind="stable"))
+
+        sizes = np.bincount(terms, minlength=len(bm25.idf))
+        is_common = sizes > len(documents) * _COMMON_SHARE
+        self._row_of = np.cumsum(is_common) * is_common
+        self._rows = np.zeros((is_common.sum() + 1, len(documents)), np.float32)
+        self._rows[self._row_of[terms], holders] = weights
+        self._rows[0] = 0
+
+        listed = np.flatnonzero(~is_common[terms])
+        listed = listed[np.argsort(terms[listed])]
+        self._holders, self._weights = holders[listed], weights[listed]
+        self._sizes = sizes * ~is_common
+        self._ends = np.cumsum(self._sizes)
 
     def neighbours(self, seed: int) -> Iterator[tuple[int, float]]:
-        """The unused documents with their scores for the seed's terms, best first. Ties go to the earlier one."""
-        if np.count_nonzero(self.unused) < 0.8 * self._indexed:
-            self._keep_postings(self.unused[self._holders])
+        """The unused documents with their scores for all of the seed's terms, best first."""
         terms = self._terms_of[seed]
         sizes = self._sizes[terms]
         postings = np.repeat(self._ends[terms] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self._holders[postings], self._weights[postings], len(self.unused))
+        asked = np.zeros(len(self._rows), np.float32)
+        asked[self._row_of[terms]] = 1
+        scores = asked @ self._rows + np.bincount(self._holders[postings], self._weights[postings], len(self.unused))
         scores[~self.unused] = -1
         while scores[best := int(scores.argmax())] >= 0:
             yield best, float(scores[best])
             scores[best] = -1
 
-    def _keep_postings(self, chosen: np.ndarray) -> None:
-        self._terms, self._holders, self._weights = self._terms[chosen], self._holders[chosen], self._weights[chosen]
-        self._sizes = np.bincount(self._terms, minlength=self._vocabulary_size)
-        self._ends = np.cumsum(self._sizes)
-        self._indexed = np.count_nonzero(self.unused)
-
 
 def pack(
     documents: DataFrame,
@@ -113,7 +122,7 @@ def pack(
         return _pack_shard(shard, bm25(), id_type, window)
 
     tasks = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(shards / 4))
-    return sharded.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return sharded.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -143,7 +152,11 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFr
 
 def _term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A document's distinct terms and how often it holds each. Its closing id is no term."""
-    return np.unique(ids[:-1].astype(np.int32), return_counts=True)
+    ordered = ids.astype(np.int32)
+    ordered[-1] = -1
+    ordered.sort()
+    starts = (ordered[1:] != ordered[:-1]).nonzero()[0] + 1
+    return ordered[starts], np.concatenate([starts[1:], [len(ordered)]]) - starts
 
 
 def _term_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, float]:
@@ -183,7 +196,7 @@ def _deal_to_shards(
         total += tokens
     shards = max(math.ceil(total / shard_tokens), 1)
     line = from_records(encoded.sparkSession, stretches, columns(topic=LONG, topic_start=LONG, topic_tokens=LONG))
-    shard = F.expr(f"(topic_start + pmod(xxhash64(key), topic_tokens)) DIV {total // shards + 1}")
+    shard = F.expr(f"(topic_start + pmod(xxhash64(key), topic_tokens)) DIV {total // shards + 1}").cast("int")
     return with_topics.join(F.broadcast(line), "topic").select(shard.alias("shard"), "key.*", "ids"), shards
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator
-from itertools import islice
 from typing import Any, TypeVar
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**21
-MEMO_ENTRIES = 690_000
+MEMO_ENTRIES = 1_250_000
 MEMO_KEY_LENGTH = 48
 
 T = TypeVar("T")
@@ -23,20 +22,22 @@ T = TypeVar("T")
 class Memo(dict):
     """Remembers ``compute(word)`` in bounded memory. Most words of a corpus are repeats, so most are lookups.
 
-    A full memo forgets its newest quarter, since the frequent words were among the first to arrive.
+    A full memo admits no more, since the frequent words were among the first to arrive. It starts afresh after
+    several times as many misses as it has entries, in case the corpus has moved on to other words.
     """
 
     def __init__(self, compute: Callable[[Any], Any]):
         super().__init__()
         self.compute = compute
+        self.misses = 0
 
     def __missing__(self, word: Hashable) -> Any:
         value = self.compute(word)
-        if len(word) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                earliest = list(islice(self.items(), 3 * MEMO_ENTRIES // 4))
-                self.clear()
-                self.update(earliest)
+        self.misses += 1
+        if self.misses > 5 * MEMO_ENTRIES:
+            self.misses = 1
+            self.clear()
+        if self.misses <= MEMO_ENTRIES and len(word) <= MEMO_KEY_LENGTH:
             self[word] = value
         return value
 
