@@ -1,30 +1,32 @@
-"""The topics of the policy library, by latent Dirichlet allocation."""
+"""Discover the topics of a corpus, and how many there are, from all its documents and all their shared terms.
+
+Documents are clustered by spherical k-means, starting from far more centres than there are topics. Splinters of a
+topic are merged, and the documents that fit worst seed new centres, so a small subject gets a topic of its own. For
+the clustering, terms are hashed onto vectors of a fixed length, which bounds the centres without dropping a term.
+The topics' term weights and the documents' mixes are then tables over the true terms.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from ledgerlake.functions.text import terms
-from ledgerlake.runtime import from_records, materialize, shuffle_partitions
-from ledgerlake.schemas import DOUBLE, TEXT, columns
-from ledgerlake.search.index import Corpus
+from ledgerlake.operators.skew import HotKeys
+from ledgerlake.runtime import materialize, materialize_measured
+from ledgerlake.search.index import Corpus, unit_weights
+from ledgerlake.search.topic_centres import Clusters
+
+MAX_TOPICS = 256
 
-_TOPICS = columns(topic=IntegerType(), leading_terms=TEXT)
+_DIMENSIONS = 2**15
 _LEADING_TERMS = 8
-# A term in more than this share of the documents belongs to no topic in particular.
-_MAX_DOCUMENT_SHARE = 0.3
-_DOCUMENTS_PER_ITERATION = 1500
-_SAME_TOPIC_COSINE = 0.4
-# A fitted topic is next to unused if it has less than this fraction of an even share of the words.
-_UNUSED_SHARE = 0.4
+_SEEDS_PER_ROUND = 128
+_MIN_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class TopicModel:
     topics: DataFrame
     """Each ``topic`` and its ``leading_terms``."""
     mixes: DataFrame
-    """Each ``file`` and its ``topic_mix``: shares that add up to 1, or null if it has no topical terms."""
+    """Each ``file`` and its ``topic_mix``: shares that add up to 1, or null if no other has any of its terms."""
 
     def document_topics(self) -> DataFrame:
         """For browsing: each document's main topic, with that topic's share and terms, and its whole mix."""
@@ -51,58 +53,108 @@ class TopicModel:
         )
 
 
-def discover_topics(
-    corpus: Corpus, max_topics: int = 48, vocabulary_size: int = 2048, iterations: int = 12, seed: int = 42
-) -> TopicModel:
-    """Find up to ``max_topics`` topics, numbered from the largest, and give every document its mix of them.
+def discover_topics(corpus: Corpus, seed: int = 0) -> TopicModel:
+    """Fit topics, numbered from the largest. The search for more ends when a round of new seeds finds none.
 
-    The model is a matrix of topics by terms that every task needs, so it is built on the ``vocabulary_size``
-    most widespread terms that are neither in one document only nor in a large share of all.
-    """
-    spark = corpus.documents.sparkSession
-    is_topical = F.col("df").between(2, max(2, _MAX_DOCUMENT_SHARE * corpus.size))
-    widespread_first = corpus.vocabulary.where(is_topical).orderBy(F.desc("df"), "term")
-    vocabulary = [row.term for row in widespread_first.take(vocabulary_size)]
-    if not vocabulary:
-        no_mixes = corpus.documents.select("file", F.lit(None).cast(ArrayType(DOUBLE)).alias("topic_mix"))
-        return TopicModel(from_records(spark, [], _TOPICS), no_mixes)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    texts = corpus.documents.repartition(shuffle_partitions(spark), "file").withColumn("terms", terms("text"))
-    vectors = materialize(counter.transform(texts).select("file", "features").sortWithinPartitions("file"))
-    # Online fitting reads a share of the documents per iteration: together, at least the whole corpus once.
-    batch_share = min(1.0, max(1 / iterations, _DOCUMENTS_PER_ITERATION / corpus.size))
-    fitter = LDA(k=max_topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0)
-    model = fitter.fit(vectors)
-
-    term_weights = model.topicsMatrix().toArray().T
-    groups = _merge_splinters(term_weights)
-    leading = (np.argsort(-term_weights[group].sum(axis=0))[:_LEADING_TERMS] for group in groups)
-    described = [
-        {"topic": topic, "leading_terms": ", ".join(vocabulary[index] for index in indices)}
-        for topic, indices in enumerate(leading)
-    ]
-    # Inference is the costly step, so it is stored and not repeated by each expression that uses the mix.
-    mixes = materialize(model.transform(vectors).select("file", vector_to_array("topicDistribution").alias("mix")))
-    merged = F.array(*(F.expr(" + ".join(f"mix[{member}]" for member in group)) for group in groups))
-    topic_mix = F.when(F.array_max("mix") > 0, merged).alias("topic_mix")
-    return TopicModel(from_records(spark, described, _TOPICS), mixes.select("file", topic_mix))
-
-
-def _merge_splinters(term_weights: np.ndarray) -> list[list[int]]:
-    """Group the fitted topics that are really one, largest group first.
-
-    A fit with just enough topics lumps small subjects together, while one with topics to spare splits large
-    subjects and leaves some topics next to unused. The second is easy to mend: those join the most similar.
+    Fails if the corpus falls into more than ``MAX_TOPICS`` unrelated subjects.
     """
-    shares = term_weights.sum(axis=1) / term_weights.sum()
-    directions = term_weights / np.linalg.norm(term_weights, axis=1, keepdims=True)
-    largest, *others = np.argsort(-shares).tolist()
-    groups = [[largest]]
-    for topic in others:
-        similarity = directions[[group[0] for group in groups]] @ directions[topic]
-        if similarity.max() >= _SAME_TOPIC_COSINE or shares[topic] < _UNUSED_SHARE / len(shares):
-            groups[similarity.argmax()].append(topic)
-        else:
-            groups.append([topic])
-    return sorted(groups, key=lambda group: -shares[group].sum())
+    spark = corpus.counts.sparkSession
+    shared = corpus.weighted_counts().where("df > 1").withColumn("idf", F.ln((1 + corpus.size) / F.col("df")))
+    postings, count = materialize_measured(shared, F.count("*"))
+    if not count:
+        no_topics = spark.createDataFrame([], "topic int, leading_terms string")
+        return TopicModel(no_topics, corpus.documents.selectExpr("file", "CAST(NULL AS array<double>) AS topic_mix"))
+
+    vectors = materialize(_hashed_vectors(postings))
+    assigned, centres, rounds, known = vectors.withColumn("fit", F.lit(0.0)), np.zeros((0, _DIMENSIONS), "f4"), 0, -1
+    while rounds < _MIN_ROUNDS or len(centres) > known:
+        known, rounds = len(centres), rounds + 1
+        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(rounds), "file"), F.lit(2**20)) / 2**20
+        seeded = np.vstack([centres, _worst_fitting(assigned, draw)])
+        assigned = _assign(vectors, _clusters(_assign(vectors, seeded)).directions())
+        centres = _clusters(assigned).merged().directions()
+        if len(centres) > MAX_TOPICS:
+            raise ValueError(f"The documents fall into more than {MAX_TOPICS} unrelated subjects.")
+    members = _assign(vectors, centres).select("file", F.col("cluster").alias("topic"))
+    return _describe(corpus, postings, members, len(centres))
+
+
+def _hashed_vectors(postings: DataFrame) -> DataFrame:
+    """Each file's unit vector as ``entries`` of a place and a value. Random signs make collisions cancel out."""
+    weights = unit_weights(postings.withColumn("term_count", 1 + F.ln("term_count")), "file")
+    sign = F.when(F.xxhash64("term") < 0, -1).otherwise(1)
+    place = F.pmod(F.xxhash64("term"), F.lit(_DIMENSIONS)).cast("int")
+    entry = F.struct(place.alias("place"), (sign * F.col("weight")).cast("float").alias("value"))
+    return weights.groupBy("file").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+
+def _worst_fitting(assigned: DataFrame, draw: Column) -> np.ndarray:
+    """The vectors of badly fitting documents. The random ``draw`` keeps one subject from taking all the places."""
+    chosen = assigned.orderBy((F.greatest("fit", F.lit(0.0)) + 0.01) * (1 + draw), "file").limit(_SEEDS_PER_ROUND)
+    listed = chosen.select("entries").toArrow()["entries"]
+    seeds = np.zeros((len(listed), _DIMENSIONS), "f4")
+    for vector, entries in zip(seeds, listed):
+        np.add.at(vector, entries.values.field("place").to_numpy(), entries.values.field("value").to_numpy())
+    return seeds
+
+
+def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each vector's nearest centre as ``cluster``, and their cosine as ``fit``."""
+    by_place = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(centres.T))
+
+    # Nested, so that it travels with the job and executors don't need the package installed.
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, values = (batch["entries"].flatten().field(name).to_numpy() for name in ("place", "value"))
+            ends = np.cumsum(batch["entries"].value_lengths().to_numpy())
+            rows = zip(np.split(places, ends[:-1]), np.split(values, ends[:-1]))
+            cosines = np.array([weights @ by_place.value[at] for at, weights in rows])
+            clusters, fits = pa.array(cosines.argmax(axis=1), pa.int32()), pa.array(cosines.max(axis=1), pa.float32())
+            yield batch.append_column("cluster", clusters).append_column("fit", fits)
+
+    return materialize(vectors.mapInArrow(nearest, f"{vectors.schema.toDDL()}, cluster int, fit float"))
+
+
+def _clusters(assigned: DataFrame) -> Clusters:
+    """Spark adds up each cluster's vectors. Its size is the sum at one further place, where every vector has a 1."""
+    one = F.struct(F.lit(_DIMENSIONS).alias("place"), F.lit(1).cast("float").alias("value"))
+    entries = assigned.select("cluster", F.inline(F.concat("entries", F.array(one))))
+    clusters, places, values = entries.groupBy("cluster", "place").sum("value").toArrow().columns
+    found, numbers = np.unique(clusters.to_numpy(), return_inverse=True)
+    sums = np.zeros((len(found), _DIMENSIONS + 1), "f4")
+    sums[numbers, places.to_numpy()] = values.to_numpy()
+    return Clusters(sums[:, :-1], sums[:, -1])
+
+
+def _describe(corpus: Corpus, postings: DataFrame, members: DataFrame, topic_count: int) -> TopicModel:
+    """A term pulls a document towards the topics that use it, and the harder, the fewer topics those are."""
+    usage = materialize(postings.join(members, "file").groupBy("term", "topic").agg(F.count("*").alias("holders")))
+    sizes = dict(members.groupBy("topic").count().collect())
+    rate = F.col("holders") / F.lit([sizes.get(topic, 0) + 1.0 for topic in range(topic_count)])[F.col("topic")]
+    term = Window.partitionBy("term")
+    weights = materialize(
+        usage.withColumn("rate", rate)
+        .withColumn("share", F.col("rate") / F.sum("rate").over(term))
+        .withColumn("pull", F.col("share") * F.sum(F.col("share") ** 2).over(term))
+    )
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.expr("round(rate * share, 9)").desc(), "term"))
+    leading = weights.withColumn("place", place).where(F.col("place") <= _LEADING_TERMS).groupBy("topic")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+
+    pulls = materialize(weights.groupBy("term").agg(F.collect_list(F.struct("topic", "pull")).alias("pulls")))
+    masses = (
+        HotKeys.from_counts(corpus.vocabulary, "df", "term", at_most=corpus.size)
+        .lookup(postings, pulls)
+        .repartition("file")
+        .select("file", "term_count", F.inline("pulls"))
+        .groupBy("file", "topic")
+        .agg(F.sum(F.col("term_count") * F.col("pull")).alias("mass"))
+        .groupBy("file")
+        .agg(F.map_from_entries(F.collect_list(F.struct("topic", "mass"))).alias("masses"), F.sum("mass").alias("all"))
+    )
+    topics = F.lit(list(range(topic_count)))
+    mix = F.transform(topics, lambda topic: F.zeroifnull(F.col("masses")[topic]) / F.col("all"))
+    return TopicModel(
+        materialize(leading.agg(F.array_join(in_order, ", ").alias("leading_terms"))),
+        corpus.documents.select("file").join(masses.select("file", mix.alias("topic_mix")), "file", "left"),
+    )
