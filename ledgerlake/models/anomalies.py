@@ -1,8 +1,9 @@
 """Score how unusual each payment is, without labels.
 
-This is a histogram-based outlier score (Goldstein and Dengel, 2012). A payment falls into one cell of each
-of four aspects. An aspect's surprise is the logarithm of how many times rarer that cell is than the
-commonest one, and the score is their sum, so every score can be explained by its parts.
+A payment falls into one cell of each of four aspects, and its score is the sum of their surprises, so every score
+can be explained by its parts. The amount, and the amount against the customer's history, surprise by how few
+payments are at least as large (Li et al., "ECOD", 2022): a rare small amount is no sign of fraud. The balance pattern
+and the hour surprise by how many times rarer their cell is than the commonest one of that payment type.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from ledgerlake.runtime import materialize, materialize_measured
 from ledgerlake.schemas import PAYMENT_TYPES, PAYMENTS
 
 ASPECTS = ("amount", "balance", "hour", "history")
+_UPPER_TAILS = ("amount_cell", "history_cell")
 
 # A customer's usual amount starts at everyone's, with the weight of this many payments.
 _PRIOR_PAYMENTS = 3
-_CELLS_PER_LOG_UNIT = 2
-_MAX_CELL = 40
+_CELLS_PER_LOG_UNIT = 20
+_MAX_CELL = 400
 
 
 def anomaly_scores(payments: DataFrame) -> DataFrame:
@@ -33,11 +35,14 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
     """
     placed = materialize(_with_cells(with_finite_numbers(payments.select(PAYMENTS.names))))
 
-    # Aspects, kinds and cells are all clamped, so this table has a few thousand rows at most.
+    # Aspects, kinds and cells are all clamped, so this table has ten thousand rows at most.
     cells = placed.unpivot("kind", [f"{aspect}_cell" for aspect in ASPECTS], "aspect", "cell")
     counts = cells.where(F.isnotnull("cell")).groupBy("aspect", "kind", "cell").count()
     commonest = F.max("count").over(Window.partitionBy("aspect", "kind"))
-    surprises = materialize(counts.withColumn("surprise", F.ln(commonest / F.col("count"))))
+    aspects = Window.partitionBy("aspect")
+    tail_rarity = F.sum("count").over(aspects) / F.sum("count").over(aspects.orderBy(F.desc("cell")))
+    rarity = F.when(F.col("aspect").isin(*_UPPER_TAILS), tail_rarity).otherwise(commonest / F.col("count"))
+    surprises = materialize(counts.withColumn("surprise", F.ln(rarity)))
 
     for aspect in ASPECTS:
         table = surprises.where(F.col("aspect") == f"{aspect}_cell").select(
@@ -70,8 +75,8 @@ def _with_cells(payments: DataFrame) -> DataFrame:
     # The payment itself is left out of its customer's mean, or a lone large one would look usual.
     usual = (F.col("size_sum") - size + _PRIOR_PAYMENTS * (mean_size or 0)) / (F.col("sized") - 1 + _PRIOR_PAYMENTS)
 
-    # The first that applies: the balance doesn't add up; all of it was taken; more than all; nearly all; a part.
-    balance_patterns = [balance_is_off(), amount == old, amount > old, amount > old * 0.9, amount <= old]
+    # The first that applies: the balance doesn't add up; exactly all of it was taken; just under all; anything else.
+    balance_patterns = [balance_is_off(), amount == old, amount.between(old * 0.9, old), F.isnotnull(amount - old)]
     return hot.lookup(payments, customers, "left").select(
         *PAYMENTS.names,
         F.when(F.col("type").isin(*PAYMENT_TYPES), F.col("type")).otherwise("other").alias("kind"),

@@ -142,7 +142,10 @@ def test_anomaly_scores_find_fraud_that_the_rule_misses(spark, data_dir):
     scored = models.payment_anomaly_scores(spark, data_dir).where("is_fraud IN (0, 1)").toPandas()
     missed = scored[~scored.caught_by_rule]
     assert roc_auc(scored.score, scored.is_fraud == 1) > 0.85
-    assert roc_auc(missed.score, missed.is_fraud == 1) > 0.75
+    by_amount = missed.assign(score=missed.amount.fillna(0))
+    assert roc_auc(missed.score, missed.is_fraud == 1) > roc_auc(by_amount.score, missed.is_fraud == 1) + 0.01 > 0.8
+    found, found_by_amount = (rows.nlargest(len(rows) // 100, "score").is_fraud.sum() for rows in (missed, by_amount))
+    assert found > 1.2 * found_by_amount
 
 
 def test_every_payment_gets_an_anomaly_score_whatever_its_label(spark, odd_dir, as_if_large):
