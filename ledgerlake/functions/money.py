@@ -1,7 +1,7 @@
 """Money arithmetic whose results don't depend on row order or partitioning.
 
 Amounts are stored as doubles, and adding doubles in another order gives another total. So an amount
-is split in two: its whole cents, added exactly as decimals, and a remainder, added as a double. The
+is split in two: its whole cents, added exactly as integers, and a remainder, added as a double. The
 remainder is 0 for ordinary money. It only carries fractions of a cent and amounts too large to have
 cents, so that those neither vanish nor overflow the sum.
 """
@@ -15,7 +15,11 @@ from pyspark.sql.types import DoubleType
 # Spark orders NaN above infinity, so one comparison rules out both.
 _IS_FINITE = "abs({0}) < double('inf')"
 _HAS_CENTS = "abs({0}) < 1e13"
-_CENTS = f"CASE WHEN {_HAS_CENTS} THEN CAST(bigint(rint({{0}} * 100)) AS DECIMAL(18)) END"
+_CENTS = f"CASE WHEN {_HAS_CENTS} THEN bigint(rint({{0}} * 100)) END"
+# Adding decimals is several times slower than adding integers, and one integer could overflow. So the cents' high
+# and low bits are summed apart, which is safe for billions of the largest amounts, and joined once per group.
+_LOW_BITS = 20
+_SUMMANDS = (f"shiftright({_CENTS}, {_LOW_BITS})", f"({_CENTS} & {2**_LOW_BITS - 1})")
 _REMAINDER = f"CASE WHEN {_HAS_CENTS} THEN {{0}} - rint({{0}} * 100) / 100 WHEN {_IS_FINITE} THEN {{0}} END"
 
 
@@ -37,7 +41,7 @@ def with_finite_numbers(rows: DataFrame) -> DataFrame:
 
 def cents(name: str) -> Column:
     """The exactly summable part of an amount."""
-    return F.expr(_CENTS.format(name))
+    return F.expr(_CENTS.format(name)).cast("decimal(18)")
 
 
 def remainder(name: str) -> Column:
@@ -52,10 +56,12 @@ def from_parts(total_cents: Column, total_remainder: Column) -> Column:
 
 def money_sum(name: str, over: WindowSpec | None = None) -> Column:
     """The sum of a column's finite amounts, null if it has none."""
-    sums = [F.sum(cents(name)), F.sum(remainder(name))]
-    return from_parts(*(total.over(over) if over else total for total in sums))
+    sums = [F.sum(F.expr(summand.format(name))) for summand in (*_SUMMANDS, _REMAINDER)]
+    high, low, rest = (total.over(over) if over else total for total in sums)
+    return from_parts(high.cast("decimal(20)") * 2**_LOW_BITS + low, rest)
 
 
 def money_sum_sql(name: str) -> str:
     """``money_sum`` as Spark SQL text, for model definitions and saved queries."""
-    return f"(coalesce(double(sum({_CENTS.format(name)})), 0) / 100 + sum({_REMAINDER.format(name)}))"
+    high, low, rest = (f"sum({summand.format(name)})" for summand in (*_SUMMANDS, _REMAINDER))
+    return f"(coalesce(double(CAST({high} AS DECIMAL(20)) * {2**_LOW_BITS} + {low}), 0) / 100 + {rest})"
