@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +18,9 @@ _STEPS_BEFORE_SHORTCUTS = 8
 def trace_money(transfers: DataFrame, limit: float = ALERT_LIMIT) -> DataFrame:
     """The earliest date on which money from a transfer above ``limit`` can have reached each account.
 
-    Each step follows the hops out of the accounts whose date just improved. If trails go on for long,
-    shortcuts that double in length with every step are added to the hops, so that the rest of a chain
-    takes a logarithmic number of steps.
+    Each step follows the hops out of the accounts whose date just improved. If trails go on for long, each step also
+    follows shortcuts that are twice as long as those of the step before, so that the rest of a chain takes a
+    logarithmic number of steps. Shortcuts that have run out are drawn afresh.
     """
     dated, size = materialize_measured(
         transfers.where(F.isnotnull("date"))
@@ -32,15 +35,15 @@ def trace_money(transfers: DataFrame, limit: float = ALERT_LIMIT) -> DataFrame:
         starts.agg(F.min("date").alias("first_reached"), F.lit(True).alias("direct"), F.lit(True).alias("improved")),
         F.count("*"),
     )
-    steps, shortcuts = 0, None
+    steps, shortcuts = 0, _shortcuts(dated, size, hubs)
     while improved:
         steps += 1
+        senders = reached.select(F.col("account_id").alias("sender"), "first_reached", "improved")
+        onward = hubs.lookup(hops, senders.where("improved"))
         if steps > _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = _doubled(_feeders(dated) if shortcuts is None else shortcuts)
-            hops = hops.unionByName(shortcuts.drop("needed_by"))
-            hubs = HotKeys.find(hops, "sender")
-        frontier = reached.where("improved").select(F.col("account_id").alias("sender"), "first_reached")
-        onward = hubs.lookup(hops, frontier).where("leaves >= first_reached")
+            current = next(shortcuts).drop("needed_by")
+            onward = onward.unionByName(HotKeys.find(current, "sender", at_most=size).lookup(current, senders))
+        onward = onward.where("leaves >= first_reached")
         reached, improved = materialize_measured(_earliest(reached, onward), F.count_if("improved"))
     return reached.drop("improved")
 
@@ -56,28 +59,52 @@ def _earliest(reached: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _feeders(dated: DataFrame) -> DataFrame:
-    """For each day on which an account sends (``needed_by``), the hop that last paid it by then."""
-    days = dated.select("receiver", "date", "sender").unionByName(
-        dated.select(F.col("sender").alias("receiver"), "date"), allowMissingColumns=True
+def _shortcuts(dated: DataFrame, size: int, hubs: HotKeys) -> Iterator[DataFrame]:
+    """Trails of 2, 4, 8 and more hops until none is left or can be longer, and then again along other feeders."""
+    roles = F.stack(F.lit(2), "receiver", "date", F.lit(0), "sender", F.lit(None), F.lit(1))
+    accounts = materialize(
+        dated.select(roles.alias("sender", "paid", "pays"))
+        .groupBy("sender")
+        .agg(F.min("paid").alias("first_paid"), F.sum("pays").alias("fan_out"))
+    )
+    # No trail goes on through an account that hasn't received anything yet.
+    passable = materialize(hubs.lookup(dated, accounts).where("first_paid <= date"))
+    for draw in count():
+        shortcuts = _feeders(passable, draw)
+        for _ in range(size.bit_length()):
+            shortcuts = materialize(_doubled(shortcuts, size))
+            yield shortcuts
+            if shortcuts.isEmpty():
+                break
+
+
+def _feeders(hops: DataFrame, draw: int) -> DataFrame:
+    """For each day on which an account sends (``needed_by``), one of the hops that have paid it by then.
+
+    It is drawn at random, with a chance that falls with the sender's number of hops. A hub needs no shortcuts:
+    once it is reached, so is everyone that it pays.
+    """
+    uniform = (F.pmod(F.xxhash64(F.lit(draw), "sender", "receiver"), F.lit(2**32)) + 0.5) / 2**32
+    offer = F.struct((-F.ln(uniform) * F.pow("fan_out", 2)).alias("cost"), "date", "sender")
+    days = hops.select("receiver", "date", offer.alias("offer")).unionByName(
+        hops.select(F.col("sender").alias("receiver"), "date"), allowMissingColumns=True
     )
     days = days.groupBy("receiver", "date").agg(
-        F.min("sender").alias("sender"), F.bool_or(F.isnull("sender")).alias("sends")
+        F.min("offer").alias("offer"), F.bool_or(F.isnull("offer")).alias("sends")
     )
-    paid = F.when(F.isnotnull("sender"), F.struct("sender", "date"))
-    last_paid = F.last(paid, ignorenulls=True).over(Window.partitionBy("receiver").orderBy("date"))
-    fed = days.withColumn("paid", last_paid).where("sends AND paid IS NOT NULL")
+    # Of one sender's hops the latest is taken, since every trail that makes an earlier one makes that too.
+    order = F.when(F.isnotnull("offer"), F.struct("offer.cost", (-F.unix_date("offer.date")).alias("age"), "offer"))
+    best = F.min(order).over(Window.partitionBy("receiver").orderBy("date"))["offer"]
+    fed = days.withColumn("paid", best).where("sends AND paid IS NOT NULL")
     return materialize(
         fed.selectExpr("receiver", "date AS needed_by", "paid.date AS arrives", "paid.sender", "paid.date AS leaves")
     )
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
+def _doubled(shortcuts: DataFrame, at_most: int) -> DataFrame:
     """Extend each shortcut backwards by the one that feeds its start. Their number never grows."""
     feeding = shortcuts.selectExpr(
         "receiver AS sender", "needed_by AS leaves", "sender AS origin", "leaves AS leaves_origin"
     )
-    joined = HotKeys.find(shortcuts, "sender", "leaves").lookup(shortcuts, feeding)
-    return materialize(
-        joined.selectExpr("receiver", "needed_by", "arrives", "origin AS sender", "leaves_origin AS leaves")
-    )
+    joined = HotKeys.find(shortcuts, "sender", "leaves", at_most=at_most).lookup(shortcuts, feeding)
+    return joined.selectExpr("receiver", "needed_by", "arrives", "origin AS sender", "leaves_origin AS leaves")

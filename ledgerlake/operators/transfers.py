@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import is_above, money_sum
@@ -36,16 +36,46 @@ def pass_through_accounts(
 ) -> DataFrame:
     """Days on which an account received a sizeable sum and sent most of it on at once, as a money mule does.
 
-    ``sent`` covers that day and the ``within_days`` after it.
+    Money that leaves is taken from what came on that day or the ``within_days`` before, oldest first, and is counted
+    once. ``sent`` is the part of a day's receipts that left so, and its ``share`` is at most 1.
     """
     dated = transfers.where(F.isnotnull("date"))
     amount, nothing = F.col("amount"), F.lit(None)
     sides = F.stack(F.lit(2), "receiver", amount, nothing, "sender", nothing, amount)
     moves = dated.select("date", sides.alias("account_id", "received", "sent"))
-    daily = moves.groupBy("account_id", "date").agg(*(money_sum(name).alias(name) for name in ("received", "sent")))
-    days_ahead = Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(0, within_days)
+    in_cents = [F.rint(F.zeroifnull(money_sum(name)) * 100).alias(name) for name in ("received", "sent")]
+    history = Window.partitionBy("account_id").orderBy(F.unix_date("date"))
+    too_old = history.rangeBetween(Window.unboundedPreceding, -within_days - 1)
+    daily = moves.groupBy("account_id", "date").agg(*in_cents)
+    daily = daily.withColumns(
+        {"arrived": F.sum("received").over(history), "expired": F.zeroifnull(F.sum("received").over(too_old))}
+    )
+    # An account has one entry per day on which it moved money, however many transfers that took.
+    days = F.sort_array(F.collect_list(F.struct("date", "received", "sent", "arrived", "expired")))
+    ledgers = daily.groupBy("account_id").agg(days.alias("days")).withColumn("spent", _spent_stretches(F.col("days")))
+
+    def overlap(total: Column, stretch: Column) -> Column:
+        start = F.greatest(stretch["start"], F.col("arrived") - F.col("received"))
+        return total + F.greatest(F.least(stretch["end"], F.col("arrived")) - start, F.lit(0.0))
+
+    receipts = ledgers.select("account_id", "spent", F.inline("days")).where(F.col("received") >= 100 * min_received)
     return (
-        daily.withColumn("sent", money_sum("sent", over=days_ahead))
+        receipts.withColumn("sent", F.least(F.aggregate("spent", F.lit(0.0), overlap), F.col("received")))
         .withColumn("share", F.try_divide("sent", "received"))
-        .where((F.col("received") >= min_received) & (F.col("share") >= min_share))
+        .where(F.col("share") >= min_share)
+        .selectExpr("account_id", "date", "received / 100 AS received", "sent / 100 AS sent", "share")
     )
+
+
+def _spent_stretches(days: Column) -> Column:
+    """With an account's receipts laid end to end, the ``start`` and ``end`` of what each day's outflow uses up."""
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), end.alias("end")))
+
+    def spend(stretches: Column, day: Column) -> Column:
+        start = F.greatest(F.element_at(stretches, -1)["end"], day["expired"])
+        return F.concat(stretches, stretch(start, F.least(start + day["sent"], day["arrived"])))
+
+    nothing_yet = stretch(F.lit(0.0), F.lit(0.0)).cast("array<struct<start: double, end: double>>")
+    return F.aggregate(F.filter(days, lambda day: day["sent"] > 0), nothing_yet, spend)

@@ -62,17 +62,34 @@ def transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an account received at least 250 and sent 90% of that on within two days.
 
-    Money that never rests in an account is the mark of a mule.
+    Money that never rests in an account is the mark of a mule. Each outflow counts once, for the oldest receipts.
     """
     return transfers.pass_through_accounts(_transfers(spark, data_dir))
 
 
 PASS_THROUGH_ACCOUNTS_SQL = f"""
-WITH {TRANSFERS},
-inflows AS (SELECT receiver AS account_id, date, {total("amount")} AS received FROM transfers GROUP BY receiver, date)
-SELECT account_id, inflows.date, received, {total("amount")} AS sent, sent / received AS share
-FROM inflows JOIN transfers ON sender = account_id AND transfers.date BETWEEN inflows.date AND inflows.date + 2
-GROUP BY account_id, inflows.date, received HAVING received >= 250 AND share >= 0.9"""
+WITH RECURSIVE {TRANSFERS},
+moves AS (
+    SELECT receiver AS account_id, date, amount AS received, 0 AS sent FROM transfers
+    UNION ALL SELECT sender, date, 0, amount FROM transfers),
+days AS (
+    SELECT *, row_number() OVER history AS number, sum(received) OVER history AS arrived,
+           sum(received) OVER (history RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 3 DAYS PRECEDING) AS expired
+    FROM (SELECT account_id, date, round_even({total("received")} * 100, 0) AS received,
+                 round_even({total("sent")} * 100, 0) AS sent
+          FROM moves WHERE date IS NOT NULL GROUP BY account_id, date)
+    WINDOW history AS (PARTITION BY account_id ORDER BY date)),
+spent (account_id, number, low, high) AS (
+    SELECT DISTINCT account_id, 0::BIGINT, 0::DOUBLE, 0::DOUBLE FROM days
+    UNION ALL
+    SELECT d.account_id, d.number, greatest(high, expired), least(greatest(high, expired) + sent, arrived)
+    FROM spent s JOIN days d ON d.account_id = s.account_id AND d.number = s.number + 1),
+passed AS (
+    SELECT account_id, date, received AS cents,
+           least(sum(greatest(least(high, arrived) - greatest(low, arrived - received), 0)), received) AS cents_sent
+    FROM days JOIN spent USING (account_id) WHERE received >= 25000 GROUP BY account_id, date, received)
+SELECT account_id, date, cents / 100 AS received, cents_sent / 100 AS sent, cents_sent / cents AS share
+FROM passed WHERE share >= 0.9"""
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,16 @@ def test_money_must_leave_soon_and_nearly_whole_to_pass_through(table):
     assert_rows(transfers.pass_through_accounts(table(EDGES, *edges)), [("mule", DAY_ONE, 250.0, 225.0, 0.9)])
 
 
+def test_an_outflow_is_credited_once_and_to_the_oldest_receipts(table):
+    received = {"once": {0: 250.0, 1: 250.0, 2: 250.0}, "split": {0: 100.0, 1: 300.0}, "stale": {0: 900.0, 3: 300.0}}
+    sent = {"once": {2: 250.0}, "split": {1: 200.0, 3: 185.0}, "stale": {3: 5000.0}}
+    edges = [("x", name, DAY_ONE + timedelta(day), moves[day]) for name, moves in received.items() for day in moves]
+    edges += [(name, "y", DAY_ONE + timedelta(day), moves[day]) for name, moves in sent.items() for day in moves]
+    expected = [("once", 0, 250.0, 250.0, 1.0), ("split", 1, 300.0, 285.0, 0.95), ("stale", 3, 300.0, 300.0, 1.0)]
+    found = transfers.pass_through_accounts(table(EDGES, *edges))
+    assert_rows(found, [(name, DAY_ONE + timedelta(day), *sums) for name, day, *sums in expected])
+
+
 def test_a_long_chain_is_one_group_after_few_steps(table, steps, as_if_large):
     chain = [f"n{number:04d}" for number in range(2000)]
     edges = [*pairwise(chain), *(("hub", f"leaf{number}") for number in range(50)), ("y", "x"), ("x", "y")]
@@ -99,6 +109,17 @@ def test_a_long_trail_is_followed_to_its_end_in_few_steps(table, steps):
     assert len(steps) < 30
 
 
+def test_hubs_that_also_pay_a_long_trail_do_not_slow_it_down(table, monkeypatch):
+    rounds, earliest = [], trails._earliest
+    monkeypatch.setattr(trails, "_earliest", lambda *tables: rounds.append(1) or earliest(*tables))
+    edges = [(f"n{n}", f"n{n + 1}", DAY_ONE, 10.0 if n else 9000.0) for n in range(600)]
+    # One hub never receives anything. The other does, but only from the end of the trail.
+    edges += [(hub, f"n{n}", DAY_ONE, 10.0) for hub in ("a hub", "b hub") for n in range(601)]
+    edges += [("n600", "b hub", DAY_ONE, 10.0)]
+    assert_rows(trails.trace_money(table(EDGES, *edges)), plain_trace(edges))
+    assert len(rounds) < 25
+
+
 def test_shortcuts_never_reach_further_than_the_transfers(table, as_if_large, monkeypatch):
     monkeypatch.setattr(trails, "_STEPS_BEFORE_SHORTCUTS", 0)
     random = Random(9)
