@@ -82,6 +82,7 @@ INPUT_TABLES = {
     "account_changes": ACCOUNT_CHANGES,
     "bank_transactions": BANK_TRANSACTIONS,
     "policy_files": POLICY_FILES,
+    "policy_revisions": columns(revision_id=LONG, file=TEXT, text=TEXT),
     "policy_questions": QUESTIONS,
     "stop_words": STOP_WORDS,
 }
@@ -89,6 +90,7 @@ INPUT_TABLES = {
 LAKE_TABLES = {
     ("bronze", "payments"): PAYMENTS,
     ("bronze", "accounts"): ACCOUNTS,
+    ("bronze", "account_changes"): ACCOUNT_CHANGES,
     ("bronze", "bank_transactions"): columns(BANK_TRANSACTIONS, date=TEXT),
     ("silver", "payments"): FLAGGED_PAYMENTS,
     ("silver", "fraud_alerts"): FLAGGED_PAYMENTS,
@@ -106,7 +108,7 @@ LAKE_TABLES = {
     ("gold", "account_balances"): columns(account_type=TEXT, account_count=LONG, total_balance=DOUBLE),
     ("gold", "quality_report"): columns(check_name=TEXT, table_name=TEXT, passed=BOOLEAN, value=LONG),
     ("quarantine", "payments"): columns(PAYMENTS, reasons=TEXT),
-    ("quarantine", "payment_lines"): columns(file=TEXT, line=TEXT),
+    ("quarantine", "payment_lines"): columns(file=TEXT, line=TEXT, reason=TEXT),
 }
 
 

@@ -29,30 +29,40 @@ class CsvDrop(NamedTuple):
     rows: DataFrame
     """``file`` and the declared columns of every good line."""
     rejected: DataFrame
-    """``file`` and raw ``line`` of every other line, apart from headers and empty lines."""
+    """``file``, raw ``line`` and ``reason`` of every other line, apart from headers and empty lines.
+
+    The reason is ``layout`` if the line doesn't split into the declared fields, or else the first bad number's name.
+    """
 
 
 def read_csv_drop(spark: SparkSession, folder: str, schema: StructType) -> CsvDrop:
     """Parse every file in ``folder`` by position, skipping its first line whatever that says.
 
     An entry of the folder may itself be a folder of headed part files, as Spark exports them; ``file``
-    is then the name of that entry. Empty fields are null.
+    is then the name of that entry, which may start with a dot or an underscore. Empty fields are null.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The drop folder {folder} does not exist.")
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        _entry_name(files.depth(spark, folder)).alias("file"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("_opens"),
-        F.monotonically_increasing_id().alias("_position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    lines = _read_lines(spark, folder)
+    if copies := files.visible_copies(spark, folder):
+        own_name = F.substr("file", F.lit(len(files.VISIBLE_PREFIX) + 1))
+        lines = lines.unionByName(_read_lines(spark, copies).withColumn("file", own_name))
+    lines = lines.withColumn("_position", F.monotonically_increasing_id())
     # Stored once, because positions are only stable within one scan and both outputs need the parse.
     parsed = materialize(_parse(lines, schema))
     headers = parsed.where("_opens IS NOT NULL").groupBy("_opens").agg(F.min("_position").alias("_position"))
     body = parsed.join(headers, "_position", "left_anti")
     return CsvDrop(
         rows=body.where("line IS NULL").select("file", *schema.names),
-        rejected=body.where("line != ''").select("file", "line"),
+        rejected=body.where("line != ''").select("file", "line", F.col("_reason").alias("reason")),
+    )
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        _entry_name(files.depth(spark, folder)).alias("file"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("_opens"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
@@ -63,17 +73,17 @@ def _entry_name(folder_depth: int) -> Column:
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the declared columns, and keep ``line`` only where it is not good."""
+    """Add the declared columns, and keep ``line`` only where there is a ``_reason`` to reject it."""
     # \G ties each field to the end of the one before, so splitting stops at the first malformed field.
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     split = lines.withColumn("_fields", fields)
-    is_good = (F.size("_fields") == len(schema)) & (F.array_join("_fields", ",") == F.col("line"))
+    splits_well = (F.size("_fields") == len(schema)) & (F.array_join("_fields", ",") == F.col("line"))
 
     texts = split.withColumns({field.name: _unquoted(F.get("_fields", i)) for i, field in enumerate(schema)})
     values = {field.name: _value(field) for field in schema}
-    for name, value in values.items():
-        is_good &= F.isnull(name) | value.isNotNull()
-    return texts.withColumns({**values, "line": F.when(~is_good, F.col("line"))}).drop("_fields")
+    bad_numbers = [F.when(F.isnotnull(name) & value.isNull(), name) for name, value in values.items()]
+    judged = texts.withColumns({**values, "_reason": F.coalesce(F.when(~splits_well, "layout"), *bad_numbers)})
+    return judged.withColumn("line", F.when(F.isnotnull("_reason"), F.col("line"))).drop("_fields")
 
 
 def _unquoted(field: Column) -> Column:

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.runtime import from_records
+from ledgerlake.runtime import for_each, from_records, workspace
+
+VISIBLE_PREFIX = "visible-"
+# What Spark and Hadoop leave beside data files: commit markers, work folders, checksums and unfinished uploads.
+_BOOKKEEPING = re.compile(
+    r"_(SUCCESS|temporary|spark_metadata|metadata|common_metadata|(started|committed)_\d+)"
+    r"|\.spark-staging-.*|\..*\.crc|.*\._COPYING_"
+)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +55,36 @@ def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in statuses if status.getLen() == 0 and status.isFile()]
 
 
+def visible_copies(spark: SparkSession, folder: str, suffix: str = "") -> str | None:
+    """A scratch folder with a copy of each entry that Spark's readers would skip, or None if there is no such entry.
+
+    They skip names that start with a dot or an underscore, even when given the full path, so each copy's name starts
+    with ``VISIBLE_PREFIX``. Only names that end in ``suffix`` are copied, and never Spark's own bookkeeping.
+    """
+    file_system, pattern = _resolve(spark, f"{folder}/[._]*")
+    entries = {status.getPath().getName(): status.getPath() for status in file_system.globStatus(pattern) or []}
+    hidden = [path for name, path in entries.items() if name.endswith(suffix) and not _BOOKKEEPING.fullmatch(name)]
+    if not hidden:
+        return None
+    copies = workspace(spark, "hidden_files")
+
+    def copy(source) -> None:
+        target = _resolve(spark, f"{copies}/{VISIBLE_PREFIX}{source.getName()}")
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(file_system, source, *target, False, file_system.getConf())
+
+    for_each(copy, hidden)
+    return copies
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path, which must be free."""
+    file_system, location = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def decoded_name(encoded: Column) -> Column:
     """A file name as it is on disk, from the URL-encoded one in ``_metadata``, where a plus is no space."""
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -30,13 +30,20 @@ class Load(NamedTuple):
 
 
 class AppendTable:
-    """A table that holds the rows of all its loads."""
+    """A table that holds the rows of all its loads.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    With ``merge_after``, every so many loads are copied into one bundle, and so many bundles into a larger one. A
+    read of the whole table then opens a logarithmic number of folders, however many micro-batches have added to it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (), merge_after: int = 0
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.merge_after = merge_after
         self._known: list[Load] = []
 
     def loads(self) -> list[Load]:
@@ -64,11 +71,18 @@ class AppendTable:
         writer.parquet(self._folder(number), "overwrite", self.partition_by)
         files.create_marker(self.spark, f"{self.path}/_loads/{number:012d}-{quote(load, safe='')}")
         self._known = [*done, Load(number, load)]
+        self._bundle(end=number + 1)
         return True
 
+    def folder_of(self, load: str) -> str:
+        """The folder that holds a completed load."""
+        return next(self._folder(done.number) for done in self.loads() if done.name == load)
+
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The rows of all completed loads, or of some."""
-        return self.read_numbered(self.loads() if loads is None else loads).select(self.schema.names)
+        if loads is None:
+            return self._read_range(0, len(self.loads()))
+        return self.read_numbered(loads).select(self.schema.names)
 
     def read_numbered(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, each with the ``load_number`` that brought it."""
@@ -78,6 +92,31 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self._folder(load.number) for load in loads))
 
+    def _bundle(self, end: int) -> None:
+        """Write the largest bundle that ends here, if any does. One that is missing only makes reads slower."""
+        size = 1
+        while self.merge_after > 1 and end % (size * self.merge_after) == 0:
+            size *= self.merge_after
+        if size > 1:
+            name, rows = f"{end - size}-{end}", self._read_range(end - size, end)
+            rows.hint("rebalance").write.parquet(f"{self.path}/bundles/{name}", "overwrite")
+            files.create_marker(self.spark, f"{self.path}/_bundles/{name}")
+
+    def _read_range(self, start: int, end: int) -> DataFrame:
+        """The rows of consecutive loads, from the largest bundles that hold them."""
+        names = files.names_in(self.spark, f"{self.path}/_bundles") if 1 < self.merge_after <= end else []
+        spans = sorted(tuple(map(int, name.split("-"))) for name in names)
+        reach = {first: last for first, last in spans if last <= end}
+        done, bundles, single = self.loads(), [], []
+        while start < end:
+            if start in reach:
+                bundles.append(f"{self.path}/bundles/{start}-{reach[start]}")
+            else:
+                single.append(done[start])
+            start = reach.get(start, start + 1)
+        rows = self.read(single)
+        return rows.unionByName(self.spark.read.schema(self.schema).parquet(*bundles)) if bundles else rows
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_NUMBER}={number}"
 

@@ -16,10 +16,15 @@ SUFFIX = ".md"
 
 
 def read_policy_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file`` and whole UTF-8 ``text`` of each Markdown file in a folder.
+    """``file`` and whole UTF-8 ``text`` of each Markdown file in a folder, also of ``_draft.md`` and ``.old.md``."""
+    policies = _read_visible(spark, folder)
+    if copies := files.visible_copies(spark, folder, SUFFIX):
+        own_name = F.substr("file", F.lit(len(files.VISIBLE_PREFIX) + 1))
+        policies = policies.unionByName(_read_visible(spark, copies).withColumn("file", own_name))
+    return policies
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
+
+def _read_visible(spark: SparkSession, folder: str) -> DataFrame:
     contents = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}").select(
         files.decoded_name(F.col("_metadata.file_name")).alias("file"), F.col("value").alias("text")
     )
@@ -29,10 +34,11 @@ def read_policy_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_documents(policy_files: DataFrame) -> DataFrame:
-    """``file``, ``title`` and cleaned ``text`` of the Markdown files in a table of files."""
+    """``file``, ``title`` and cleaned ``text`` of the Markdown files in a table of files, and its other columns."""
     stem = F.left("file", F.length("file") - len(SUFFIX))
+    others = policy_files.drop(*POLICY_FILES.names).columns
     return policy_files.where(F.col("file").endswith(SUFFIX)).select(
-        "file", F.translate(stem, "_", " ").alias("title"), clean_text("text").alias("text")
+        "file", F.translate(stem, "_", " ").alias("title"), clean_text("text").alias("text"), *others
     )
 
 

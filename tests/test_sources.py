@@ -147,7 +147,16 @@ class TestCsvDrop:
         (tmp_path / "a b+c%.csv").write_bytes(line_end.join(lines).encode())
         drop = read_csv_drop(spark, str(tmp_path), PAYMENTS)
         assert_rows(drop.rows, [("a b+c%.csv", *values) for values in self.GOOD_LINES.values()] * 2)
-        assert_rows(drop.rejected, [("a b+c%.csv", line) for line in self.BAD_LINES])
+        reasons = ["step", *["layout"] * 8, *["amount"] * 8, *["step"] * 5]
+        assert_rows(drop.rejected, [("a b+c%.csv", *bad) for bad in zip(self.BAD_LINES, reasons, strict=True)])
+
+    @pytest.mark.parametrize("names", [["_late.csv"], ["_late.csv", ".dot.csv", "plain.csv"]])
+    def test_hidden_names_are_loaded_but_markers_are_not(self, spark, tmp_path, names):
+        for name in [*names, "_SUCCESS", "_committed_17", ".gone.csv.crc"]:
+            (tmp_path / name).write_text("header\n1,A,1,C1,1,1,0\nbad\n")
+        drop = read_csv_drop(spark, str(tmp_path), PAYMENTS)
+        assert_rows(drop.rows.select("file", "step"), [(name, 1) for name in names])
+        assert_rows(drop.rejected, [(name, "bad", "layout") for name in names])
 
     def test_exactly_the_first_line_of_each_file_is_skipped(self, spark, tmp_path):
         line = "1,A,1,C1,1,1,0\n"
@@ -276,3 +285,20 @@ class TestSampleData:
         events = sample_data.sample_events(sample_data.ticks(spark, 500))
         assert_rows(events.agg(F.count_distinct("event_id"), F.min("event_ts")), [(500, "2026-03-02T00:00:00+00:00")])
         assert sample_data.sample_events(spark.readStream.format("rate").load()).dtypes == events.dtypes
+
+
+def test_a_policy_folder_gives_the_same_documents_as_a_table_of_its_files(spark, table, tmp_path):
+    contents = {"_draft.md": "one", ".b.md": "two", "_.md": "", "_a b%+.md": "three", "c.md": "four", "_d.txt": "five"}
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text)
+    from_table = as_documents(table(columns(file=TEXT, text=TEXT), *contents.items()))
+    assert_rows(as_documents(read_policy_folder(spark, str(tmp_path))), rows_of(from_table))
+
+
+def test_a_table_of_many_loads_is_read_from_a_few_bundles(spark, table, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), PAIRS, merge_after=2)
+    for number in range(7):
+        stored.append(table(PAIRS, ("a", number)), f"load {number}")
+    rows = AppendTable(spark, str(tmp_path), PAIRS, merge_after=2).read()
+    assert_rows(rows, [("a", number) for number in range(7)])
+    assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 3
