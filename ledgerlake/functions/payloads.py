@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from ledgerlake.functions.money import finite
 from ledgerlake.schemas import EVENTS, LONG, TEXT, columns
 
+_SEAL = "end_of_payload"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -26,17 +27,34 @@ def with_decoded_event(records: DataFrame, fields: Sequence[str] = tuple(EVENTS.
     Absent and wrongly typed fields are null. All are null unless the payload is exactly one JSON object.
     """
     # Variants keep each value's JSON type. A string field would silently accept numbers and objects.
-    envelope = ArrayType(columns(**dict.fromkeys(fields, VariantType()), end_of_payload=LONG))
+    parsed = _with_parsed(records, columns(**dict.fromkeys([*fields, _SEAL], VariantType())))
+    readers = {name: _text if EVENTS[name].dataType == TEXT else _number for name in fields}
+    return parsed.withColumns({name: read(F.col("_parsed")[name]) for name, read in readers.items()}).drop("_parsed")
+
+
+def with_payload_fields(records: DataFrame) -> DataFrame:
+    """Add the payload's top-level ``fields``, each a ``key`` and a variant ``value``; null unless it is one object.
+
+    Of a name that repeats, the last counts.
+    """
+    names = F.map_keys("_parsed")
+
+    def is_last(field: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), field["key"])
+
+    parsed = _with_parsed(records, MapType(TEXT, VariantType()))
+    return parsed.withColumn("fields", F.filter(F.map_entries("_parsed"), is_last)).drop("_parsed")
+
+
+def _with_parsed(records: DataFrame, shape: DataType) -> DataFrame:
     # Spark stops reading after the first JSON value and ignores whatever follows. So the payload is
     # parsed inside a list that ends with its own hash, which is only reached if nothing else is there.
     seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
     # The generator keeps the optimizer from repeating the parse in each later filter.
-    parsed = records.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, envelope, _STRICT_JSON))))
-    is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["end_of_payload"] == seal)
-    parsed = parsed.withColumn("_parsed", F.when(is_whole, F.get("_parsed", 0)))
-    readers = {name: _text if EVENTS[name].dataType == TEXT else _number for name in fields}
-    return parsed.withColumns({name: read(F.col("_parsed")[name]) for name, read in readers.items()}).drop("_parsed")
+    parsed = records.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, ArrayType(shape), _STRICT_JSON))))
+    is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)[_SEAL].try_cast(LONG) == seal)
+    return parsed.withColumn("_parsed", F.when(is_whole, F.get("_parsed", 0)))
 
 
 def _text(value: Column) -> Column:

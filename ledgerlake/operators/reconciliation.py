@@ -54,23 +54,22 @@ def reconcile(payments: DataFrame, events: DataFrame, origin: datetime = FIRST_S
 def settlement_differences(payments: DataFrame, events: DataFrame, origin: datetime = FIRST_STEP_START) -> DataFrame:
     """Payments that were settled at another amount than their event announced.
 
-    A pair is reported only where it is beyond doubt: once equal amounts are matched, it is the only
-    payment and the only event left of that customer, type and hour.
+    Once equal amounts are matched, there is one row for each customer, type and hour with both ``events`` and
+    ``payments`` left. With one of each, its ``status`` is ``paired``. Otherwise it is ``ambiguous``: nothing tells
+    which belongs to which, and the amounts are totals.
     """
     spare = F.col("batch") - F.col("stream")
-    one_each = (F.sum(F.when(spare > 0, spare)) == 1) & (F.sum(F.when(spare < 0, spare)) == -1)
+    unmatched = _counts_on_both_sides(payments, events, origin).where(F.expr(_CAN_MATCH) & (spare != 0))
+    left_over = {"events": F.when(spare < 0, -spare), "payments": F.when(spare > 0, spare)}
+    amounts = {"announced_amount": F.expr("amount * events"), "settled_amount": F.expr("amount * payments")}
     return (
-        _counts_on_both_sides(payments, events, origin)
-        .where(F.expr(_CAN_MATCH) & (spare != 0))
+        unmatched.withColumns(left_over)
+        .withColumns(amounts)
         .groupBy(*_OCCASION)
-        .agg(
-            F.max(F.when(spare < 0, F.col("amount"))).alias("announced_amount"),
-            F.max(F.when(spare > 0, F.col("amount"))).alias("settled_amount"),
-            one_each.alias("one_each"),
-        )
-        .where("one_each")
-        .drop("one_each")
+        .agg(*(F.sum(name).alias(name) for name in left_over), *(money_sum(name).alias(name) for name in amounts))
+        .where("events > 0 AND payments > 0")
         .withColumn("difference", F.round(F.col("settled_amount") - F.col("announced_amount"), 2))
+        .withColumn("status", F.expr("IF(events = 1 AND payments = 1, 'paired', 'ambiguous')"))
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import quality, reconciliation
+from ledgerlake.operators import payload_drift, quality, reconciliation
 from ledgerlake.operators.fraud import flag_payments
 from ledgerlake.plans.medallion import validate_payments
 from ledgerlake.queries.sql_parts import DAY, DISTINCT_EVENTS, GOLD, LANDED, SILVER, total
@@ -134,17 +134,20 @@ FROM paired GROUP BY day, type"""
 def settlement_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that were settled at another amount than their event announced.
 
-    They explain part of the gap between streamed and batch totals.
+    They explain part of the gap between streamed and batch totals. Where several events or payments of one customer,
+    type and hour are left over, they share a row with the status ``ambiguous``.
     """
     return reconciliation.settlement_differences(*read_tables(spark, data_dir, "payments", "payment_events"))
 
 
 SETTLEMENT_DIFFERENCES_SQL = f"""
 WITH {_PAIRED}
-SELECT step, customer_id, type, max(amount) FILTER (NOT in_batch) AS announced_amount,
-       max(amount) FILTER (in_batch) AS settled_amount, round(settled_amount - announced_amount, 2) AS difference
+SELECT step, customer_id, type, count(*) FILTER (NOT in_batch) AS events, count(*) FILTER (in_batch) AS payments,
+       {total("CASE WHEN NOT in_batch THEN amount END")} AS announced_amount,
+       {total("CASE WHEN in_batch THEN amount END")} AS settled_amount,
+       round(settled_amount - announced_amount, 2) AS difference, if(count(*) = 2, 'paired', 'ambiguous') AS status
 FROM paired WHERE NOT has_match AND COLUMNS(['step', 'customer_id', 'type', 'amount']) IS NOT NULL
-GROUP BY step, customer_id, type HAVING count(*) FILTER (in_batch) = 1 AND count(*) = 2"""
+GROUP BY step, customer_id, type HAVING count(DISTINCT in_batch) = 2"""
 
 
 def stream_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +164,37 @@ SELECT event_id, count(*) AS records, count(DISTINCT (event_ts, type, amount, cu
        min(sequence_number) AS landed_sequence_number, first(amount ORDER BY sequence_number) AS landed_amount,
        last(amount ORDER BY sequence_number) AS latest_amount
 FROM decoded WHERE event_id IS NOT NULL GROUP BY event_id HAVING versions > 1"""
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, which fields the raw stream payloads have and of which JSON type.
+
+    Decoding silently drops extra fields and nulls wrongly typed ones, so a producer's change shows only here.
+    """
+    return payload_drift.schema_drift(on_all_cores(read_table(spark, data_dir, "stream_records")))
+
+
+PAYLOAD_SCHEMA_DRIFT_SQL = f"""
+WITH objects AS (
+    SELECT sequence_number, make_timestamp(epoch_us(arrival_ts))::DATE AS arrival_date,
+           CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS object
+    FROM stream_records),
+sightings AS (
+    SELECT sequence_number, arrival_date, entry.key AS field, entry.id::BIGINT AS place,
+           CASE WHEN entry.type = 'VARCHAR' THEN 'string'
+                WHEN entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(entry.type) END AS seen
+    FROM objects, json_each(object) entry
+    UNION ALL
+    SELECT sequence_number, arrival_date, unnest({list(payload_drift.DECLARED_TYPES)}), -1, 'absent'
+    FROM objects WHERE object IS NOT NULL
+    UNION ALL
+    SELECT sequence_number, arrival_date, NULL, -1, 'unreadable' FROM objects WHERE object IS NULL),
+observations AS (
+    SELECT sequence_number, arrival_date, field, arg_max(seen, place) AS json_type FROM sightings GROUP BY ALL)
+SELECT arrival_date, field, json_type,
+       CASE WHEN field IS NULL THEN 'unreadable'
+            WHEN field NOT IN {tuple(payload_drift.DECLARED_TYPES)} THEN 'undeclared'
+            WHEN json_type IN ('null', 'absent') THEN 'missing'
+            WHEN json_type = if(field = 'amount', 'number', 'string') THEN 'ok' ELSE 'wrong_type' END AS status,
+       count(*) AS records, min(sequence_number) AS first_sequence_number
+FROM observations GROUP BY arrival_date, field, json_type"""
