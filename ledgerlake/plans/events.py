@@ -50,11 +50,11 @@ def compact_landing(zone: LandingZone, lake: Lake) -> DataFrame:
     """Replace the lake's silver ``payment_events`` with all landed events, typed and stored by UTC event date.
 
     A date gets one file, or several of a good size if it is busy. Events without a readable time are kept
-    under a null date.
+    under a null date. The old table stays until the new one is complete; the zone only grows, so no date is left over.
     """
     path = f"{lake.root}/silver/payment_events"
     events = with_event_time(zone.read()).withColumn("event_date", utc_date("event_time"))
-    writer = events.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "static")
+    writer = events.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", "event_date")
     return files.read_or_empty(zone.spark, path, SILVER_EVENTS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.functions.payloads import with_decoded_event
 from ledgerlake.models.fraud import train_event_model
@@ -10,7 +11,8 @@ from ledgerlake.operators.reports import saved_query
 from ledgerlake.plans.events import compact_landing, events_by_date, run_events
 from ledgerlake.queries.lake import RUN_TIME
 from ledgerlake.queries.sql_parts import CURRENT_ACCOUNTS, DISTINCT_EVENTS, EVENT_TIME, LANDED, SILVER, ranked, total
-from ledgerlake.runtime import on_all_cores, workspace
+from ledgerlake.runtime import for_each, workspace
+from ledgerlake.schemas import EVENTS
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.inputs import read_table, stream_table
 from ledgerlake.sources.lake import Lake
@@ -21,7 +23,7 @@ from ledgerlake.streaming.landing import Drain
 from ledgerlake.streaming.monitors import CustomerTotals, HeavyCustomers, HourlyVolume, LatenessReport
 from ledgerlake.streaming.records import BoundedDeduplication
 from ledgerlake.streaming.sessions import CustomerSessions
-from ledgerlake.streaming.topic import Publisher
+from ledgerlake.streaming.topic import Publisher, Sink
 
 _EVENT_TOTALS = f"""count(*) AS event_count, {total("amount")} AS event_amount,
        count(*) FILTER (fraud_flag = 'Yes') AS flagged_count"""
@@ -51,6 +53,28 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_decoded_event(records, ["event_id"]).select("partition_key", "event_id", "payload")
 
 
+def stream_publish_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events as read back from two sinks of the caller's choice: gzipped JSON lines, and ORC files.
+
+    Both must hold the same records, with case, white space and the difference between null and empty intact.
+    """
+
+    def published(sink: Sink) -> DataFrame:
+        records = Publisher(spark, workspace(spark, "publisher"), sink=sink).run(_events(spark, data_dir)).read()
+        return with_decoded_event(records).select(F.lit(sink.format).alias("sink"), "partition_key", *EVENTS.names)
+
+    sinks = Sink("json", workspace(spark, "json"), {"compression": "gzip"}), Sink("orc", workspace(spark, "orc"))
+    as_json, as_orc = for_each(published, sinks)
+    return as_json.unionByName(as_orc)
+
+
+STREAM_PUBLISH_TO_SINK_SQL = """
+SELECT unnest(['json', 'orc']) AS sink, customer_id AS partition_key,
+       * REPLACE (CASE WHEN isfinite(amount) THEN amount END AS amount)
+FROM payment_events WHERE customer_id != ''
+"""
+
+
 def stream_direct_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contents of each hour folder, after a backfill without a topic that lands events by their own time.
 
@@ -111,7 +135,7 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
     State stays bounded on an endless stream. No event is lost, but a resend after 24 hours may get through.
     """
-    job = BoundedDeduplication(spark, workspace(spark, "deduplication")).run(_records_in_order(spark, data_dir))
+    job = BoundedDeduplication(spark, workspace(spark, "deduplication")).in_order().run(_backlog(spark, data_dir))
     return job.read().select("sequence_number", "event_id", "arrival_ts")
 
 
@@ -275,13 +299,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "payment_events")
 
 
-def _records_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table's files are in no known order, so they form one micro-batch, which the job puts in order."""
-    records = stream_table(spark, data_dir, "stream_records", batch_bytes=None)
-    return on_all_cores(records, like=read_table(spark, data_dir, "stream_records"))
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "stream_records", batch_bytes=None)
 
 
 def _drained(spark: SparkSession, data_dir: str) -> LandingZone:
     zone = LandingZone.scratch(spark)
-    Drain(spark, workspace(spark, "drain"), zone).run(_records_in_order(spark, data_dir))
+    Drain(spark, workspace(spark, "drain"), zone).in_order().run(_backlog(spark, data_dir))
     return zone

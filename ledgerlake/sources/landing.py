@@ -43,7 +43,7 @@ class LandingZone:
         """Add events to the folders of their ``folder_time``: one file per hour, more for a busy hour.
 
         With ``may_be_landed``, events that those folders hold already are left out. That makes it safe to
-        repeat a write that may have been stopped at any point.
+        repeat a write that may have been stopped at any point. No other folder is listed or read.
         """
         date = utc_date("folder_time")
         rows = events.withColumns({"amount": finite("amount"), "folder_time": folder_time}).select(
@@ -53,10 +53,11 @@ class LandingZone:
             _digits(F.day(date), 2).alias("day"),
             _digits(F.pmod(period_number("folder_time", HOUR), F.lit(24)), 2).alias("hour"),
         )
-        if may_be_landed and files.exists(self.spark, self.path):
-            first, last = rows.agg(F.min(_landing_hour()), F.max(_landing_hour())).first()
-            landed = self.read().where(F.col("landing_hour").between(first, last))
-            rows = rows.join(landed, "event_id", "left_anti")
+        if may_be_landed:
+            hours = rows.select(*_FOLDERS).distinct().collect()
+            folders = ["/".join([self.path, *(f"{name}={hour[name]}" for name in _FOLDERS)]) for hour in hours]
+            if written := [folder for folder in folders if files.exists(self.spark, folder)]:
+                rows = rows.join(self.spark.read.schema(EVENTS).json(written, mode="FAILFAST"), "event_id", "left_anti")
         with default_settings(rows.sparkSession, _TASK_SIZES):
             rows.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).json(
                 self.path, mode="append", ignoreNullFields=False

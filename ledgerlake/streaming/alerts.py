@@ -56,8 +56,15 @@ class VelocityAlerts(AggregateJob):
         )
 
 
+@dataclass
 class TransferCashOuts(StreamJob):
-    """Transfers that the same customer cashes out for the same amount within an hour, whichever comes first."""
+    """Transfers that the same customer cashes out for the same amount within an hour, whichever comes first.
+
+    One customer may move one amount over and over within an hour. So cash-outs are dealt to ``lanes`` by event id,
+    and a transfer waits in each lane. The number is part of the saved state, and must stay the same on a restart.
+    """
+
+    lanes: int = 4
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         def side(event_type: str) -> DataFrame:
@@ -70,9 +77,11 @@ class TransferCashOuts(StreamJob):
         # The hour is part of the join key, so an event meets only its neighbours in time, and a busy
         # customer's state is spread out. A transfer waits in its own hour and in the next.
         transfers = side("TRANSFER").withColumn("hour", F.explode(F.array("hour", F.col("hour") + 1)))
+        transfers = transfers.withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+        cash_outs = side("CASH_OUT").withColumn("lane", F.pmod(F.hash("cash_out_event_id"), F.lit(self.lanes)))
         delay = F.col("cash_out_time") - F.col("transfer_time")
         pairs = (
-            transfers.join(side("CASH_OUT"), ["customer_id", "amount", "hour"])
+            transfers.join(cash_outs, ["customer_id", "amount", "hour", "lane"])
             .where(delay.between(0, HOUR))
             .withColumn("delay_seconds", floor_div(delay, SECOND))
         )
@@ -94,7 +103,7 @@ class AlertEnrichment(StreamJob):
 
     @cached_property
     def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/alerts", _ENRICHED)
+        return self._batch_table("alerts", _ENRICHED)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         history = store(payment_history(self.payments), f"{self.folder}/history")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.runtime import default_settings, is_local, shuffle_partitions, temporary_settings
 from ledgerlake.sources import files
-from ledgerlake.sources.loads import KeyedTable
+from ledgerlake.sources.loads import AppendTable, KeyedTable
 
 # Remembered event ids outgrow the heap, so state lives in RocksDB, and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -25,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 1
+_BATCHES_PER_BUNDLE = 32
 # A query copies the session's settings as it starts, so jobs in several threads start one at a time.
 _STARTING = threading.Lock()
 
@@ -83,20 +84,28 @@ class StreamJob(ABC):
     def _appended(self, name: str, schema: StructType) -> DataFrame:
         return files.read_or_empty(self.spark, f"{self.folder}/{name}", schema)
 
+    def _batch_table(self, name: str, schema: StructType) -> AppendTable:
+        """A table to which each micro-batch adds a load."""
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, merge_after=_BATCHES_PER_BUNDLE)
+
     def _each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, with a load name that is the same if the batch is replayed.
 
         The batch is stored first, over the previous one. It can then be read several times without running
         the stream's stateful steps again, and joins are planned knowing its size.
         """
-        staging = f"{self.folder}/staging/{name}"
 
         def stage(batch: DataFrame, number: int) -> None:
-            batch.write.parquet(staging, "overwrite")
-            handle(self.spark.read.schema(batch.schema).parquet(staging), _load_name(number))
+            handle(self._staged(batch, name), _load_name(number))
 
         return self._launch(rows.writeStream.foreachBatch(stage), name)
 
+    def _staged(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows of this micro-batch over those of the previous one, and continue from there."""
+        staging = f"{self.folder}/staging/{name}"
+        rows.write.parquet(staging, "overwrite")
+        return self.spark.read.schema(rows.schema).parquet(staging)
+
 
 class AggregateJob(StreamJob):
     """Keeps a stored table equal to a streaming aggregate, by upserting the rows that each batch changes."""

@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.operators.events import once_per_event
 from ledgerlake.runtime import run_together
 from ledgerlake.schemas import LONG, TEXT, columns
+from ledgerlake.sources import files
 from ledgerlake.sources.landing import LandingZone
 from ledgerlake.sources.loads import AppendTable
+from ledgerlake.streaming.backlog import OrderedJob
 from ledgerlake.streaming.job import StreamJob
 from ledgerlake.streaming.records import BAD_RECORDS, bad_records, first_records, records_and_new_ids
 
@@ -21,16 +23,13 @@ _RECEIPTS = columns(received=LONG, landed=LONG)
 _TALLIES = columns(shard_id=TEXT, records=LONG, landed=LONG, rejected=LONG, last_sequence_number=LONG)
 
 
-@dataclass
-class _Lander:
-    """Appends one run's micro-batches to a landing zone. Only a run's first batch can be a replay."""
-
-    zone: LandingZone
-    is_first_batch: bool = True
-
-    def land(self, events: DataFrame, folder_time: str) -> None:
-        self.zone.append(events, F.col(folder_time), may_be_landed=self.is_first_batch)
-        self.is_first_batch = False
+def _land(zone: LandingZone, job_folder: str, load: str, events: DataFrame, folder_time: str) -> None:
+    """Append a micro-batch to the zone. Only one that was begun before looks at what has landed already."""
+    begun = f"{job_folder}/begun/{load}"
+    is_replay = files.exists(zone.spark, begun)
+    if not is_replay:
+        files.create_marker(zone.spark, begun)
+    zone.append(events, F.col(folder_time), may_be_landed=is_replay)
 
 
 @dataclass
@@ -42,11 +41,11 @@ class DirectLanding(StreamJob):
 
     @cached_property
     def _receipts(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/receipts", _RECEIPTS)
+        return self._batch_table("receipts", _RECEIPTS)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         folder_time = F.current_timestamp() if self.folder_time is None else self.folder_time
-        new_events, lander = once_per_event(source).withColumn("folder_time", folder_time), _Lander(self.zone)
+        new_events = once_per_event(source).withColumn("folder_time", folder_time)
         # One empty row per event received, so that repeats are counted although they are dropped.
         receipts = source.select(F.lit(True).alias("received"))
 
@@ -54,7 +53,8 @@ class DirectLanding(StreamJob):
             is_event = F.isnull("received")
             counts = batch.agg(F.count("received").alias("received"), F.count_if(is_event).alias("landed"))
             run_together(
-                lambda: lander.land(batch.where(is_event), "folder_time"), lambda: self._receipts.append(counts, load)
+                lambda: _land(self.zone, self.folder, load, batch.where(is_event), "folder_time"),
+                lambda: self._receipts.append(counts, load),
             )
 
         return [self._each_batch(new_events.unionByName(receipts, allowMissingColumns=True), "landing", store)]
@@ -68,32 +68,38 @@ class DirectLanding(StreamJob):
 
 
 @dataclass
-class Drain(StreamJob):
+class Drain(OrderedJob):
     """Lands the first record of every event in the folder of its arrival hour, and quarantines bad records.
 
-    Records must come in order of sequence number from one micro-batch to the next; within one, any order
-    will do. Ids are never forgotten, so a resend is dropped however late it comes.
+    Ids are never forgotten, so a resend is dropped however late it comes. Within a micro-batch any order will do,
+    but batches must rise in sequence number, which ``in_order`` sees to. If a record of a landed event turns up
+    below what earlier batches reached, the wrong one may have landed: the job fails, unless ``strict_order`` is off.
     """
 
     zone: LandingZone
     allow_empty_id: bool = False
+    strict_order: bool = True
+
+    def position(self) -> Column:
+        return F.col("sequence_number")
 
     @cached_property
     def quarantine(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/quarantine", BAD_RECORDS)
+        return self._batch_table("quarantine", BAD_RECORDS)
 
     @cached_property
     def _tallies(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/tallies", _TALLIES)
+        return self._batch_table("tallies", _TALLIES)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        lander = _Lander(self.zone)
-
         def store(batch: DataFrame, load: str) -> None:
+            if self.strict_order and not self._tallies.has(load):
+                self._check_order(batch)
+            winners = self._staged(first_records(batch, ["sequence_number"]), "winners")
             run_together(
-                lambda: lander.land(first_records(batch, ["sequence_number"]), "arrival_ts"),
+                lambda: _land(self.zone, self.folder, load, winners, "arrival_ts"),
                 lambda: self.quarantine.append(bad_records(batch), load),
-                lambda: self._tallies.append(_tally(batch), load),
+                lambda: self._tallies.append(_tally(batch, winners), load),
             )
 
         return [self._each_batch(records_and_new_ids(source, allow_empty_id=self.allow_empty_id), "drain", store)]
@@ -116,12 +122,20 @@ class Drain(StreamJob):
             F.max("last_sequence_number").alias("last_sequence_number"),
         )
 
+    def _check_order(self, batch: DataFrame) -> None:
+        reached = self._tallies.read().agg(F.max("last_sequence_number")).first()[0] if self._tallies.loads() else None
+        behind = batch.where(F.col("sequence_number") < F.lit(reached)).dropna(subset="event_id")
+        if behind.isEmpty():
+            return
+        if record := behind.join(batch.where("is_new").select("event_id"), "event_id", "left_anti").first():
+            raise ValueError(f"Record {record.sequence_number} of a landed event came after record {reached}.")
+
 
-def _tally(batch: DataFrame) -> DataFrame:
+def _tally(batch: DataFrame, winners: DataFrame) -> DataFrame:
     """Per shard, how many of a micro-batch's records there are, how many land and how many are bad."""
     records = batch.where(F.isnull("is_new")).withColumn("is_bad", F.isnull("event_id"))
-    landed = first_records(batch.select("event_id", "is_new", "sequence_number", "shard_id"), ["sequence_number"])
-    outcomes = records.unionByName(landed.withColumn("has_landed", F.lit(True)), allowMissingColumns=True)
+    landed = winners.select("shard_id", F.lit(True).alias("has_landed"))
+    outcomes = records.unionByName(landed, allowMissingColumns=True)
     return outcomes.groupBy("shard_id").agg(
         F.count("is_bad").alias("records"),
         F.count("has_landed").alias("landed"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,9 +21,11 @@ from ledgerlake.operators.events import once_per_event, thin_repeats
 from ledgerlake.runtime import run_together
 from ledgerlake.schemas import EVENTS, LONG, TEXT, TIMESTAMP, columns
 from ledgerlake.sources.loads import AppendTable
-from ledgerlake.streaming.job import StreamJob
+from ledgerlake.streaming.backlog import OrderedJob
 
 BAD_RECORDS = columns(sequence_number=LONG, shard_id=TEXT, arrival_ts=TIMESTAMP, payload=TEXT)
+_ORDER = ("arrival_ts", "sequence_number")
+_NEWEST = columns(arrival_ts=TIMESTAMP)
 _PASSED = columns(EVENTS, sequence_number=LONG, arrival_ts=TIMESTAMP)
 
 
@@ -62,22 +64,30 @@ def first_records(batch: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 @dataclass
-class BoundedDeduplication(StreamJob):
+class BoundedDeduplication(OrderedJob):
     """Passes on the first record of every event, remembering ids only as long as resends are expected.
 
     An id is kept for ``retention`` of arrival time after the watermark reaches it. The watermark trails the
-    newest arrival by the same span, which is how far one shard may lag behind the others.
+    newest arrival by the same span, which is how far one shard may lag behind the others. A record from
+    behind the watermark is not lost: it is checked against the stored records instead of the remembered ids.
     """
 
     retention: str = "24 hours"
 
+    def position(self) -> Column:
+        return F.unix_micros("arrival_ts")
+
+    @cached_property
+    def _newest_arrivals(self) -> AppendTable:
+        return self._batch_table("newest_arrivals", _NEWEST)
+
     @cached_property
     def passed(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/passed", _PASSED)
+        return self._batch_table("passed", _PASSED)
 
     @cached_property
     def quarantine(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/quarantine", BAD_RECORDS)
+        return self._batch_table("quarantine", BAD_RECORDS)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(records_and_new_ids(source, self.retention), "passed", self._store)]
@@ -87,8 +97,26 @@ class BoundedDeduplication(StreamJob):
 
     def _store(self, batch: DataFrame, load: str) -> None:
         # Spark runs a batch without records to drop expired ids.
-        if not batch.isEmpty():
-            run_together(
-                lambda: self.passed.append(first_records(batch, ["arrival_ts", "sequence_number"]), load),
-                lambda: self.quarantine.append(bad_records(batch), load),
-            )
+        if batch.isEmpty():
+            return
+        passed = first_records(batch, _ORDER)
+        if (late := self._late_records(batch)) is not None:
+            passed = passed.unionByName(late)
+        run_together(lambda: self.passed.append(passed, load), lambda: self.quarantine.append(bad_records(batch), load))
+        # Stored last, so that a replay judges lateness as the first attempt did.
+        self._newest_arrivals.append(batch.agg(F.max("arrival_ts").alias("arrival_ts")), load)
+
+    def _late_records(self, batch: DataFrame) -> DataFrame | None:
+        """The first of each id's records from behind the watermark, unless one near it in time was passed on."""
+        if not self._newest_arrivals.loads():
+            return None
+        newest = self._newest_arrivals.read().agg(F.max(self.position())).first()[0]
+        span = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {self.retention}"))
+        late = batch.where(self.position() <= F.lit(newest) - span)
+        if late.isEmpty():
+            return None
+        unknown = late.select("event_id").subtract(batch.where("is_new").select("event_id"))
+        marked = late.unionByName(unknown.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        stored = self.passed.read().select(F.col("event_id").alias("passed_id"), self.position().alias("passed_at"))
+        is_resend = (F.col("event_id") == F.col("passed_id")) & (F.abs(self.position() - F.col("passed_at")) < span)
+        return first_records(marked, _ORDER).join(stored, is_resend, "left_anti")

@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.payloads import encode_event
+from ledgerlake.runtime import from_records
 from ledgerlake.schemas import EVENTS, STREAM_RECORDS
+from ledgerlake.sources import files
 from ledgerlake.sources.inputs import MICRO_BATCH_BYTES
 from ledgerlake.streaming.job import StreamJob
 
 
+@dataclass(frozen=True)
+class Sink:
+    """A folder of records: its ``format``, which may be any that Spark streams to, its ``path`` and its ``options``."""
+
+    format: str
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass
 class Publisher(StreamJob):
     """Puts events on the topic as JSON records keyed by customer. Keyless events are set aside.
 
-    The topic is a folder of records. Those of one micro-batch are put at the same instant, and share it as
-    their sequence number.
+    The topic is the caller's ``sink``, or else a Parquet folder inside the job's own. The records of one micro-batch
+    are put at the same instant, and share it as their sequence number.
     """
 
     shards: int = 16
+    sink: Sink | None = None
+
+    def __post_init__(self) -> None:
+        self.sink = self.sink or Sink("parquet", f"{self.folder}/records")
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         has_key = F.isnotnull("customer_id") & (F.col("customer_id") != "")
@@ -33,10 +49,13 @@ class Publisher(StreamJob):
             F.current_timestamp().alias("arrival_ts"),
             encode_event().alias("payload"),
         )
-        return [self._append(records, "records"), self._append(source.where(~has_key), "set_aside")]
+        writer = records.writeStream.format(self.sink.format).options(**self.sink.options, path=self.sink.path)
+        return [self._launch(writer, "records"), self._append(source.where(~has_key), "set_aside")]
 
     def read(self) -> DataFrame:
-        return self._appended("records", STREAM_RECORDS)
+        if not files.exists(self.spark, self.sink.path):
+            return from_records(self.spark, [], STREAM_RECORDS)
+        return self.spark.read.load(self.sink.path, self.sink.format, STREAM_RECORDS, **self.sink.options)
 
     def set_aside(self) -> DataFrame:
         return self._appended("set_aside", EVENTS)
@@ -44,4 +63,4 @@ class Publisher(StreamJob):
     def subscribe(self) -> DataFrame:
         """The topic as a stream, from its oldest record."""
         reader = self.spark.readStream.schema(STREAM_RECORDS).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        return reader.parquet(f"{self.folder}/records")
+        return reader.load(self.sink.path, self.sink.format, **self.sink.options)

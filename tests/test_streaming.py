@@ -33,7 +33,7 @@ from ledgerlake.streaming.monitors import CustomerTotals, HeavyCustomers, Hourly
 from ledgerlake.streaming.records import BoundedDeduplication
 from ledgerlake.streaming.sessions import CustomerSessions
 from ledgerlake.streaming.table_copy import TableCopy
-from ledgerlake.streaming.topic import Publisher
+from ledgerlake.streaming.topic import Publisher, Sink
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import START, deliver, odd_tables
 
@@ -184,8 +184,12 @@ def test_the_drain_accounts_for_every_record(spark, folder, zone, tmp_path, run_
 def test_a_drain_that_fails_between_its_writes_recovers(spark, folder, zone, feed, monkeypatch):
     source = feed("stream_records", [record(3, 2, "a", amount=3), record(1, 0, "a", amount=1), record(2, 1, "")])
 
-    def refuse(*_):
-        raise OSError("the store is down")
+    create_marker = files.create_marker
+
+    def refuse(session, path: str) -> None:
+        if "_loads" in path:
+            raise OSError("the store is down")
+        create_marker(session, path)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the store is down"):
         patch.setattr(files, "create_marker", refuse)
@@ -195,6 +199,72 @@ def test_a_drain_that_fails_between_its_writes_recovers(spark, folder, zone, fee
     assert_rows(drain.shard_report(), [("s", 3, 1, 1, 1, 3)])
 
 
+def newest_first(spark, folder: Path, records: list[dict], per_file: int):
+    """The records as a backlog whose older files hold the later records."""
+    for piece in batched(records[::-1], per_file):
+        deliver(folder, "stream_records", piece)
+    return stream_table(spark, str(folder), "stream_records", batch_bytes=None)
+
+
+def test_a_backlog_is_drained_in_order_in_bounded_batches_and_resumes(spark, folder, zone, tmp_path, monkeypatch):
+    source = newest_first(spark, tmp_path, [record(n, n, f"e{n % 5}", amount=n) for n in range(12)], per_file=3)
+    sizes, append = [], LandingZone.append
+
+    def fail_once(self, events, *arguments, **options) -> None:
+        append(self, events, *arguments, **options)
+        sizes.append(events.count())
+        if len(sizes) == 2:
+            raise OSError("the store is down")
+
+    monkeypatch.setattr(LandingZone, "append", fail_once)
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        Drain(spark, folder, zone).in_order(batch_records=4).run(source)
+    backlog = Drain(spark, folder, zone).in_order(batch_records=4).run(source)
+    assert sizes == [4, 1, 1, 0]
+    assert_rows(zone.read().select("event_id", "amount"), [(f"e{n}", float(n)) for n in range(5)])
+    assert_rows(backlog.consumer.shard_report(), [("s", 12, 5, 7, 0, 11)])
+
+
+def test_the_drain_fails_if_an_earlier_record_of_a_landed_event_turns_up(spark, folder, zone, feed):
+    Drain(spark, folder, zone).run(feed("stream_records", [record(9, 0, "a")]))
+    source = feed("stream_records", [record(1, 0, "a"), record(2, 0, "b")])
+    with pytest.raises(StreamingQueryException, match="Record 1 of a landed event came after record 9"):
+        Drain(spark, folder, zone).run(source)
+    assert_rows(Drain(spark, folder, zone, strict_order=False).run(source).read().select("event_id"), zip("ab"))
+
+
+def test_a_clean_restart_reads_no_landed_file(spark, folder, zone, feed):
+    drain = Drain(spark, folder, zone).run(feed("stream_records", [record(1, 0, "a")]))
+    (landed,) = Path(zone.path).rglob("part-*")
+    landed.write_text("damaged on purpose, so that reading it would fail")
+    assert drain.run(feed("stream_records", [record(2, 0, "b")])).landed_count() == 2
+
+
+def test_the_state_of_bounded_deduplication_shrinks_while_a_backlog_is_worked_off(spark, folder, tmp_path, monkeypatch):
+    hours = [0, 1, 2, 3, 4, 5, 6, 200, 201, 202, 203, 400]
+    ids = ["a", "b", "c", "d", "a", "e", "f", "g", "g", "h", "i", "j"]
+    source = newest_first(spark, tmp_path, [record(n, *pair) for n, pair in enumerate(zip(hours, ids))], per_file=3)
+    queries, start = [], BoundedDeduplication.start
+    monkeypatch.setattr(BoundedDeduplication, "start", lambda *given: queries.extend(start(*given)) or queries[-1:])
+    passed = BoundedDeduplication(spark, folder).in_order(batch_records=4).run(source).read()
+    assert_rows(passed.select("sequence_number", "event_id"), [(ids.index(name), name) for name in set(ids)])
+    assert [query.lastProgress.stateOperators[0].numRowsTotal for query in queries] == [4, 1, 1]
+
+
+def test_bounded_deduplication_loses_no_event_from_behind_the_watermark(spark, folder, feed):
+    job = BoundedDeduplication(spark, folder).run(feed("stream_records", [record(1, 0, "a"), record(9, 100, "b")]))
+    job.run(feed("stream_records", [record(2, 1, "a"), record(3, 2, "c"), record(4, 3, "c"), record(5, 76, "d")]))
+    assert_rows(job.read().select("sequence_number"), zip([1, 9, 3, 5]))
+
+
+def test_a_sink_of_the_callers_choice_gets_its_options_and_each_record_once(spark, folder, tmp_path, run_in_pieces):
+    sink = Sink("json", str(tmp_path / "sink"), {"compression": "gzip"})
+    records = run_in_pieces(Publisher(spark, folder, sink=sink)).read()
+    assert all(file.endswith(".json.gz") for file in records.inputFiles())
+    keys = [event["customer_id"] for event in ODD["payment_events"] if event["customer_id"]]
+    assert_rows(records.select("partition_key"), zip(keys))
+
+
 def test_bounded_deduplication_passes_each_first_record(spark, folder, run_in_pieces, odd_dir):
     job = run_in_pieces(BoundedDeduplication(spark, folder), "stream_records")
     firsts = f"WITH {LANDED} SELECT sequence_number, event_id, arrival AS arrival_ts FROM landed"
