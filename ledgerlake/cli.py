@@ -23,7 +23,7 @@ from ledgerlake.runtime import build_session, for_each, from_records, store
 from ledgerlake.schemas import LONG, QUESTIONS, TEXT, columns
 from ledgerlake.search.index import SearchIndex
 from ledgerlake.search.live_index import LiveIndex
-from ledgerlake.search.ranking import MIN_QUESTION_LENGTH, answer_questions
+from ledgerlake.search.ranking import DEFAULT_HITS, MIN_QUESTION_LENGTH, answer_questions, answer_sources
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import DEFAULT_TIME_LIMIT_SECONDS, Catalog
 from ledgerlake.sources.inputs import read_table, read_tables, stream_table, table_path
@@ -33,6 +33,7 @@ from ledgerlake.sources.policies import as_documents, read_stop_words
 from ledgerlake.sources.sample_data import sample_tables
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming import alerts, monitors
+from ledgerlake.streaming.backlog import OrderedJob
 from ledgerlake.streaming.balances import AccountBalances
 from ledgerlake.streaming.job import StreamJob
 from ledgerlake.streaming.landing import Drain
@@ -152,7 +153,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         needs["model_path"] = model_path = f"{args.progress}/model"
         if not files.exists(spark, model_path):
             train_event_model(read_table(spark, args.input, "payments"), model_path)
-    return job(spark, args.progress, every=args.every, **needs).run(stream_table(spark, args.input, source)).read()
+    configured = job(spark, args.progress, every=args.every, **needs)
+    if isinstance(configured, OrderedJob):
+        return configured.in_order().run(stream_table(spark, args.input, source, batch_bytes=None)).read()
+    return configured.run(stream_table(spark, args.input, source)).read()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -178,7 +182,8 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if len(args.question) < MIN_QUESTION_LENGTH:
         raise ValueError(f"A question needs at least {MIN_QUESTION_LENGTH} characters.")
     index = SearchIndex.load(spark, batch.search_index_path(Lake(spark, args.lake)))
-    return answer_questions(index, from_records(spark, [{"question_id": 1, "question": args.question}], QUESTIONS))
+    questions = from_records(spark, [{"question_id": 1, "question": args.question}], QUESTIONS)
+    return (answer_sources if args.sources else answer_questions)(index, questions, args.k)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -231,7 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--landing", help="also expose this landing zone as stream_payments")
     sub.add_argument("--time-limit", type=float, default=DEFAULT_TIME_LIMIT_SECONDS, help="in seconds")
 
-    command(_ask, "lake").add_argument("question")
+    sub = command(_ask, "lake")
+    sub.add_argument("question")
+    sub.add_argument("-k", type=int, default=DEFAULT_HITS, help="number of sources")
+    sub.add_argument("--sources", action="store_true", help="print each source's title, file, text and score")
 
     sub, ready_made = command(_query, "input"), ready_made_queries()
     sub.add_argument("name", choices=ready_made, metavar="name", help="one of the queries below")

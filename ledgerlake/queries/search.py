@@ -24,13 +24,13 @@ question_vectors AS (
 scores AS (
     SELECT question_id, file, sum(q.weight * d.weight) AS score
     FROM question_vectors q JOIN weights d USING (term) GROUP BY question_id, file),
-hits AS (
+ranking AS (
     SELECT question_id,
            row_number() OVER (PARTITION BY question_id ORDER BY round(coalesce(score, 0), 6) DESC, file DESC) AS rank,
            file, coalesce(score, 0) AS score
     FROM (SELECT question_id, unnest((SELECT list(file) FROM markdown)) AS file FROM policy_questions)
-    LEFT JOIN scores USING (question_id, file)
-    QUALIFY rank <= 2)"""
+    LEFT JOIN scores USING (question_id, file)),
+hits AS (FROM ranking WHERE rank <= 2)"""
 
 
 def knowledge_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def approx_search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the search for a large corpus, where common terms match nearly every document.
     """
-    return ranking.pruned_top_documents(_corpus(spark, data_dir).index(), _questions(spark, data_dir))
+    return ranking.pruned_top_documents(_saved_index(spark, data_dir).with_champions(), _questions(spark, data_dir))
 
 
 APPROX_SEARCH_TOP_K_SQL = f"""
@@ -147,9 +147,7 @@ def search_answer(spark: SparkSession, data_dir: str, index_path: str | None = N
 
     The answer is the first 900 characters of the best policy. Questions under three characters are rejected.
     """
-    documents, stop_words = knowledge_scan(spark, data_dir), read_table(spark, data_dir, "stop_words")
-    index = SearchIndex.load_or_build(documents, stop_words, index_path or workspace(spark, "search_index"))
-    return ranking.answer_questions(index, _questions(spark, data_dir))
+    return ranking.answer_questions(_saved_index(spark, data_dir, index_path), _questions(spark, data_dir))
 
 
 SEARCH_ANSWER_SQL = f"""
@@ -160,6 +158,21 @@ FROM policy_questions JOIN hits USING (question_id) JOIN markdown USING (file)
 WHERE length(question) >= 3 GROUP BY question_id, question"""
 
 
+def search_answer_sources(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """The three sources behind each answer in full, with title, file, text and score.
+
+    A reader can check the answer against them. They come from the saved index, which is built if it is missing.
+    """
+    return ranking.answer_sources(_saved_index(spark, data_dir, index_path), _questions(spark, data_dir), k=3)
+
+
+SEARCH_ANSWER_SOURCES_SQL = f"""
+WITH {_SCORES}
+SELECT question_id, rank, title, file, text, score
+FROM policy_questions JOIN ranking USING (question_id) JOIN markdown USING (file)
+WHERE length(question) >= 3 AND rank <= 3"""
+
+
 def related_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each policy, its two closest others with a score of at least 0.8.
 
@@ -190,5 +203,10 @@ def _corpus(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus.scan(knowledge_scan(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
+def _saved_index(spark: SparkSession, data_dir: str, path: str | None = None) -> SearchIndex:
+    documents, stop_words = knowledge_scan(spark, data_dir), read_table(spark, data_dir, "stop_words")
+    return SearchIndex.load_or_build(documents, stop_words, path or workspace(spark, "search_index"))
+
+
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "policy_questions")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ _TABLES = {
     "stop_words": STOP_WORDS,
 }
 _COMPLETE = "_COMPLETE"
+CHAMPIONS_PER_TERM = 32
 
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -95,12 +96,16 @@ class Corpus:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """All that is needed to answer questions, the stop list included, so that they are split like documents."""
+    """All that is needed to answer questions, the stop list included, so that they are split like documents.
+
+    ``champions`` are each term's heaviest postings. An index that has them can be searched without scoring all matches.
+    """
 
     documents: DataFrame
     vocabulary: DataFrame
     postings: DataFrame
     stop_words: DataFrame
+    champions: DataFrame | None = None
 
     @classmethod
     def build(cls, documents: DataFrame, stop_words: DataFrame, path: str) -> SearchIndex:
@@ -109,6 +114,8 @@ class SearchIndex:
         if not corpus.size:
             raise ValueError("There are no documents to index.")
         index, spark = corpus.index(), documents.sparkSession
+        # Each file of postings is a shard in term order, so a search reads only the pages that hold its terms.
+        index = replace(index, postings=index.postings.sortWithinPartitions("term", "file"))
 
         def save(table: str) -> None:
             getattr(index, table).write.parquet(f"{path}/{table}", "overwrite")
@@ -134,6 +141,11 @@ class SearchIndex:
     def is_saved(spark: SparkSession, path: str) -> bool:
         return files.exists(spark, f"{path}/stop_words/{_COMPLETE}")
 
+    def with_champions(self, per_term: int = CHAMPIONS_PER_TERM) -> SearchIndex:
+        """This index with its champions, each with its ``rank``. They are stored once, for any number of searches."""
+        rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"), F.desc("file")))
+        return replace(self, champions=materialize(self.postings.withColumn("rank", rank).where(f"rank <= {per_term}")))
+
     def question_vectors(self, questions: DataFrame) -> DataFrame:
         """Unit-length weights of the questions' terms. Terms that no document holds are dropped first."""
         counts = count_terms(questions, "question_id", "question", self.stop_words)

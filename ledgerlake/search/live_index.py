@@ -1,4 +1,4 @@
-"""A saved corpus that takes deliveries of new and changed documents.
+"""A saved corpus that takes deliveries of new, changed and withdrawn documents.
 
 Every delivery changes the idf, and with it the weights of all documents. So only what doesn't go stale is
 stored: each document's term counts and each term's document frequency. Weights follow when it is read.
@@ -16,8 +16,9 @@ from ledgerlake.search.index import DOCUMENTS, Corpus, with_idf, without_stop_wo
 from ledgerlake.sources.loads import DELETED, KeyedTable, Load
 
 _TERM_COUNTS = ArrayType(columns(term=TEXT, term_count=LONG))
-# ``replaced_terms`` are those of the edition that an entry replaced.
-_ENTRIES = columns(DOCUMENTS, term_counts=_TERM_COUNTS, replaced_terms=ArrayType(TEXT))
+# ``replaced_terms`` are those of the edition that an entry replaced. A withdrawn file keeps an entry without text,
+# so that an older revision can't bring it back.
+_ENTRIES = columns(DOCUMENTS, revision_id=LONG, term_counts=_TERM_COUNTS, replaced_terms=ArrayType(TEXT))
 
 
 class LiveIndex:
@@ -28,26 +29,40 @@ class LiveIndex:
         self._frequencies = KeyedTable(spark, f"{path}/frequencies", columns(term=TEXT, df=LONG), ["term"])
 
     def deliver(self, documents: DataFrame, delivery: str) -> None:
-        """Add or replace documents by file name. Only their own texts are read.
+        """Add or replace documents by file name, or withdraw those with a null text. Only their own texts are read.
 
-        A delivery whose name is known is skipped, and one that was stopped halfway is completed.
+        If they have a ``revision_id``, each file's highest decides, whenever it is delivered. Otherwise the latest
+        delivery does. One whose name is known is skipped, and one that was stopped halfway is completed.
         """
-        counted = documents.withColumn("terms", F.sort_array(terms("text")))
-        counted = counted.withColumn("term_counts", run_lengths("terms")).drop("terms")
+        if "revision_id" in documents.columns:
+            newest = F.max_by(F.struct("revision_id", "title", "text"), "revision_id")
+            offered = documents.groupBy("file").agg(newest.alias("newest")).select("file", "newest.*")
+        else:
+            offered = documents.withColumn("revision_id", F.lit(None).cast(LONG))
         replaced = self._entries.read(lambda stored: stored.join(documents.select("file"), "file", "left_semi"))
-        replaced = replaced.select("file", F.col("term_counts.term").alias("replaced_terms"))
-        self._entries.upsert(counted.join(replaced, "file", "left"), delivery)
+        replaced = replaced.selectExpr("file", "revision_id AS replaced_id", "term_counts.term AS replaced_terms")
+        accepted = offered.join(replaced, "file", "left").where("(revision_id > replaced_id) IS NOT FALSE")
+        counted = accepted.withColumn("terms", F.sort_array(terms("text")))
+        counted = counted.withColumn("term_counts", F.when(F.isnotnull("text"), run_lengths("terms")))
+        self._entries.upsert(counted, delivery)
         for load in self._frequencies.lacks(self._entries.loads()):
             self._count_in(load)
 
     def corpus(self, stop_words: DataFrame) -> Corpus:
         """The current state, equal to a scan of the latest edition of every document."""
-        entries = self._entries.read()
+        entries = self._current()
         size = entries.count()
         counts = without_stop_words(entries.select("file", F.inline("term_counts")), stop_words)
         vocabulary = with_idf(without_stop_words(self._frequencies.read(), stop_words), size)
         return Corpus(entries.select(DOCUMENTS.names), size, counts, vocabulary, stop_words)
 
+    def revisions(self) -> DataFrame:
+        """Each current ``file`` with the ``revision_id`` of its edition, null if it came without one."""
+        return self._current().select("file", "revision_id")
+
+    def _current(self) -> DataFrame:
+        return self._entries.read().where(F.isnotnull("term_counts"))
+
     def _count_in(self, load: Load) -> None:
         entries = self._entries.read_load(load)
         gained = entries.select(F.explode("term_counts.term").alias("term"), F.lit(1).alias("df"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +28,9 @@ RANK_STEP = 10.0**-RANK_DECIMALS
 BROADCAST_TERMS_SETTING = "spark.ledgerlake.search.maxBroadcastTerms"
 DEFAULT_BROADCAST_TERMS = 1_000_000
 
-# How many postings per term set the bar for pruning. This affects how much is skipped, never the result.
-_HEAVIEST_POSTINGS = 32
+# Spark hands a Parquet scan a list of up to this many values as it is, and of a longer one only the range.
+_PUSHED_VALUES = 10
+_MAX_PUSHED_LISTS = 5
 
 
 def best_first(rows: DataFrame, per: Sequence[str], k: int, name: str = "file") -> DataFrame:
@@ -61,10 +65,18 @@ class _Asked:
         """Join the terms to rows of documents: in place if the terms are few enough to broadcast, else salted."""
         limit = int(documents.sparkSession.conf.get(BROADCAST_TERMS_SETTING, str(DEFAULT_BROADCAST_TERMS)))
         if self.size <= limit:
-            return documents.join(F.broadcast(self.terms), on)
+            return _narrowed(documents, on, self.terms, self.size).join(F.broadcast(self.terms), on)
         return HotKeys.find(documents, on).salted_join(documents, self.terms, spread_by="file")
 
 
+def _narrowed(table: DataFrame, name: str, wanted: DataFrame, size: int) -> DataFrame:
+    """Push the values that ``wanted``, of ``size`` rows, has in a column into the scan of a table, if they are few."""
+    if not 0 < size <= _PUSHED_VALUES * _MAX_PUSHED_LISTS:
+        return table
+    values = sorted({row[name] for row in wanted.select(name).collect()})
+    return table.where(reduce(or_, (F.col(name).isin(*part) for part in batched(values, _PUSHED_VALUES))))
+
+
 def _products(matches: DataFrame) -> DataFrame:
     return matches.select("question_id", "file", (F.col("asked") * F.col("weight")).alias("score"))
 
@@ -118,13 +130,22 @@ def answer_questions(
         ),
         F.count("*"),
     )
-    openings = index.documents.select("file", F.left("text", F.lit(ANSWER_LENGTH)).alias("answer"))
+    winners = _narrowed(index.documents, "file", best, answered)
+    openings = winners.select("file", F.left("text", F.lit(ANSWER_LENGTH)).alias("answer"))
     answers = HotKeys.find(best, "file", at_most=answered).lookup(best, openings)
     return questions.join(answers, "question_id", "left").select(
         "question_id", "question", F.coalesce("answer", F.lit(NO_MATCH)).alias("answer"), "sources", "score"
     )
 
 
+def answer_sources(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+    """The ``k`` best documents for each question in full. Null and too short questions are left out."""
+    hits = top_documents(index, questions.where(F.length("question") >= MIN_QUESTION_LENGTH), k)
+    hits, size = materialize_measured(hits, F.count("*"))
+    sources = HotKeys.find(hits, "file", at_most=size).lookup(hits, _narrowed(index.documents, "file", hits, size))
+    return sources.select("question_id", "rank", "title", "file", "text", "score")
+
+
 def pruned_top_documents(
     index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0
 ) -> DataFrame:
@@ -139,16 +160,14 @@ def pruned_top_documents(
 def promising_scores(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0) -> DataFrame:
     """Those of the ``cosine_scores`` that MaxScore pruning (Turtle and Flood, 1995) can't rule out of a top ``k``.
 
-    The heaviest postings of each term give a bar that k documents are known to reach. The commonest terms, which
+    The champions of each term give a bar that k documents are known to reach. The commonest terms, which
     together can't lift a document to it, then bring in no candidates, and those are the long posting lists. The
     candidates' scores on the other terms raise the bar once more, and only those that may still reach it are scored.
     """
     _check_hits(k)
-    asked = _Asked.of(index, questions)
-    postings = materialize(asked.reshaped(asked.terms.select("term").distinct()).meet(index.postings))
-
-    heaviest = best_first(postings.withColumn("score", F.col("weight")), ["term"], max(_HEAVIEST_POSTINGS, k))
-    first_look = materialize(asked.meet(heaviest.select("file", "term", "weight", "rank")))
+    index = index.with_champions() if index.champions is None else index
+    asked, postings = _Asked.of(index, questions), index.postings
+    first_look = materialize(asked.meet(index.champions))
     leaders = _hits(_summed(_products(first_look)), k)
     cuts = asked.reshaped(_term_cuts(first_look.where("rank = 1"), index.vocabulary, _bars(leaders, k, slack)))
 
@@ -165,7 +184,9 @@ def promising_scores(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_
     if slack:
         # The first bar lay above the documents that set it.
         finalists = finalists.unionByName(leaders.select("question_id", "file")).distinct()
-    return _summed(_products(asked.meet(finalists, on="question_id").join(postings, ["file", "term"])))
+    wanted = materialize(asked.meet(finalists, on="question_id"))
+    of_asked_terms = asked.reshaped(asked.terms.select("term").distinct()).meet(postings)
+    return _summed(_products(of_asked_terms.join(wanted, ["file", "term"])))
 
 
 def _bars(hits: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
@@ -180,8 +201,6 @@ def _term_cuts(heaviest: DataFrame, vocabulary: DataFrame, bars: DataFrame) -> D
     A document whose weights all stay under their term's ``cut`` stays under the bar. Terms that are paid
     for up to their heaviest posting are left out.
     """
-    # Postings were ranked on rounded weights, so another may be heavier by less than a step.
-    heaviest = heaviest.withColumn("weight", F.col("weight") + RANK_STEP)
     most = F.col("asked") * F.col("weight")
     commonest_first = Window.partitionBy("question_id").orderBy(F.desc("df"), "term")
     left = F.greatest(F.col("bar") - (F.sum(most).over(commonest_first) - most), F.lit(0.0))

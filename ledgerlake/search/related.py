@@ -1,6 +1,6 @@
 """Each document's closest other documents, exactly, without comparing all pairs.
 
-Three filters keep the work down, and none can lose a result:
+Four filters keep the work down, and none can lose a result:
 
 1. Documents that agree on every term found in more than one document form a *family*, which is compared
    once. So copies, even copies with a serial number each, never form pairs.
@@ -8,6 +8,9 @@ Three filters keep the work down, and none can lose a result:
    come near the threshold. A pair is scored in full only if those rarer terms make up the difference
    (after Anastasiu and Karypis, "L2AP", 2014).
 3. Inside that join, bitmaps of their terms dismiss pairs in which either lacks too much of the other.
+4. Where many families meet on one term, as edited editions of one text do, each is first scored against the few that
+   have the most weight left. That raises its bar to its k-th best score so far, and pairs that can't reach the bar
+   of either side never leave the join.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ _WORD_BITS = 64
 # A comparison inside the join costs about this many times less than shuffling a row.
 _COMPARISONS_PER_ROW = 20
 _PAIRS_PER_TASK = 50_000
+_CROWD = 64
 
 
 def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_HITS) -> DataFrame:
@@ -39,7 +43,7 @@ def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_H
     members = materialize(_members(corpus, threshold))
     # One more than k is kept throughout, since a document will find itself among its family's closest.
     families = materialize(_families(members, k + 1))
-    neighbours = materialize(_neighbours(families, threshold - RANK_STEP, corpus.size))
+    neighbours = materialize(_neighbours(families, threshold - RANK_STEP, k, corpus.size))
 
     # Members of equal length score alike, so they share one shortlist.
     alike = ["family", "length"]
@@ -101,47 +105,84 @@ def _families(members: DataFrame, contenders: int) -> DataFrame:
     )
 
 
-def _neighbours(families: DataFrame, floor: float, at_most: int) -> DataFrame:
+def _neighbours(families: DataFrame, floor: float, k: int, at_most: int) -> DataFrame:
     """Each ``family`` with each that may be near it, itself included: their ``dot`` product and its ``contenders``."""
-    candidates, count = materialize_measured(_candidates(families, floor, at_most), F.count("*"))
-    weights = F.map_from_arrays("shared.term", "shared.raw").alias("weights")
-    vectors, paired = families.select("id", "family", "contenders", weights), candidates
-    if count > _PAIRS_PER_TASK:
-        # A pair of ids is small but costly to score, so their size in bytes would give too few tasks.
-        paired = candidates.repartition(math.ceil(count / _PAIRS_PER_TASK), "id", "other_id")
-    for side in ("", "other_"):
-        hot = HotKeys.find(candidates, f"{side}id", at_most=min(count, at_most))
-        paired = hot.lookup(paired, vectors.toDF(*(side + name for name in vectors.columns)))
-
-    products = F.map_values(F.map_zip_with("weights", "other_weights", lambda _, x, y: F.zeroifnull(x * y)))
+    reach = floor * (1 - _RARE_SHARE)
+    probes = materialize(_probes(families).where(F.col("rest") >= reach**2))
+    crowded_above = math.isqrt(_COMPARISONS_PER_ROW * hot_key_rows(families.sparkSession))
+    crowded = HotKeys.find(probes, "term", at_most=at_most, min_rows=crowded_above)
+    barred = probes.join(materialize(_bars(families, probes, crowded, floor, k, at_most)), "id", "left")
     both_ways = F.array(
         F.struct("family", F.col("other_contenders").alias("contenders")),
         F.struct(F.col("other_family").alias("family"), "contenders"),
     )
-    between = paired.withColumn("dot", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
+    between = _scored(_candidates(barred, crowded, floor, reach), families, at_most)
     within = families.where(F.size("contenders") > 1).withColumn("dot", _sum_of_squares(F.col("shared.raw")))
     return between.select("dot", F.inline(both_ways)).unionByName(within.select("dot", "family", "contenders"))
 
 
-def _candidates(families: DataFrame, floor: float, at_most: int) -> DataFrame:
-    """The pairs ``id``, ``other_id`` whose score may reach ``floor``.
+def _scored(pairs: DataFrame, families: DataFrame, at_most: int) -> DataFrame:
+    """Pairs ``id``, ``other_id`` with the columns of both families, and their ``dot`` product."""
+    pairs, count = materialize_measured(pairs, F.count("*"))
+    weights = F.map_from_arrays("shared.term", "shared.raw").alias("weights")
+    vectors, paired = families.select("id", "family", "shortest", "contenders", weights), pairs
+    if count > _PAIRS_PER_TASK:
+        # A pair of ids is small but costly to score, so their size in bytes would give too few tasks.
+        paired = pairs.repartition(math.ceil(count / _PAIRS_PER_TASK), "id", "other_id")
+    for side, opposite in (("", "other_"), ("other_", "")):
+        hot = HotKeys.find(pairs, f"{side}id", at_most=min(count, at_most))
+        paired = hot.salted_join(paired, vectors.toDF(*(side + name for name in vectors.columns)), f"{opposite}id")
+    products = F.map_values(F.map_zip_with("weights", "other_weights", lambda _, x, y: F.zeroifnull(x * y)))
+    return paired.withColumn("dot", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
+
+
+def _bars(families: DataFrame, probes: DataFrame, crowded: HotKeys, floor: float, k: int, at_most: int) -> DataFrame:
+    """For the ``id`` of a family in a crowd, a ``bar`` just under a score that ``k`` other families reach."""
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("rest"), "id"))
+    foremost = probes.withColumn("place", place).where(F.col("place") <= max(_CROWD, k + 1))
+    foremost = foremost.withColumn("crowd", F.max("place").over(Window.partitionBy("term")))
+    champions = foremost.where((F.col("crowd") >= _CROWD) & (F.col("place") <= k + 1)).select(probes.columns)
+    likeliest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("ceiling"), "other_id"))
+    trials = (
+        _meetings(probes, materialize(champions), crowded, floor, floor)
+        .where("id != other_id")
+        .groupBy("id", "other_id")
+        .agg(F.max(F.col("rest") * F.col("other_rest")).alias("ceiling"))
+        .withColumn("place", likeliest)
+        .where(F.col("place") <= 2 * k)
+    )
+    scores = F.sort_array(F.collect_list(F.expr("dot / (shortest * other_shortest)")), asc=False)
+    # Scores tie when rounded, and a family's longer members have smaller scores, whose ties are wider.
+    bar = F.get(scores, k - 1) - 2 * RANK_STEP / floor
+    return _scored(trials, families, at_most).groupBy("id").agg(bar.alias("bar")).where(F.col("bar") > floor)
+
+
+def _candidates(probes: DataFrame, crowded: HotKeys, floor: float, reach: float) -> DataFrame:
+    """The pairs ``id``, ``other_id`` whose score may reach ``floor`` or, if both have one, the lower ``bar``.
 
     By the Cauchy-Schwarz inequality, the terms from a given one on add at most the root of the product of both
-    ``rest``s. Once that is under ``reach``, the terms before it must have brought ``floor - reach``.
+    ``rest``s. At a pair's first shared term, that bounds its score. Once it is under ``reach``, the terms before
+    must have brought ``floor - reach``.
     """
-    reach = floor * (1 - _RARE_SHARE)
-    probes = materialize(_probes(families).where(F.col("rest") >= reach**2))
-    other = probes.toDF(*(name if name == "term" else f"other_{name}" for name in probes.columns))
-    crowded_above = math.isqrt(_COMPARISONS_PER_ROW * hot_key_rows(families.sparkSession))
+    both_barred = F.isnotnull("bar") & F.isnotnull("other_bar")
     return (
-        HotKeys.find(probes, "term", at_most=at_most, min_rows=crowded_above)
-        .salted_join(probes, other, spread_by="id")
-        .where((F.col("id") < F.col("other_id")) & (F.col("rest") * F.col("other_rest") >= reach**2))
-        .where(_mass_left("", "other_") * _mass_left("other_", "") >= floor**2)
-        .groupBy("id", "other_id")
+        _meetings(probes, probes, crowded, floor, reach)
+        .where("id < other_id")
+        .where(~both_barred | (F.sqrt(F.col("rest") * F.col("other_rest")) >= F.least("bar", "other_bar")))
+        .groupBy("id", "other_id", both_barred.alias("both_barred"))
         .agg(F.sum(F.sqrt(F.col("mass") * F.col("other_mass"))).alias("rare_score"))
-        .where(F.col("rare_score") >= floor - reach)
-        .drop("rare_score")
+        .where(F.col("both_barred") | (F.col("rare_score") >= floor - reach))
+        .select("id", "other_id")
+    )
+
+
+def _meetings(probes: DataFrame, others: DataFrame, crowded: HotKeys, floor: float, reach: float) -> DataFrame:
+    """Probes of the same term that have ``reach`` left between them, and whose bitmaps allow for ``floor``."""
+    others = others.toDF(*(name if name == "term" else f"other_{name}" for name in others.columns))
+    return (
+        crowded.salted_join(probes, others, spread_by="id")
+        .where(F.col("rest") * F.col("other_rest") >= reach**2)
+        .where(_mass_left("", "other_") * _mass_left("other_", "") >= floor**2)
     )
 
 

@@ -40,7 +40,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "accounts": [{"account_id": account, **_attributes(random)} for account in ACCOUNT_IDS],
         "account_changes": _with_repeats(random, _changes(random)),
         "bank_transactions": _with_repeats(random, _transactions(random)),
-        "policy_files": _policy_files(random),
+        "policy_files": (policy_files := _policy_files(random)),
         "policy_questions": [
             {"question_id": 3 * number, "question": question}
             for number, question in enumerate(
@@ -49,6 +49,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             )
         ],
         "stop_words": [{"word": "the"}, {"word": "and"}],
+        "policy_revisions": _with_repeats(random, _revisions(random, policy_files)),
     }
 
 
@@ -189,3 +190,11 @@ def _policy_files(random: Random) -> list[dict]:
     files = [{"file": f"policy_{random.random():.4f} v.{number}.md", "text": text} for number, text in enumerate(texts)]
     odd_names = ("z.MD", "z.txt", "z.md.bak", ".md", "💳.md", "ｚ.md")
     return files + [{"file": name, "text": "fraud alert"} for name in odd_names]
+
+
+def _revisions(random: Random, policy_files: list[dict]) -> list[dict]:
+    names = [*(row["file"] for row in random.sample(policy_files, 12)), "_new.md", ".new.md", "new.txt"]
+    return [
+        {"revision_id": 7 * number, "file": random.choice(names), "text": random.choice([None, "", _prose(random, 9)])}
+        for number in random.sample(range(50), 50)
+    ]

@@ -75,12 +75,11 @@ def test_pruned_search_scores_few_of_the_matches_and_slack_bounds_its_loss(spark
 
 
 @pytest.mark.parametrize("k", [1, 7])
-def test_pruning_is_exact_for_any_k_even_from_a_weak_bar(spark, odd_dir, monkeypatch, k):
-    monkeypatch.setattr(ranking, "_HEAVIEST_POSTINGS", 1)
+def test_pruning_is_exact_for_any_k_even_from_a_weak_bar(spark, odd_dir, k):
     files, questions, stop_words = read_tables(spark, odd_dir, "policy_files", "policy_questions", "stop_words")
     index = Corpus.scan(as_documents(files), stop_words).index()
     matching = ranking.top_documents(index, questions, k).where("score > 0")
-    assert_rows(ranking.pruned_top_documents(index, questions, k), rows_of(matching))
+    assert_rows(ranking.pruned_top_documents(index.with_champions(per_term=1), questions, k), rows_of(matching))
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.35])
@@ -107,7 +106,33 @@ def test_numbered_copies_are_not_compared_with_each_other(documents, stop_words,
     copies = {f"{number:04d}.md": f"{'wire limit review ' * 30} serial{number}" for number in range(3000)}
     found = related.related_documents(Corpus.scan(documents(copies | POLICIES), stop_words))
     assert Counter(row.related_file for row in found.collect()) == {"2999.md": 2999, "2998.md": 2999, "2997.md": 2}
-    assert [pairs for _, pairs in sizes] == [0]
+    assert {pairs for _, pairs in sizes} == {0}
+
+
+def test_edited_editions_are_ranked_exactly_from_a_few_pairs_each(documents, stop_words, tmp_path, monkeypatch):
+    sizes, store = [], related.materialize_measured
+    monkeypatch.setattr(related, "materialize_measured", lambda *args: sizes.append(store(*args)) or sizes[-1])
+    random, original = Random(5), " ".join(f"w{number}" for number in range(80)) + " "
+    edits = [" ".join(f"edit{random.randrange(150)}" for _ in range(random.randint(1, 4))) for _ in range(300)]
+    files = {f"{number}.md": original * 4 + edit for number, edit in enumerate(edits)}
+    tables = {"policy_files": [{"file": f, "text": t} for f, t in files.items()], "stop_words": [{"word": "the"}]}
+    found = related.related_documents(Corpus.scan(documents(files), stop_words))
+    assert_matches_sql(found, RELATED_POLICIES_SQL, write_tables(tmp_path, tables))
+    assert found.count() == 2 * len(files) and sum(pairs for _, pairs in sizes) < 20 * len(files)
+
+
+@pytest.mark.parametrize("sizes", [[40] * 3, [*[150] * 8, 25]])
+def test_every_subject_gets_its_own_topic_however_large_or_small(documents, stop_words, sizes):
+    random = Random(2)
+    texts = {
+        f"{subject} {number}.md": " ".join(f"s{subject}_{random.randrange(400)}" for _ in range(60)) + " bank"
+        for subject, size in enumerate(sizes)
+        for number in range(size)
+    }
+    model = discover_topics(Corpus.scan(documents(texts | {"stray.md": "bank holiday"}), stop_words))
+    topics = dict(rows_of(model.document_topics().select("file", "topic")))
+    assert topics.pop("stray.md") is not None
+    assert len({(file.split()[0], topic) for file, topic in topics.items()}) == len(set(topics.values())) == len(sizes)
 
 
 def test_planted_topics_and_their_number_are_recovered(documents, stop_words):
