@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import accounts, changes
+from ledgerlake.plans import erasure
 from ledgerlake.queries.sql_parts import ATTRIBUTES, CURRENT_ACCOUNTS, finite, total
-from ledgerlake.runtime import run_together, workspace
+from ledgerlake.runtime import for_each, run_together, workspace
 from ledgerlake.schemas import ACCOUNT_ATTRIBUTES
 from ledgerlake.sources.extracts import read_change_feed, write_change_feed
 from ledgerlake.sources.inputs import read_table, read_tables
@@ -163,3 +164,30 @@ SELECT transaction_id, t.account_id, date,
 FROM bank_transactions t LEFT JOIN change_log c
   ON c.account_id = t.account_id AND coalesce(cdc_ts, '-infinity') <= date::TIMESTAMP
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY cdc_ts DESC NULLS LAST, change_id DESC) = 1"""
+
+
+def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was removed from the stored lake by erasing the accounts closed before March 2026.
+
+    For the members' privacy their rows go, and so do mentions of them in other members' transactions.
+    """
+    lake = Lake.scratch(spark)
+    for_each(lambda name: lake.replace("bronze", name, read_table(spark, data_dir, name)), erasure.ACCOUNT_TABLES)
+    return erasure.erase_closed_accounts(lake, cutoff=datetime(2026, 3, 1, tzinfo=UTC))
+
+
+CLOSED_ACCOUNT_ERASURE_SQL = """
+WITH due AS (
+    SELECT account_id FROM account_changes WHERE cdc_op IN ('c', 'u', 'd') GROUP BY account_id
+    HAVING last(cdc_op ORDER BY cdc_ts, change_id) = 'd' AND epoch_us(max(cdc_ts)) < epoch_us(TIMESTAMP '2026-03-01')),
+stored AS (
+    SELECT *, account_id IN (FROM due) AS removed,
+           list_transform(regexp_extract_all(description, '(?i)acct-[0-9]*'), lambda name: lower(name)) AS mentions
+    FROM (SELECT 'accounts' AS table_name, account_id, NULL AS description FROM accounts
+          UNION ALL SELECT 'account_changes', account_id, NULL FROM account_changes
+          UNION ALL SELECT 'bank_transactions', account_id, description FROM bank_transactions))
+SELECT table_name, count(account_id) AS rows_before, count(*) FILTER (removed) AS rows_removed,
+       count(*) FILTER (NOT removed AND list_has_any(mentions, (SELECT list(account_id) FROM due))) AS rows_redacted,
+       count(*) FILTER (NOT removed) AS rows_after
+FROM unnest(['accounts', 'account_changes', 'bank_transactions']) names (table_name)
+LEFT JOIN stored USING (table_name) GROUP BY table_name"""
