@@ -12,6 +12,7 @@ from ledgerlake.functions.text import masked
 from ledgerlake.functions.times import DAY, ceil_div
 from ledgerlake.operators.changes import DELETE, change_log, latest_changes
 from ledgerlake.operators.skew import HotKeys
+from ledgerlake.runtime import materialize
 
 
 def once_each(transactions: DataFrame, *names: str) -> DataFrame:
@@ -165,7 +166,7 @@ def transactions_as_of(transactions: DataFrame, accounts: DataFrame, changes: Da
         .select("account_id", "date", "deciding.*")
     )
     hot = HotKeys.find(transactions, "account_id", "date")
-    joined = hot.lookup(once_each(transactions, "account_id", "date"), answers, "left")
+    joined = hot.lookup(once_each(transactions, "account_id", "date"), materialize(answers) if hot else answers, "left")
 
     is_open = F.col("cdc_op") != DELETE
     status = F.when(F.isnull("date"), "undated").when(is_open, "open").when(~is_open, "closed").otherwise("unknown")

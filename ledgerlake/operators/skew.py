@@ -99,6 +99,7 @@ class HotKeys:
         """Join ``rows`` to a ``table`` that has at most one row per key.
 
         Rows of hot keys are not shuffled: their part of ``table``, at most ``MAX_HOT_KEYS`` rows, is broadcast.
+        Both inputs are then read twice, so store costly ones first. For a table of wide rows use ``salted_join``.
         """
         on = list(self.keys)
         if not self:
@@ -107,15 +108,15 @@ class HotKeys:
         hot_part = F.broadcast(table.where(self.matches()))
         return others.join(table, on, how).unionByName(hot.join(hot_part, on, how))
 
-    def salted_join(self, spread: DataFrame, copied: DataFrame, spread_by: str) -> DataFrame:
-        """An inner join that splits each hot key into lanes.
+    def salted_join(self, spread: DataFrame, copied: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join that splits each hot key into lanes.
 
         Rows of ``spread`` are dealt to the lanes by their ``spread_by`` column, and each lane gets a copy
         of the key's rows in ``copied``.
         """
         if not self:
-            return spread.join(copied, list(self.keys))
+            return spread.join(copied, list(self.keys), how)
         lanes = F.when(self.matches(), self.lanes).otherwise(1)
         spread = spread.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
         copied = copied.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return spread.join(copied, [*self.keys, "_lane"]).drop("_lane")
+        return spread.join(copied, [*self.keys, "_lane"], how).drop("_lane")

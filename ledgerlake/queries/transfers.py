@@ -70,8 +70,8 @@ def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 PASS_THROUGH_ACCOUNTS_SQL = f"""
 WITH RECURSIVE {TRANSFERS},
 moves AS (
-    SELECT receiver AS account_id, date, amount AS received, 0 AS sent FROM transfers
-    UNION ALL SELECT sender, date, 0, amount FROM transfers),
+    SELECT receiver AS account_id, date, amount AS received, 0::DOUBLE AS sent FROM transfers
+    UNION ALL SELECT sender, date, 0::DOUBLE, amount FROM transfers),
 days AS (
     SELECT *, row_number() OVER history AS number, sum(received) OVER history AS arrived,
            sum(received) OVER (history RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 3 DAYS PRECEDING) AS expired

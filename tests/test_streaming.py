@@ -111,6 +111,14 @@ def test_a_flood_of_retries_is_thinned_before_the_shuffle(table):
     assert_rows(thinned.select("event_id"), [("stuck",), ("other",), (None,)])
 
 
+def test_one_customers_equal_cash_outs_are_spread_over_several_state_stores(spark, folder, feed):
+    alike = {"event_ts": "2026-03-02T00:30:00Z", "amount": 5.0, "customer_id": "C1"}
+    events = [{"event_id": f"e{n}", "type": "CASH_OUT" if n else "TRANSFER", **alike} for n in range(401)]
+    assert TransferCashOuts(spark, folder, lanes=32).run(feed("payment_events", events)).read().count() == 400
+    state = spark.read.load(f"{folder}/progress/pairs", "statestore", joinSide="right")
+    assert max(rows for _, rows in state.groupBy("partition_id").count().collect()) < 240
+
+
 def test_events_without_a_time_are_set_aside(spark, folder, odd_dir):
     job = HourlyVolume(spark, folder).run(stream_table(spark, odd_dir, "payment_events", batch_bytes=1))
     assert_matches_sql(job.set_aside(), f"FROM payment_events WHERE {EVENT_TIME} IS NULL", odd_dir)
