@@ -24,7 +24,10 @@ from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, on_all_cores
 
 _WRAPPER_TAGS = ("article", "div", "form", "section")
+_TABLE_TAGS = ("table", "tbody", "td", "tfoot", "th", "thead", "tr")
 _RECORD_WEIGHT = 0.2
+_HEADLINE_WEIGHT = 5
+_MAX_LINKED_SHARE = 0.8
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -57,7 +60,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     scan = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
     hosted = on_all_cores(scan).select("*", host)
     templates = materialize(deduce_templates(hosted))
-    with_templates = HotKeys.find(scan.select(host), "host").lookup(hosted, templates, "left")
+    with_templates = HotKeys.find(scan.select(host), "host").salted_join(hosted, templates, "page_id", "left")
     return with_templates.mapInArrow(_extract_all, "page_id long, url string, text string")
 
 
@@ -66,7 +69,7 @@ def main_text(html: str, template: Template = Template()) -> str:
     page = outline(html)
     unmarked = _outside_chrome(page)
     slots = [block for block in unmarked if page.token(block) not in template.fixed]
-    if _is_all_fixed(page, _article(page, unmarked, Template()), slots, template):
+    if len(slots) < len(unmarked) and _is_all_fixed(page, _article(page, unmarked, Template()), slots, template):
         slots, template = unmarked, Template()
     return "\n".join(block.text for block in _article(page, slots, template))
 
@@ -115,12 +118,8 @@ def _wrappers(page: Outline) -> set[int]:
         chars[block.element] += len(block.text) - block.linked
     chars = _with_descendants(page, chars)
 
-    wrappers, number = set(), next(iter(mains + headlines), 0)
-    while number:
-        if mains or elements[number].tag in _WRAPPER_TAGS and 2 * chars[number] > chars[0]:
-            wrappers.add(number)
-        number = elements[number].parent
-    return wrappers
+    around = page.ancestry(next(iter(mains + headlines), 0))
+    return {box for box in around if mains or elements[box].tag in _WRAPPER_TAGS and 2 * chars[box] > chars[0]}
 
 
 def _with_descendants(page: Outline, amounts: list[float], only_flow: bool = False) -> list[float]:
@@ -133,53 +132,69 @@ def _with_descendants(page: Outline, amounts: list[float], only_flow: bool = Fal
 
 
 def _article(page: Outline, slots: list[Block], template: Template) -> list[Block]:
-    """The slots within the heaviest container, without its lists of links, and the headline before it."""
+    """The slots of the article's body or of the element that marks the article around it, and its headline."""
     if not slots:
         return []
-    container = _heaviest_container(page, slots, template)
+    bodies = _bodies(page, slots, template)
+    around = [number for number in page.ancestry(bodies[0]) if page.contains(number, bodies[-1])]
+    marked = [number for number in around if page.elements[number].article and page.elements[number].tag != "main"]
+    container = (marked or around)[0]
     inside = [number for number, block in enumerate(slots) if page.contains(container, block.element)]
     if not inside:
         return []
-    headlines = [block for block in slots[: inside[-1] + 1] if page.elements[block.element].tag == "h1"]
-    before = [block for block in headlines[-1:] if not page.contains(container, block.element)]
-    return before + _without_link_lists(page, container, [slots[number] for number in inside])
+    headline = [number for number in range(inside[-1] + 1) if page.elements[slots[number].element].tag == "h1"][-1:]
+    inserted = _inserts(page, container, bodies, template)
+    kept = {*headline, *(number for number in inside if not inserted[slots[number].element])}
+    return [slots[number] for number in sorted(kept)]
 
 
-def _heaviest_container(page: Outline, slots: list[Block], template: Template) -> int:
-    """The element marked as the article or, failing that, the one whose own paragraphs weigh the most.
+def _bodies(page: Outline, slots: list[Block], template: Template) -> list[int]:
+    """The box whose own paragraphs weigh the most and, if the article has several sections, the others in its role.
 
-    A slot weighs what its role holds on an average page of the host, or its own length if the role is unknown.
+    A slot weighs what its role holds on an average page of the host, or its own length if the role is unknown. It
+    weighs less in a record, and more beside the headline. If some elements are marked as the article, one of those
+    wins.
     """
     elements = page.elements
     in_role = Counter(elements[block.element].role for block in slots)
+    headlines = [elements[block.element] for block in slots if elements[block.element].tag == "h1"]
     weights = [0.0] * len(elements)
     for block in slots:
         role = elements[block.element].role
         known = template.slot_chars.get(role)
         weight = len(block.text) - block.linked if known is None else known / in_role[role]
+        if headlines and page.contains(headlines[0].parent, block.element) and elements[block.element].tag != "h1":
+            weight *= _HEADLINE_WEIGHT
         weights[block.element] += weight * (_RECORD_WEIGHT if role in template.records else 1)
-    own, total = _with_descendants(page, weights, only_flow=True), _with_descendants(page, weights)
-
-    if marked := [number for number, element in enumerate(elements) if element.article and total[number]]:
-        articles = [number for number in marked if elements[number].tag == "article"]
-        single = [number for number in articles if elements[number].role not in template.records]
-        return max(single or marked, key=total.__getitem__)
-    best = max(range(len(elements)), key=own.__getitem__)
-    # An article that is divided into sections reaches as far as elements in the same role do.
-    twins = [number for number, element in enumerate(elements) if element.role == elements[best].role and total[number]]
-    while not all(page.contains(best, twin) for twin in twins):
-        best = elements[best].parent
-    return best
-
-
-def _without_link_lists(page: Outline, container: int, blocks: list[Block]) -> list[Block]:
-    """Drop the boxes within the container that hold nothing but links. A paragraph that is one link stays."""
+    own = _with_descendants(page, weights, only_flow=True)
+
+    is_marked = [False] * len(elements)
+    for number, element in enumerate(elements[1:], 1):
+        is_marked[number] = is_marked[element.parent] or element.article and element.role not in template.records
+    best = max(range(len(elements)), key=lambda number: (is_marked[number] and own[number] > 0, own[number]))
+    twins = [number for number, element in enumerate(elements) if element.role == elements[best].role and own[number]]
+    return twins if twins and elements[best].tag != "article" else [best]
+
+
+def _inserts(page: Outline, container: int, bodies: list[int], template: Template) -> list[bool]:
+    """Which elements lie in a box or list that was put into the article without being part of it.
+
+    That is one with hardly anything but links, or a box that is a record or has a caption from the template.
+    """
     elements = page.elements
-    chars, linked = Counter(), Counter()
-    boxes = []
-    for block in blocks:
-        box = elements[block.element].parent if elements[block.element].flow else block.element
-        boxes.append(box)
-        chars[box] += len(block.text)
-        linked[box] += block.linked
-    return [block for block, box in zip(blocks, boxes) if box <= container or linked[box] < 0.8 * chars[box]]
+    chars, linked, fixed = ([0.0] * len(elements) for _ in range(3))
+    for block in page.blocks:
+        chars[block.element] += len(block.text)
+        linked[block.element] += block.linked
+        fixed[block.element] += page.token(block) in template.fixed
+    chars, linked, fixed = (_with_descendants(page, amounts) for amounts in (chars, linked, fixed))
+
+    own = {number for body in bodies for number in page.ancestry(body)}
+    inserted = [False] * len(elements)
+    for number in range(container + 1, elements[container].end):
+        element = elements[number]
+        is_box = not element.flow and element.tag not in _TABLE_TAGS
+        is_links = (is_box or element.tag in ("ol", "ul")) and linked[number] > _MAX_LINKED_SHARE * chars[number]
+        is_widget = is_box and (fixed[number] > 0 or element.role in template.records)
+        inserted[number] = inserted[element.parent] or number not in own and (is_links or is_widget)
+    return inserted

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -56,6 +57,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# What varies in the names of one element of a template, from page to page or from row to row.
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}$")
+_PASSING_NAME = re.compile(r"(?!col).*[-_]\d+|active|current|even|first|last|odd")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -95,6 +99,12 @@ class Outline:
         """The same words are different tokens in different roles."""
         return _hash(f"={block.text}", self.elements[block.element].role)
 
+    def ancestry(self, element: int) -> Iterator[int]:
+        """An element and those around it, from the inside out."""
+        while element >= 0:
+            yield element
+            element = self.elements[element].parent
+
     def contains(self, ancestor: int, element: int) -> bool:
         return ancestor <= element < self.elements[ancestor].end
 
@@ -191,12 +201,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
         return tag, tag in _CHROME_TAGS, tag in _ARTICLE_TAGS
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("role", "class", "id")).split()
-    telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
+    telling = [name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES)]
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    chrome = tag in _CHROME_TAGS or any(part.lower() in _CHROME_NAMES for part in _NAME_PART.findall(telling))
+    chrome = tag in _CHROME_TAGS or any(part.lower() in _CHROME_NAMES for part in _NAME_PART.findall(" ".join(telling)))
     article = tag in _ARTICLE_TAGS or values.get("role") == "main" or values.get("itemprop") == "articleBody"
-    # Only the first name counts, and not its digits, since the rest tends to vary from page to page.
-    return ".".join([tag, *_NAME_PART.findall(names[0] if names else "")]), bool(chrome or hidden), article
+    lasting = [_SERIAL_NUMBER.sub("", name) for name in telling[:1]]
+    lasting += [name for name in telling[1:] if not _PASSING_NAME.fullmatch(name)]
+    return ".".join([tag, *lasting]), bool(chrome or hidden), article
 
 
 def _hash(label: str, context: int) -> int:

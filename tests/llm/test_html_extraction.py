@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import product
 
 import pytest
 
@@ -59,17 +60,46 @@ def test_the_query_gives_the_article_of_each_page(spark, data_dir, given):
 
 def test_the_template_reveals_the_article_where_one_page_does_not(pages, as_if_large):
     stories = [story(max(seed, 12)) for seed in range(36)]
-    rows = [(seed, f"https://Site.example/{seed}", unlabelled_page(seed, blocks)) for seed, blocks in enumerate(stories)]
+    rows = [(seed, f"https://A.example/{seed}", unlabelled_page(seed, blocks)) for seed, blocks in enumerate(stories)]
     expected = [(seed, "\n".join(blocks)) for seed, blocks in enumerate(stories)]
     assert all(main_text(page) != text for (_, _, page), (_, text) in zip(rows, expected))
     assert_rows(extract_main_text(pages(*rows)).select("page_id", "text"), expected)
 
 
+def test_layouts_of_tables_bare_boxes_and_numbered_classes(pages):
+    # Made-up layouts. Each has a menu, a sidebar, an advert within the article, and reader comments.
+    layouts = {
+        "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{side}<tr><td>{remarks}</table>",
+        "bare": "<div>{menu}</div><div><div><h1>{title}</h1>{body}</div><div>{side}</div></div><div>{remarks}</div>",
+        "numbered": '<div class="b c1">{menu}</div><div class="b c2">{side}</div><div class="b c3"><h1>{title}</h1>'
+        '{body}</div><div class="b c4">{remarks}</div>',
+        "main": "{menu}<main><h1>{title}</h1><div class=x>{body}</div><div class=y>{side}</div>{remarks}</main>",
+        "article": "{menu}<article><h1>{title}</h1>{body}<div class=y>{remarks}</div></article><div>{side}</div>",
+    }
+    rows, expected = [], []
+    for page_id, (host, seed) in enumerate(product(layouts, range(24))):
+        title, first, *others = story(seed)
+        extra = [prose(seed + offset, 4) for offset in (600, 700, 800, 900, 1000)]
+        advert = f"<div class=z><h4>Advertisement</h4><p>{prose(seed + 400, 15)}</p></div>"
+        rich = "<h2>{}</h2><ul><li>{}<li>{}</ul><table><tr><td>{}<td>{}</table>".format(*extra)
+        remarks = [f"<div class=k><h5>r{seed}x{n}</h5><p>{prose(seed + 99 * n + 3, 50)}</div>" for n in range(seed % 4)]
+        parts = {
+            "menu": f'<ul><li><a href="/">Home</a><li><a href="/{seed}">{prose(seed + 300, 3)}</a></ul>',
+            "side": f"<p>{prose(seed + 500, 40)}</p>",
+            "body": f"<p>{first}</p>{advert}{rich}" + "".join(f"<p>{paragraph}</p>" for paragraph in others),
+            "remarks": "".join(remarks),
+        }
+        rows.append((page_id, f"http://{host}.example", layouts[host].format(title=title, **parts)))
+        expected.append((page_id, "\n".join([title, first, *extra, *others])))
+    assert_rows(extract_main_text(pages(*rows)).select("page_id", "text"), expected)
+
+
 def test_hosts_of_one_page_of_many_pages_and_of_only_copies(pages):
     hosts = {"one": [1], "two": [2, 3], "many": range(4, 20), "copies": [22] * 10}
     cases = list(enumerate((f"http://{host}.example", story(seed)) for host, seeds in hosts.items() for seed in seeds))
     rows = [(page_id, url, labelled_page(page_id, blocks)) for page_id, (url, blocks) in cases]
-    assert_rows(extract_main_text(pages(*rows)), [(page_id, url, "\n".join(blocks)) for page_id, (url, blocks) in cases])
+    expected = [(page_id, url, "\n".join(blocks)) for page_id, (url, blocks) in cases]
+    assert_rows(extract_main_text(pages(*rows)), expected)
 
 
 @pytest.mark.parametrize(
