@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.runtime import materialize, on_all_cores, unique_name
+from ledgerlake.runtime import materialize, unique_name
 
 
 def whole_text(name: str = "text") -> Column:
@@ -19,10 +19,8 @@ def document_key() -> Column:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """Only the ``key`` and the ``text`` of each row, spread over all cores."""
-    return on_all_cores(documents.select("doc_id", "text")).select(
-        document_key().alias("key"), whole_text().alias("text")
-    )
+    """Only the ``key`` and the ``text`` of each row."""
+    return documents.select(document_key().alias("key"), whole_text().alias("text"))
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

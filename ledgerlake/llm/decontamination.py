@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType
 from ledgerlake.llm.corpus import document_key, keyed_texts, whole_text, without
 from ledgerlake.llm.lexicons import FUNCTION_WORDS, NUMBER_WORDS, PRONOUNS, UNIT_NAMES, UNIT_SIGNS
 from ledgerlake.llm.tasks import Memo, per_worker, slices
-from ledgerlake.runtime import materialize, materialize_measured
+from ledgerlake.runtime import materialize, materialize_measured, on_all_cores
 from ledgerlake.schemas import LONG, columns
 
 WINDOW_TOKENS = 8
@@ -64,7 +64,7 @@ def find_contamination(
         F.struct(F.count("*"), F.collect_set("width")),
     )
     windower = per_worker(spark, _Windower, window, sorted(widths), _bloom_filter(item_windows, count))
-    found = _windows(keyed_texts(documents), windower).select("key", "hash", "width", "position", "slots")
+    found = _windows(on_all_cores(keyed_texts(documents)), windower).drop("tokens")
     wanted = item_windows.toDF("item", "hash", "width", "item_position", "item_tokens", "item_slots")
 
     fillings = F.arrays_zip("item_slots", "slots")

@@ -16,3 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def interleave(gaps: Column, fillings: Column) -> Column:
     """Put a split string together again, with ``fillings`` where it was split."""
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+
+
+def may_be_among_lowest(draw: Column, wanted: int, total: Column) -> Column:
+    """Whether one of ``total`` distinct 64-bit hashes stands any real chance of being among the ``wanted`` lowest.
+
+    About twice as many pass, so ranking them costs the same however many tasks and rows there are.
+    """
+    return (draw / 2.0**64 + 0.5) * total <= 2 * wanted + 100

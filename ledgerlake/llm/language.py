@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.corpus import keyed_texts, whole_text
+from ledgerlake.llm.expressions import may_be_among_lowest
 from ledgerlake.llm.tasks import Memo, map_texts, per_worker
-from ledgerlake.runtime import from_records
+from ledgerlake.runtime import from_records, materialize, on_all_cores
 from ledgerlake.schemas import LONG, TEXT, columns
 
 UNDETERMINED = "und"
@@ -49,13 +50,8 @@ def train_dictionaries(
     spark = labelled.sparkSession
     examples = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     examples = examples.withColumn("draw", F.xxhash64("text")).where(F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = examples.select("lang", "draw").distinct().withColumn("place", place).where(f"place <= {sample_documents}")
-    bars = drawn.groupBy("lang").agg(F.max("draw").alias("bar")).take(MAX_LANGUAGES + 1)
-    if len(bars) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
-    bars = from_records(spark, [row.asDict() for row in bars], columns(lang=TEXT, bar=LONG))
-    sample = examples.join(F.broadcast(bars), "lang").where("draw <= bar").select("lang", "text").distinct()
+    bars = F.broadcast(_sampling_bars(examples, sample_documents))
+    sample = examples.join(bars, "lang").where("draw <= bar").select("lang", "text").distinct()
 
     spread = sample.repartition(spark.sparkContext.defaultParallelism)
     words = map_texts(spread, lambda text: (sorted(set(_words(text))),), "words array<string>")
@@ -79,12 +75,28 @@ def identify_languages(
     ``und`` too, with score 0.
     """
     classifier = per_worker(documents.sparkSession, _Classifier, dict(dictionaries))
-    texts = keyed_texts(documents).select("key.doc_id", "text")
+    texts = on_all_cores(keyed_texts(documents)).select("key.doc_id", "text")
     guesses = map_texts(texts, lambda text: classifier().guess(text), "best_guess string, score double, margin double")
     accepted = F.when(F.col("margin") >= min_margin, F.col("best_guess"))
     return guesses.withColumn("language", accepted.otherwise(UNDETERMINED))
 
 
+def _sampling_bars(examples: DataFrame, sample_documents: int) -> DataFrame:
+    """For each of at most ``MAX_LANGUAGES`` values of ``lang``, the highest ``draw`` in its sample as ``bar``."""
+    draws = materialize(examples.select("lang", "draw").distinct())
+    totals = [row.asDict() for row in draws.groupBy("lang").count().take(MAX_LANGUAGES + 1)]
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
+    return (
+        draws.join(F.broadcast(from_records(examples.sparkSession, totals, columns(lang=TEXT, count=LONG))), "lang")
+        .where(may_be_among_lowest(F.col("draw"), sample_documents, F.col("count")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= sample_documents)
+        .groupBy("lang")
+        .agg(F.max("draw").alias("bar"))
+    )
+
+
 def _words(text: str) -> list[str]:
     """Runs of letters in lower case. Digits, punctuation and capitals say little about a language."""
     return _LETTERS.findall(unicodedata.normalize("NFC", text).lower())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.corpus import keyed_texts
 from ledgerlake.llm.tasks import map_texts, per_worker, slices
 from ledgerlake.llm.tokens import Vocabulary
-from ledgerlake.runtime import from_records, materialize
+from ledgerlake.runtime import from_records, materialize, on_all_cores
 from ledgerlake.schemas import LONG, columns
 
 WINDOW_TOKENS = 2048
@@ -147,7 +147,7 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFr
         ids = encoder().encode(text) + end
         return ids, len(ids) // len(end)
 
-    return map_texts(keyed_texts(documents), encode, "ids binary, tokens long")
+    return map_texts(on_all_cores(keyed_texts(documents)), encode, "ids binary, tokens long")
 
 
 def _term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

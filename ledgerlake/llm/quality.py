@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.corpus import keyed_texts, without
+from ledgerlake.llm.corpus import keyed_texts, whole_text
+from ledgerlake.llm.expressions import may_be_among_lowest
 from ledgerlake.llm.labellers import ASPECTS, BAD, FEATURE_BITS, GOOD, WordReader, hashed_features
 from ledgerlake.llm.lexicons import INSULTS
-from ledgerlake.llm.tasks import map_texts, per_worker
-from ledgerlake.runtime import materialize
+from ledgerlake.llm.tasks import map_texts, per_worker, text_condition
+from ledgerlake.runtime import materialize_measured, on_all_cores
 
 SAMPLE_DOCUMENTS = 10_000
 MIN_SCORE = 0.5
@@ -82,12 +83,13 @@ class QualityClassifier:
             words = reader().read(text)
             return tuple(words and [labeller(words) for labeller in labellers] for labellers in ASPECTS.values())
 
-        texts = keyed_texts(documents).select(F.col("key.edition").alias("draw"), "text")
+        texts = on_all_cores(keyed_texts(documents)).select(F.col("key.edition").alias("draw"), "text")
         voted = map_texts(texts, cast_votes, ", ".join(f"{aspect} array<byte>" for aspect in ASPECTS))
-        votes = materialize(voted.dropna().distinct())
+        votes, total = materialize_measured(voted.dropna().distinct(), F.count("*"))
         label_models = {aspect: _fit_label_model(votes, aspect) for aspect in ASPECTS}
 
-        drawn = votes.orderBy("draw").take(sample_documents)
+        shortlist = votes.where(may_be_among_lowest(F.col("draw"), sample_documents, F.lit(total)))
+        drawn = shortlist.orderBy("draw").take(sample_documents)
         sample = texts.where(F.col("draw") <= drawn[-1]["draw"] if drawn else F.lit(False)).distinct()
         described = map_texts(
             sample.repartition(documents.sparkSession.sparkContext.defaultParallelism),
@@ -110,23 +112,27 @@ class QualityClassifier:
         }
 
     def score(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """For each row its ``doc_id``, ``score``, whether it is ``kept``, ``fluency``, ``civility`` and ``key``.
+        """For each row its ``doc_id``, ``score``, whether it is ``kept``, and its ``fluency`` and ``civility``.
 
         The score is the lower of the two aspects' probabilities, and a row is kept at ``min_score`` or above. A null,
         empty or blank text scores 0. A classifier that was fitted on no text scores every other text 0.5.
         """
         scorer = per_worker(documents.sparkSession, _Scorer, self.weights, self.insults)
+        texts = on_all_cores(keyed_texts(documents)).select("key.doc_id", "text")
         added = ", ".join(f"{aspect} double" for aspect in ASPECTS)
-        score = F.least(*ASPECTS)
-        return map_texts(keyed_texts(documents), lambda text: scorer().probabilities(text), added).select(
-            "key.doc_id", score.alias("score"), (score >= min_score).alias("kept"), *ASPECTS, "key"
-        )
+        scored, score = map_texts(texts, lambda text: scorer().probabilities(text), added), F.least(*ASPECTS)
+        return scored.select("doc_id", score.alias("score"), (score >= min_score).alias("kept"), *ASPECTS)
+
+    def keep(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The rows that ``score`` marks as kept, with all their columns. Nothing is shuffled."""
+        scorer = per_worker(documents.sparkSession, _Scorer, self.weights, self.insults)
+        is_kept = text_condition(lambda text: min(scorer().probabilities(text)) >= min_score, whole_text())
+        return documents.where(is_kept)
 
 
-def drop_low_quality(documents: DataFrame, classifier: QualityClassifier | None = None) -> DataFrame:
-    """The rows that the classifier keeps. By default it is fitted on the same documents."""
-    classifier = classifier or QualityClassifier.fit(documents)
-    return without(documents, classifier.score(documents).where("NOT kept"))
+def drop_low_quality(documents: DataFrame) -> DataFrame:
+    """The rows that are kept by a classifier fitted on these same documents."""
+    return QualityClassifier.fit(documents).keep(documents)
 
 
 class _Scorer:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import secrets
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ledgerlake.llm.token_counts import length_histogram
 from ledgerlake.sources.inputs import table_path
 
 PSEUDONYM_SECRET_SETTING = "spark.ledgerlake.pseudonyms.secret"
+_PUBLIC_TRIAL_SECRET = "for trials only"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,12 +37,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with its personal data replaced by pseudonyms of the same format.
 
-    The key is the setting ``spark.ledgerlake.pseudonyms.secret``. If that is unset, a random one is drawn for the
-    session, and pseudonyms are linked only within it.
+    The key is the setting ``spark.ledgerlake.pseudonyms.secret``. Without it the query warns and uses a public key,
+    which is good for a trial only.
     """
-    if not spark.conf.get(PSEUDONYM_SECRET_SETTING, None):
-        spark.conf.set(PSEUDONYM_SECRET_SETTING, secrets.token_hex(32))
-    rewritten = pseudonymise(read_corpus_table(spark, data_dir), spark.conf.get(PSEUDONYM_SECRET_SETTING))
+    secret = spark.conf.get(PSEUDONYM_SECRET_SETTING, None)
+    if not secret:
+        logging.getLogger(__name__).warning("%s is unset, so anyone can undo the pseudonyms.", PSEUDONYM_SECRET_SETTING)
+    rewritten = pseudonymise(read_corpus_table(spark, data_dir), secret or _PUBLIC_TRIAL_SECRET)
     return rewritten.select("doc_id", "text", F.size("pseudonyms").cast("long").alias("n_replaced"), "pseudonyms")
 
 
@@ -76,7 +78,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, learned from the corpus itself without hand-made labels."""
     documents = read_corpus_table(spark, data_dir)
-    return QualityClassifier.fit(documents).score(documents).drop("key")
+    return QualityClassifier.fit(documents).score(documents)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

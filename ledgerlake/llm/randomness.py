@@ -61,10 +61,8 @@ def with_randomness_tests(strings: DataFrame) -> DataFrame:
         )
     )
     alphabet, codes = F.col("inferred.alphabet"), F.col("codes")
-    coded = strings.withColumn("inferred", inferred).withColumn(
-        "codes",
-        F.when(alphabet.isNotNull(), F.transform(F.split(symbols, ""), lambda symbol: F.position(symbol, alphabet) - 1)),
-    )
+    ranks = F.transform(F.split(symbols, ""), lambda symbol: F.position(symbol, alphabet) - 1)
+    coded = strings.withColumn("inferred", inferred).withColumn("codes", F.when(alphabet.isNotNull(), ranks))
     tests = {
         "p_uniform": _uniformity(codes, F.length(alphabet)),
         "p_runs": _runs(codes, F.length(alphabet), F.col("inferred.low")),

@@ -28,7 +28,7 @@ from ledgerlake.llm.corpus import keyed_texts, only_kept
 from ledgerlake.llm.tasks import map_texts
 from ledgerlake.operators.components import connected_groups
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import from_records, materialize, shuffle_partitions
+from ledgerlake.runtime import from_records, materialize, on_all_cores, shuffle_partitions
 from ledgerlake.schemas import LONG, columns
 
 SHINGLE_WORDS = 3
@@ -100,7 +100,8 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive, and max_distance can't be negative.")
-    hashed = map_texts(keyed_texts(documents), partial(_fingerprint, shingle_words), "fingerprint long")
+    texts = on_all_cores(keyed_texts(documents))
+    hashed = map_texts(texts, partial(_fingerprint, shingle_words), "fingerprint long")
     prints = materialize(hashed.groupBy("key", "fingerprint").agg(F.count("*").alias("rows")))
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     distinct = materialize(

@@ -8,7 +8,8 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,3 +81,12 @@ def map_texts(rows: DataFrame, describe: Callable[[str], tuple], added: str, col
             yield pa.record_batch([*(part[name] for name in names), *arrays], names=[*names, *added_arrow.names])
 
     return rows.mapInArrow(describe_all, StructType([*carried, *added_fields]))
+
+
+def text_condition(holds: Callable[[str], bool], text: Column) -> Column:
+    """Whether something ``holds`` for a text. Only the text goes to Python, and the row's other columns stay."""
+
+    def test_all(texts: pa.Array) -> pa.Array:
+        return pa.array([holds(value.as_py()) for value in texts], pa.bool_())
+
+    return F.arrow_udf(test_all, "boolean")(text)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.corpus import keyed_texts
 from ledgerlake.llm.tasks import map_texts
 from ledgerlake.llm.tokens import Vocabulary
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import materialize, on_all_cores
 
 # A text has under 2**31 tokens, so no window sees more than 2**16 rows, and at most 2**16 bands are broadcast.
 _BAND_BITS = 15
@@ -34,7 +34,7 @@ def length_histogram(documents: DataFrame, vocabulary: Vocabulary | None = None)
     """
     vocabulary = vocabulary or Vocabulary.load()
     encoder, id_bytes = vocabulary.encoder(documents.sparkSession), np.dtype(vocabulary.id_type).itemsize
-    texts = keyed_texts(documents).select("text")
+    texts = on_all_cores(keyed_texts(documents)).select("text")
     lengths = map_texts(texts, lambda text: (len(encoder().encode(text)) // id_bytes,), "length long")
     return with_suffix_sums(materialize(lengths.groupBy("length").agg(F.count("*").alias("documents"))))
 

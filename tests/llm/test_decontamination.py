@@ -20,7 +20,8 @@ SHORT_ITEM = "Which gas do green plants absorb?"
 
 @pytest.fixture
 def items(table):
-    rows = [(1, ORIGINAL), (1, ORIGINAL), (2, LONG_ITEM), (3, SHORT_ITEM), (4, None), (5, "of the"), (None, prose(2, 20))]
+    rows = [(1, ORIGINAL), (1, ORIGINAL), (2, LONG_ITEM), (3, SHORT_ITEM)]
+    rows += [(4, None), (5, "of the"), (None, prose(2, 20))]
     return with_clashing_columns(table(columns(item_id=LONG, text=TEXT), *rows))
 
 

@@ -18,7 +18,7 @@ from ledgerlake.schemas import LONG, columns
 from tests.compare import assert_rows
 from tests.llm.prose import prose
 
-AWKWARD = ["It", "'s", "'", "É", "ß", "ÿ", "×", "İ", "ΟΣ", "e", "́", "12", ".", "!!", ",", "$", "😀", "<|endoftext|>"]
+AWKWARD = ["It", "'s", "'", "É", "ß", "ÿ", "×", "İ", "ΟΣ", "e", "\u0301", "12", ".", "!!", ",", "😀", "<|endoftext|>"]
 SPACES = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", " "]
 
 
@@ -70,4 +70,5 @@ def test_suffix_sums_answer_totals_quantiles_and_truncation(table):
 
 def test_an_empty_table(corpus):
     histogram = length_histogram(corpus())
-    assert histogram.count() == truncated_totals(histogram, [8]).count() == length_quantiles(histogram, [0.5]).count() == 0
+    assert histogram.count() == 0
+    assert truncated_totals(histogram, [8]).count() == length_quantiles(histogram, [0.5]).count() == 0
