@@ -148,7 +148,7 @@ def _date(value: Column, cipher: Cipher) -> Column:
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
-    """Letters stay letters of their case and digits stay digits. Punctuation and the top-level domain stay."""
+    """Letters keep their case, and digits stay digits. Accented letters, signs and the top-level domain stay."""
     symbol = r"[A-Za-z0-9](?=.*\.)"
 
     def rewrite(codes: Column) -> Column:
@@ -164,7 +164,7 @@ def _email(value: Column, cipher: Cipher) -> Column:
 
 
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", r"[A-Za-z0-9À-ɏ][\wÀ-ɏ.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
     Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),

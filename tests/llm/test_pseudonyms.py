@@ -29,7 +29,7 @@ VALUES = {
     "ssn": ["123-45-6789", "899-99-9999", "667-01-0001"],
     "phone": ["+1 (212) 555-0142", "212.555.0142", "+44 20 7946 0018", "+4930901820"],
     "ip": ["192.0.2.41", "10.255.100.9"],
-    "email": ["Jo.Doe+42@mail.example.com"],
+    "email": ["Jo.Doe+42@mail.example.com", "amélie@example.org"],
     "date": list(DATES),
 }
 INVALID = "4111111111111112 DE88370400440532013000 666-12-3456 300.1.2.3 1.2.3.4.5 2023-02-30 1850-01-01".split()
@@ -69,6 +69,7 @@ def test_pseudonyms_are_valid_values_of_the_same_format_and_stay_linked(corpus):
     assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new[value]) for value in VALUES["ssn"])
     assert all(ipaddress.IPv4Address(new[value]) for value in VALUES["ip"])
     assert new["+44 20 7946 0018"].startswith("+44 ") and new["Jo.Doe+42@mail.example.com"].endswith(".com")
+    assert not new["amélie@example.org"].startswith("am")
 
     assert len({datetime.strptime(new[value], layout) for value, layout in DATES.items()}) == 1
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]

@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -39,12 +41,15 @@ def by_all_pairs(fingerprints: dict[int, int], max_distance: int = 2) -> dict[in
     return lowest_reachable(fingerprints, near)
 
 
-def test_the_query_matches_all_pairs(spark, data_dir, given):
-    prints = {row["doc_id"]: simhash(row["text"]) for row in given("documents")}
+def test_the_query_matches_all_pairs(spark, given, tmp_path):
+    rows = given("documents")
+    rows += [row | {"doc_id": -1 - row["doc_id"], "text": f"{row['text']} end"} for row in rows[:200]]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    prints = {row["doc_id"]: simhash(row["text"]) for row in rows}
     groups = by_all_pairs(prints)
     assert len(set(groups.values())) < len(set(prints.values()))
     expected = [(doc_id, f"{prints[doc_id]:016x}", first, first == doc_id) for doc_id, first in groups.items()]
-    assert_rows(near_duplicates(spark, data_dir), expected)
+    assert_rows(near_duplicates(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize(("order", "max_distance"), [(5, 2), (6, 2), (4, 3), (2, 2), (5, 0)])
