@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.corpus import keyed_texts, only_kept
+from ledgerlake.llm.expressions import let
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, materialize_measured
 
@@ -66,9 +67,9 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     encoded = texts.select("key", normalised(F.col("text")).cast("binary").alias("bytes"))
     width = F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1)).cast("int")
     measured = encoded.withColumns({"width": width, "text_sha256": F.sha2("bytes", 256)})
-    cut = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1), lambda at: F.substring("bytes", at * block_bytes + 1, block_bytes)
-    )
+    starts = F.sequence(F.lit(1), F.col("width") * block_bytes, F.lit(block_bytes))
+    # Read straight from its column, the whole text would be copied again for every block.
+    cut = let(F.col("bytes"), lambda whole: F.transform(starts, lambda start: F.substring(whole, start, block_bytes)))
     blocks = measured.select("key", "width", "text_sha256", F.posexplode(cut).alias("position", "content"))
     return blocks.withColumns({"text_sha256": F.when(F.col("position") == 0, F.col("text_sha256")), "rows": F.lit(1)})
 
