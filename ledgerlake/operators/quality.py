@@ -18,21 +18,30 @@ BALANCE_TOLERANCE = 0.005
 DRIFT_CUTS = (50, 100, 250, 500, 1000, 2500, 8000)
 
 
+def payment_counts() -> list[Column]:
+    """The aggregates of silver payments that the quality checks rest on."""
+    return [
+        F.count("*").alias("payments"),
+        F.count_if(finite("amount") <= 0).alias("not_positive"),
+        F.count_if(is_flagged()).alias("alerts"),
+    ]
+
+
 def quality_report(silver: DataFrame, volume: DataFrame | None = None, min_alerts: int = 0) -> DataFrame:
     """The four checks of a load, from one pass over silver payments. A failed check is only reported.
 
     The last check is on the stored gold ``volume``, or else on the one that these payments would give.
     """
-    per_type = silver.groupBy("type").agg(
-        F.count("*").alias("payments"),
-        F.count_if(finite("amount") <= 0).alias("not_positive"),
-        F.count_if(is_flagged()).alias("alerts"),
-    )
+    return report_on_counts(silver.groupBy("type").agg(*payment_counts()).drop("type"), volume, min_alerts)
+
+
+def report_on_counts(counted: DataFrame, volume: DataFrame | None, min_alerts: int = 0) -> DataFrame:
+    """The ``quality_report`` from ``payment_counts``. Without a gold ``volume``, they must have one row per type."""
     if volume is None:
-        counts = per_type.withColumn("volume_rows", F.lit(1))
+        counts = counted.withColumn("volume_rows", F.lit(1))
     else:
-        counts = per_type.unionByName(volume.select(F.lit(1).alias("volume_rows")), allowMissingColumns=True)
-    payments, not_positive, alerts, volume_rows = (F.zeroifnull(F.sum(name)) for name in counts.columns[1:])
+        counts = counted.unionByName(volume.select(F.lit(1).alias("volume_rows")), allowMissingColumns=True)
+    payments, not_positive, alerts, volume_rows = (F.zeroifnull(F.sum(name)) for name in counts.columns)
 
     def check(name: str, table: str, passed: Column, value: Column) -> Column:
         labels = F.lit(name).alias("check_name"), F.lit(table).alias("table_name")

@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from ledgerlake.operators.changes import as_creates
 from ledgerlake.operators.gold import DAILY_VOLUME
-from ledgerlake.operators.reports import DEFAULT_QUERY, SAVED_QUERIES, kpis, saved_query
+from ledgerlake.operators.quality import report_on_counts
+from ledgerlake.operators.reports import DEFAULT_QUERY, SAVED_QUERIES, saved_query
 from ledgerlake.plans import medallion, publishing
 from ledgerlake.plans.warehouse_loads import load_warehouse, verify_load
 from ledgerlake.runtime import from_records, run_together
@@ -21,6 +23,7 @@ from ledgerlake.search.index import SearchIndex
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.csv_drop import read_csv_drop
+from ledgerlake.sources.extracts import write_change_feed
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.policies import as_documents, read_policy_folder, read_stop_words
@@ -100,20 +103,25 @@ def run_batch(
     tables are registered in ``catalog``, or else in a scratch database.
     """
     documents = as_documents(inputs.policy_files)
-    _, index = run_together(
+    counts, index = run_together(
         lambda: _load(inputs, lake), lambda: SearchIndex.build(documents, inputs.stop_words, search_index_path(lake))
     )
     silver = lake.read("silver", "payments")
-    published, loaded, _, checks, counts, indexed = run_together(
+    published, loaded, _, checks, accounts, transactions, indexed = run_together(
         lambda: _optional("publish", publish_to, "uploaded", lambda: publishing.publish(lake, publish_to).count()),
         lambda: _optional("warehouse", warehouse, "loaded", lambda: _load_warehouse(lake, warehouse)),
-        lambda: publishing.export_payment_changes(silver, change_feed_path(lake), run_time),
-        lambda: _check(lake),
-        kpis(lake).first,
+        lambda: write_change_feed(as_creates(silver, run_time), change_feed_path(lake)),
+        lambda: _check(lake, _report_on(lake, counts)),
+        lake.read("bronze", "accounts").count,
+        lake.read("bronze", "bank_transactions").count,
         index.documents.count,
     )
     queried = _optional("query", publish_to, "ok", lambda: _query_published(lake, publish_to, catalog))
-    summary = counts.asDict() | {
+    summary = {
+        "payments": counts["payments"],
+        "accounts": accounts,
+        "bank_transactions": transactions,
+        "fraud_alerts": counts["alerts"],
         "policy_docs": indexed,
         "publish_status": published.status,
         "published_outputs": published.size,
@@ -126,10 +134,10 @@ def run_batch(
     return from_records(lake.spark, [summary], _SUMMARY)
 
 
-def _load(inputs: BatchInputs, lake: Lake) -> None:
+def _load(inputs: BatchInputs, lake: Lake) -> dict[str, int]:
     if inputs.rejected_lines is not None:
         lake.replace("quarantine", "payment_lines", inputs.rejected_lines)
-    medallion.build_lake(lake, inputs.tables)
+    return medallion.build_lake(lake, inputs.tables)
 
 
 def _load_warehouse(lake: Lake, warehouse: Warehouse) -> int:
@@ -148,9 +156,15 @@ def _query_published(lake: Lake, target: str, catalog: Catalog | None) -> int:
     return catalog.run(SAVED_QUERIES[DEFAULT_QUERY]).rows_or_raise().count()
 
 
-def _check(lake: Lake) -> list[Row]:
-    """Run the quality checks, store their report and log those that fail."""
-    checks = lake.replace("gold", "quality_report", medallion.check_quality(lake)).collect()
+def _report_on(lake: Lake, counts: dict[str, int]) -> DataFrame:
+    """The quality report from the counts that were taken while silver was written, without reading it again."""
+    counted = from_records(lake.spark, [counts], columns(**dict.fromkeys(counts, LONG)))
+    return report_on_counts(counted, lake.read("gold", DAILY_VOLUME.name))
+
+
+def _check(lake: Lake, report: DataFrame) -> list[Row]:
+    """Store a quality report and log the checks that fail."""
+    checks = lake.replace("gold", "quality_report", report).collect()
     for check in checks:
         if not check.passed:
             log.warning("Quality check %s failed on %s, with %d.", check.check_name, check.table_name, check.value)
@@ -189,7 +203,7 @@ def daily_refresh(
         "bronze": lambda: medallion.load_bronze(lake, tables),
         "silver": lambda: medallion.build_silver(lake),
         "gold": lambda: medallion.build_gold(lake),
-        "quality": lambda: _check(lake),
+        "quality": lambda: _check(lake, medallion.check_quality(lake)),
         "catalog": lambda: catalog.register_lake_table(lake, "gold", DAILY_VOLUME.name),
     }
 
