@@ -60,6 +60,7 @@ _REPORTS: dict[str, Callable[[Lake, int], DataFrame]] = {
     "quality": lambda lake, _: medallion.check_quality(lake),
 }
 
+_POLICY_LOADS = {"policies": "policy_files", "policy-revisions": "policy_revisions"}
 # Each streaming job, and the input table that it follows.
 _STREAM_JOBS: dict[str, tuple[type[StreamJob], str]] = {
     "hourly-volume": (monitors.HourlyVolume, "payment_events"),
@@ -116,9 +117,9 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add one named load to a table that is kept current load by load."""
-    if args.kind == "policies":
+    if args.kind in _POLICY_LOADS:
         index = LiveIndex(spark, args.table)
-        index.deliver(as_documents(read_table(spark, args.input, "policy_files")), args.name)
+        index.deliver(as_documents(read_table(spark, args.input, _POLICY_LOADS[args.kind])), args.name)
         return index.corpus(read_stop_words(spark, args.input)).vector_sizes()
     if args.kind == "payments":
         table = VolumeByDay(spark, args.table)
@@ -215,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_daily, "input", "lake")
 
     sub = command(_load, "input", "table")
-    sub.add_argument("kind", choices=("payments", "transactions", "account-changes", "policies"))
+    sub.add_argument("kind", choices=("payments", "transactions", "account-changes", *_POLICY_LOADS))
     sub.add_argument("name", help="the load's name; a load of the same name is not applied again")
 
     sub = command(_events, "input", "progress", "landing")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.changes import is_known_operation, latest_changes
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import for_each, from_records, materialize
-from ledgerlake.schemas import LONG, TEXT, columns
+from ledgerlake.schemas import LAKE_TABLES, LONG, TEXT, columns
+from ledgerlake.sources import files
 from ledgerlake.sources.lake import Lake
 
 ACCOUNT_TABLES = ("accounts", "bank_transactions", "account_changes")
@@ -23,18 +24,21 @@ _REPORT = columns(table_name=TEXT, rows_before=LONG, rows_removed=LONG, rows_red
 def erase_closed_accounts(lake: Lake, cutoff: datetime) -> DataFrame:
     """Rewrite the bronze ``ACCOUNT_TABLES`` without the accounts whose last change is a delete before ``cutoff``.
 
-    Each table is swapped in whole, so no earlier copy of it stays in the lake. The change feed, which tells who is
-    due, goes last: a run that was stopped finds the same accounts again. Returns one row of counts per table.
+    Silver tables of accounts are rewritten too, if the lake has any. Each table is swapped in whole, so no earlier
+    copy of it stays. The change feed, which tells who is due, goes last: a run that was stopped finds the same
+    accounts again. Returns one row of counts per table.
     """
     latest = latest_changes(lake.read("bronze", "account_changes").where(is_known_operation()))
     due = materialize(latest.where((F.col("cdc_op") == "d") & (F.col("cdc_ts") < cutoff)).select("account_id"))
-    *others, feed = ACCOUNT_TABLES
-    counts = [*for_each(lambda name: _erase_from(lake, name, due), others), _erase_from(lake, feed, due)]
+    *others, feed = [("bronze", name) for name in ACCOUNT_TABLES]
+    derived = [key for key, schema in LAKE_TABLES.items() if key[0] != "bronze" and "account_id" in schema.names]
+    others += [key for key in derived if files.exists(lake.spark, lake.location(*key))]
+    counts = [*for_each(lambda key: _erase_from(lake, *key, due), others), _erase_from(lake, *feed, due)]
     return from_records(lake.spark, counts, _REPORT)
 
 
-def _erase_from(lake: Lake, name: str, due: DataFrame) -> dict:
-    stored = lake.read("bronze", name)
+def _erase_from(lake: Lake, layer: str, name: str, due: DataFrame) -> dict:
+    stored = lake.read(layer, name)
     before = stored.count()
     remaining = stored.join(due, "account_id", "left_anti").withColumn("redacted", F.lit(None).cast("string"))
     if "description" in stored.columns:
@@ -42,8 +46,9 @@ def _erase_from(lake: Lake, name: str, due: DataFrame) -> dict:
         remaining = HotKeys.find(stored, "description").lookup(remaining.drop("redacted"), redactions, "left")
         remaining = remaining.withColumn("description", F.coalesce("redacted", "description"))
     changed = Observation()
-    after = lake.replace("bronze", name, remaining.observe(changed, F.count("redacted").alias("rows"))).count()
-    return dict(zip(_REPORT.names, (name, before, before - after, changed.get["rows"], after)))
+    after = lake.replace(layer, name, remaining.observe(changed, F.count("redacted").alias("rows"))).count()
+    label = name if layer == "bronze" else f"{layer}_{name}"
+    return dict(zip(_REPORT.names, (label, before, before - after, changed.get["rows"], after)))
 
 
 def _redactions(transactions: DataFrame, due: DataFrame) -> DataFrame:

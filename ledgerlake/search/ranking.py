@@ -142,7 +142,8 @@ def answer_sources(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HI
     """The ``k`` best documents for each question in full. Null and too short questions are left out."""
     hits = top_documents(index, questions.where(F.length("question") >= MIN_QUESTION_LENGTH), k)
     hits, size = materialize_measured(hits, F.count("*"))
-    sources = HotKeys.find(hits, "file", at_most=size).lookup(hits, _narrowed(index.documents, "file", hits, size))
+    documents = _narrowed(index.documents, "file", hits, size)
+    sources = HotKeys.find(hits, "file", at_most=size).salted_join(hits, documents, spread_by="question_id")
     return sources.select("question_id", "rank", "title", "file", "text", "score")
 
 

@@ -71,12 +71,13 @@ class Backlog(StreamJob):
     def _slice_number(self, records: DataFrame) -> Column:
         """Slices are cut at quantiles of the order. These being approximate only makes their sizes a little uneven."""
         position = self.consumer.position()
-        count, days = records.agg(F.count("*"), F.count_distinct(period_number("arrival_ts", DAY))).first()
+        arrival_days = F.size(F.collect_set(period_number("arrival_ts", DAY)))
+        count, days, sketch = records.agg(F.count("*"), arrival_days, F.kll_sketch_agg_bigint(position, 2**14)).first()
         slices = max(math.ceil(count / self.batch_records), math.ceil(days / self.batch_days))
         if slices <= 1:
             return F.lit(0)
         shares = [number / slices for number in range(1, slices)]
-        (ends,) = records.agg(F.percentile_approx(position, shares, 100 * slices)).first()
+        (ends,) = self.spark.range(1).select(F.kll_sketch_get_quantile_bigint(F.lit(sketch), F.lit(shares))).first()
         return _ends_below(position, sorted(set(ends)))
 
     def _run_consumer(self) -> None:

@@ -10,15 +10,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlake.schemas import INPUT_TABLES
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(statement).to_arrow_table()
 
 

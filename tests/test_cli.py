@@ -32,6 +32,7 @@ def test_the_batch_summary_of_the_sample_data(spark, root):
         (["sql"], "CASH_OUT"),
         (["sql", "SELECT count(*) + :n FROM gold_fraud_summary", "--parameters", '{"n": 7000}'], "7002"),
         (["ask", "When is a payment flagged as fraud?"], "alert_handling.md, "),
+        (["ask", "When is a payment flagged as fraud?", "--sources", "-k", "1"], "alert handling"),
     ],
 )
 def test_commands_on_the_lake(root, capsys, arguments, printed):

@@ -42,8 +42,9 @@ def lake(spark, table, tmp_path) -> Lake:
 
 
 def test_due_accounts_leave_no_trace_in_any_file_of_the_lake(lake, tmp_path):
+    lake.replace("silver", "accounts", lake.read("bronze", "accounts"))
     expected = [("accounts", 4, 2, 0, 2), ("account_changes", 6, 3, 0, 3), ("bank_transactions", 12, 6, 2, 6)]
-    assert_rows(erase_closed_accounts(lake, START), expected)
+    assert_rows(erase_closed_accounts(lake, START), [*expected, ("silver_accounts", 4, 2, 0, 2)])
     assert_rows(lake.read("bronze", "bank_transactions", ["description"]), zip([*DESCRIPTIONS.values()] * 2))
     stored = {owner for file in tmp_path.rglob("*.parquet") for owner in pq.read_table(file)["account_id"].to_pylist()}
     assert stored == {"acct-12", "acct-4"}
