@@ -11,35 +11,15 @@ words are joined too. Only windows that pass a Bloom filter of the benchmark lea
 
 from __future__ import annotations
 
-import struct
-import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ledgerlake.llm.corpus import document_key, keyed_texts, whole_text, without
-from ledgerlake.llm.lexicons import FUNCTION_WORDS, NUMBER_WORDS, PRONOUNS, UNIT_NAMES, UNIT_SIGNS
-from ledgerlake.llm.tasks import Memo, per_worker, slices
-from ledgerlake.runtime import materialize, materialize_measured, on_all_cores
-from ledgerlake.schemas import LONG, columns
+from ledgerlake.llm.template_windows import KIND_MASK, NAME, document_windows, item_windows
+from ledgerlake.runtime import materialize, on_all_cores
 
 WINDOW_TOKENS = 8
 MIN_MATCHED_TOKENS = 13
-MIN_ITEM_TOKENS = 5
-
-WORD, NUMBER, NAME, UNIT = range(4)
-_TOKEN = regex.compile(r"\d+(?:[.,:/]\d+)*|[\p{Han}\p{Hiragana}\p{Katakana}]|\p{L}[\p{L}\p{M}]*|[$€£¥%°]")
-_MIN_TEMPLATE_WORDS = 2
-_HASH_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
-# The Bloom filter gets a 64-bit word per window, within these bounds. A fuller one only lets more rows into the join.
-_MIN_FILTER_BITS, _MAX_FILTER_BITS = 16, 22
 
 
 def find_contamination(
@@ -53,24 +33,18 @@ def find_contamination(
     The columns are ``doc_id``, ``item_id``, the ``matched_tokens`` among the ``item_tokens``, whether a slot was
     given another value (``reparameterised``), and the document's ``key``. A document holds an item if consistent
     passages cover ``min_matched`` of the item's tokens, or all of a shorter item. Case, punctuation and spacing are
-    ignored. Texts of under ``MIN_ITEM_TOKENS`` tokens, null and empty ones among them, match nothing. Repeated rows
-    of either table count once.
+    ignored. Texts of under five tokens, null and empty ones among them, match nothing. Repeated rows of either table
+    count once.
     """
-    spark = documents.sparkSession
     item_key = F.struct("item_id", F.xxhash64(whole_text()).alias("edition"))
     items = benchmark.select(item_key.alias("key"), whole_text().alias("text")).distinct()
-    item_windows, (count, widths) = materialize_measured(
-        _windows(items, per_worker(spark, _Windower, window, None, None)),
-        F.struct(F.count("*"), F.collect_set("width")),
-    )
-    windower = per_worker(spark, _Windower, window, sorted(widths), _bloom_filter(item_windows, count))
-    found = _windows(on_all_cores(keyed_texts(documents)), windower).drop("tokens")
-    wanted = item_windows.toDF("item", "hash", "width", "item_position", "item_tokens", "item_slots")
+    wanted = materialize(item_windows(items, window))
+    found = document_windows(on_all_cores(keyed_texts(documents)), wanted).drop("first", "last", "tokens")
+    renamed = {"key": "item", **{name: f"item_{name}" for name in ("position", "tokens", "slots")}}
 
-    fillings = F.arrays_zip("item_slots", "slots")
-    positions = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
+    fillings, positions = F.arrays_zip("item_slots", "slots"), F.sequence("first", "last")
     passages = (
-        found.join(wanted, ["hash", "width"])
+        found.join(wanted.withColumnsRenamed(renamed), ["hash", "width"])
         .groupBy("key", "item", "item_tokens", F.expr("position - item_position").alias("alignment"))
         .agg(_union(fillings).alias("fillings"), _union(positions).alias("positions"))
     )
@@ -125,114 +99,5 @@ def _consistent(fillings: Column) -> Column:
     def all_different(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    names = F.filter(fillings, lambda filling: filling["item_slots"].bitwiseAND(3) == NAME)
+    names = F.filter(fillings, lambda filling: filling["item_slots"].bitwiseAND(KIND_MASK) == NAME)
     return all_different(fillings["item_slots"]) & all_different(names["slots"])
-
-
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """Each hash sets two bits of one word. The words are combined by Spark, and are 32 MB at most."""
-    bits = min(max(count.bit_length(), _MIN_FILTER_BITS), _MAX_FILTER_BITS)
-    marks = F.expr("shiftleft(1L, int(hash >> 26 & 63)) | shiftleft(1L, int(hash >> 32 & 63))")
-    filled = windows.groupBy(F.shiftrightunsigned("hash", 64 - bits)).agg(F.bit_or(marks)).toArrow()
-    words = np.zeros(2**bits, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words
-
-
-def _may_hold(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bloom_filter[hashes >> 65 - len(bloom_filter).bit_length() & len(bloom_filter) - 1]
-    return (words >> (hashes >> 26 & 63) & words >> (hashes >> 32 & 63) & 1).astype(bool)
-
-
-def _windows(texts: DataFrame, windower: Callable[[], _Windower]) -> DataFrame:
-    """Each window's ``hash``, ``width`` and ``position`` among its text's ``tokens``, and its ``slots``' values."""
-    key = texts.schema["key"].dataType
-    schema = columns(key=key, hash=LONG, width=LONG, position=LONG, tokens=LONG, slots=ArrayType(LONG))
-    return texts.mapInArrow(partial(_cut_all, windower), schema)
-
-
-def _cut_all(windower: Callable[[], _Windower], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        yield from windower().cut(part)
-
-
-def _code_tokens(word: str) -> bytes:
-    """Each token as 64 bits: a hash of its lower-cased spelling, with its kind in the lowest two."""
-    bare = word.rstrip(".,")
-    latin = bare.isalpha() and (bare.isascii() or max(bare) <= "ÿ")
-    tokens = [bare] if latin else _TOKEN.findall(unicodedata.normalize("NFKC", word))
-    codes = [xxhash.xxh3_64_intdigest(_spelling(token).encode()) & ~3 | _kind(token) for token in tokens]
-    return struct.pack(f"{len(codes)}Q", *codes)
-
-
-def _spelling(token: str) -> str:
-    """Pronouns are all spelled alike, since they change along with a name."""
-    folded = token.casefold()
-    return "they" if folded in PRONOUNS else folded
-
-
-def _kind(token: str) -> int:
-    lower = token.lower()
-    if token[0].isdigit() or lower in NUMBER_WORDS:
-        return NUMBER
-    if lower in UNIT_SIGNS or lower in UNIT_NAMES or lower.removesuffix("s") in UNIT_NAMES:
-        return UNIT
-    return NAME if token[0].isupper() and lower not in FUNCTION_WORDS and lower not in PRONOUNS else WORD
-
-
-class _Windower:
-    """Cuts benchmark items into windows or, given the ``widths`` and a Bloom filter of those, documents."""
-
-    def __init__(self, window: int, widths: Sequence[int] | None, bloom_filter: np.ndarray | None):
-        self._window = window
-        self._widths = range(min(MIN_ITEM_TOKENS, window), window + 1) if widths is None else widths
-        self._bloom_filter = bloom_filter
-        self._codes = Memo(_code_tokens)
-
-    def cut(self, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        coded = [b"".join(map(self._codes.__getitem__, text.split())) for text in texts["text"].to_pylist()]
-        codes = np.frombuffer(b"".join(coded), np.int64)
-        lengths = np.array([len(text) // codes.itemsize for text in coded], np.int64)
-        ends = np.cumsum(lengths)
-        kinds = codes & 3
-        slots_before = np.concatenate([[0], np.cumsum(kinds != WORD)])
-        slot_values = codes[kinds != WORD]
-
-        for width in self._widths:
-            for as_template in (False, True):
-                hashes = _window_hashes(np.where(kinds == WORD, codes, kinds) if as_template else codes - kinds, width)
-                at = self._candidates(hashes)
-                rows = np.searchsorted(ends, at, side="right")
-                slots = (slots_before[at + width] - slots_before[at]) * as_template
-                usable = at + width <= ends[rows]
-                if self._bloom_filter is None:
-                    usable &= np.minimum(lengths[rows], self._window) == width
-                if as_template:
-                    # Without a slot it is the literal window again. With hardly a word it would fit any table.
-                    usable &= (slots > 0) & (width - slots >= _MIN_TEMPLATE_WORDS)
-                at, rows, slots = at[usable], rows[usable], slots[usable]
-                bounds = np.concatenate([[0], np.cumsum(slots)])
-                values = slot_values[np.repeat(slots_before[at] - bounds[:-1], slots) + np.arange(bounds[-1])]
-                yield pa.record_batch(
-                    {
-                        "key": texts["key"].take(rows),
-                        "hash": hashes[at],
-                        "width": np.full(len(at), width),
-                        "position": at - (ends - lengths)[rows],
-                        "tokens": lengths[rows],
-                        "slots": pa.ListArray.from_arrays(bounds.astype(np.int32), values),
-                    }
-                )
-
-    def _candidates(self, hashes: np.ndarray) -> np.ndarray:
-        if self._bloom_filter is None:
-            return np.arange(len(hashes))
-        return np.flatnonzero(_may_hold(self._bloom_filter, hashes))
-
-
-def _window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
-    hashes = np.zeros(max(len(tokens) - width + 1, 0), np.int64)
-    for skip in range(width):
-        hashes += tokens[skip : skip + len(hashes)]
-        hashes *= _HASH_MULTIPLIER
-    return hashes

@@ -48,6 +48,7 @@ def test_questions_with_other_values_are_caught_if_the_slots_are_consistent(corp
         ORIGINAL.upper().replace(" ", "  "): ([1], False),
         QUESTION.format("Priya", "12.5", "km", "Omar", "Priya", "seven", "km", "Priya"): ([1], True),
         QUESTION.format("Ana", 4, "meters", "Tom", "Ana", 4, "meters", "Ana"): ([1], True),
+        QUESTION.format("Mary Ann", "twenty-five", "km", "Li Wei", "Mary Ann", 9, "km", "Mary Ann"): ([1], True),
         QUESTION.format("Priya", 12, "km", "Omar", "Omar", 7, "km", "Lee"): ([], False),
         QUESTION.format("Priya", 12, "km", "Priya", "Priya", 7, "km", "Priya"): ([], False),
         QUESTION.format("Priya", 12, "km", "Omar", "Priya", 7, "hours", "Priya"): ([], False),
