@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.corpus import whole_text
 from ledgerlake.llm.page_outline import Block, Outline, outline
 from ledgerlake.llm.page_templates import deduce_templates
-from ledgerlake.llm.tasks import slices
+from ledgerlake.llm.tasks import map_slices
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, on_all_cores
 
@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     hosted = on_all_cores(scan).select("*", host)
     templates = materialize(deduce_templates(hosted))
     with_templates = HotKeys.find(scan.select(host), "host").salted_join(hosted, templates, "page_id", "left")
-    return with_templates.mapInArrow(_extract_all, "page_id long, url string, text string")
+    return map_slices(with_templates, "html", _extract_all, "page_id long, url string, text string")
 
 
 def main_text(html: str, template: Template = Template()) -> str:
@@ -74,13 +74,12 @@ def main_text(html: str, template: Template = Template()) -> str:
     return "\n".join(block.text for block in _article(page, slots, template))
 
 
-def _extract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "html"):
-        hosts = part["host"].to_pylist()
-        nodes = dict(zip(hosts, part["template"]))
-        templates = {host: Template.of(listed.as_py() or []) for host, listed in nodes.items()}
-        texts = [main_text(html, templates[host]) for host, html in zip(hosts, part["html"].to_pylist())]
-        yield pa.record_batch([part["page_id"], part["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+def _extract_all(pages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    hosts = pages["host"].to_pylist()
+    nodes = dict(zip(hosts, pages["template"]))
+    templates = {host: Template.of(listed.as_py() or []) for host, listed in nodes.items()}
+    texts = [main_text(html, templates[host]) for host, html in zip(hosts, pages["html"].to_pylist())]
+    yield pa.record_batch([pages["page_id"], pages["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def _is_all_fixed(page: Outline, apparent: list[Block], slots: list[Block], template: Template) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.corpus import keyed_texts
-from ledgerlake.llm.tasks import map_texts, per_worker, slices
+from ledgerlake.llm.tasks import map_slices, map_texts, per_worker, slices
 from ledgerlake.llm.tokens import Vocabulary
 from ledgerlake.runtime import from_records, materialize, on_all_cores
 from ledgerlake.schemas import LONG, columns
@@ -189,7 +189,7 @@ def _deal_to_shards(
     There are no more topics than ids in the vocabulary.
     """
     schema = columns(encoded.schema, topic=LONG)
-    with_topics = encoded.mapInArrow(partial(_add_topics, bm25, id_type), schema)
+    with_topics = map_slices(encoded, "ids", partial(_add_topics, bm25, id_type), schema)
     stretches, total = [], 0
     for topic, tokens in sorted(with_topics.groupBy("topic").sum("tokens").collect()):
         stretches.append({"topic": topic, "topic_start": total, "topic_tokens": tokens})
@@ -200,7 +200,7 @@ def _deal_to_shards(
     return with_topics.join(F.broadcast(line), "topic").select(shard.alias("shard"), "key.*", "ids"), shards
 
 
-def _add_topics(bm25: Callable[[], Bm25], id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_topics(bm25: Callable[[], Bm25], id_type: str, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A document's ``topic`` is its term with the highest count times inverse document frequency."""
     idf = bm25().idf
 
@@ -208,8 +208,7 @@ def _add_topics(bm25: Callable[[], Bm25], id_type: str, batches: Iterator[pa.Rec
         terms, counts = _term_counts(np.frombuffer(ids, id_type))
         return terms[(counts * idf[terms]).argmax()] if len(terms) else -1
 
-    for part in slices(batches, "ids"):
-        yield part.append_column("topic", pa.array(np.fromiter(map(topic, part["ids"].to_pylist()), np.int64)))
+    yield part.append_column("topic", pa.array(np.fromiter(map(topic, part["ids"].to_pylist()), np.int64)))
 
 
 def _pack_shard(shard: pa.Table, bm25: Bm25, id_type: str, window: int) -> pa.Table:

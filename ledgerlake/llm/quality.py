@@ -20,7 +20,7 @@ from ledgerlake.llm.corpus import keyed_texts, whole_text
 from ledgerlake.llm.expressions import may_be_among_lowest
 from ledgerlake.llm.labellers import ASPECTS, BAD, FEATURE_BITS, GOOD, WordReader, hashed_features
 from ledgerlake.llm.lexicons import INSULTS
-from ledgerlake.llm.tasks import map_texts, per_worker, text_condition
+from ledgerlake.llm.tasks import filter_by_text, map_texts, per_worker
 from ledgerlake.runtime import materialize_measured, on_all_cores
 
 SAMPLE_DOCUMENTS = 10_000
@@ -126,8 +126,7 @@ class QualityClassifier:
     def keep(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows that ``score`` marks as kept, with all their columns. Nothing is shuffled."""
         scorer = per_worker(documents.sparkSession, _Scorer, self.weights, self.insults)
-        is_kept = text_condition(lambda text: min(scorer().probabilities(text)) >= min_score, whole_text())
-        return documents.where(is_kept)
+        return filter_by_text(documents, lambda text: min(scorer().probabilities(text)) >= min_score, whole_text())
 
 
 def drop_low_quality(documents: DataFrame) -> DataFrame:

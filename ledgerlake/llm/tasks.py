@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import chain
 from typing import Any, TypeVar
 
 import numpy as np
@@ -14,31 +15,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**21
-MEMO_ENTRIES = 1_250_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+MEMO_ENTRIES = 340_000
 MEMO_KEY_LENGTH = 48
 
 T = TypeVar("T")
+SliceTransform = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
 class Memo(dict):
     """Remembers ``compute(word)`` in bounded memory. Most words of a corpus are repeats, so most are lookups.
 
     A full memo admits no more, since the frequent words were among the first to arrive. It starts afresh after
-    several times as many misses as it has entries, in case the corpus has moved on to other words.
+    ten times as many misses as it has entries, in case the corpus has moved on to other words.
     """
 
-    def __init__(self, compute: Callable[[Any], Any]):
+    __slots__ = ("compute", "entries", "misses")
+
+    def __init__(self, compute: Callable[[Any], Any], entries: int = MEMO_ENTRIES):
         super().__init__()
         self.compute = compute
+        self.entries = entries
         self.misses = 0
 
     def __missing__(self, word: Hashable) -> Any:
         value = self.compute(word)
         self.misses += 1
-        if self.misses > 5 * MEMO_ENTRIES:
+        if self.misses > 10 * self.entries:
             self.misses = 1
             self.clear()
-        if self.misses <= MEMO_ENTRIES and len(word) <= MEMO_KEY_LENGTH:
+        if self.misses <= self.entries and len(word) <= MEMO_KEY_LENGTH:
             self[word] = value
         return value
 
@@ -58,11 +64,23 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) ->
     return built
 
 
+def map_slices(rows: DataFrame, column: str, transform: SliceTransform, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on batches of about ``SLICE_BYTES`` of a text or binary column, plus at most one value."""
+    prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: chain.from_iterable(map(transform, slices(batches, column))), schema)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size unless it was chosen. A batch exists in several copies outside the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``SLICE_BYTES`` of a text or binary column, plus at most one value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = np.unique(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, return_index=True)[1].tolist()
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
+        starts = np.unique(before // SLICE_BYTES, return_index=True)[1].tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -74,19 +92,19 @@ def map_texts(rows: DataFrame, describe: Callable[[str], tuple], added: str, col
     added_fields = StructType.fromDDL(added)
     added_arrow = to_arrow_schema(added_fields)
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
-            values = zip(*map(describe, part[column].to_pylist()))
-            arrays = [pa.array(found, field.type) for found, field in zip(values, added_arrow)]
-            yield pa.record_batch([*(part[name] for name in names), *arrays], names=[*names, *added_arrow.names])
+    def describe_all(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        values = zip(*map(describe, part[column].to_pylist()))
+        arrays = [pa.array(found, field.type) for found, field in zip(values, added_arrow)]
+        yield pa.record_batch([*(part[name] for name in names), *arrays], names=[*names, *added_arrow.names])
 
-    return rows.mapInArrow(describe_all, StructType([*carried, *added_fields]))
+    return map_slices(rows, column, describe_all, StructType([*carried, *added_fields]))
 
 
-def text_condition(holds: Callable[[str], bool], text: Column) -> Column:
-    """Whether something ``holds`` for a text. Only the text goes to Python, and the row's other columns stay."""
+def filter_by_text(rows: DataFrame, holds: Callable[[str], bool], text: Column) -> DataFrame:
+    """The rows for whose text something ``holds``. Only the text goes to Python; the other columns stay as they are."""
 
     def test_all(texts: pa.Array) -> pa.Array:
         return pa.array([holds(value.as_py()) for value in texts], pa.bool_())
 
-    return F.arrow_udf(test_all, "boolean")(text)
+    prefer_small_batches(rows.sparkSession)
+    return rows.where(F.arrow_udf(test_all, "boolean")(text))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerlake.llm.lexicons import FUNCTION_WORDS, NUMBER_WORDS, PRONOUNS, UNIT_NAMES, UNIT_SIGNS
-from ledgerlake.llm.tasks import Memo, per_worker, slices
+from ledgerlake.llm.tasks import Memo, map_slices, per_worker
 from ledgerlake.schemas import LONG, columns
 
 MIN_ITEM_TOKENS = 5
@@ -63,13 +63,9 @@ def _may_hold(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _windows(texts: DataFrame, widths: Sequence[int], bloom_filter: np.ndarray | None) -> DataFrame:
     windower = per_worker(texts.sparkSession, _Windower, widths, bloom_filter)
-
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            yield from windower().cut(part)
-
     numbers = dict.fromkeys(["hash", "width", "position", "first", "last", "tokens"], LONG)
-    return texts.mapInArrow(cut_all, columns(key=texts.schema["key"].dataType, **numbers, slots=ArrayType(LONG)))
+    schema = columns(key=texts.schema["key"].dataType, **numbers, slots=ArrayType(LONG))
+    return map_slices(texts, "text", lambda part: windower().cut(part), schema)
 
 
 def _code_tokens(word: str) -> bytes:

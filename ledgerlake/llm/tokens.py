@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerlake.llm.tasks import Memo, per_worker
+from ledgerlake.llm.tasks import MEMO_ENTRIES, Memo, per_worker
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -73,6 +73,7 @@ class Encoder:
         self._merge = self._tokenizer.model.tokenize
         self._id_type = id_type
         self._words = Memo(self._encode_word)
+        self._letter_runs = Memo(self._encode_letters, 2 * MEMO_ENTRIES)
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._byte_spelling = {code: spell(chr(code))[0][0] for code in range(ord("a"), ord("ÿ") + 1)}
 
@@ -84,13 +85,15 @@ class Encoder:
     def _encode_whole(self, text: str) -> bytes:
         return array(self._id_type, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_word(self, encoded: bytes) -> bytes:
-        """Latin letters need no more preparation than lower-casing, so they go straight to the model's merges."""
-        word = encoded.decode()
-        if not (parts := _LATIN_WORD.fullmatch(word)):
-            return self._encode_whole(word)
-        letters = parts[1].lower()
-        if letters != word:
-            return self._words[letters.encode()] + self._words[parts[2].encode()]
-        spelling = letters if letters.isascii() else letters.translate(self._byte_spelling)
+    def _encode_word(self, word: bytes) -> bytes:
+        """A word with a capital or a closing punctuation mark shares the work on its letters with the plain word."""
+        if word.isalpha():
+            return self._letter_runs[word if word.islower() else word.lower()]
+        if parts := _LATIN_WORD.fullmatch(word.decode()):
+            return self._letter_runs[parts[1].lower().encode()] + self._words[parts[2].encode()]
+        return self._encode_whole(word.decode())
+
+    def _encode_letters(self, letters: bytes) -> bytes:
+        """Small Latin letters need no preparation but their byte spelling, so they go straight to the merges."""
+        spelling = letters.decode() if letters.isascii() else letters.decode().translate(self._byte_spelling)
         return array(self._id_type, [token.id for token in self._merge(spelling)]).tobytes()

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import tasks
+from ledgerlake.llm.tasks import Memo
 from ledgerlake.llm.token_counts import length_histogram, length_quantiles, truncated_totals, with_suffix_sums
 from ledgerlake.llm.tokens import Encoder, Vocabulary
 from ledgerlake.schemas import LONG, columns
@@ -36,9 +36,8 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, text):
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_a_memo_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(tasks, "MEMO_ENTRIES", 8)
-    memo = tasks.Memo(str.upper)
+def test_a_memo_stays_bounded_and_right():
+    memo = Memo(str.upper, entries=8)
     for word in ["long" * 100, *(f"word{number % 30}" for number in range(100))]:
         assert memo[word] == word.upper()
         assert len(memo) <= 8 and "long" * 100 not in memo
