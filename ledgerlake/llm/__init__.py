@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a DataFrame of documents with the columns ``doc_id`` and ``text``. These rules hold for all:
+Page extraction gives texts, and the other operators take documents: a ``doc_id`` and a ``text``. For all of those:
 
 * A null text counts as empty, and a text is processed whole however long it is.
 * A null ``doc_id`` is an id like any other. Where the smallest id wins, it comes last.

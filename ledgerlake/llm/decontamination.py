@@ -33,8 +33,11 @@ def find_contamination(
     The columns are ``doc_id``, ``item_id``, the ``matched_tokens`` among the ``item_tokens``, whether a slot was
     given another value (``reparameterised``), and the document's ``key``. A document holds an item if consistent
     passages cover ``min_matched`` of the item's tokens, or all of a shorter item. Case, punctuation and spacing are
-    ignored. Texts of under five tokens, null and empty ones among them, match nothing. Repeated rows of either table
-    count once.
+    ignored.
+
+    Texts of under five tokens, null and empty ones among them, match nothing, and long ones are searched whole.
+    Repeated rows of either table count once, and a null id is an id like any other. Other columns are ignored. If
+    either table is empty, so is the result.
     """
     item_key = F.struct("item_id", F.xxhash64(whole_text()).alias("edition"))
     items = benchmark.select(item_key.alias("key"), whole_text().alias("text")).distinct()

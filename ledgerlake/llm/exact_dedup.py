@@ -33,8 +33,11 @@ def exact_groups(documents: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bi
 
     One row per document: ``doc_id``, the group's smallest id as ``keep_id``, ``group_size``, whether it is ``kept``,
     the ``text_sha256`` of its normalised text, its ``identity`` within this run, its ``key``, and the number of
-    input ``rows`` that repeat it. Null and empty texts form one group, and blank texts another. A null id is kept
-    only if its group has no other. Neither parameter changes the groups.
+    input ``rows`` that repeat it. Neither parameter changes the groups.
+
+    Null and empty texts form one group, and blank texts another. Texts of any length are compared whole. A null id
+    is kept only if its group has no other, and a tie of ids goes to the lower hash of the raw text. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if block_bytes < 1 or not 0 <= bucket_bits <= BUCKET_BITS:
         raise ValueError(f"block_bytes must be positive, and bucket_bits between 0 and {BUCKET_BITS}.")

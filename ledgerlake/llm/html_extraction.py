@@ -53,8 +53,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page
     order by line feeds. The text is empty if the html is null, empty or has no article. Broken markup is read as
-    far as it goes. Pages with a null or hostless url count as one host. A repeated row gives its result again, and
-    other columns are ignored.
+    far as it goes. Pages with a null or hostless url count as one host. A page is read whole however long or deep
+    it is, and of two equally heavy parts the first is the article. A repeated row gives its result again, and a null
+    id stays null. Other columns are ignored, and an empty table gives an empty result.
     """
     host = F.xxhash64(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)).alias("host")
     scan = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))

@@ -72,7 +72,8 @@ def identify_languages(
     The margin is the share of bytes that the best dictionary saves over the next. Below ``min_margin`` the guess is
     rejected and the language is ``und``. The score, from 0 to 1, is the best guess's weight among all languages. A
     tie goes to the first name. If a text is null or has no letter, or there is no dictionary, the best guess is
-    ``und`` too, with score 0.
+    ``und`` too, with score 0. A long text is compressed whole. A repeated row gives its result again, and a null id
+    stays null. Other columns are ignored, and an empty table gives an empty result.
     """
     classifier = per_worker(documents.sparkSession, _Classifier, dict(dictionaries))
     texts = on_all_cores(keyed_texts(documents)).select("key.doc_id", "text")

@@ -182,8 +182,11 @@ def pseudonymise(documents: DataFrame, secret: str, formats: Sequence[Format] =
     """For each row its ``doc_id``, its ``text`` with pseudonyms, and those as a list of ``kind`` and ``value``.
 
     Everything else in a text stays as it is, also a look-alike that fails validation, such as a number with a wrong
-    check digit or the 30th of February. A null or empty text gives an empty text and an empty list. Keys derived
-    from ``secret`` are part of the query plan, so guard Spark's logs as you guard the secret.
+    check digit or the 30th of February. Keys derived from ``secret`` are part of the query plan, so guard Spark's
+    logs as you guard the secret.
+
+    A null or empty text gives an empty text and an empty list, and a long one is rewritten whole. A repeated row
+    gives its result again, and a null id stays null. Other columns are ignored; an empty table gives an empty result.
     """
     return _rewrite(documents, secret, formats, inverse=False)
 

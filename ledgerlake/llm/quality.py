@@ -116,6 +116,8 @@ class QualityClassifier:
 
         The score is the lower of the two aspects' probabilities, and a row is kept at ``min_score`` or above. A null,
         empty or blank text scores 0. A classifier that was fitted on no text scores every other text 0.5.
+        Every word of a long text counts. A repeated row gives its result again, and a null id stays null. Other columns
+        are ignored, and an empty table gives an empty result.
         """
         scorer = per_worker(documents.sparkSession, _Scorer, self.weights, self.insults)
         texts = on_all_cores(keyed_texts(documents)).select("key.doc_id", "text")

@@ -51,7 +51,8 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     ``random`` is added for a token that no base span covers and that isn't found orderly. ``false_discovery_rate``
     bounds the share of real keys among the tokens so dismissed; a lower one reports more.
 
-    A null or empty text has no spans. Rows that repeat both id and text give one row.
+    A null or empty text has no spans, and a long one is scanned whole. Rows that repeat both id and text give one
+    row, and a null id is an id like any other. Other columns are ignored; an empty table gives an empty result.
     """
     matches = materialize(with_randomness_tests(_matches(keyed_texts(documents))))
     is_candidate = F.col("rule") == RULES.index(RANDOM)

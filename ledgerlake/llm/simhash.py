@@ -95,8 +95,10 @@ def near_duplicate_groups(
 
     One row per document: ``doc_id``, its ``fingerprint`` as a signed long, its group's smallest id as
     ``component_id``, whether it is the one ``kept``, its ``key``, and the number of input ``rows`` that repeat it.
-    A text with fewer words than a shingle is one shingle. Null, empty and blank texts have fingerprint zero and are
-    linked like any other. A null id is kept only if its group has no other.
+
+    Every shingle of a text counts, and a text with fewer words than a shingle is one. Null, empty and blank texts
+    have fingerprint zero and are linked like any other. A null id is kept only if its group has no other, and a tie
+    of ids goes to the lower hash of the text. Other columns are ignored, and an empty table gives an empty result.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive, and max_distance can't be negative.")
