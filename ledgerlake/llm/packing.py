@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.corpus import keyed_texts
-from ledgerlake.llm.tasks import map_slices, map_texts, per_worker, slices
+from ledgerlake.llm.tasks import map_slices, per_worker, slices
 from ledgerlake.llm.tokens import Vocabulary
 from ledgerlake.runtime import from_records, materialize, on_all_cores
 from ledgerlake.schemas import LONG, columns
@@ -106,9 +106,11 @@ def pack(
     ``sequence_id`` and its ``offset`` there, the BM25 ``score`` by which it was retrieved (null for a seed), and
     its ``token_ids`` as little-endian unsigned 32-bit integers. Every id lies in exactly one piece.
 
+    A shard holds about ``shard_windows`` sequences: more give closer neighbours and less padding, but slower searches.
+
     A null, empty or blank text is ``end_id`` alone, and a long one spans many sequences. Rows that repeat both id
-    and text are packed once. A shard holds about ``shard_windows`` sequences: more give closer neighbours and less
-    padding, and make each search slower.
+    and text are packed once. Equal scores go to the smaller id, a null id last. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     vocabulary = vocabulary or Vocabulary.load()
     if window < 1 or shard_windows < 1 or not 0 <= end_id < vocabulary.size:
@@ -141,13 +143,9 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
-    encoder, end = vocabulary.encoder(documents.sparkSession), np.array([end_id], vocabulary.id_type).tobytes()
-
-    def encode(text: str) -> tuple[bytes, int]:
-        ids = encoder().encode(text) + end
-        return ids, len(ids) // len(end)
-
-    return map_texts(on_all_cores(keyed_texts(documents)), encode, "ids binary, tokens long")
+    end = F.lit(np.array([end_id], vocabulary.id_type).tobytes())
+    encoded = vocabulary.encode(on_all_cores(keyed_texts(documents)))
+    return encoded.withColumns({"ids": F.concat("ids", end), "tokens": F.col("tokens") + 1})
 
 
 def _term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,12 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.corpus import keyed_texts
-from ledgerlake.llm.tasks import map_texts
+from ledgerlake.llm.corpus import whole_text
 from ledgerlake.llm.tokens import Vocabulary
 from ledgerlake.runtime import materialize, on_all_cores
 
@@ -30,13 +28,12 @@ def length_histogram(documents: DataFrame, vocabulary: Vocabulary | None = None)
     what remains of the corpus if every document is cut to that length. ``previous_length`` is the next shorter one.
 
     Every row counts, repeated or not, whatever its id. Null, empty and blank texts count with their length, which
-    is zero if the tokenizer drops white space.
+    is zero if the tokenizer drops white space, and long texts are never cut. Other columns are ignored, and an empty
+    table gives an empty histogram.
     """
-    vocabulary = vocabulary or Vocabulary.load()
-    encoder, id_bytes = vocabulary.encoder(documents.sparkSession), np.dtype(vocabulary.id_type).itemsize
-    texts = on_all_cores(keyed_texts(documents)).select("text")
-    lengths = map_texts(texts, lambda text: (len(encoder().encode(text)) // id_bytes,), "length long")
-    return with_suffix_sums(materialize(lengths.groupBy("length").agg(F.count("*").alias("documents"))))
+    encoded = (vocabulary or Vocabulary.load()).encode(on_all_cores(documents.select(whole_text().alias("text"))))
+    counts = encoded.groupBy(F.col("tokens").alias("length")).agg(F.count("*").alias("documents"))
+    return with_suffix_sums(materialize(counts))
 
 
 def with_suffix_sums(counts: DataFrame) -> DataFrame:

@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerlake.llm.tasks import MEMO_ENTRIES, Memo, per_worker
+from ledgerlake.llm.tasks import map_slices, per_worker
+from ledgerlake.llm.word_table import WordTable
+from ledgerlake.schemas import LONG, columns
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -29,7 +33,11 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+_MARKER = re.compile(r"<[\w|/]+>")
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
+_SMALL_LATIN_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
+# The first bytes of a special token and of the combining accents, beside which the case of a letter matters.
+_CASE_SENSITIVE_BYTES = b"<\xcc\xcd"
 
 
 @dataclass(frozen=True)
@@ -51,49 +59,70 @@ class Vocabulary:
         """The type code of the narrowest unsigned integer that holds every id."""
         return "H" if self.size <= 2**16 else "I"
 
-    def encoder(self, spark: SparkSession) -> Callable[[], Encoder]:
-        """A function that gives a task its worker's encoder."""
-        return per_worker(spark, Encoder, self.definition, self.id_type)
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Replace the ``text`` column by its ``ids``, packed as ``id_type``, and their number as ``tokens``."""
+        encoder = per_worker(texts.sparkSession, Encoder, self.definition, self.id_type)
+
+        def encode_all(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            encoded = encoder().encode(part["text"].cast(pa.large_binary()).to_pylist())
+            ids, tokens = pa.array([ids.tobytes() for ids in encoded]), pa.array(map(len, encoded), pa.int64())
+            yield part.drop_columns("text").append_column("ids", ids).append_column("tokens", tokens)
+
+        return map_slices(texts, "text", encode_all, columns(texts.drop("text").schema, ids=BinaryType(), tokens=LONG))
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives a text, without added special tokens, as packed integers.
+    """Gives the ids that the tokenizer gives each UTF-8 text, without added special tokens.
 
     A tokenizer that drops white space encodes each word by itself, so each distinct word is encoded once and then
-    looked up, which is about twenty times as fast. Any other tokenizer is handed the whole text.
+    looked up, which is many times as fast. Any other tokenizer is handed the whole text.
     """
 
     def __init__(self, definition: str, id_type: str):
         settings = json.loads(definition)
         normalizers = (settings["normalizer"] or {}).get("normalizers")
         splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers")
-        only_markers = all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
-        self._by_word = normalizers == _WORD_NORMALIZERS and splitters == _WORD_SPLITTERS and only_markers
+        only_markers = all(_MARKER.fullmatch(token["content"]) for token in settings["added_tokens"])
+        by_word = normalizers == _WORD_NORMALIZERS and splitters == _WORD_SPLITTERS and only_markers
+        self._words = WordTable(self._encode_word, id_type) if by_word else None
         self._tokenizer = Tokenizer.from_str(definition)
         self._merge = self._tokenizer.model.tokenize
         self._id_type = id_type
-        self._words = Memo(self._encode_word)
-        self._letter_runs = Memo(self._encode_letters, 2 * MEMO_ENTRIES)
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._byte_spelling = {code: spell(chr(code))[0][0] for code in range(ord("a"), ord("ÿ") + 1)}
 
-    def encode(self, text: str) -> bytes:
-        if self._by_word:
-            return b"".join(map(self._words.__getitem__, text.encode().split()))
-        return self._encode_whole(text)
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._words is None:
+            return [np.array(self._encode_whole(text.decode()), self._id_type) for text in texts]
+        lowered = [text if any(byte in text for byte in _CASE_SENSITIVE_BYTES) else text.lower() for text in texts]
+        data = b" ".join([b"", *lowered, b""])
+        starts, ends = _word_spans(np.frombuffer(data, np.uint8))
+        ids, counts = self._words.ids(data, starts, ends)
+        words_before = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts[:-1]], dtype=np.int64))
+        return np.split(ids, np.concatenate([[0], np.cumsum(counts)])[words_before])
 
-    def _encode_whole(self, text: str) -> bytes:
-        return array(self._id_type, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """A word with a capital or a closing punctuation mark shares the work on its letters with the plain word."""
-        if word.isalpha():
-            return self._letter_runs[word if word.islower() else word.lower()]
-        if parts := _LATIN_WORD.fullmatch(word.decode()):
-            return self._letter_runs[parts[1].lower().encode()] + self._words[parts[2].encode()]
-        return self._encode_whole(word.decode())
-
-    def _encode_letters(self, letters: bytes) -> bytes:
+    def _encode_word(self, encoded: bytes) -> list[int]:
         """Small Latin letters need no preparation but their byte spelling, so they go straight to the merges."""
-        spelling = letters.decode() if letters.isascii() else letters.decode().translate(self._byte_spelling)
-        return array(self._id_type, [token.id for token in self._merge(spelling)]).tobytes()
+        word = encoded.decode()
+        if not _SMALL_LATIN_LETTERS.fullmatch(letters := word.lower()):
+            return self._encode_whole(word)
+        spelling = letters if letters.isascii() else letters.translate(self._byte_spelling)
+        return [token.id for token in self._merge(spelling)]
+
+
+def _word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end, in bytes that open and close with a space.
+
+    The tokenizer also splits between a letter and a punctuation mark. Doing so here leaves fewer distinct words.
+    """
+    before, here = data[:-1], data[1:]
+    spaces = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    ends_letter = (before >= ord("a")) & (before <= ord("z"))
+    # In UTF-8 the letters from À to ÿ start with C3. So do two signs, which end in 97 and B7.
+    ends_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 0x20 != 0xB7)
+    splits = ends_letter & _IS_CLOSING_MARK.take(here)
+    starts, ends = splits | (spaces[:-1] > spaces[1:]), splits | (spaces[:-1] < spaces[1:])
+    return np.flatnonzero(starts) + 1, np.flatnonzero(ends) + 1

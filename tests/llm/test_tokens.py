@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -14,12 +15,15 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.tasks import Memo
 from ledgerlake.llm.token_counts import length_histogram, length_quantiles, truncated_totals, with_suffix_sums
 from ledgerlake.llm.tokens import Encoder, Vocabulary
+from ledgerlake.llm.word_table import WordTable
 from ledgerlake.schemas import LONG, columns
 from tests.compare import assert_rows
 from tests.llm.prose import prose
 
-AWKWARD = ["It", "'s", "'", "É", "ß", "ÿ", "×", "İ", "ΟΣ", "e", "\u0301", "12", ".", "!!", ",", "😀", "<|endoftext|>"]
-SPACES = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", " "]
+LETTERS = ["It", "'s", "'", "É", "ß", "ÿ", "Ÿ", "İ", "ΟΣ", "J", "\u030c", "\u0301", "\u212a"]
+SIGNS = ["12", ".", ",", "!!", ")", "#", "×", "÷", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+SPACES = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003"]
+TEXTS = st.lists(st.sampled_from(LETTERS + SIGNS + SPACES) | st.text(max_size=3), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -29,11 +33,19 @@ def encoders(request) -> tuple[Vocabulary, Encoder, Tokenizer]:
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(AWKWARD + SPACES) | st.text(max_size=3), max_size=12).map("".join))
-def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, text):
-    vocabulary, encoder, tokenizer = encoders
-    ids = np.frombuffer(encoder.encode(text), vocabulary.id_type).tolist()
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
+    _, encoder, tokenizer = encoders
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_small_word_table_stays_right_through_collisions_and_fresh_starts():
+    draw = random.Random(0)
+    words = [bytes(draw.choices(b"ab\0", [30, 1, 1], k=draw.randint(1, 30))) for _ in range(3000)]
+    ends = np.cumsum([len(word) for word in words])
+    ids, counts = WordTable(list, "H", slot_bits=7).ids(b"".join(words), np.append(0, ends[:-1]), ends)
+    assert ids.tolist() == list(b"".join(words)) and counts.tolist() == [len(word) for word in words]
 
 
 def test_a_memo_stays_bounded_and_right():
