@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 KEY_BYTES = 24
-SLOT_BITS = 21
+SLOT_BITS = 20
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
