@@ -148,17 +148,20 @@ def answer_sources(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HI
 
 
 def pruned_top_documents(
-    index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0
+    index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0, shortlist: int | None = None
 ) -> DataFrame:
     """The ``k`` best matching documents per question, scoring only those that could be among them.
 
     Scores are always true ones. With no ``slack`` the ranking is exact too; otherwise more is skipped,
-    and a missed document beats the last hit by at most that fraction.
+    and a missed document beats the last hit by at most that fraction. With a ``shortlist``, only so many of each
+    question's most promising documents are scored in full, which is faster still but bounds the loss no longer.
     """
-    return _hits(promising_scores(index, questions, k, slack), k)
+    return _hits(promising_scores(index, questions, k, slack, shortlist), k)
 
 
-def promising_scores(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0) -> DataFrame:
+def promising_scores(
+    index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS, slack: float = 0.0, shortlist: int | None = None
+) -> DataFrame:
     """Those of the ``cosine_scores`` that MaxScore pruning (Turtle and Flood, 1995) can't rule out of a top ``k``.
 
     The champions of each term give a bar that k documents are known to reach. The commonest terms, which
@@ -181,9 +184,10 @@ def promising_scores(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_
         .agg(F.sum(F.col("asked") * F.col("weight")).alias("score"), ceiling.alias("ceiling"))
     )
     raised_bars = asked.reshaped(_bars(_hits(candidates, k), k))
-    finalists = raised_bars.meet(candidates, on="question_id").where("ceiling >= bar").select("question_id", "file")
-    if slack:
-        # The first bar lay above the documents that set it.
+    finalists = raised_bars.meet(candidates, on="question_id").where("ceiling >= bar")
+    finalists = (_hits(finalists, shortlist) if shortlist else finalists).select("question_id", "file")
+    if slack or shortlist:
+        # The documents that set the first bar may have been left out.
         finalists = finalists.unionByName(leaders.select("question_id", "file")).distinct()
     wanted = materialize(asked.meet(finalists, on="question_id"))
     of_asked_terms = asked.reshaped(asked.terms.select("term").distinct()).meet(postings)
