@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Callable, Set
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from ledgerlake.llm.tasks import Memo
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 FEATURE_BITS = 18
+PASSAGE_WORDS = 200
+LONGEST_WORD = 64
 
 # A word is coded as an integer. Its low bits are these traits, and the rest a hash of its letters.
 PLAIN, SHOUTED, SYMBOLIC, CAPITALISED, ENDS_SENTENCE, FUNCTION_WORD, INSULT = (1 << bit for bit in range(7))
@@ -22,6 +25,8 @@ _TRAIT_BITS = 7
 _SHAPE = PLAIN | SHOUTED | SYMBOLIC | CAPITALISED | ENDS_SENTENCE
 
 _PUNCTUATION = "\"'()[].,:;!?¡¿«»“”„‘’…—–-。，、：；！？।"
+# An insult is one also between symbols, as in Markdown emphasis or a hashtag.
+_DECORATION = _PUNCTUATION + string.punctuation
 _SENTENCE_ENDS = tuple(".!?。！？।")
 _WORD_OR_NUMBER = regex.compile(r"[\p{L}\p{M}]+(?:[-'’.][\p{L}\p{M}]+)*|\p{Sc}?\d+(?:[-.,:/]\d+)*(?:%|\p{L}{1,3})?")
 # In scripts that are written without spaces, each letter stands for a word.
@@ -63,6 +68,16 @@ class Words:
     def insults(self) -> list[int]:
         return self.hashes[self.codes & INSULT > 0].tolist()
 
+    @cached_property
+    def outburst(self) -> list[int]:
+        """The insults of the passage of ``PASSAGE_WORDS`` that has the most. Stray ones in a long text don't add up."""
+        if len(self.insults) < 2:
+            return self.insults
+        places = np.flatnonzero(self.codes & INSULT)
+        ends = np.searchsorted(places, places + PASSAGE_WORDS)
+        first = (ends - np.arange(len(places))).argmax()
+        return self.insults[first : ends[first]]
+
 
 class WordReader:
     """Codes the words of texts."""
@@ -77,8 +92,7 @@ class WordReader:
         return Words(np.frombuffer(codes, "<i8")) if codes else None
 
     def _code(self, token: str) -> bytes:
-        words = [token] if token.isascii() or max(token) < "\u0e00" else _UNSPACED.sub(r" \g<0> ", token).split()
-        return b"".join([self._code_word(word).to_bytes(8, "little") for word in words])
+        return b"".join([self._code_word(word).to_bytes(8, "little") for word in _words_in(token)])
 
     def _code_word(self, word: str) -> int:
         core = word.strip(_PUNCTUATION)
@@ -89,10 +103,20 @@ class WordReader:
             traits = 0
         traits = (traits | SHOUTED * (len(core) > 1 and core.isupper())) or PLAIN
         traits |= CAPITALISED * core.istitle() | ENDS_SENTENCE * word.rstrip("\"')”»").endswith(_SENTENCE_ENDS)
-        traits |= FUNCTION_WORD * (lower in FUNCTION_WORDS) | INSULT * (lower in self._insults)
+        traits |= FUNCTION_WORD * (lower in FUNCTION_WORDS) | INSULT * (lower.strip(_DECORATION) in self._insults)
         return zlib.crc32((lower or word).encode()) << _TRAIT_BITS | traits
 
 
+def spellings(text: str) -> list[str]:
+    """A text's distinct words, sorted, as a ``WordReader`` looks them up in its list of insults."""
+    cores = {word.strip(_DECORATION).lower() for token in set(text.split()) for word in _words_in(token)}
+    return sorted(core for core in cores if core[:1].isalpha() and len(core) <= LONGEST_WORD)
+
+
+def _words_in(token: str) -> list[str]:
+    return [token] if token.isascii() or max(token) < "\u0e00" else _UNSPACED.sub(r" \g<0> ", token).split()
+
+
 def _vote(good: bool = False, bad: bool = False) -> int:
     return BAD if bad else GOOD if good else ABSTAIN
 
@@ -138,11 +162,11 @@ def looping(words: Words) -> int:
 
 
 def repeated_insults(words: Words) -> int:
-    return _vote(good=not words.insults, bad=len(words.insults) > 1)
+    return _vote(good=not words.insults, bad=len(words.outburst) > 1)
 
 
 def varied_insults(words: Words) -> int:
-    return _vote(good=len(words.insults) < 2, bad=len(set(words.insults)) > 1)
+    return _vote(good=len(words.outburst) < 2, bad=len(set(words.outburst)) > 1)
 
 
 def dense_insults(words: Words) -> int:
@@ -173,8 +197,8 @@ def hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
         _root_shares(shapes),
         _root_shares(shapes[1:] << 8 | shapes[:-1]),
         (np.array([int(10 * words.fresh_share)]), np.ones(1)),
-        (np.array([min(len(words.insults), 2)]), np.ones(1)),
-        (np.array([min(len(set(words.insults)), 2)]), np.ones(1)),
+        (np.array([min(len(words.outburst), 2)]), np.ones(1)),
+        (np.array([min(len(set(words.outburst)), 2)]), np.ones(1)),
     ]
     names = np.concatenate([names * len(families) + family for family, (names, _) in enumerate(families)])
     buckets = names.astype(np.uint64) * _HASH_MULTIPLIER >> np.uint64(64 - FEATURE_BITS)

@@ -131,9 +131,9 @@ class QualityClassifier:
         return filter_by_text(documents, lambda text: min(scorer().probabilities(text)) >= min_score, whole_text())
 
 
-def drop_low_quality(documents: DataFrame) -> DataFrame:
+def drop_low_quality(documents: DataFrame, insults: Set[str] = INSULTS) -> DataFrame:
     """The rows that are kept by a classifier fitted on these same documents."""
-    return QualityClassifier.fit(documents).keep(documents)
+    return QualityClassifier.fit(documents, insults=insults).keep(documents)
 
 
 class _Scorer:

@@ -7,16 +7,19 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.abusive_terms import learn_abusive_terms
 from ledgerlake.llm.decontamination import contamination_report
 from ledgerlake.llm.exact_dedup import exact_groups
 from ledgerlake.llm.html_extraction import extract_main_text
 from ledgerlake.llm.language import identify_languages, train_dictionaries
+from ledgerlake.llm.lexicons import INSULTS
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.pseudonyms import pseudonymise
 from ledgerlake.llm.quality import QualityClassifier
 from ledgerlake.llm.secret_scan import BASE_RULES, RANDOM, scan_secrets
 from ledgerlake.llm.simhash import near_duplicate_groups
 from ledgerlake.llm.token_counts import length_histogram
+from ledgerlake.sources import files
 from ledgerlake.sources.inputs import table_path
 
 PSEUDONYM_SECRET_SETTING = "spark.ledgerlake.pseudonyms.secret"
@@ -27,6 +30,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def terms_of_abuse(documents: DataFrame, data_dir: str) -> frozenset[str]:
+    """The built-in insults and, if the folder has a ``labels`` table, the terms that its toxic documents reveal."""
+    spark = documents.sparkSession
+    if not files.exists(spark, table_path(data_dir, "labels")):
+        return INSULTS
+    return INSULTS | learn_abusive_terms(documents, read_corpus_table(spark, data_dir, "labels"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
@@ -76,9 +87,9 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, learned from the corpus itself without hand-made labels."""
+    """Each document's quality score and verdict, learned from the votes of heuristics on the corpus itself."""
     documents = read_corpus_table(spark, data_dir)
-    return QualityClassifier.fit(documents).score(documents)
+    return QualityClassifier.fit(documents, insults=terms_of_abuse(documents, data_dir)).score(documents)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

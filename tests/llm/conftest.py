@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -24,6 +25,11 @@ def corpus(table) -> Callable[..., DataFrame]:
     return lambda *rows: with_clashing_columns(table(columns(doc_id=LONG, text=TEXT, lang=TEXT), *rows))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def given(data_dir) -> Callable[[str], list[dict]]:
     """The rows of one of the test tables."""

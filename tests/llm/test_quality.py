@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import numpy as np
 import pytest
@@ -29,6 +30,7 @@ def spoiled(seed: int) -> list[str]:
         " ".join(word for word in words[:8] for _ in range(15)),
         " ".join(words[:12] * 20),
         " ".join([*words[:30], "stupid", *words[30:], "moron"]),
+        " ".join([*words[:30], "**stupid**", *words[30:], "#moron"]),
     ]
 
 
@@ -44,8 +46,9 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean((model.posterior(votes) > 0.5) == is_good) > np.mean((votes.sum(axis=1) >= 0) == is_good) + 0.03
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, data_dir, given):
-    scores = {row.doc_id: row for row in quality_scores(spark, data_dir).collect()}
+def test_verdicts_agree_with_labels_that_were_never_seen(spark, data_dir, given, tmp_path):
+    shutil.copy(f"{data_dir}/documents.parquet", tmp_path)
+    scores = {row.doc_id: row for row in quality_scores(spark, str(tmp_path)).collect()}
     labels = given("labels")
     assert len(scores) == len(given("documents"))
     assert np.mean([scores[row["doc_id"]].kept for row in labels if row["quality"] and not row["toxic"]]) > 0.99
@@ -60,7 +63,7 @@ def test_verdicts_agree_with_labels_that_were_never_seen(spark, data_dir, given)
 
 def test_junk_and_empty_texts_go_and_other_rows_stay_as_they_are(corpus):
     clean = list(enumerate([*map(prose, range(60)), *NATURAL, prose(60, 50_000), prose(61) + " Take the trash out."]))
-    clean += [clean[0], (None, prose(62))]
+    clean += [clean[0], (None, prose(62)), (99, f"A clown came. {prose(63, 3000)} Take the trash out.")]
     junk = list(enumerate([None, "", " \n", *(text for seed in range(70, 74) for text in spoiled(seed))]))
     documents = corpus(*clean, *junk)
     left = drop_low_quality(documents)
