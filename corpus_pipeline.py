@@ -15,14 +15,14 @@ from ledgerlake.llm.decontamination import drop_contaminated
 from ledgerlake.llm.exact_dedup import drop_exact_copies
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.quality import drop_low_quality
-from ledgerlake.llm.queries import read_corpus_table
+from ledgerlake.llm.queries import read_corpus_table, terms_of_abuse
 from ledgerlake.llm.simhash import drop_near_duplicates
 from ledgerlake.runtime import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on them rejects."""
-    return drop_low_quality(docs)
+    """Drop the documents that a classifier fitted on them rejects as junk or abuse."""
+    return drop_low_quality(docs, terms_of_abuse(docs, sf_dir))
 
 
 def deduplicate_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
