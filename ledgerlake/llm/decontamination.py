@@ -7,6 +7,9 @@ different names stay different.
 
 Names are told by their capital letter, which a copy in another case has lost. So the windows of the lower-cased
 words are joined too. Only windows that pass a Bloom filter of the benchmark leave a task; no text is shuffled.
+
+A document's windows that occur in the benchmark make up its *excerpt*. Documents with the same excerpt hold the same
+items, so each excerpt is checked once: a stock phrase that many documents and many items share forms no pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.corpus import document_key, keyed_texts, whole_text, without
+from ledgerlake.llm.expressions import let
 from ledgerlake.llm.template_windows import KIND_MASK, NAME, document_windows, item_windows
+from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize, on_all_cores
 
 WINDOW_TOKENS = 8
@@ -39,43 +44,28 @@ def find_contamination(
     Repeated rows of either table count once, and a null id is an id like any other. Other columns are ignored. If
     either table is empty, so is the result.
     """
-    item_key = F.struct("item_id", F.xxhash64(whole_text()).alias("edition"))
-    items = benchmark.select(item_key.alias("key"), whole_text().alias("text")).distinct()
-    wanted = materialize(item_windows(items, window))
-    found = document_windows(on_all_cores(keyed_texts(documents)), wanted).drop("first", "last", "tokens")
-    renamed = {"key": "item", **{name: f"item_{name}" for name in ("position", "tokens", "slots")}}
-
-    fillings, positions = F.arrays_zip("item_slots", "slots"), F.sequence("first", "last")
-    passages = (
-        found.join(wanted.withColumnsRenamed(renamed), ["hash", "width"])
-        .groupBy("key", "item", "item_tokens", F.expr("position - item_position").alias("alignment"))
-        .agg(_union(fillings).alias("fillings"), _union(positions).alias("positions"))
-    )
-    changed = F.exists("fillings", lambda filling: filling["item_slots"] != filling["slots"])
-    return (
-        passages.where(_consistent(F.col("fillings")))
-        .groupBy("key", "item", "item_tokens")
-        .agg(F.size(_union(F.col("positions"))).alias("matched_tokens"), F.bool_or(changed).alias("reparameterised"))
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched)))
-        .select("key.doc_id", "item.item_id", "matched_tokens", "item_tokens", "reparameterised", "key")
-    )
+    quoting, matches = _match_excerpts(documents, benchmark, window, min_matched)
+    held = HotKeys.find(quoting, "excerpt").salted_join(quoting, matches, spread_by="key")
+    return held.select("key.doc_id", "item_id", "matched_tokens", "item_tokens", "reparameterised", "key")
 
 
-def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination_report(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_TOKENS, min_matched: int = MIN_MATCHED_TOKENS
+) -> DataFrame:
     """For each row its ``doc_id``, whether it is ``contaminated``, the ``item_ids`` that it holds, the most
     ``matched_tokens`` of any of them, and whether any was ``reparameterised``."""
-    leaks = materialize(
-        find_contamination(documents, benchmark)
-        .groupBy("key")
-        .agg(
+    quoting, matches = _match_excerpts(documents, benchmark, window, min_matched)
+    summaries = materialize(
+        matches.groupBy("excerpt").agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max("matched_tokens").alias("matched_tokens"),
             F.bool_or("reparameterised").alias("reparameterised"),
         )
     )
+    leaks = HotKeys.find(quoting, "excerpt").salted_join(quoting, summaries, spread_by="key").drop("excerpt")
     return (
         documents.select(document_key().alias("key"))
-        .join(leaks, "key", "left")
+        .join(materialize(leaks), "key", "left")
         .select(
             "key.doc_id",
             F.isnotnull("item_ids").alias("contaminated"),
@@ -86,9 +76,60 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_TOKENS, min_matched: int = MIN_MATCHED_TOKENS
+) -> DataFrame:
     """The rows that hold no benchmark item."""
-    return without(documents, find_contamination(documents, benchmark))
+    quoting, matches = _match_excerpts(documents, benchmark, window, min_matched)
+    leaked = materialize(matches.select("excerpt").distinct())
+    return without(documents, HotKeys.find(quoting, "excerpt").lookup(quoting, leaked))
+
+
+def _match_excerpts(
+    documents: DataFrame, benchmark: DataFrame, window: int, min_matched: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``excerpt`` of each document that has one, and the items that each distinct excerpt holds."""
+    item_key = F.struct("item_id", F.xxhash64(whole_text()).alias("edition"))
+    items = benchmark.select(item_key.alias("key"), whole_text().alias("text")).distinct()
+    wanted = materialize(item_windows(items, window))
+    excerpts = materialize(_excerpts(documents, wanted))
+    found = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+    return excerpts.select("key", "excerpt"), _held_items(found, wanted, min_matched)
+
+
+def _excerpts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each ``key`` with its wanted ``windows``, placed relative to the first, and their digest as ``excerpt``."""
+    found = document_windows(on_all_cores(keyed_texts(documents)), wanted)
+    in_order = F.sort_array(F.collect_set(F.struct("position", "hash", "width", "slots")))
+
+    def from_first(windows: Column) -> Column:
+        return F.transform(windows, lambda one: one.withField("position", one["position"] - windows[0]["position"]))
+
+    return (
+        found.join(wanted, ["hash", "width"], "left_semi")
+        .groupBy("key")
+        .agg(let(in_order, from_first).alias("windows"))
+        .withColumn("excerpt", F.sha2(F.col("windows").cast("string"), 256))
+    )
+
+
+def _held_items(found: DataFrame, wanted: DataFrame, min_matched: int) -> DataFrame:
+    """Line up the windows of each ``excerpt`` with those of the items, and add up the consistent passages."""
+    renamed = {"key": "item", **{name: f"item_{name}" for name in ("position", "tokens", "slots")}}
+    fillings, positions = F.arrays_zip("item_slots", "slots"), F.sequence("first", "last")
+    passages = (
+        found.join(wanted.withColumnsRenamed(renamed), ["hash", "width"])
+        .groupBy("excerpt", "item", "item_tokens", F.expr("position - item_position").alias("alignment"))
+        .agg(_union(fillings).alias("fillings"), _union(positions).alias("positions"))
+    )
+    changed = F.exists("fillings", lambda filling: filling["item_slots"] != filling["slots"])
+    return (
+        passages.where(_consistent(F.col("fillings")))
+        .groupBy("excerpt", "item", "item_tokens")
+        .agg(F.size(_union(F.col("positions"))).alias("matched_tokens"), F.bool_or(changed).alias("reparameterised"))
+        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched)))
+        .select("excerpt", "item.item_id", "matched_tokens", "item_tokens", "reparameterised")
+    )
 
 
 def _union(arrays: Column) -> Column:

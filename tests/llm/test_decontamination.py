@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
-from ledgerlake.llm.decontamination import contamination_report, drop_contaminated
+from ledgerlake.llm import decontamination
+from ledgerlake.llm.decontamination import contamination_report, drop_contaminated, find_contamination
 from ledgerlake.llm.queries import benchmark_contamination
 from ledgerlake.schemas import LONG, TEXT, columns
 from tests.compare import assert_rows
@@ -63,6 +65,18 @@ def test_questions_with_other_values_are_caught_if_the_slots_are_consistent(corp
     assert_rows(report, [(doc_id, bool(found[0]), *found) for doc_id, found in enumerate(passages.values())])
 
 
+def test_a_phrase_that_many_documents_and_items_share_is_checked_once(corpus, table, as_if_large):
+    phrase = "which of the following statements best describes the main idea"
+    questions = [(item, f"{phrase} {prose(500 + item, 12).lower()}") for item in range(40)]
+    quoting = [(doc_id, f"{prose(doc_id, 12 + doc_id)} Consider {phrase} thereof.") for doc_id in range(60)]
+    leaking = [(100 + number, f"{prose(number, 24)} {questions[7][1]}") for number in range(20)]
+    with mock.patch.object(decontamination, "_held_items", wraps=decontamination._held_items) as checked:
+        held = find_contamination(corpus(*quoting, *leaking), table(columns(item_id=LONG, text=TEXT), *questions))
+    assert_rows(held.select("doc_id", "item_id", "matched_tokens"), [(doc_id, 7, 22) for doc_id, _ in leaking])
+    windows_of_phrase, windows_of_question = 3, 15
+    assert checked.call_args.args[0].count() == windows_of_phrase + windows_of_question
+
+
 def test_odd_rows(corpus, items):
     halves = " ".join(SHORT_ITEM.split()[:3]), " ".join(SHORT_ITEM.split()[3:])
     clean = [(1, None), (2, ""), (3, halves[0]), (4, halves[1]), (5, "clean"), (5, "clean"), (None, prose(5))]
