@@ -28,7 +28,7 @@ from ledgerlake.llm.corpus import keyed_texts, only_kept
 from ledgerlake.llm.tasks import map_texts
 from ledgerlake.operators.components import connected_groups
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import from_records, materialize, on_all_cores, shuffle_partitions
+from ledgerlake.runtime import from_records, materialize, materialize_measured, on_all_cores, shuffle_partitions
 from ledgerlake.schemas import LONG, columns
 
 SHINGLE_WORDS = 3
@@ -36,6 +36,7 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 TILE_RESIDENTS = 128
 MAX_OFFSETS = 1_000_000
+MAX_CHANCE_RESIDENTS = 32
 _SHINGLES_AT_ONCE = 2**15
 
 
@@ -53,10 +54,20 @@ class HammingCode:
         if not 2 <= self.order <= 6:
             raise ValueError("The order of the code must be between 2 and 6.")
 
+    @classmethod
+    def suited_to(cls, fingerprints: int, max_distance: int) -> HammingCode:
+        """Order 5 until chance alone would crowd its anchors, so that comparisons stay linear in the fingerprints."""
+        short, long = cls(5), cls(6)
+        is_crowded = fingerprints > MAX_CHANCE_RESIDENTS * 2 ** (short.length - short.order)
+        return long if is_crowded and long.points_within(1 + max_distance) <= MAX_OFFSETS else short
+
     @property
     def length(self) -> int:
         return 2**self.order - 1
 
+    def points_within(self, radius: int) -> int:
+        return sum(math.comb(self.length, weight) for weight in range(radius + 1))
+
     def fold(self, fingerprint: Column) -> Column:
         parts = [F.shiftrightunsigned(fingerprint, shift) for shift in range(0, 64, self.length)]
         return reduce(lambda one, other: one.bitwiseXOR(other), parts).bitwiseAND(2**self.length - 1)
@@ -75,7 +86,7 @@ class HammingCode:
 
     def offsets(self, spark: SparkSession, radius: int) -> DataFrame:
         """For each ``syndrome``, every ``offset`` of at most ``radius`` bits that leads to an anchor."""
-        if sum(math.comb(self.length, weight) for weight in range(radius + 1)) > MAX_OFFSETS:
+        if self.points_within(radius) > MAX_OFFSETS:
             raise ValueError("Too many anchors are in reach. Choose a smaller distance or a code of lower order.")
         records = [
             {"syndrome": reduce(xor, places, 0), "offset": sum(1 << (place - 1) for place in places)}
@@ -89,12 +100,13 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
 ) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_distance`` bits, directly or through others.
 
     One row per document: ``doc_id``, its ``fingerprint`` as a signed long, its group's smallest id as
     ``component_id``, whether it is the one ``kept``, its ``key``, and the number of input ``rows`` that repeat it.
+    The ``code`` changes only the work, never the groups; by default it is chosen for the number of fingerprints.
 
     Every shingle of a text counts, and a text with fewer words than a shingle is one. Null, empty and blank texts
     have fingerprint zero and are linked like any other. A null id is kept only if its group has no other, and a tie
@@ -106,9 +118,11 @@ def near_duplicate_groups(
     hashed = map_texts(texts, partial(_fingerprint, shingle_words), "fingerprint long")
     prints = materialize(hashed.groupBy("key", "fingerprint").agg(F.count("*").alias("rows")))
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("documents"))
+    distinct, count = materialize_measured(
+        prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("documents")),
+        F.count("*"),
     )
+    code = code or HammingCode.suited_to(count, max_distance)
     members = connected_groups(fingerprint_links(distinct, max_distance, code), "one", "other")
     leaders = _leaders(distinct, members.select(F.col("node").alias("fingerprint"), "group_id"))
     return (

@@ -87,3 +87,8 @@ def test_one_row_of_each_group_stays(corpus, as_if_large):
 
 def test_an_empty_table(corpus):
     assert near_duplicate_groups(corpus()).count() == 0
+
+
+def test_a_longer_code_takes_over_before_anchors_get_crowded():
+    assert [HammingCode.suited_to(count, 2).order for count in (0, 10**9, 10**10, 10**12)] == [5, 5, 6, 6]
+    assert HammingCode.suited_to(10**12, 4).order == 5
