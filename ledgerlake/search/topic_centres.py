@@ -20,20 +20,22 @@ class Clusters:
     def directions(self) -> np.ndarray:
         return self.sums / np.maximum(np.linalg.norm(self.sums, axis=1, keepdims=True), 1e-12)
 
-    def merged(self) -> Clusters:
+    def merged(self, at_most: int) -> Clusters:
         """Join the clusters that are splinters of one topic, and dissolve lone documents. The largest comes first.
 
         Two clusters are one topic if a document of either is a third as similar to those of the other as to those of
         its own. Unlike the cosine of the centres, that measure doesn't depend on how large the clusters are.
+        While there are more than ``at_most`` clusters, the closest two are joined however little they share.
         """
         kept = np.flatnonzero(self.sizes >= min(_MIN_DOCUMENTS, self.sizes.max(initial=0)))
         groups, sizes = [[cluster] for cluster in kept], self.sizes[kept].astype(float)
         products = (self.sums[kept] @ self.sums[kept].T).astype(float)
         while len(groups) > 1:
             within = np.maximum((products.diagonal() - sizes) / np.maximum(sizes * (sizes - 1), 1), 1e-6)
-            affinity = np.triu(products / np.outer(sizes, sizes) / np.minimum.outer(within, within), 1)
+            affinity = products / np.outer(sizes, sizes) / np.minimum.outer(within, within)
+            affinity[np.tril_indices_from(affinity)] = -np.inf
             one, other = np.unravel_index(affinity.argmax(), affinity.shape)
-            if affinity[one, other] < _SAME_TOPIC:
+            if affinity[one, other] < _SAME_TOPIC and len(groups) <= at_most:
                 break
             groups[one] += groups.pop(other)
             sizes[one] += sizes[other]

@@ -53,11 +53,13 @@ class TopicModel:
         )
 
 
-def discover_topics(corpus: Corpus, seed: int = 0) -> TopicModel:
+def discover_topics(corpus: Corpus, seed: int = 0, max_topics: int = MAX_TOPICS) -> TopicModel:
     """Fit topics, numbered from the largest. The search for more ends when a round of new seeds finds none.
 
-    Fails if the corpus falls into more than ``MAX_TOPICS`` unrelated subjects.
+    If the corpus has more than ``max_topics`` subjects, the closest ones share a topic. No document loses its mix.
     """
+    if max_topics < 1:
+        raise ValueError(f"max_topics must be positive, not {max_topics}.")
     spark = corpus.counts.sparkSession
     shared = corpus.weighted_counts().where("df > 1").withColumn("idf", F.ln((1 + corpus.size) / F.col("df")))
     postings, count = materialize_measured(shared, F.count("*"))
@@ -72,9 +74,7 @@ def discover_topics(corpus: Corpus, seed: int = 0) -> TopicModel:
         draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(rounds), "file"), F.lit(2**20)) / 2**20
         seeded = np.vstack([centres, _worst_fitting(assigned, draw)])
         assigned = _assign(vectors, _clusters(_assign(vectors, seeded)).directions())
-        centres = _clusters(assigned).merged().directions()
-        if len(centres) > MAX_TOPICS:
-            raise ValueError(f"The documents fall into more than {MAX_TOPICS} unrelated subjects.")
+        centres = _clusters(assigned).merged(max_topics).directions()
     members = _assign(vectors, centres).select("file", F.col("cluster").alias("topic"))
     return _describe(corpus, postings, members, len(centres))
 

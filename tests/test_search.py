@@ -135,6 +135,18 @@ def test_every_subject_gets_its_own_topic_however_large_or_small(documents, stop
     assert len({(file.split()[0], topic) for file, topic in topics.items()}) == len(set(topics.values())) == len(sizes)
 
 
+def test_subjects_share_topics_when_there_are_more_than_asked_for(documents, stop_words):
+    random = Random(3)
+    texts = {
+        f"{subject} {number}.md": " ".join(f"s{subject}_{random.randrange(30)}" for _ in range(40))
+        for subject in range(5)
+        for number in range(60)
+    }
+    model = discover_topics(Corpus.scan(documents(texts), stop_words), max_topics=3)
+    placed = {(file.split()[0], topic) for file, topic in rows_of(model.document_topics().select("file", "topic"))}
+    assert len(placed) == 5 and {topic for _, topic in placed} == {0, 1, 2}
+
+
 def test_planted_topics_and_their_number_are_recovered(documents, stop_words):
     random, themes = Random(1), ["card", "loan", "wire", "audit"]
 
