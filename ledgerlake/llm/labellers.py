@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 import zlib
 from collections.abc import Callable, Set
@@ -28,6 +29,7 @@ _PUNCTUATION = "\"'()[].,:;!?¡¿«»“”„‘’…—–-。，、：；！
 # An insult is one also between symbols, as in Markdown emphasis or a hashtag.
 _DECORATION = _PUNCTUATION + string.punctuation
 _SENTENCE_ENDS = tuple(".!?。！？।")
+_PLAIN_TOKEN = re.compile(r"(([A-ZÀ-ÖØ-Þ]?)[a-zß-öø-ÿ]+)(\.?)(?:(?<!\.),)?")
 _WORD_OR_NUMBER = regex.compile(r"[\p{L}\p{M}]+(?:[-'’.][\p{L}\p{M}]+)*|\p{Sc}?\d+(?:[-.,:/]\d+)*(?:%|\p{L}{1,3})?")
 # In scripts that are written without spaces, each letter stands for a word.
 _UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}][\p{M}。，、：；！？]*")
@@ -84,6 +86,7 @@ class WordReader:
 
     def __init__(self, insults: Set[str]):
         self._insults = insults
+        self._listed = FUNCTION_WORDS | insults
         self._codes = Memo(self._code)
 
     def read(self, text: str) -> Words | None:
@@ -92,6 +95,12 @@ class WordReader:
         return Words(np.frombuffer(codes, "<i8")) if codes else None
 
     def _code(self, token: str) -> bytes:
+        """Most new tokens are unlisted Latin words with a full stop or comma at most, which need few tests."""
+        if plain := _PLAIN_TOKEN.fullmatch(token):
+            core, capital, stop = plain.groups()
+            if (lower := core.lower()) not in self._listed:
+                traits = PLAIN | (CAPITALISED if capital else 0) | (ENDS_SENTENCE if stop else 0)
+                return (zlib.crc32(lower.encode()) << _TRAIT_BITS | traits).to_bytes(8, "little")
         return b"".join([self._code_word(word).to_bytes(8, "little") for word in _words_in(token)])
 
     def _code_word(self, word: str) -> int:
@@ -206,5 +215,7 @@ def hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _root_shares(names: np.ndarray, scale: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(names, return_counts=True)
-    return distinct, scale * np.sqrt(counts / max(len(names), 1))
+    ordered, is_edge = np.sort(names), np.ones(len(names) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    (edges,) = is_edge.nonzero()
+    return ordered[edges[:-1]], scale * np.sqrt((edges[1:] - edges[:-1]) / max(len(names), 1))
