@@ -130,11 +130,11 @@ SEARCH_TOP_K_SQL = f"WITH {_SCORES} SELECT * FROM hits"
 def approx_search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two best matching documents per question, found without scoring every match.
 
-    It is the search for a large corpus, where common terms match nearly every document. Each question's 256 most
-    promising documents are scored in full, so a hit's score is true but a better document may rarely be missed.
+    It is the search for a large corpus, where common terms match nearly every document. Every document that could
+    still be among the best is scored in full, so the hits and their scores are exact.
     """
     index = _saved_index(spark, data_dir).with_champions()
-    return ranking.pruned_top_documents(index, _questions(spark, data_dir), shortlist=256)
+    return ranking.pruned_top_documents(index, _questions(spark, data_dir))
 
 
 APPROX_SEARCH_TOP_K_SQL = f"""

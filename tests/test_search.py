@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from ledgerlake.queries.search import RELATED_POLICIES_SQL
+from ledgerlake.queries.search import APPROX_SEARCH_TOP_K_SQL, RELATED_POLICIES_SQL, approx_search_top_k
 from ledgerlake.schemas import POLICY_FILES, QUESTIONS, STOP_WORDS
 from ledgerlake.search import ranking, related
 from ledgerlake.search.index import Corpus, SearchIndex
@@ -82,6 +82,20 @@ def test_pruning_is_exact_for_any_k_even_from_a_weak_bar(spark, odd_dir, k):
     assert_rows(ranking.pruned_top_documents(index.with_champions(per_term=1), questions, k), rows_of(matching))
 
 
+def test_many_copies_that_lead_on_the_rare_term_do_not_hide_a_better_document(spark, tmp_path):
+    files = {f"copy {number}.md": "escrow schedule" for number in range(300)}
+    files |= {f"other {number}.md": "account" for number in range(700)} | {"best.md": "escrow account account"}
+    tables = {
+        "policy_files": [{"file": file, "text": text} for file, text in files.items()],
+        "policy_questions": [{"question_id": 1, "question": "escrow account"}],
+        "stop_words": [{"word": "the"}],
+    }
+    folder = write_tables(tmp_path, tables)
+    hits = approx_search_top_k(spark, folder)
+    assert_rows(hits.select("rank", "file"), [(1, "best.md"), (2, "copy 99.md")])
+    assert_matches_sql(hits, APPROX_SEARCH_TOP_K_SQL, folder)
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.35])
 def test_related_documents_equal_a_comparison_of_all_pairs(documents, stop_words, tmp_path, threshold):
     random, words = Random(4), [f"w{number}" for number in range(400)]
