@@ -21,7 +21,7 @@ from ledgerlake.llm.page_outline import Block, Outline, outline
 from ledgerlake.llm.page_templates import deduce_templates
 from ledgerlake.llm.tasks import map_slices
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import materialize, on_all_cores
+from ledgerlake.runtime import on_all_cores
 
 _WRAPPER_TAGS = ("article", "div", "form", "section")
 _TABLE_TAGS = ("table", "tbody", "td", "tfoot", "th", "thead", "tr")
@@ -59,9 +59,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.xxhash64(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)).alias("host")
     scan = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
-    hosted = on_all_cores(scan).select("*", host)
-    templates = materialize(deduce_templates(hosted))
-    with_templates = HotKeys.find(scan.select(host), "host").salted_join(hosted, templates, "page_id", "left")
+    hosted = on_all_cores(scan).select("*", host, F.xxhash64("html").alias("draw"))
+    of_hosts, of_pages = deduce_templates(hosted)
+    with_own = hosted.join(of_pages.withColumnRenamed("template", "own_template"), ["host", "draw"], "left")
+    with_templates = HotKeys.find(scan.select(host), "host").salted_join(with_own, of_hosts, "page_id", "left")
     return map_slices(with_templates, "html", _extract_all, "page_id long, url string, text string")
 
 
@@ -79,7 +80,10 @@ def _extract_all(pages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     hosts = pages["host"].to_pylist()
     nodes = dict(zip(hosts, pages["template"]))
     templates = {host: Template.of(listed.as_py() or []) for host, listed in nodes.items()}
-    texts = [main_text(html, templates[host]) for host, html in zip(hosts, pages["html"].to_pylist())]
+    texts = [
+        main_text(html, Template.of(own.as_py()) if own.is_valid else templates[host])
+        for host, own, html in zip(hosts, pages["own_template"], pages["html"].to_pylist())
+    ]
     yield pa.record_batch([pages["page_id"], pages["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

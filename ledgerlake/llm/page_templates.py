@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,52 +19,81 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlake.llm.page_outline import outline
 from ledgerlake.llm.tasks import map_texts
+from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import materialize
 
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.05
 # So many pages must agree before a paragraph counts as fixed although other paragraphs in its role vary.
 MIN_PAGES_FOR_PARAGRAPH = 8
+# A class on this share of a host's pages is sent to all of them. A rarer one is joined to the pages that hold it.
+_COMMON_SHARE = 0.05
 
 ROOT = 0
 BOX, FLOW, TEXT = range(3)
 _TOKEN_COUNTS = "tokens array<struct<token: long, parent: long, kind: byte, count: long, chars: long>>"
 _NODE = pa.struct({"token": pa.int64(), "fixed": pa.bool_(), "in_record": pa.bool_(), "slot_chars": pa.float64()})
-_TEMPLATES = pa.schema({"host": pa.int64(), "template": pa.list_(_NODE)})
+_TEMPLATES = pa.schema({"host": pa.int64(), "draw": pa.int64(), "template": pa.list_(_NODE)})
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The ``template`` of each ``host`` that has ``MIN_PAGES`` pages of ``html``, as a list of nodes.
+class Templates(NamedTuple):
+    of_hosts: DataFrame
+    """The ``template`` of each ``host``'s common classes: at most twenty times as large as its average page."""
+    of_pages: DataFrame
+    """The whole ``template`` of each page that holds a rarer class, by ``host`` and ``draw``: no larger than it."""
+
+
+def deduce_templates(pages: DataFrame) -> Templates:
+    """The templates, as lists of nodes, for rows of ``host``, ``html`` and ``draw``, a hash of the html.
 
     A node is a ``token`` of a valid class. It is ``fixed`` if it is text that the template writes. If it is an
     element, ``slot_chars`` is the mean length of the other text directly in it, and ``in_record`` tells whether it
     belongs to a repeated group of fields, such as a comment or a teaser.
 
-    A class is frequent if it is on ``MIN_PAGES`` and on ``MIN_PAGE_SHARE`` of the host's pages. A template is
-    therefore at most twenty times as large as the host's average page, however many pages there are.
+    Every class on ``MIN_PAGES`` pages counts, however large its host is, unless they are all copies of one page.
+    """
+    listed = materialize(map_texts(pages.select("host", "html", "draw"), _count_tokens, _TOKEN_COUNTS, "html"))
+    counts = listed.select("host", "draw", F.inline("tokens"))
+    classes = materialize(_classes(counts))
+    hosts = classes.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
+    sized, is_common = classes.join(hosts, "host"), F.col("pages") >= _COMMON_SHARE * F.col("host_pages")
+
+    rare = materialize(sized.where(~is_common).select("host", "token"))
+    roles = counts.where(F.col("kind") != TEXT).select("host", "draw", "token")
+    unusual = materialize(roles.join(rare, ["host", "token"], "left_semi").select("host", "draw").distinct())
+    wanted = materialize(roles.join(unusual, ["host", "draw"], "left_semi").distinct())
+    held = HotKeys.find(wanted, "host", "token").salted_join(wanted, classes, spread_by="draw")
+    common = sized.where(is_common).withColumn("draw", F.lit(None).cast("long"))
+    return Templates(materialize(_nested(common).drop("draw")), materialize(_nested(held)))
+
+
+def _classes(counts: DataFrame) -> DataFrame:
+    """The frequent classes that have an element, each with its ``members`` and named by its least element ``token``.
+
+    A page holds either all members of a class or none, so that one token finds its pages and no class outgrows a page.
     """
-    weighted = pages.select("host", "html", F.xxhash64("html").alias("draw"))
-    counts = map_texts(weighted, _count_tokens, _TOKEN_COUNTS, "html").select("host", "draw", F.inline("tokens"))
     lanes = [F.sum(F.col("count") * F.shiftright("draw", shift).bitwiseAND(2**20 - 1)) for shift in (0, 20, 40)]
-    tokens = materialize(
+    return (
         counts.groupBy("host", "token", "parent", "kind")
         .agg(
             F.xxhash64(F.count("*"), F.sum("count"), *lanes).alias("vector"),
             F.count("*").alias("pages"),
             F.sum("count").alias("occurrences"),
             F.sum("chars").alias("chars"),
+            (F.min("draw") == F.max("draw")).alias("only_copies"),
         )
-        .where(F.col("pages") >= MIN_PAGES)
-    )
-    hosts = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
-    classes = (
-        tokens.join(hosts, "host")
-        .where(F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages"))
+        .where((F.col("pages") >= MIN_PAGES) & ~F.col("only_copies"))
         .groupBy("host", "vector", "pages", "occurrences")
-        .agg(F.collect_list(F.struct("token", "parent", "kind", "chars")).alias("members"))
+        .agg(
+            F.collect_list(F.struct("token", "parent", "kind", "chars")).alias("members"),
+            F.min(F.when(F.col("kind") != TEXT, F.col("token"))).alias("token"),
+        )
+        .where(F.isnotnull("token"))
     )
-    by_host = classes.groupBy("host").agg(F.collect_list(F.struct("pages", "occurrences", "members")).alias("classes"))
-    return by_host.mapInArrow(_nest_all, from_arrow_schema(_TEMPLATES))
+
+
+def _nested(classes: DataFrame) -> DataFrame:
+    listed = F.collect_list(F.struct("pages", "occurrences", "members")).alias("classes")
+    return classes.groupBy("host", "draw").agg(listed).mapInArrow(_nest_all, from_arrow_schema(_TEMPLATES))
 
 
 def _count_tokens(html: str) -> tuple[list[tuple]]:
@@ -86,8 +116,8 @@ def _count_tokens(html: str) -> tuple[list[tuple]]:
 
 def _nest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for host, classes in zip(batch["host"].to_pylist(), batch["classes"]):
-            yield pa.RecordBatch.from_pylist([{"host": host, "template": _nest(classes.as_py())}], _TEMPLATES)
+        for key, classes in zip(batch.select(["host", "draw"]).to_pylist(), batch["classes"]):
+            yield pa.RecordBatch.from_pylist([{**key, "template": _nest(classes.as_py())}], _TEMPLATES)
 
 
 def _nest(classes: list[dict]) -> list[dict]:

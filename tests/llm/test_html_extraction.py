@@ -66,6 +66,27 @@ def test_the_template_reveals_the_article_where_one_page_does_not(pages, as_if_l
     assert_rows(extract_main_text(pages(*rows)).select("page_id", "text"), expected)
 
 
+def test_a_layout_on_a_fiftieth_of_a_large_host_has_its_template(pages, as_if_large):
+    stories = [story(max(seed, 12)) for seed in range(1800)]
+    rows = [
+        (seed, f"https://a.example/{seed}", (unlabelled_page if seed < 36 else labelled_page)(seed, blocks))
+        for seed, blocks in enumerate(stories)
+    ]
+    expected = [(seed, "\n".join(blocks)) for seed, blocks in enumerate(stories)]
+    assert_rows(extract_main_text(pages(*rows)).select("page_id", "text"), expected)
+
+
+def test_copies_of_a_page_with_a_box_of_its_own_are_no_template(pages):
+    def page(body: str) -> str:
+        return f'<div class="a">Site</div><div class="b">{body}</div>'
+
+    cases = [(page(f"<p>{prose(seed, 30)}</p>"), prose(seed, 30)) for seed in range(100)]
+    cases += [(page(f'<div class="c"><p>{prose(500, 30)}</p></div><p></p>'), prose(500, 30))] * 3
+    rows = [(page_id, "http://a.example", markup) for page_id, (markup, _) in enumerate(cases)]
+    expected = [(page_id, text) for page_id, (_, text) in enumerate(cases)]
+    assert_rows(extract_main_text(pages(*rows)).select("page_id", "text"), expected)
+
+
 def test_layouts_of_tables_bare_boxes_and_numbered_classes(pages):
     # Made-up layouts. Each has a menu, a sidebar, an advert within the article, and reader comments.
     layouts = {
