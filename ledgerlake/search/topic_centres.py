@@ -1,4 +1,4 @@
-"""The centres of a topic model while it is fitted. They are small: a few hundred vectors of a fixed length."""
+"""The centres of a topic model while it is fitted. They are small: one vector of a fixed length per cluster."""
 
 from __future__ import annotations
 
@@ -20,18 +20,21 @@ class Clusters:
     def directions(self) -> np.ndarray:
         return self.sums / np.maximum(np.linalg.norm(self.sums, axis=1, keepdims=True), 1e-12)
 
-    def merged(self, at_most: int) -> Clusters:
+    def merged(self, at_most: float = np.inf) -> Clusters:
         """Join the clusters that are splinters of one topic, and dissolve lone documents. The largest comes first.
 
         Two clusters are one topic if a document of either is a third as similar to those of the other as to those of
         its own. Unlike the cosine of the centres, that measure doesn't depend on how large the clusters are.
+        A lone document is measured against itself, and dissolved only if it joins no other: a small subject falls
+        into lone documents when all of them become seeds at once.
         While there are more than ``at_most`` clusters, the closest two are joined however little they share.
         """
-        kept = np.flatnonzero(self.sizes >= min(_MIN_DOCUMENTS, self.sizes.max(initial=0)))
-        groups, sizes = [[cluster] for cluster in kept], self.sizes[kept].astype(float)
-        products = (self.sums[kept] @ self.sums[kept].T).astype(float)
+        least = min(_MIN_DOCUMENTS, self.sizes.max(initial=0))
+        groups, sizes = [[cluster] for cluster in range(len(self.sizes))], self.sizes.astype(float)
+        products = (self.sums @ self.sums.T).astype(float)
         while len(groups) > 1:
             within = np.maximum((products.diagonal() - sizes) / np.maximum(sizes * (sizes - 1), 1), 1e-6)
+            within[sizes < least] = 1
             affinity = products / np.outer(sizes, sizes) / np.minimum.outer(within, within)
             affinity[np.tril_indices_from(affinity)] = -np.inf
             one, other = np.unravel_index(affinity.argmax(), affinity.shape)
@@ -42,5 +45,5 @@ class Clusters:
             products[one] += products[other]
             products[:, one] += products[:, other]
             sizes, products = np.delete(sizes, other), np.delete(np.delete(products, other, 0), other, 1)
-        order = np.argsort(-sizes, kind="stable")
+        order = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= least)]
         return Clusters(np.array([self.sums[groups[place]].sum(axis=0) for place in order]), sizes[order])

@@ -8,6 +8,7 @@ The topics' term weights and the documents' mixes are then tables over the true
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,6 @@ from ledgerlake.runtime import materialize, materialize_measured
 from ledgerlake.search.index import Corpus, unit_weights
 from ledgerlake.search.topic_centres import Clusters
 
-MAX_TOPICS = 256
-
 _DIMENSIONS = 2**15
 _LEADING_TERMS = 8
 _SEEDS_PER_ROUND = 128
@@ -53,12 +52,13 @@ class TopicModel:
         )
 
 
-def discover_topics(corpus: Corpus, seed: int = 0, max_topics: int = MAX_TOPICS) -> TopicModel:
+def discover_topics(corpus: Corpus, seed: int = 0, max_topics: int | None = None) -> TopicModel:
     """Fit topics, numbered from the largest. The search for more ends when a round of new seeds finds none.
 
-    If the corpus has more than ``max_topics`` subjects, the closest ones share a topic. No document loses its mix.
+    Every subject found gets its own topic. Only if the caller sets ``max_topics`` and there are more subjects do the
+    closest ones share a topic, with a warning. No document loses its mix.
     """
-    if max_topics < 1:
+    if max_topics is not None and max_topics < 1:
         raise ValueError(f"max_topics must be positive, not {max_topics}.")
     spark = corpus.counts.sparkSession
     shared = corpus.weighted_counts().where("df > 1").withColumn("idf", F.ln((1 + corpus.size) / F.col("df")))
@@ -74,7 +74,11 @@ def discover_topics(corpus: Corpus, seed: int = 0, max_topics: int = MAX_TOPICS)
         draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(rounds), "file"), F.lit(2**20)) / 2**20
         seeded = np.vstack([centres, _worst_fitting(assigned, draw)])
         assigned = _assign(vectors, _clusters(_assign(vectors, seeded)).directions())
-        centres = _clusters(assigned).merged(max_topics).directions()
+        subjects = _clusters(assigned).merged()
+        centres = subjects.directions()
+    if max_topics is not None and len(centres) > max_topics:
+        logging.getLogger(__name__).warning("%d subjects must share max_topics=%d topics.", len(centres), max_topics)
+        centres = subjects.merged(max_topics).directions()
     members = _assign(vectors, centres).select("file", F.col("cluster").alias("topic"))
     return _describe(corpus, postings, members, len(centres))
 

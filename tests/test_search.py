@@ -149,7 +149,19 @@ def test_every_subject_gets_its_own_topic_however_large_or_small(documents, stop
     assert len({(file.split()[0], topic) for file, topic in topics.items()}) == len(set(topics.values())) == len(sizes)
 
 
-def test_subjects_share_topics_when_there_are_more_than_asked_for(documents, stop_words):
+def test_the_number_of_topics_grows_with_the_subjects(documents, stop_words):
+    random = Random(6)
+    texts = {
+        f"{subject} {number}.md": " ".join(f"s{subject}_{random.randrange(20)}" for _ in range(40))
+        for subject in range(300)
+        for number in range(6)
+    }
+    model = discover_topics(Corpus.scan(documents(texts), stop_words))
+    placed = {(file.split()[0], topic) for file, topic in rows_of(model.document_topics().select("file", "topic"))}
+    assert len(placed) == len({topic for _, topic in placed}) == 300
+
+
+def test_subjects_share_topics_when_there_are_more_than_asked_for(documents, stop_words, caplog):
     random = Random(3)
     texts = {
         f"{subject} {number}.md": " ".join(f"s{subject}_{random.randrange(30)}" for _ in range(40))
@@ -159,6 +171,7 @@ def test_subjects_share_topics_when_there_are_more_than_asked_for(documents, sto
     model = discover_topics(Corpus.scan(documents(texts), stop_words), max_topics=3)
     placed = {(file.split()[0], topic) for file, topic in rows_of(model.document_topics().select("file", "topic"))}
     assert len(placed) == 5 and {topic for _, topic in placed} == {0, 1, 2}
+    assert "5 subjects must share max_topics=3" in caplog.text
 
 
 def test_planted_topics_and_their_number_are_recovered(documents, stop_words):
