@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.runtime import for_each, from_records, workspace
+from ledgerlake.schemas import TEXT, columns
 
 VISIBLE_PREFIX = "visible-"
 # What Spark and Hadoop leave beside data files: commit markers, work folders, checksums and unfinished uploads.
@@ -16,6 +22,7 @@ _BOOKKEEPING = re.compile(
     r"_(SUCCESS|temporary|spark_metadata|metadata|common_metadata|(started|committed)_\d+)"
     r"|\.spark-staging-.*|\..*\.crc|.*\._COPYING_"
 )
+_COPIES = columns(source=TEXT, target=TEXT)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -60,20 +67,63 @@ def visible_copies(spark: SparkSession, folder: str, suffix: str = "") -> str |
 
     They skip names that start with a dot or an underscore, even when given the full path, so each copy's name starts
     with ``VISIBLE_PREFIX``. Only names that end in ``suffix`` are copied, and never Spark's own bookkeeping.
+
+    This process lists the names, and tasks copy the bytes. A file that Arrow can't reach, as on a store that only
+    Hadoop is set up for, is copied from here instead, with a warning.
     """
     file_system, pattern = _resolve(spark, f"{folder}/[._]*")
-    entries = {status.getPath().getName(): status.getPath() for status in file_system.globStatus(pattern) or []}
-    hidden = [path for name, path in entries.items() if name.endswith(suffix) and not _BOOKKEEPING.fullmatch(name)]
-    if not hidden:
+    entries = {status.getPath().getName(): status for status in file_system.globStatus(pattern) or []}
+    hidden = [status for name, status in entries.items() if name.endswith(suffix) and not _BOOKKEEPING.fullmatch(name)]
+    sources = dict(_files_under(file_system, hidden, VISIBLE_PREFIX))
+    if not sources:
         return None
     copies = workspace(spark, "hidden_files")
+    scratch_system, location = _resolve(spark, copies)
+    root = _uri(scratch_system.makeQualified(location))
+    wanted = [{"source": source, "target": f"{root}/{quote(name)}"} for name, source in sources.items()]
+
+    def copy(pair: tuple[str, str]) -> None:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        source, target = (hadoop.Path(spark._jvm.java.net.URI(uri)) for uri in pair)
+        hadoop.FileUtil.copy(file_system, source, scratch_system, target, False, file_system.getConf())
+
+    tasks = min(len(wanted), spark.sparkContext.defaultParallelism)
+    if left := _copy_in_tasks(from_records(spark, wanted, _COPIES).repartition(tasks)):
+        logging.getLogger(__name__).warning("Tasks can't copy %d files of %s, so Hadoop does.", len(left), folder)
+        for_each(copy, left)
+    return copies
 
-    def copy(source) -> None:
-        target = _resolve(spark, f"{copies}/{VISIBLE_PREFIX}{source.getName()}")
-        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(file_system, source, *target, False, file_system.getConf())
 
-    for_each(copy, hidden)
-    return copies
+def _files_under(file_system, statuses, prefix: str) -> Iterator[tuple[str, str]]:
+    """Each file among or below some entries: its relative path after ``prefix``, and its URI."""
+    for status in statuses:
+        path = status.getPath()
+        if status.isDirectory():
+            yield from _files_under(file_system, file_system.listStatus(path), f"{prefix}{path.getName()}/")
+        else:
+            yield prefix + path.getName(), _uri(path)
+
+
+def _uri(path) -> str:
+    uri = path.toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
+def _copy_in_tasks(wanted: DataFrame) -> list[tuple[str, str]]:
+    """Stream each ``source`` to its ``target``, and return the pairs for which that failed."""
+
+    # Nested, so that it travels with the job and executors don't need the package installed.
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, pair in enumerate(batch.to_pylist()):
+                try:
+                    store, target = arrow_fs.FileSystem.from_uri(pair["target"])
+                    store.create_dir(target.rpartition("/")[0])
+                    arrow_fs.copy_files(pair["source"], target, destination_filesystem=store)
+                except (OSError, ValueError, ImportError, pa.ArrowException):
+                    yield batch.slice(number, 1)
+
+    return wanted.mapInArrow(copy_all, wanted.schema).collect()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 import math
 import os
@@ -15,7 +16,7 @@ from ledgerlake import runtime
 from ledgerlake.operators.fraud import flag_payments
 from ledgerlake.plans.publishing import export_payment_changes
 from ledgerlake.schemas import ACCOUNTS, BANK_TRANSACTIONS, BOOLEAN, EVENTS, LONG, PAYMENTS, TEXT, columns, conform
-from ledgerlake.sources import sample_data
+from ledgerlake.sources import files, sample_data
 from ledgerlake.sources.catalog import Catalog
 from ledgerlake.sources.csv_drop import read_csv_drop
 from ledgerlake.sources.extracts import read_csv_extract, write_csv_extract
@@ -158,6 +159,23 @@ class TestCsvDrop:
         assert_rows(drop.rows.select("file", "step"), [(name, 1) for name in names])
         assert_rows(drop.rejected, [(name, "bad", "layout") for name in names])
 
+    def test_hidden_files_and_folders_are_copied_by_tasks(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(files, "for_each", lambda *_: pytest.fail("The bytes were copied outside the tasks."))
+        (tmp_path / "_export.csv" / "day 1").mkdir(parents=True)
+        odd_name = "_a b+c%20#e\N{COMBINING ACUTE ACCENT}.csv"
+        for name in (odd_name, "_export.csv/0", "_export.csv/day 1/0"):
+            (tmp_path / name).write_text("header\n1,A,1,C1,1,1,0\n")
+        (tmp_path / ".old.csv.gz").write_bytes(gzip.compress(b"header\n1,A,1,C1,1,1,0\n"))
+        counts = read_csv_drop(spark, str(tmp_path), PAYMENTS).rows.groupBy("file").count()
+        assert_rows(counts, [(odd_name, 1), ("_export.csv", 2), (".old.csv.gz", 1)])
+
+    def test_hidden_files_are_loaded_from_a_store_that_only_hadoop_opens(self, spark, tmp_path, caplog):
+        (tmp_path / "_late 1%.csv").write_text("header\n1,A,1,C1,1,1,0\n")
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drops.link./in", tmp_path.as_uri())
+        drop = read_csv_drop(spark, "viewfs://drops/in", PAYMENTS)
+        assert_rows(drop.rows.select("file", "step"), [("_late 1%.csv", 1)])
+        assert "Tasks can't copy 1 files" in caplog.text
+
     def test_exactly_the_first_line_of_each_file_is_skipped(self, spark, tmp_path):
         line = "1,A,1,C1,1,1,0\n"
         folder = tmp_path / "drop zone"
