@@ -47,7 +47,8 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     """For each document its ``doc_id`` and the ``spans`` of its secrets, by start and then in the order of the rules.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, and the ``encoding`` and
-    randomness ``p_value`` of its value, where one fits. Spans of the base rules are always reported. A span of kind
+    randomness ``p_value`` of its value, where one fits. Its ``match_start`` is where the rule's whole match begins,
+    which for an assignment is at the name. Spans of the base rules are always reported. A span of kind
     ``random`` is added for a token that no base span covers and that isn't found orderly. ``false_discovery_rate``
     bounds the share of real keys among the tokens so dismissed; a lower one reports more.
 
@@ -61,7 +62,7 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     base = matches.withColumn("rule", F.when(~is_candidate, F.col("rule")))
 
     kinds = F.lit([rule.kind for rule in RULES])
-    fields = ("start", "end", "encoding", "p_value")
+    fields = ("start", "end", "encoding", "p_value", "match_start")
     found = F.collect_list(F.when(F.col("rule").isNotNull(), F.struct("start", "rule", *fields[1:])))
     spans = F.transform(
         F.sort_array(found),
@@ -71,7 +72,7 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """Each match's ``rule``, ``value``, ``start`` and ``end``, and whether a base span has it ``covered``.
+    """Each match's ``rule``, ``value``, ``match_start``, ``start``, ``end``, and if a base span has it ``covered``.
 
     The rule is null for a match that is too short, and in the one row of a text without matches.
     """
@@ -80,12 +81,16 @@ def _matches(texts: DataFrame) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("key", "rule").orderBy("number"))
     long_enough = F.length("value") >= F.lit([rule.min_length for rule in RULES])[F.col("rule")]
     placed = steps.withColumn("end", end).withColumns(
-        {"start": F.col("end") - F.length("value"), "rule": F.when(long_enough, F.col("rule"))}
+        {
+            "match_start": F.col("end") - F.col("match_length"),
+            "start": F.col("end") - F.length("value"),
+            "rule": F.when(long_enough, F.col("rule")),
+        }
     )
     base_end = F.when(F.col("rule") < len(BASE_RULES), F.col("end"))
     reach = F.max(base_end).over(Window.partitionBy("key").orderBy("start"))
     covered = F.coalesce(reach >= F.col("end"), F.lit(False))
-    return placed.select("key", "rule", "value", "start", "end", covered.alias("covered"))
+    return placed.select("key", "rule", "value", "match_start", "start", "end", covered.alias("covered"))
 
 
 def _steps(number: int, rule: Rule) -> Column:
@@ -96,6 +101,7 @@ def _steps(number: int, rule: Rule) -> Column:
             F.lit(number).alias("rule"),
             place.alias("number"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
+            F.length(match["whole"]).alias("match_length"),
             F.regexp_extract(match["whole"], rule.pattern, rule.group).alias("value"),
         )
 
