@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
+ROWS_PER_TASK_SETTING = "spark.ledgerlake.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -96,6 +99,16 @@ def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if tasks < cores / 2 else rows
 
 
+def in_portions(rows: DataFrame, size: float, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into enough tasks that each has a bounded share of the ``size`` rows of the next step.
+
+    Spark sizes tasks by the bytes that they read, which says little if a join or an explode then multiplies them.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return rows.repartition(max(math.ceil(size / per_task), spark.sparkContext.defaultParallelism), *keys)
+
+
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A table of in-memory records. Fields that a record lacks are null."""
     schema = schema.toNullable()

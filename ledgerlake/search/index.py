@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import run_lengths, terms
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import for_each, materialize, on_all_cores, run_together
+from ledgerlake.runtime import for_each, in_portions, materialize, on_all_cores, run_together
 from ledgerlake.schemas import DOUBLE, LONG, STOP_WORDS, TEXT, columns
 from ledgerlake.sources import files
 
@@ -47,6 +47,11 @@ def build_vocabulary(counts: DataFrame, document_count: int) -> DataFrame:
     return with_idf(counts.groupBy("term").agg(F.count("*").alias("df")), document_count)
 
 
+def count_postings(vocabulary: DataFrame) -> int:
+    """How many postings some rows of the vocabulary stand for."""
+    return vocabulary.select(F.zeroifnull(F.sum("df"))).first()[0]
+
+
 def unit_weights(weighted: DataFrame, key: str) -> DataFrame:
     """``key``, ``term`` and ``weight``: count times idf, scaled to length 1 for each key."""
     raw = F.col("term_count") * F.col("idf")
@@ -78,7 +83,7 @@ class Corpus:
         return common.lookup(self.counts, self.vocabulary)
 
     def index(self) -> SearchIndex:
-        postings = unit_weights(self.weighted_counts(), "file")
+        postings = unit_weights(in_portions(self.weighted_counts(), count_postings(self.vocabulary), "file"), "file")
         return SearchIndex(self.documents, self.vocabulary, postings, self.stop_words)
 
     def vector_sizes(self) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import materialize, materialize_measured, run_together
-from ledgerlake.search.index import SearchIndex
+from ledgerlake.runtime import in_portions, materialize, materialize_measured, run_together
+from ledgerlake.search.index import SearchIndex, count_postings
 
 DEFAULT_HITS = 2
 MAX_HITS = 1000
@@ -47,27 +47,42 @@ def best_first(rows: DataFrame, per: Sequence[str], k: int, name: str = "file")
 
 @dataclass(frozen=True)
 class _Asked:
-    """The stored ``question_id``, ``term`` and ``asked`` weight of some questions, and how many rows that is."""
+    """The stored ``question_id``, ``term`` and ``asked`` weight of some questions.
+
+    ``size`` is how many rows that is, and ``matches`` how many their join with the postings has.
+    """
 
     terms: DataFrame
     size: int
+    matches: int
 
     @classmethod
     def of(cls, index: SearchIndex, questions: DataFrame) -> _Asked:
         vectors = index.question_vectors(questions).withColumnRenamed("weight", "asked")
-        return cls(*materialize_measured(vectors, F.count("*")))
+        terms, size = materialize_measured(vectors, F.count("*"))
+        return cls(terms, size, count_postings(terms.join(index.vocabulary, "term")))
 
     def reshaped(self, terms: DataFrame) -> _Asked:
         """The same questions in another form, which must be no larger."""
-        return _Asked(terms, self.size)
+        return _Asked(terms, self.size, self.matches)
+
+    @property
+    def are_few(self) -> bool:
+        return self.size <= int(self.terms.sparkSession.conf.get(BROADCAST_TERMS_SETTING, str(DEFAULT_BROADCAST_TERMS)))
 
     def meet(self, documents: DataFrame, on: str = "term") -> DataFrame:
         """Join the terms to rows of documents: in place if the terms are few enough to broadcast, else salted."""
-        limit = int(documents.sparkSession.conf.get(BROADCAST_TERMS_SETTING, str(DEFAULT_BROADCAST_TERMS)))
-        if self.size <= limit:
+        if self.are_few:
             return _narrowed(documents, on, self.terms, self.size).join(F.broadcast(self.terms), on)
         return HotKeys.find(documents, on).salted_join(documents, self.terms, spread_by="file")
 
+    def meet_in_portions(self, postings: DataFrame) -> DataFrame:
+        """Like ``meet``, for sums per question and file: a task has a bounded number of matches, and whole pairs."""
+        if not self.are_few:
+            return in_portions(self.meet(postings), self.matches, "question_id", "file")
+        wanted = postings.join(F.broadcast(self.terms), "term", "left_semi")
+        return self.meet(in_portions(wanted, self.matches, "file"))
+
 
 def _narrowed(table: DataFrame, name: str, wanted: DataFrame, size: int) -> DataFrame:
     """Push the values that ``wanted``, of ``size`` rows, has in a column into the scan of a table, if they are few."""
@@ -108,7 +123,7 @@ def top_documents(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HIT
     )
     fillers = F.explode(F.lit([row.file for row in last_names]).cast("array<string>"))
     zeros = questions.select("question_id", fillers.alias("file"), F.lit(0.0).alias("score"))
-    matching = _hits(_summed(_products(asked.meet(index.postings))), k).drop("rank")
+    matching = _hits(_summed(_products(asked.meet_in_portions(index.postings))), k).drop("rank")
     # Only 2k rows per question are left, so the last two steps can share one shuffle.
     return _hits(_summed(matching.unionByName(zeros).repartition("question_id")), k)
 
@@ -177,7 +192,7 @@ def promising_scores(
     # With every other weight at its cut, a document would score the bar plus what it has above the cuts.
     ceiling = F.max("bar") + F.sum(F.col("asked") * (F.col("weight") - F.col("cut")))
     candidates = materialize(
-        cuts.meet(postings)
+        cuts.meet_in_portions(postings)
         .where("weight >= cut")
         .groupBy("question_id", "file")
         .agg(F.sum(F.col("asked") * F.col("weight")).alias("score"), ceiling.alias("ceiling"))

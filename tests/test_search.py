@@ -4,8 +4,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.queries.search import APPROX_SEARCH_TOP_K_SQL, RELATED_POLICIES_SQL, approx_search_top_k
+from ledgerlake.runtime import ROWS_PER_TASK_SETTING, temporary_settings
 from ledgerlake.schemas import POLICY_FILES, QUESTIONS, STOP_WORDS
 from ledgerlake.search import ranking, related
 from ledgerlake.search.index import Corpus, SearchIndex
@@ -40,6 +42,27 @@ def test_a_worked_example(table, documents, stop_words):
     assert_rows(answers, [(1, POLICIES["0.md"], "0.md"), (2, POLICIES["1.md"], "1.md"), (3, ranking.NO_MATCH, None)])
 
 
+@pytest.fixture
+def all_matching(spark, table, documents, stop_words):
+    """An index and questions with 20,000 matches, and tasks that are meant to hold 1,000."""
+    with temporary_settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        corpus = Corpus.scan(documents({f"{number:03d}.md": "account" for number in range(1000)}), stop_words)
+        yield corpus.index(), table(QUESTIONS, *((number, "account") for number in range(20)))
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_no_task_ranks_more_than_its_portion_of_the_matches(all_matching, monkeypatch):
+    ranked, rank = [], ranking.best_first
+    monkeypatch.setattr(ranking, "best_first", lambda scores, *args: ranked.append(scores) or rank(scores, *args))
+    hits = ranking.top_documents(*all_matching)
+    assert_rows(hits, [(number, *hit, 1.0) for number in range(20) for hit in ((1, "999.md"), (2, "998.md"))])
+    portions = rows_per_task(ranked[0])
+    assert sum(portions) == 20_000 and max(portions) < 2000
+
+
 def test_a_saved_index_is_reused_until_it_is_rebuilt(spark, documents, stop_words, tmp_path):
     path, other = str(tmp_path), documents({"only.md": "another text"})
     with pytest.raises(FileNotFoundError):
