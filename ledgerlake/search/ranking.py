@@ -111,7 +111,7 @@ def _check_hits(k: int) -> None:
 
 def cosine_scores(index: SearchIndex, questions: DataFrame) -> DataFrame:
     """The ``score`` of every question and document that share a term."""
-    return _summed(_products(_Asked.of(index, questions).meet(index.postings)))
+    return _summed(_products(_Asked.of(index, questions).meet_in_portions(index.postings)))
 
 
 def top_documents(index: SearchIndex, questions: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:

@@ -63,6 +63,11 @@ def test_no_task_ranks_more_than_its_portion_of_the_matches(all_matching, monkey
     assert sum(portions) == 20_000 and max(portions) < 2000
 
 
+def test_no_task_scores_more_than_its_portion_of_the_matches(all_matching):
+    portions = rows_per_task(ranking.cosine_scores(*all_matching))
+    assert sum(portions) == 20_000 and max(portions) < 2000
+
+
 def test_a_saved_index_is_reused_until_it_is_rebuilt(spark, documents, stop_words, tmp_path):
     path, other = str(tmp_path), documents({"only.md": "another text"})
     with pytest.raises(FileNotFoundError):
