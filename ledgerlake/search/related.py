@@ -1,39 +1,31 @@
 """Each document's closest other documents, exactly, without comparing all pairs.
 
-Four filters keep the work down, and none can lose a result:
+Three filters keep the work down, and none can lose a result:
 
 1. Documents that agree on every term found in more than one document form a *family*, which is compared
    once. So copies, even copies with a serial number each, never form pairs.
 2. Families meet only through their rarer terms, up to where too little weight is left in the commoner ones to
-   come near the threshold. A pair is scored in full only if those rarer terms make up the difference
-   (after Anastasiu and Karypis, "L2AP", 2014).
-3. Inside that join, bitmaps of their terms dismiss pairs in which either lacks too much of the other.
-4. Where many families meet on one term, as edited editions of one text do, each is first scored against the few that
-   have the most weight left. That raises its bar to its k-th best score so far, and pairs that can't reach the bar
-   of either side never leave the join.
+   come near the threshold.
+3. They are compared in the task where they meet (see ``meetings``). Only the pairs that may be among the k best of
+   either side are stored and scored, however many edited editions a text has.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.skew import HotKeys, hot_key_rows
-from ledgerlake.runtime import materialize, materialize_measured
-from ledgerlake.search.index import Corpus
+from ledgerlake.operators.skew import HotKeys
+from ledgerlake.runtime import in_portions, materialize, materialize_measured
+from ledgerlake.search.index import Corpus, count_postings
+from ledgerlake.search.meetings import contending_pairs
 from ledgerlake.search.ranking import DEFAULT_HITS, RANK_DECIMALS, RANK_STEP, best_first
 
-# The part of the threshold that a pair has to reach on its rarer terms. More lengthens the join; less
-# leaves more pairs to be scored in full.
-_RARE_SHARE = 0.06
-_BITMAP_WORDS = range(4)
-_WORD_BITS = 64
-# A comparison inside the join costs about this many times less than shuffling a row.
-_COMPARISONS_PER_ROW = 20
+_NUMBERING_LANES = 4096
 _PAIRS_PER_TASK = 50_000
-_CROWD = 64
 
 
 def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_HITS) -> DataFrame:
@@ -66,14 +58,23 @@ def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_H
     )
 
 
+def _numbered(vocabulary: DataFrame) -> DataFrame:
+    """Give each shared term a ``number`` of its own, which is cheaper to carry than its text."""
+    lane = F.pmod(F.hash("term"), F.lit(_NUMBERING_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("df"), "term"))
+    return vocabulary.withColumn("number", F.when(F.col("df") > 1, place * _NUMBERING_LANES + lane))
+
+
 def _members(corpus: Corpus, threshold: float) -> DataFrame:
     """Per document that shares any term: its ``family``, raw ``length`` and ``shared`` weights, rarest first."""
     raw, is_shared = F.col("term_count") * F.col("idf"), F.col("df") > 1
+    entry = F.struct("df", F.col("number").alias("term"), raw.alias("raw"))
+    counts = replace(corpus, vocabulary=materialize(_numbered(corpus.vocabulary))).weighted_counts()
     documents = (
-        corpus.weighted_counts()
+        in_portions(counts, count_postings(corpus.vocabulary), "file")
         .groupBy("file")
         .agg(
-            F.sort_array(F.collect_list(F.when(is_shared, F.struct("df", "term", raw.alias("raw"))))).alias("shared"),
+            F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),
             F.sum(F.when(~is_shared, F.col("term_count") * F.col("term_count")).otherwise(0)).alias("own_mass"),
         )
         .where(F.size("shared") > 0)
@@ -107,16 +108,15 @@ def _families(members: DataFrame, contenders: int) -> DataFrame:
 
 def _neighbours(families: DataFrame, floor: float, k: int, at_most: int) -> DataFrame:
     """Each ``family`` with each that may be near it, itself included: their ``dot`` product and its ``contenders``."""
-    reach = floor * (1 - _RARE_SHARE)
-    probes = materialize(_probes(families).where(F.col("rest") >= reach**2))
-    crowded_above = math.isqrt(_COMPARISONS_PER_ROW * hot_key_rows(families.sparkSession))
-    crowded = HotKeys.find(probes, "term", at_most=at_most, min_rows=crowded_above)
-    barred = probes.join(materialize(_bars(families, probes, crowded, floor, k, at_most)), "id", "left")
+    closest = F.array_max(F.filter("contenders", lambda member: member["length"] == F.col("shortest")))
+    vectors = families.withColumn("closest", closest).selectExpr(
+        "id", "closest.file", "closest.length", "shared.term AS terms", "shared.raw AS weights"
+    )
     both_ways = F.array(
         F.struct("family", F.col("other_contenders").alias("contenders")),
         F.struct(F.col("other_family").alias("family"), "contenders"),
     )
-    between = _scored(_candidates(barred, crowded, floor, reach), families, at_most)
+    between = _scored(contending_pairs(vectors, floor, k, at_most), families, at_most)
     within = families.where(F.size("contenders") > 1).withColumn("dot", _sum_of_squares(F.col("shared.raw")))
     return between.select("dot", F.inline(both_ways)).unionByName(within.select("dot", "family", "contenders"))
 
@@ -136,88 +136,5 @@ def _scored(pairs: DataFrame, families: DataFrame, at_most: int) -> DataFrame:
     return paired.withColumn("dot", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
 
 
-def _bars(families: DataFrame, probes: DataFrame, crowded: HotKeys, floor: float, k: int, at_most: int) -> DataFrame:
-    """For the ``id`` of a family in a crowd, a ``bar`` just under a score that ``k`` other families reach."""
-    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("rest"), "id"))
-    foremost = probes.withColumn("place", place).where(F.col("place") <= max(_CROWD, k + 1))
-    foremost = foremost.withColumn("crowd", F.max("place").over(Window.partitionBy("term")))
-    champions = foremost.where((F.col("crowd") >= _CROWD) & (F.col("place") <= k + 1)).select(probes.columns)
-    likeliest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("ceiling"), "other_id"))
-    trials = (
-        _meetings(probes, materialize(champions), crowded, floor, floor)
-        .where("id != other_id")
-        .groupBy("id", "other_id")
-        .agg(F.max(F.col("rest") * F.col("other_rest")).alias("ceiling"))
-        .withColumn("place", likeliest)
-        .where(F.col("place") <= 2 * k)
-    )
-    scores = F.sort_array(F.collect_list(F.expr("dot / (shortest * other_shortest)")), asc=False)
-    # Scores tie when rounded, and a family's longer members have smaller scores, whose ties are wider.
-    bar = F.get(scores, k - 1) - 2 * RANK_STEP / floor
-    return _scored(trials, families, at_most).groupBy("id").agg(bar.alias("bar")).where(F.col("bar") > floor)
-
-
-def _candidates(probes: DataFrame, crowded: HotKeys, floor: float, reach: float) -> DataFrame:
-    """The pairs ``id``, ``other_id`` whose score may reach ``floor`` or, if both have one, the lower ``bar``.
-
-    By the Cauchy-Schwarz inequality, the terms from a given one on add at most the root of the product of both
-    ``rest``s. At a pair's first shared term, that bounds its score. Once it is under ``reach``, the terms before
-    must have brought ``floor - reach``.
-    """
-    both_barred = F.isnotnull("bar") & F.isnotnull("other_bar")
-    return (
-        _meetings(probes, probes, crowded, floor, reach)
-        .where("id < other_id")
-        .where(~both_barred | (F.sqrt(F.col("rest") * F.col("other_rest")) >= F.least("bar", "other_bar")))
-        .groupBy("id", "other_id", both_barred.alias("both_barred"))
-        .agg(F.sum(F.sqrt(F.col("mass") * F.col("other_mass"))).alias("rare_score"))
-        .where(F.col("both_barred") | (F.col("rare_score") >= floor - reach))
-        .select("id", "other_id")
-    )
-
-
-def _meetings(probes: DataFrame, others: DataFrame, crowded: HotKeys, floor: float, reach: float) -> DataFrame:
-    """Probes of the same term that have ``reach`` left between them, and whose bitmaps allow for ``floor``."""
-    others = others.toDF(*(name if name == "term" else f"other_{name}" for name in others.columns))
-    return (
-        crowded.salted_join(probes, others, spread_by="id")
-        .where(F.col("rest") * F.col("other_rest") >= reach**2)
-        .where(_mass_left("", "other_") * _mass_left("other_", "") >= floor**2)
-    )
-
-
-def _probes(families: DataFrame) -> DataFrame:
-    """One row per family and term, with the family's bitmaps.
-
-    ``mass`` is the term's squared unit weight in the family's shortest member, and ``rest`` the mass of this
-    and all commoner terms. Bitmap ``any`` has a bit for every term, ``heavy`` for those of at least
-    ``heavy_mass``, a level chosen so that the heavy bits vouch for as much mass as they can.
-    """
-    terms = families.select("id", "shortest", F.inline("shared")).select(
-        "id", "df", "term", F.pow(F.col("raw") / F.col("shortest"), 2).alias("mass")
-    )
-    family = Window.partitionBy("id")
-    terms = terms.withColumns(
-        {
-            "rest": F.sum("mass").over(family.orderBy(F.desc("df"), F.desc("term"))),
-            "vouched": F.col("mass") * F.row_number().over(family.orderBy(F.desc("mass"))),
-            "slot": F.pmod(F.hash("term"), F.lit(len(_BITMAP_WORDS) * _WORD_BITS)),
-        }
-    ).withColumn("heavy_mass", F.max(F.struct("vouched", "mass")).over(family)["mass"])
-
-    bitmaps = {}
-    for word in _BITMAP_WORDS:
-        bit = F.expr(f"if(slot div {_WORD_BITS} = {word}, shiftleft(1L, slot % {_WORD_BITS}), 0L)")
-        bitmaps[f"any_{word}"] = F.bit_or(bit).over(family)
-        bitmaps[f"heavy_{word}"] = F.bit_or(F.when(F.col("mass") >= F.col("heavy_mass"), bit)).over(family)
-    return terms.withColumns(bitmaps).select("term", "id", "mass", "rest", "heavy_mass", *bitmaps)
-
-
-def _mass_left(own: str, other: str) -> Column:
-    """The most mass that one side can have on shared terms: a heavy bit that the other lacks is not shared."""
-    lacking = " + ".join(f"bit_count({own}heavy_{word} & ~{other}any_{word})" for word in _BITMAP_WORDS)
-    return 1 - F.col(f"{own}heavy_mass") * F.expr(lacking)
-
-
 def _sum_of_squares(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x * x)

@@ -163,6 +163,21 @@ def test_edited_editions_are_ranked_exactly_from_a_few_pairs_each(documents, sto
     assert found.count() == 2 * len(files) and sum(pairs for _, pairs in sizes) < 20 * len(files)
 
 
+def test_long_texts_and_tied_editions_are_ranked_from_few_pairs(spark, documents, stop_words, tmp_path, monkeypatch):
+    sizes, store = [], related.materialize_measured
+    monkeypatch.setattr(related, "materialize_measured", lambda *args: sizes.append(store(*args)) or sizes[-1])
+    monkeypatch.setattr("ledgerlake.search.meetings._TILE", 32)
+    random, original = Random(7), " ".join(f"clause{number}" for number in range(30)) + " "
+    texts = [" ".join(f"w{random.randrange(700)}" for _ in range(2700)) for _ in range(40)]
+    texts += [f"{original * 4} edit{number} edit{(number + 1) % 100}" for number in range(100)]
+    files = {f"{random.random():.6f}.md": text for text in texts}
+    tables = {"policy_files": [{"file": f, "text": t} for f, t in files.items()], "stop_words": [{"word": "the"}]}
+    with temporary_settings(spark, {"spark.ledgerlake.hotKeyRows": "25"}):
+        found = related.related_documents(Corpus.scan(documents(files), stop_words))
+    assert_matches_sql(found, RELATED_POLICIES_SQL, write_tables(tmp_path, tables))
+    assert sum(pairs for _, pairs in sizes) < 3 * len(files)
+
+
 @pytest.mark.parametrize("sizes", [[40] * 3, [*[150] * 8, 25]])
 def test_every_subject_gets_its_own_topic_however_large_or_small(documents, stop_words, sizes):
     random = Random(2)
