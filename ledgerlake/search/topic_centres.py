@@ -8,6 +8,8 @@ import numpy as np
 
 _MIN_DOCUMENTS = 2
 _SAME_TOPIC = 1 / 3
+# A topic has to be this many times as large as a cluster to account for it as its own worst-fitting documents.
+_DOCUMENTS_PER_STRAY = 50
 
 
 @dataclass(frozen=True)
@@ -27,15 +29,15 @@ class Clusters:
         its own. Unlike the cosine of the centres, that measure doesn't depend on how large the clusters are.
         A lone document is measured against itself, and dissolved only if it joins no other: a small subject falls
         into lone documents when all of them become seeds at once.
+        Strays are dissolved too: a few documents of one or two far larger topics that miss the third by no more than
+        chance explains, as short texts and their editions may. A growing corpus has ever more of them.
         While there are more than ``at_most`` clusters, the closest two are joined however little they share.
         """
         least = min(_MIN_DOCUMENTS, self.sizes.max(initial=0))
         groups, sizes = [[cluster] for cluster in range(len(self.sizes))], self.sizes.astype(float)
         products = (self.sums @ self.sums.T).astype(float)
         while len(groups) > 1:
-            within = np.maximum((products.diagonal() - sizes) / np.maximum(sizes * (sizes - 1), 1), 1e-6)
-            within[sizes < least] = 1
-            affinity = products / np.outer(sizes, sizes) / np.minimum.outer(within, within)
+            affinity = _affinities(products, sizes, least)
             affinity[np.tril_indices_from(affinity)] = -np.inf
             one, other = np.unravel_index(affinity.argmax(), affinity.shape)
             if affinity[one, other] < _SAME_TOPIC and len(groups) <= at_most:
@@ -45,5 +47,15 @@ class Clusters:
             products[one] += products[other]
             products[:, one] += products[:, other]
             sizes, products = np.delete(sizes, other), np.delete(np.delete(products, other, 0), other, 1)
-        order = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= least)]
+        far_larger = sizes >= _DOCUMENTS_PER_STRAY * sizes[:, None]
+        closest_two = np.sort(_affinities(products, sizes, least) * far_larger)[:, -2:].sum(axis=1)
+        is_stray = closest_two > _SAME_TOPIC * (1 - sizes**-0.5)
+        order = [place for place in np.argsort(-sizes, kind="stable") if sizes[place] >= least and not is_stray[place]]
         return Clusters(np.array([self.sums[groups[place]].sum(axis=0) for place in order]), sizes[order])
+
+
+def _affinities(products: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """For every two clusters, the mean cosine between their documents over that within the looser of the two."""
+    within = np.maximum((products.diagonal() - sizes) / np.maximum(sizes * (sizes - 1), 1), 1e-6)
+    within[sizes < least] = 1
+    return products / np.outer(sizes, sizes) / np.minimum.outer(within, within)

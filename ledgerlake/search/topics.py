@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.skew import HotKeys
-from ledgerlake.runtime import materialize, materialize_measured
-from ledgerlake.search.index import Corpus, unit_weights
+from ledgerlake.runtime import in_portions, materialize
+from ledgerlake.search.index import Corpus, count_postings, unit_weights
 from ledgerlake.search.topic_centres import Clusters
 
 _DIMENSIONS = 2**15
 _LEADING_TERMS = 8
 _SEEDS_PER_ROUND = 128
 _MIN_ROUNDS = 2
+_BROADCAST_PULLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,12 @@ def discover_topics(corpus: Corpus, seed: int = 0, max_topics: int | None = None
         raise ValueError(f"max_topics must be positive, not {max_topics}.")
     spark = corpus.counts.sparkSession
     shared = corpus.weighted_counts().where("df > 1").withColumn("idf", F.ln((1 + corpus.size) / F.col("df")))
-    postings, count = materialize_measured(shared, F.count("*"))
+    count = count_postings(corpus.vocabulary.where("df > 1"))
     if not count:
         no_topics = spark.createDataFrame([], "topic int, leading_terms string")
         return TopicModel(no_topics, corpus.documents.selectExpr("file", "CAST(NULL AS array<double>) AS topic_mix"))
 
-    vectors = materialize(_hashed_vectors(postings))
+    vectors = materialize(_hashed_vectors(in_portions(shared, count, "file")))
     assigned, centres, rounds, known = vectors.withColumn("fit", F.lit(0.0)), np.zeros((0, _DIMENSIONS), "f4"), 0, -1
     while rounds < _MIN_ROUNDS or len(centres) > known:
         known, rounds = len(centres), rounds + 1
@@ -79,8 +79,8 @@ def discover_topics(corpus: Corpus, seed: int = 0, max_topics: int | None = None
     if max_topics is not None and len(centres) > max_topics:
         logging.getLogger(__name__).warning("%d subjects must share max_topics=%d topics.", len(centres), max_topics)
         centres = subjects.merged(max_topics).directions()
-    members = _assign(vectors, centres).select("file", F.col("cluster").alias("topic"))
-    return _describe(corpus, postings, members, len(centres))
+    members = materialize(_assign(vectors, centres).select("file", F.col("cluster").alias("topic")))
+    return _describe(corpus, count, members, len(centres))
 
 
 def _hashed_vectors(postings: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _worst_fitting(assigned: DataFrame, draw: Column) -> np.ndarray:
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add each vector's nearest centre as ``cluster``, and their cosine as ``fit``."""
+    """Add each vector's nearest centre as ``cluster``, and their cosine as ``fit``. Nothing is stored."""
     by_place = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(centres.T))
 
     # Nested, so that it travels with the job and executors don't need the package installed.
@@ -116,7 +116,7 @@ def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
             clusters, fits = pa.array(cosines.argmax(axis=1), pa.int32()), pa.array(cosines.max(axis=1), pa.float32())
             yield batch.append_column("cluster", clusters).append_column("fit", fits)
 
-    return materialize(vectors.mapInArrow(nearest, f"{vectors.schema.toDDL()}, cluster int, fit float"))
+    return vectors.mapInArrow(nearest, f"{vectors.schema.toDDL()}, cluster int, fit float")
 
 
 def _clusters(assigned: DataFrame) -> Clusters:
@@ -130,14 +130,16 @@ def _clusters(assigned: DataFrame) -> Clusters:
     return Clusters(sums[:, :-1], sums[:, -1])
 
 
-def _describe(corpus: Corpus, postings: DataFrame, members: DataFrame, topic_count: int) -> TopicModel:
+def _describe(corpus: Corpus, posting_count: int, members: DataFrame, topic_count: int) -> TopicModel:
     """A term pulls a document towards the topics that use it, and the harder, the fewer topics those are."""
-    usage = materialize(postings.join(members, "file").groupBy("term", "topic").agg(F.count("*").alias("holders")))
+    usage = corpus.counts.join(members, "file").groupBy("term", "topic").agg(F.count("*").alias("holders"))
     sizes = dict(members.groupBy("topic").count().collect())
     rate = F.col("holders") / F.lit([sizes.get(topic, 0) + 1.0 for topic in range(topic_count)])[F.col("topic")]
     term = Window.partitionBy("term")
     weights = materialize(
-        usage.withColumn("rate", rate)
+        usage.withColumn("df", F.sum("holders").over(term))
+        .where("df > 1")
+        .withColumn("rate", rate)
         .withColumn("share", F.col("rate") / F.sum("rate").over(term))
         .withColumn("pull", F.col("share") * F.sum(F.col("share") ** 2).over(term))
     )
@@ -145,11 +147,9 @@ def _describe(corpus: Corpus, postings: DataFrame, members: DataFrame, topic_cou
     leading = weights.withColumn("place", place).where(F.col("place") <= _LEADING_TERMS).groupBy("topic")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
 
-    pulls = materialize(weights.groupBy("term").agg(F.collect_list(F.struct("topic", "pull")).alias("pulls")))
+    pulls = materialize(weights.groupBy("term", "df").agg(F.collect_list(F.struct("topic", "pull")).alias("pulls")))
     masses = (
-        HotKeys.from_counts(corpus.vocabulary, "df", "term", at_most=corpus.size)
-        .lookup(postings, pulls)
-        .repartition("file")
+        _with_pulls(corpus.counts, pulls, topic_count, max(posting_count, corpus.size * topic_count))
         .select("file", "term_count", F.inline("pulls"))
         .groupBy("file", "topic")
         .agg(F.sum(F.col("term_count") * F.col("pull")).alias("mass"))
@@ -162,3 +162,20 @@ def _describe(corpus: Corpus, postings: DataFrame, members: DataFrame, topic_cou
         materialize(leading.agg(F.array_join(in_order, ", ").alias("leading_terms"))),
         corpus.documents.select("file").join(masses.select("file", mix.alias("topic_mix")), "file", "left"),
     )
+
+
+def _with_pulls(counts: DataFrame, pulls: DataFrame, topic_count: int, size: int) -> DataFrame:
+    """The term ``counts`` with their term's ``pulls``, dealt out by file for a step of ``size`` rows.
+
+    Common terms have the most postings and the longest lists, so their lists are broadcast and looked up after the
+    shuffle. Only the short lists of rare terms travel with their postings, and no hot term is joined on.
+    """
+    common = materialize(pulls.orderBy(F.desc("df"), "term").limit(_BROADCAST_PULLS // topic_count).drop("df"))
+    common_terms = F.broadcast(common.select("term"))
+    rare = counts.join(common_terms, "term", "left_anti").join(pulls.selectExpr("term", "pulls AS carried"), "term")
+    postings = counts.join(common_terms, "term", "left_semi").unionByName(rare, allowMissingColumns=True)
+    return (
+        in_portions(postings, size, "file")
+        .join(F.broadcast(common), "term", "left")
+        .select("file", "term_count", F.coalesce("pulls", "carried").alias("pulls"))
+    )

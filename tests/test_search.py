@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from ledgerlake.schemas import POLICY_FILES, QUESTIONS, STOP_WORDS
 from ledgerlake.search import ranking, related
 from ledgerlake.search.index import Corpus, SearchIndex
 from ledgerlake.search.live_index import LiveIndex
+from ledgerlake.search.topic_centres import Clusters
 from ledgerlake.search.topics import discover_topics
 from ledgerlake.sources.inputs import read_tables
 from ledgerlake.sources.policies import as_documents
@@ -204,6 +206,27 @@ def test_the_number_of_topics_grows_with_the_subjects(documents, stop_words):
     assert len(placed) == len({topic for _, topic in placed}) == 300
 
 
+@pytest.mark.parametrize("broadcast_pulls", [1000, 50])
+def test_editions_of_a_loosely_fitting_text_are_no_topic(documents, stop_words, monkeypatch, broadcast_pulls):
+    monkeypatch.setattr("ledgerlake.search.topics._BROADCAST_PULLS", broadcast_pulls)
+    random, texts = Random(8), {}
+    for subject in range(2):
+        words = [f"s{subject}_{number}" for number in range(60)]
+        texts |= {f"{subject} {number}.md": " ".join(random.sample(words, 30)) for number in range(200)}
+        for stray in range(4):
+            text = " ".join(random.sample(words, 20) + [f"own{subject}_{stray}_{number}" for number in range(6)])
+            texts |= {f"{subject} stray {stray} {edition}.md": f"{text} {words[edition]}" for edition in range(2)}
+    model = discover_topics(Corpus.scan(documents(texts), stop_words))
+    mixes = Counter((file.split()[0], *mix) for file, mix in rows_of(model.mixes))
+    assert sorted((mix[1:], count) for mix, count in mixes.items()) == [((0.0, 1.0), 208), ((1.0, 0.0), 208)]
+
+
+def test_strays_of_two_topics_are_dissolved_and_an_equally_small_subject_is_not():
+    sizes = np.array([5000, 4000, 6, 5], "f4")
+    means = np.array([[0.4, 0, 0, 0], [0, 0.4, 0, 0], [0.06, 0.06, 0.6, 0], [0.02, 0.02, 0, 0.6]], "f4")
+    assert Clusters(means * sizes[:, None], sizes).merged().sizes.tolist() == [5000, 4000, 5]
+
+
 def test_subjects_share_topics_when_there_are_more_than_asked_for(documents, stop_words, caplog):
     random = Random(3)
     texts = {
