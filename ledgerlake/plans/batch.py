@@ -107,21 +107,19 @@ def run_batch(
         lambda: _load(inputs, lake), lambda: SearchIndex.build(documents, inputs.stop_words, search_index_path(lake))
     )
     silver = lake.read("silver", "payments")
-    published, loaded, _, checks, accounts, transactions, indexed = run_together(
-        lambda: _optional("publish", publish_to, "uploaded", lambda: publishing.publish(lake, publish_to).count()),
+    published, loaded, _, checks, indexed = run_together(
+        lambda: _optional("publish", publish_to, "uploaded", lambda: _publish(lake, publish_to)),
         lambda: _optional("warehouse", warehouse, "loaded", lambda: _load_warehouse(lake, warehouse)),
         lambda: write_change_feed(as_creates(silver, run_time), change_feed_path(lake)),
-        lambda: _check(lake, _report_on(lake, counts)),
-        lake.read("bronze", "accounts").count,
-        lake.read("bronze", "bank_transactions").count,
+        lambda: _check(lake, _report_on(lake, counts.silver)),
         index.documents.count,
     )
     queried = _optional("query", publish_to, "ok", lambda: _query_published(lake, publish_to, catalog))
     summary = {
-        "payments": counts["payments"],
-        "accounts": accounts,
-        "bank_transactions": transactions,
-        "fraud_alerts": counts["alerts"],
+        "payments": counts.silver["payments"],
+        "accounts": counts.bronze["accounts"],
+        "bank_transactions": counts.bronze["bank_transactions"],
+        "fraud_alerts": counts.silver["alerts"],
         "policy_docs": indexed,
         "publish_status": published.status,
         "published_outputs": published.size,
@@ -134,10 +132,18 @@ def run_batch(
     return from_records(lake.spark, [summary], _SUMMARY)
 
 
-def _load(inputs: BatchInputs, lake: Lake) -> dict[str, int]:
+def _load(inputs: BatchInputs, lake: Lake) -> medallion.LakeCounts:
     if inputs.rejected_lines is not None:
         lake.replace("quarantine", "payment_lines", inputs.rejected_lines)
-    return medallion.build_lake(lake, inputs.tables)
+    counts = medallion.build_lake(lake, inputs.tables)
+    # A table that the inputs leave out stays as it was stored, so no write has counted it.
+    kept = {name: lake.read("bronze", name).count() for name in medallion.BRONZE_TABLES if name not in inputs.tables}
+    return medallion.LakeCounts(counts.bronze | kept, counts.silver)
+
+
+def _publish(lake: Lake, target: str) -> int:
+    """Publish the lake and count the outputs."""
+    return publishing.publish(lake, target, read_back=False).count()
 
 
 def _load_warehouse(lake: Lake, warehouse: Warehouse) -> int:

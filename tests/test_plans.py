@@ -29,7 +29,34 @@ def no_rows(table) -> dict:
     return {"payments": table(PAYMENTS), "accounts": table(ACCOUNTS), "bank_transactions": table(BANK_TRANSACTIONS)}
 
 
+@pytest.fixture
+def odd_rows(table) -> dict:
+    """Nulls, repeats, numbers that aren't finite and a line break, all made up for the tests."""
+    alert = (1, "TRANSFER", 9000.0, "C1", 9000.0, 0.0, 0)
+    return {
+        "payments": table(PAYMENTS, alert, alert, (None,), (2, "", float("nan")), (3, 'a\n"b"', -1.0)),
+        "accounts": table(ACCOUNTS, ("a", "two\nlines", None, float("inf")), ("a",), (None,)),
+        "bank_transactions": table(BANK_TRANSACTIONS, *[("t1", "a", date(2026, 2, 1))] * 3, (None,)),
+    }
+
+
 class TestBatch:
+    def test_tables_are_not_read_again_to_be_counted(self, spark, table, odd_rows, tmp_path, monkeypatch):
+        frame, counted = type(odd_rows["payments"]), []
+        count = frame.count
+        monkeypatch.setattr(frame, "count", lambda rows: counted.extend(rows.inputFiles()) or count(rows))
+        inputs = BatchInputs(odd_rows, table(POLICY_FILES, ("a.md", "")), table(STOP_WORDS))
+        summary = run_batch(inputs, Lake.scratch(spark), str(tmp_path / "published"))
+        assert_rows(summary, [(5, 3, 4, 2, 1, "uploaded", 13, "ok", 4, "skipped", 3, 4)])
+        assert not [file for file in counted if "/bronze/" in file or "/published/" in file]
+
+    def test_the_summary_counts_tables_that_are_emptied_or_left_out(self, spark, table, odd_rows, no_rows):
+        lake = Lake.scratch(spark)
+        medallion.load_bronze(lake, odd_rows)
+        del no_rows["accounts"]
+        summary = run_batch(BatchInputs(no_rows, table(POLICY_FILES, ("a.md", "")), table(STOP_WORDS)), lake)
+        assert_rows(summary.select("payments", "accounts", "bank_transactions"), [(0, 3, 0)])
+
     def test_a_rerun_gives_the_same_summary(self, spark, small_dir, tmp_path):
         settings = Lake.scratch(spark), str(tmp_path), Warehouse.embedded(spark), Catalog.scratch(spark)
         first, second = (run_batch(BatchInputs.from_folder(spark, small_dir), *settings).first() for _ in range(2))
@@ -90,6 +117,12 @@ class TestPublishing:
         assert query_warehouse(spark, None, "SELECT 1").isEmpty()
         assert not list(tmp_path.iterdir())
 
+    def test_rows_counted_while_writing_are_those_read_back(self, spark, table, odd_rows, tmp_path):
+        lake = Lake.scratch(spark)
+        medallion.build_lake(lake, odd_rows | {"bank_transactions": table(BANK_TRANSACTIONS)})
+        read_back = rows_of(publishing.publish(lake, str(tmp_path)))
+        assert_rows(publishing.publish(lake, str(tmp_path), read_back=False), read_back)
+
     def test_published_extracts_load_twice_and_long_text_is_set_aside(self, spark, table, no_rows, tmp_path):
         lake, warehouse, long = Lake.scratch(spark), Warehouse.embedded(spark), "x" * 64 + " "
         payments = table(PAYMENTS, *((1, kind, 2.0) for kind in (None, "", "x" * 64, long)))
