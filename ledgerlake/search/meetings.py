@@ -43,7 +43,8 @@ def contending_pairs(vectors: DataFrame, floor: float, k: int, at_most: int) ->
         F.zeroifnull(F.sum("rare")),
     )
     buckets = max(_MIN_BUCKETS, math.ceil(visits / _VECTORS_PER_BUCKET))
-    homes = F.array_distinct(F.transform(F.slice("terms", 1, F.col("rare")), lambda term: term % buckets))
+    route = F.transform(F.slice("terms", 1, F.col("rare")), lambda term: term % buckets)
+    homes = F.array_distinct(route)
     (load,) = vectors.select(F.zeroifnull(F.sum(F.size(homes) / _ENTRIES_PER_ROW * F.size("terms")))).first()
     crowd, bucket = 2 * hot_key_rows(vectors.sparkSession), F.explode(homes).alias("bucket")
     crowded = HotKeys.find(vectors.select(bucket), "bucket", at_most=at_most, min_rows=crowd)
@@ -52,7 +53,9 @@ def contending_pairs(vectors: DataFrame, floor: float, k: int, at_most: int) ->
     lanes = F.when(crowded.matches(), crowded.lanes).otherwise(1)
     copies = (
         in_portions(vectors, load, "id")
+        .withColumn("route", route)
         .select("*", bucket)
+        .transform(_from_first_visit)
         .withColumn("lanes", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .withColumn("lanes", F.sort_array(F.array("lanes", F.pmod(F.xxhash64("id"), lanes))))
         .withColumn("lanes", F.col("lanes")[0] * crowded.lanes + F.col("lanes")[1])
@@ -75,6 +78,13 @@ def contending_pairs(vectors: DataFrame, floor: float, k: int, at_most: int) ->
     )
 
 
+def _from_first_visit(copies: DataFrame) -> DataFrame:
+    """Drop each copy's terms before the first whose ``route`` leads to its ``bucket``; nothing there reads them."""
+    first = F.array_position("route", F.col("bucket")).cast("int")
+    rest = {name: F.slice(name, first, F.size(name)) for name in ("terms", "weights")}
+    return copies.withColumns({**rest, "rare": F.col("rare") - first + 1}).drop("route")
+
+
 def _rare_terms(floor: float) -> Column:
     """How many terms have enough weight, with those after them, to reach ``floor`` (by Cauchy-Schwarz)."""
 

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.skew import HotKeys
 from ledgerlake.runtime import in_portions, materialize, materialize_measured
-from ledgerlake.search.index import Corpus, count_postings
+from ledgerlake.search.index import Corpus, count_postings, with_idf
 from ledgerlake.search.meetings import contending_pairs
 from ledgerlake.search.ranking import DEFAULT_HITS, RANK_DECIMALS, RANK_STEP, best_first
 
 _NUMBERING_LANES = 4096
+# Each lane's commonest terms are broadcast: about 100,000 short words at most, however large the vocabulary.
+_BROADCAST_TERMS_PER_LANE = 25
+_MAX_BROADCAST_TERM_BYTES = 100
 _PAIRS_PER_TASK = 50_000
 
 
@@ -59,19 +62,36 @@ def related_documents(corpus: Corpus, threshold: float = 0.8, k: int = DEFAULT_H
 
 
 def _numbered(vocabulary: DataFrame) -> DataFrame:
-    """Give each shared term a ``number`` of its own, which is cheaper to carry than its text."""
+    """Give each shared term a ``number``, which is cheaper to carry than its text, and mark the ``common`` terms."""
     lane = F.pmod(F.hash("term"), F.lit(_NUMBERING_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("df"), "term"))
-    return vocabulary.withColumn("number", F.when(F.col("df") > 1, place * _NUMBERING_LANES + lane))
+    number = F.when(F.col("df") > 1, place * _NUMBERING_LANES + lane)
+    common = (place <= _BROADCAST_TERMS_PER_LANE) & (F.octet_length("term") <= _MAX_BROADCAST_TERM_BYTES)
+    return vocabulary.withColumns({"number": number, "common": common})
+
+
+def _numbered_counts(corpus: Corpus) -> DataFrame:
+    """The weighted counts with each term's ``number``. Most belong to common terms, and those are not shuffled."""
+    vocabulary, other_terms = materialize_measured(_numbered(corpus.vocabulary), F.count_if(~F.col("common")))
+    common = F.broadcast(vocabulary.where("common"))
+    if not other_terms:
+        return replace(corpus, vocabulary=common).weighted_counts()
+    left_over = corpus.counts.join(common, "term", "left_anti")
+    rest = replace(corpus, counts=left_over, vocabulary=vocabulary.where("NOT common"))
+    return corpus.counts.join(common, "term").unionByName(rest.weighted_counts())
 
 
 def _members(corpus: Corpus, threshold: float) -> DataFrame:
-    """Per document that shares any term: its ``family``, raw ``length`` and ``shared`` weights, rarest first."""
+    """Per document that shares any term: its ``family``, raw ``length``, shared ``terms`` and their ``weights``.
+
+    The rarest terms come first.
+    """
     raw, is_shared = F.col("term_count") * F.col("idf"), F.col("df") > 1
     entry = F.struct("df", F.col("number").alias("term"), raw.alias("raw"))
-    counts = replace(corpus, vocabulary=materialize(_numbered(corpus.vocabulary))).weighted_counts()
+    # The idf follows from df, so it is worked out after the shuffle and not carried through it.
+    counts = _numbered_counts(corpus).select("file", "term_count", "df", "number")
     documents = (
-        in_portions(counts, count_postings(corpus.vocabulary), "file")
+        with_idf(in_portions(counts, count_postings(corpus.vocabulary), "file"), corpus.size)
         .groupBy("file")
         .agg(
             F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),
@@ -86,19 +106,24 @@ def _members(corpus: Corpus, threshold: float) -> DataFrame:
     is_very_long = F.col("squared") > own_idf_squared * threshold / (10 * RANK_STEP)
     likeness = F.struct("shared.term", "shared.raw", F.when(is_very_long, F.col("own_mass")))
     return documents.withColumn("squared", squared).select(
-        "file", F.sha2(F.to_json(likeness), 256).alias("family"), F.sqrt("squared").alias("length"), "shared"
+        "file",
+        F.sha2(F.to_json(likeness), 256).alias("family"),
+        F.sqrt("squared").alias("length"),
+        F.col("shared.term").alias("terms"),
+        F.col("shared.raw").alias("weights"),
     )
 
 
 def _families(members: DataFrame, contenders: int) -> DataFrame:
-    """Per family: a short ``id``, its ``shared`` weights, and the few members that can be anyone's closest."""
+    """Per family: a short ``id``, ``terms``, ``weights``, and the few members that can be anyone's closest."""
     closest_first = Window.partitionBy("family").orderBy("length", F.desc("file"))
     return (
         members.withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= contenders)
         .groupBy("family")
         .agg(
-            F.first("shared").alias("shared"),
+            F.first("terms").alias("terms"),
+            F.first("weights").alias("weights"),
             F.min("length").alias("shortest"),
             F.collect_list(F.struct("length", "file")).alias("contenders"),
         )
@@ -109,22 +134,20 @@ def _families(members: DataFrame, contenders: int) -> DataFrame:
 def _neighbours(families: DataFrame, floor: float, k: int, at_most: int) -> DataFrame:
     """Each ``family`` with each that may be near it, itself included: their ``dot`` product and its ``contenders``."""
     closest = F.array_max(F.filter("contenders", lambda member: member["length"] == F.col("shortest")))
-    vectors = families.withColumn("closest", closest).selectExpr(
-        "id", "closest.file", "closest.length", "shared.term AS terms", "shared.raw AS weights"
-    )
+    vectors = families.withColumn("closest", closest).select("id", "closest.file", "closest.length", "terms", "weights")
     both_ways = F.array(
         F.struct("family", F.col("other_contenders").alias("contenders")),
         F.struct(F.col("other_family").alias("family"), "contenders"),
     )
     between = _scored(contending_pairs(vectors, floor, k, at_most), families, at_most)
-    within = families.where(F.size("contenders") > 1).withColumn("dot", _sum_of_squares(F.col("shared.raw")))
+    within = families.where(F.size("contenders") > 1).withColumn("dot", _sum_of_squares(F.col("weights")))
     return between.select("dot", F.inline(both_ways)).unionByName(within.select("dot", "family", "contenders"))
 
 
 def _scored(pairs: DataFrame, families: DataFrame, at_most: int) -> DataFrame:
     """Pairs ``id``, ``other_id`` with the columns of both families, and their ``dot`` product."""
     pairs, count = materialize_measured(pairs, F.count("*"))
-    weights = F.map_from_arrays("shared.term", "shared.raw").alias("weights")
+    weights = F.map_from_arrays("terms", "weights").alias("weights")
     vectors, paired = families.select("id", "family", "shortest", "contenders", weights), pairs
     if count > _PAIRS_PER_TASK:
         # A pair of ids is small but costly to score, so their size in bytes would give too few tasks.

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
@@ -180,6 +181,35 @@ def test_long_texts_and_tied_editions_are_ranked_from_few_pairs(spark, documents
     assert sum(pairs for _, pairs in sizes) < 3 * len(files)
 
 
+def test_term_counts_are_shuffled_once_and_without_their_text(documents, stop_words, as_if_large, capsys):
+    related._members(Corpus.scan(documents(POLICIES), stop_words), 0.8).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert [set(re.findall(r"(\w+)#", names)) for names in shuffles] == [{"file", "term_count", "df", "number"}]
+
+
+def test_terms_beyond_the_broadcast_count_too(documents, stop_words, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(related, "_NUMBERING_LANES", 2)
+    random = Random(8)
+    originals = [[f"w{random.randrange(300)}" for _ in range(40)] for _ in range(6)]
+    texts = [" ".join(["bank", *words[cut:], f"own{random.random()}"]) for words in originals for cut in (0, 2, 5)]
+    files = [(f"{number}.md", text) for number, text in enumerate([*texts, texts[0], None, "", "the"])]
+    files.append((None, texts[1]))
+    tables = {"policy_files": [{"file": f, "text": t} for f, t in files], "stop_words": [{"word": "the"}]}
+    corpus = Corpus.scan(documents(dict(files)), stop_words)
+    assert related._numbered(corpus.vocabulary).where("common").count() == 2 * related._BROADCAST_TERMS_PER_LANE
+    assert_matches_sql(related.related_documents(corpus), RELATED_POLICIES_SQL, write_tables(tmp_path, tables))
+
+
+def test_rows_of_one_name_are_related_as_one_document(table, stop_words):
+    files = table(POLICY_FILES, ("a.md", "wire limit"), ("a.md", "daily review"), ("b.md", "daily wire limit review"))
+    found = related.related_documents(Corpus.scan(as_documents(files), stop_words))
+    assert_rows(found, [("a.md", 1, "b.md", 1.0), ("b.md", 1, "a.md", 1.0)])
+
+
+def test_documents_without_terms_are_related_to_nothing(documents, stop_words):
+    assert related.related_documents(Corpus.scan(documents({"a.md": "", "b.md": "the"}), stop_words)).isEmpty()
+
+
 @pytest.mark.parametrize("sizes", [[40] * 3, [*[150] * 8, 25]])
 def test_every_subject_gets_its_own_topic_however_large_or_small(documents, stop_words, sizes):
     random = Random(2)
