daily_refresh_with_retry: reuse the results of finished steps

Symptom: A refresh that stopped after silver did nearly all of its work twice.
Evidence: Of 17,826,249 rows read on 0.05 GB, 6,860,000 went to rewriting complete bronze and silver tables and 2,000,000 to recounting silver for the quality report.
Fix: A retry resumes after the finished steps, starting over only if their files have changed, and the quality report uses the counts taken while silver was written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 343 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.51 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1655 -> 1055 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 9.11 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 461 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +27,17 @@ def payment_counts() -> list[Column]:
     ]
 
 
-def quality_report(silver: DataFrame, volume: DataFrame | None = None, min_alerts: int = 0) -> DataFrame:
+def quality_report(
+    silver: DataFrame, volume: DataFrame | None = None, min_alerts: int = 0, counts: Mapping[str, int] | None = None
+) -> DataFrame:
     """The four checks of a load, from one pass over silver payments. A failed check is only reported.
 
     The last check is on the stored gold ``volume``, or else on the one that these payments would give.
+    Given both ``volume`` and the ``payment_counts`` of silver as ``counts``, the pass is not needed.
     """
+    if counts is not None and volume is not None:
+        counted = from_records(silver.sparkSession, [counts], silver.agg(*payment_counts()).schema)
+        return report_on_counts(counted, volume, min_alerts)
     return report_on_counts(silver.groupBy("type").agg(*payment_counts()).drop("type"), volume, min_alerts)
 
 

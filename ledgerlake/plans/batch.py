@@ -18,7 +18,7 @@ from ledgerlake.operators.reports import DEFAULT_QUERY, SAVED_QUERIES, saved_que
 from ledgerlake.plans import medallion, publishing
 from ledgerlake.plans.warehouse_loads import load_warehouse, verify_load
 from ledgerlake.runtime import from_records, run_together
-from ledgerlake.schemas import LONG, PAYMENTS, TEXT, columns
+from ledgerlake.schemas import LAKE_TABLES, LONG, PAYMENTS, TEXT, columns
 from ledgerlake.search.index import SearchIndex
 from ledgerlake.sources import files
 from ledgerlake.sources.catalog import Catalog
@@ -192,6 +192,11 @@ def _optional(name: str, setting: object, success: str, step: Callable[[], int])
         return _Outcome("failed")
 
 
+def _layer_files(lake: Lake, layer: str) -> list[list[str]]:
+    """The file names of each table in a layer, if the lake has one of that name. Every write gives new ones."""
+    return [files.names_in(lake.spark, lake.location(*table)) for table in LAKE_TABLES if table[0] == layer]
+
+
 def daily_refresh(
     tables: Mapping[str, DataFrame],
     lake: Lake,
@@ -202,20 +207,25 @@ def daily_refresh(
 ) -> DataFrame:
     """Rebuild the lake, check it and return the default report, read from the stored gold table.
 
-    Every step replaces whole tables, so an attempt that stopped anywhere is simply made again. When
-    ``retries`` are used up, the error is raised. ``after_step`` is told the name of each finished step.
+    Every step replaces whole tables, so a retry keeps the finished steps and resumes after them. It starts over if
+    their tables have been replaced or have lost files meanwhile. When ``retries`` are used up, the error is raised.
+    In every attempt, ``after_step`` is told the name of each finished step, also of those that were kept.
     """
+    finished, written = {}, {}
     steps = {
         "bronze": lambda: medallion.load_bronze(lake, tables),
         "silver": lambda: medallion.build_silver(lake),
         "gold": lambda: medallion.build_gold(lake),
-        "quality": lambda: _check(lake, medallion.check_quality(lake)),
+        "quality": lambda: _check(lake, medallion.check_quality(lake, finished["silver"])),
         "catalog": lambda: catalog.register_lake_table(lake, "gold", DAILY_VOLUME.name),
     }
 
     def attempt() -> DataFrame:
+        if any(_layer_files(lake, name) != listing for name, listing in written.items()):
+            finished.clear()
         for name, step in steps.items():
-            step()
+            if name not in finished:
+                finished[name], written[name] = step(), _layer_files(lake, name)
             if after_step:
                 after_step(name)
         return saved_query(catalog)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerlake.operators import gold
+from ledgerlake.operators.fraud import flag_payments
 from ledgerlake.operators.reports import kpis
 from ledgerlake.plans import medallion, publishing, warehouse_loads
 from ledgerlake.plans.batch import BatchInputs, daily_refresh, raw_tables, run_batch
@@ -86,6 +87,29 @@ class TestBatch:
             daily_refresh(*settings, retry_delay_seconds=0, after_step=stop_after_silver)
         assert finished == ["bronze", "silver"] * 2
 
+    @pytest.mark.parametrize("disturbed", [False, True])
+    def test_a_retry_keeps_finished_steps_unless_their_tables_changed(self, spark, odd_rows, monkeypatch, disturbed):
+        lake, replace, writes, stops = Lake.scratch(spark), Lake.replace, [], {"silver"}
+
+        def noting_replace(lake, layer, name, rows):
+            writes.append((f"{layer}/{name}", rows.inputFiles()))
+            return replace(lake, layer, name, rows)
+
+        def stop_once(step: str) -> None:
+            if step in stops:
+                stops.clear()
+                if disturbed:
+                    replace(lake, "silver", "payments", flag_payments(odd_rows["payments"].limit(1)))
+                stop()
+
+        monkeypatch.setattr(Lake, "replace", noting_replace)
+        report = daily_refresh(odd_rows, lake, Catalog.scratch(spark), retry_delay_seconds=0, after_step=stop_once)
+        volume = [("TRANSFER", 2, 18000.0, 2), ('a\n"b"', 1, -1.0, 0), ("", 1, None, 0), (None, 1, None, 0)]
+        assert_rows(report, [(position, *row) for position, row in enumerate(volume, 1)])
+        assert [name for name, _ in writes].count("silver/payments") == 1 + disturbed
+        assert not [file for file in dict(writes)["gold/quality_report"] if "/silver/" in file]
+        assert_rows(lake.read("gold", "quality_report"), rows_of(medallion.check_quality(lake)))
+
     def test_an_unbuilt_lake_counts_zero(self, spark):
         assert_rows(kpis(Lake.scratch(spark)), [(0, 0, 0, 0)])
 
